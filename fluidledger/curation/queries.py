@@ -5,12 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fluidledger.curation import ingredients, products, suppliers
-from fluidledger.preparation.queries import (
-    canonicalize_suppliers,
-    clean_disclosure_rows,
-    folder_lookups,
-    supplied_rows,
-)
+from fluidledger.preparation.folder import folder_lookups, read_clean, read_supplied
+from fluidledger.preparation.queries import canonicalize_suppliers
 from fluidledger.sources.scratch import materialize
 
 
@@ -28,14 +24,14 @@ def resolve_supplier_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_ingredient_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed CAS number and canonical name for each ingredient name filed without one."""
-    return ingredients.suggested_cas_numbers(clean_disclosure_rows(spark, data_dir))
+    return ingredients.suggested_cas_numbers(read_clean(spark, data_dir))
 
 
 def ingredient_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of CAS numbers tied together by shared names: synonyms and mistyped numbers."""
-    return ingredients.synonym_groups(clean_disclosure_rows(spark, data_dir))
+    return ingredients.synonym_groups(read_clean(spark, data_dir))
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of additive products with nearly the same ingredients."""
-    return products.similar_pairs(supplied_rows(spark, data_dir))
+    return products.similar_pairs(read_supplied(spark, data_dir))

@@ -11,7 +11,7 @@ from fluidledger.learning.formations import predict_formations
 from fluidledger.learning.purposes import predict_purposes
 from fluidledger.learning.treatments import cluster_jobs
 from fluidledger.learning.water import predict_water
-from fluidledger.preparation.queries import clean_disclosure_rows
+from fluidledger.preparation.folder import read_clean
 from fluidledger.sources.scratch import scratch_folder
 from fluidledger.sources.store import Store
 from fluidledger.star.live import open_star
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 def frequent_chemical_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of additive chemicals found in at least 2 percent of jobs, and in 20."""
-    return frequent_sets(clean_disclosure_rows(spark, data_dir))
+    return frequent_sets(read_clean(spark, data_dir))
 
 
 def predict_missing_formation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +31,17 @@ def predict_missing_formation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_additive_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested purpose for every additive of every job, learned from labelled additives."""
-    return predict_purposes(clean_disclosure_rows(spark, data_dir)).rows
+    return predict_purposes(read_clean(spark, data_dir)).rows
 
 
 def predict_water_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job's expected water use, estimated from its design."""
-    return predict_water(clean_disclosure_rows(spark, data_dir)).rows
+    return predict_water(read_clean(spark, data_dir)).rows
 
 
 def cluster_job_recipes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every job's treatment type, one of five; their sizes and mean vectors are stored."""
-    treatments = cluster_jobs(clean_disclosure_rows(spark, data_dir))
+    treatments = cluster_jobs(read_clean(spark, data_dir))
     store = Store(spark, output or scratch_folder(spark, "treatments"))
     store.write("clusters", treatments.clusters)
     store.commit()

@@ -71,13 +71,14 @@ def _publish(store: Store, paths: LookupPaths, changed_wells: Lookup | None) ->
     if changed_wells is not None:
         rows = materialize(join_lookup(everything, changed_wells, [WELL], "left_semi"))
 
-    def replace_wells(name: str, fresh: DataFrame) -> DataFrame:
-        if changed_wells is not None:
-            fresh = join_lookup(store.read(name), changed_wells, [WELL], "left_anti").unionByName(fresh)
-        return store.write(name, fresh)
+    def replace_wells(name: str, fresh: DataFrame, place: str) -> DataFrame:
+        if changed_wells is None:
+            return store.write(name, fresh)
+        unchanged = join_lookup(store.read(name), changed_wells, [WELL], "left_anti", place)
+        return store.write(name, unchanged.unionByName(fresh))
 
     def write_facts_and_their_lists() -> None:
-        facts = replace_wells("fact_ingredients", _facts(rows, lookups))
+        facts = replace_wells("fact_ingredients", _facts(rows, lookups), "row_no")
         run_together(
             store.spark,
             lambda: store.write("dim_supplier", supplier_dimension(facts)),
@@ -87,7 +88,7 @@ def _publish(store: Store, paths: LookupPaths, changed_wells: Lookup | None) ->
     run_together(
         store.spark,
         write_facts_and_their_lists,
-        lambda: replace_wells("dim_well", _wells(rows, lookups)),
+        lambda: replace_wells("dim_well", _wells(rows, lookups), f"xxhash64({WELL})"),
         lambda: store.write("dim_ingredient", ingredients_by_vote(everything, submissions.ROW_ORDER)),
     )
     store.commit(lookups=lookup_signatures(store.spark, paths))

@@ -5,42 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fluidledger.preparation import ingredients, lookups, quality, suppliers
-from fluidledger.preparation.cleaning import clean_rows
-from fluidledger.preparation.lookups import LookupPaths, Lookups
+from fluidledger.preparation.folder import folder_lookups, read_clean, read_supplied
 from fluidledger.sources.tables import read_table
 
 
-def folder_lookups(spark: SparkSession, data_dir: str) -> Lookups:
-    """The lookups of a data folder."""
-    return Lookups(spark, LookupPaths.in_folder(data_dir))
-
-
 def clean_disclosure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disclosures without footers, with tidy text, a normalized key and typed values."""
-    return clean_rows(read_table(spark, data_dir, "disclosures"))
+    return read_clean(spark, data_dir)
 
 
 def canonicalize_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filed supplier spelling with its canonical name, flagged if the map lacks it."""
     entries = folder_lookups(spark, data_dir).suppliers
-    return suppliers.supplier_spellings(clean_disclosure_rows(spark, data_dir), entries)
-
-
-def supplied_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows with their canonical suppliers."""
-    entries = folder_lookups(spark, data_dir).suppliers
-    return suppliers.with_clean_supplier(clean_disclosure_rows(spark, data_dir), entries)
+    return suppliers.supplier_spellings(read_clean(spark, data_dir), entries)
 
 
 def canonical_ingredient_by_cas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most used name of each disclosed CAS number, with its rows and name variants."""
-    votes = ingredients.name_votes(clean_disclosure_rows(spark, data_dir))
+    votes = ingredients.name_votes(read_clean(spark, data_dir))
     return ingredients.canonical_names(votes)
 
 
 def infer_carrier_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who most likely supplied each well's carrier fluid, and how sure that is."""
-    return suppliers.carrier_suppliers(supplied_rows(spark, data_dir))
+    return suppliers.carrier_suppliers(read_supplied(spark, data_dir))
 
 
 def read_well_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +59,5 @@ def normalize_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of rows that each enrichment lookup reaches."""
-    clean = clean_disclosure_rows(spark, data_dir)
+    clean = read_clean(spark, data_dir)
     return quality.match_report(clean, folder_lookups(spark, data_dir))

@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fluidledger.preparation.amounts import with_amounts
+from fluidledger.preparation.folder import folder_lookups, read_clean, read_supplied
 from fluidledger.preparation.ingredients import with_clean_ingredient
-from fluidledger.preparation.queries import (
-    canonical_ingredient_by_cas,
-    clean_disclosure_rows,
-    folder_lookups,
-    supplied_rows,
-)
+from fluidledger.preparation.queries import canonical_ingredient_by_cas
 from fluidledger.reports import audits, estimates, market, water
 from fluidledger.schema import AMOUNT, PRODUCT, SUPPLIER
 from fluidledger.sources.scratch import scratch_folder
@@ -38,24 +34,24 @@ def supplier_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_formulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's typical formulation: the mean concentration of each of its ingredients."""
     names = canonical_ingredient_by_cas(spark, data_dir)
-    rows = with_clean_ingredient(with_amounts(supplied_rows(spark, data_dir)), names)
+    rows = with_clean_ingredient(with_amounts(read_supplied(spark, data_dir)), names)
     return market.formulations(rows)
 
 
 def water_use_by_operator_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The water used per operator and year, counting each job once."""
-    clean = clean_disclosure_rows(spark, data_dir)
+    clean = read_clean(spark, data_dir)
     return water.water_by_operator_year(clean, folder_lookups(spark, data_dir))
 
 
 def concentration_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product entries whose filed concentrations don't add up to about 100 percent."""
-    return audits.concentration_problems(clean_disclosure_rows(spark, data_dir))
+    return audits.concentration_problems(read_clean(spark, data_dir))
 
 
 def undisclosed_share_by_supplier_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each supplier's additive chemistry is withheld, year by year."""
-    return audits.undisclosed_shares(with_amounts(supplied_rows(spark, data_dir)))
+    return audits.undisclosed_shares(with_amounts(read_supplied(spark, data_dir)))
 
 
 def approx_wells_per_chemical(
@@ -63,10 +59,10 @@ def approx_wells_per_chemical(
 ) -> DataFrame:
     """About how many wells used each chemical, per year and overall, from stored sketches."""
     path = output or scratch_folder(spark, "sketches")
-    sketches = estimates.store_well_sketches(clean_disclosure_rows(spark, data_dir), path)
+    sketches = estimates.store_well_sketches(read_clean(spark, data_dir), path)
     return estimates.wells_per_chemical(sketches)
 
 
 def approx_concentration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme concentrations of each chemical within each purpose."""
-    return estimates.concentration_quantiles(with_amounts(clean_disclosure_rows(spark, data_dir)))
+    return estimates.concentration_quantiles(with_amounts(read_clean(spark, data_dir)))
