@@ -3,16 +3,15 @@
 Adding doubles depends on their order, which on a cluster changes from run to run and would
 reshuffle ranks and shares. So measures are added as an *exact value*: a struct of a decimal
 (`fixed`) and a double (`rest`). `rest` is zero unless a filing holds an absurd magnitude such as
-1e40, which then still counts, instead of overflowing the decimal and failing the job.
+1e40 or 1e-20, which then still counts instead of failing the job or vanishing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _DIGITS = 28
-_SMALLEST_FIXED = 1e-9
 
 
 def round_half_even(value: Column, places: int) -> Column:
@@ -22,20 +21,23 @@ def round_half_even(value: Column, places: int) -> Column:
 
 
 def exact(value: Column, places: int = 6) -> Column:
-    """A double that has at most `places` decimals, as an exact value; null becomes 0."""
-    fits = F.abs(value).between(_SMALLEST_FIXED, 10.0 ** (_DIGITS - places - 1))
+    """A double as an exact value with `places` decimals; null becomes 0."""
+    loses_nothing = (F.abs(value) >= 1) | (round_half_even(value, places) == value)
+    fits = loses_nothing & (F.abs(value) < 10.0 ** (_DIGITS - places - 1))
     return F.struct(
         F.when(fits, value).otherwise(0.0).cast(f"decimal({_DIGITS},{places})").alias("fixed"),
         F.when(~fits, value).otherwise(0.0).alias("rest"),
     )
 
 
-def exact_sum(value: Column) -> Column:
-    """Aggregate: the sum of exact values, itself exact. Nulls add 0, and so do no rows."""
-    return F.struct(
-        F.coalesce(F.sum(value["fixed"]), F.lit(0)).alias("fixed"),
-        F.coalesce(F.sum(value["rest"]), F.lit(0.0)).alias("rest"),
-    )
+def exact_sum(value: Column, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window: the sum of exact values, itself exact. Nulls and no rows add 0."""
+
+    def total(part: str) -> Column:
+        summed = F.sum(value[part]) if over is None else F.sum(value[part]).over(over)
+        return F.coalesce(summed, F.lit(0)).alias(part)
+
+    return F.struct(total("fixed"), total("rest"))
 
 
 def to_double(value: Column) -> Column:

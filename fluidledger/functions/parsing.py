@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,32 +12,43 @@ _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,6}"
 
 
-def _first_group(text: Column, pattern: str) -> Column:
-    """The pattern's first group where the pattern is all of the text but padding, else null."""
-    return F.nullif(F.regexp_extract(text, rf"(?U)^\s*+{pattern}\s*+\z", 1), F.lit(""))
-
-
 def is_licence(text: Column) -> Column:
     """Whether the text is only digits and padding; footers and blank lines aren't."""
-    return text.rlike(r"(?U)^\s*+[0-9]++\s*+\z")
+    return text.rlike(_padded("[0-9]++"))
 
 
 def licence_key(text: Column) -> Column:
     """A licence that passes `is_licence`, without padding and leading zeros."""
-    return F.regexp_extract(text, "[1-9][0-9]*+", 0)
+    return F.coalesce(F.regexp_extract(text, "[1-9][0-9]*+", 0), F.lit(""))
 
 
 def parse_number(text: Column) -> Column:
-    """A finite decimal number as a double. A plain cast would also take '1.5f' and 'Infinity'."""
-    number = _first_group(text, f"({_NUMBER})").cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    """A finite decimal number as a double.
+
+    A plain cast would also take '1.5f', 'NaN' and hexadecimal. Most text can't be any of these,
+    and skips the costlier pattern.
+    """
+    has_digit_ends = (text >= "0") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+    is_safe = has_digit_ends & ~text.startswith("0x") & ~text.startswith("0X")
+    number = F.when(is_safe, text).otherwise(_first_group(text, f"({_NUMBER})")).try_cast("double")
+    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
 
 
-def whole_number(number: Column) -> Column:
-    """A double as an int if it is whole and fits, so that '14.0' reads as 14."""
+def parse_whole_number(text: Column) -> Column:
+    """A number as an int if it is whole and fits, so that ' 0014' and '14.0' read as 14."""
+    number = parse_number(text)
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
 def parse_date(text: Column) -> Column:
     """The date of a real timestamp like '2019-04-14 09:13:29.167'; the fraction is required."""
     return _first_group(text, rf"({_DAY})\s++{_TIME}").try_cast("date")
+
+
+def _padded(pattern: str) -> str:
+    return rf"(?U)^\s*+{pattern}\s*+\z"
+
+
+def _first_group(text: Column, pattern: str) -> Column:
+    """The pattern's first group where the pattern is all of the text but padding, else null."""
+    return F.nullif(F.regexp_extract(text, _padded(pattern), 1), F.lit(""))

@@ -11,7 +11,7 @@ from fluidledger.schema import NULL_WORDS
 
 
 def _is_printable_ascii(text: Column) -> Column:
-    return text.rlike(r"^[ -~]*+\z")
+    return text.rlike(r"^\p{Print}*+\z")
 
 
 def strip(text: Column) -> Column:
@@ -23,7 +23,7 @@ def strip(text: Column) -> Column:
 def tidy(text: Column) -> Column:
     """Trim, and turn each inner run of white space into one space.
 
-    Most values are tidy already, and testing for that costs a third of rewriting them.
+    Most values are tidy already, and testing for that costs half as much as rewriting them.
     """
     already_tidy = _is_printable_ascii(text) & ~text.contains("  ")
     return F.trim(F.when(already_tidy, text).otherwise(F.regexp_replace(text, r"(?U)\s+", " ")))
@@ -31,7 +31,9 @@ def tidy(text: Column) -> Column:
 
 def null_if_missing(text: Column, *more_words: str) -> Column:
     """Null where the text is exactly empty, a null word or one of `more_words`."""
-    return F.when(~text.isin("", *NULL_WORDS, *more_words), text)
+    words = ("", *NULL_WORDS, *more_words)
+    # Testing the text twice also makes Spark compute it just once, in a method of its own.
+    return F.when((F.octet_length(text) > max(map(len, words))) | ~text.isin(*words), text)
 
 
 def title_case(text: Column) -> Column:

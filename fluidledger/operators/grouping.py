@@ -1,4 +1,4 @@
-"""Choosing one row or value per group with aggregates, which shrink a group before the shuffle."""
+"""Sizing groups and choosing within them, by aggregates that shrink a group before the shuffle."""
 
 from __future__ import annotations
 
@@ -7,6 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fluidledger.session import SINGLE_TASK_ROWS, setting
+
+# A key is hot above this share of all rows, unless it is too small to matter in any table.
+_HOT_SHARE = 0.02
+_NEVER_HOT_ROWS = 1000
+
+
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether some key has more rows than one task should get. Reads only the key's column."""
+    largest, total = rows.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
+    if total is None:
+        return False
+    fair_share = max(total * _HOT_SHARE, _NEVER_HOT_ROWS)
+    return largest > min(fair_share, setting(rows.sparkSession, SINGLE_TASK_ROWS))
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ("row_no",)

@@ -8,25 +8,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluidledger.plans import ingredient_names, star_refresh, submissions
+from fluidledger.plans import ingredient_names, stages, star_refresh, submissions
 from fluidledger.plans.downloads import load_exports
 from fluidledger.plans.rebuild import rebuild, refresh, star_folder
 from fluidledger.preparation.lookups import LookupPaths
 from fluidledger.schema import STAR_TABLES, WELL, typed_schema
 from fluidledger.sources.lines import land_lines
 from fluidledger.sources.scratch import scratch_folder
-from fluidledger.sources.store import Store
 from fluidledger.sources.tables import empty_table, read_table, table_path
 from fluidledger.star import summaries
 from fluidledger.star.csv_files import export_star_csv, load_star_csv
 from fluidledger.star.model import StoredStar
 
 
-def _build(spark: SparkSession, data_dir: str, output: str | None, last_stage: str) -> str:
-    workspace = output or scratch_folder(spark, "stages")
-    disclosures = table_path(data_dir, "disclosures")
-    rebuild(spark, disclosures, LookupPaths.in_folder(data_dir), workspace, last_stage)
-    return workspace
+def _disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "disclosures")
+
+
+def _prepared(spark: SparkSession, data_dir: str, enriched: bool) -> str:
+    """Store the table that a later stage starts from, and return its folder."""
+    folder, lookups = scratch_folder(spark, "prepared"), LookupPaths.in_folder(data_dir)
+    stages.prepare(spark, table_path(data_dir, "disclosures"), lookups, folder, enriched)
+    return folder
 
 
 def _halves(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -48,40 +51,47 @@ def read_export_files(spark: SparkSession, data_dir: str, output: str | None = N
 
 def ingest_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored clean table, with canonical names, flags and inferred carrier suppliers."""
-    return Store(spark, f"{_build(spark, data_dir, output, 'ingest')}/clean").read("clean")
+    inputs = (table_path(data_dir, name) for name in ("disclosures", "supplier_map"))
+    return stages.ingest(spark, *inputs, output or scratch_folder(spark, "clean"))
 
 
 def normalize_amounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored normalized table, with pumped amounts and concentrations that add up to 100."""
-    workspace = _build(spark, data_dir, output, "normalize")
-    return Store(spark, f"{workspace}/normalized").read("normalized")
+    clean = scratch_folder(spark, "clean")
+    ingest_clean(spark, data_dir, clean)
+    return stages.normalize(spark, clean, output or scratch_folder(spark, "normalized"))
 
 
 def enrich_disclosures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored enriched table, with field, pool, formation and operator on every row."""
-    return Store(spark, f"{_build(spark, data_dir, output, 'enrich')}/enriched").read("enriched")
+    normalized, lookups = _prepared(spark, data_dir, enriched=False), LookupPaths.in_folder(data_dir)
+    return stages.enrich(spark, normalized, lookups, output or scratch_folder(spark, "enriched"))
 
 
 def publish_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the star, and report each table's size and the fact rows that link to it."""
-    workspace = _build(spark, data_dir, output, "publish")
-    return summaries.table_summary(StoredStar.load(spark, star_folder(workspace)))
+    enriched = _prepared(spark, data_dir, enriched=True)
+    star = stages.publish(spark, enriched, output or scratch_folder(spark, "star"))
+    return summaries.table_summary(star)
 
 
 def export_and_load_star_csv(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export the star as CSV, load it back, and give each well's totals from the loaded tables."""
-    workspace = _build(spark, data_dir, None, "publish")
-    folder = output or f"{workspace}/csv"
-    export_star_csv(StoredStar.load(spark, star_folder(workspace)), folder)
+    scratch = scratch_folder(spark, "export")
+    star = stages.publish(spark, _prepared(spark, data_dir, enriched=True), f"{scratch}/star")
+    folder = output or f"{scratch}/csv"
+    export_star_csv(star, folder)
     return summaries.well_links(load_star_csv(spark, folder))
 
 
 def rebuild_with_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stop a rebuild after stage two, finish it in a second run, and give each supplier's reach."""
-    workspace = _build(spark, data_dir, output, "normalize")
-    _build(spark, data_dir, workspace, "publish")
+    workspace = output or scratch_folder(spark, "workspace")
+    disclosures, lookups = table_path(data_dir, "disclosures"), LookupPaths.in_folder(data_dir)
+    rebuild(spark, disclosures, lookups, workspace, stop_after="normalize")
+    rebuild(spark, disclosures, lookups, workspace)
     return summaries.supplier_reach(StoredStar.load(spark, star_folder(workspace)))
 
 
@@ -107,7 +117,7 @@ def refresh_from_latest_download(
 def merge_resubmissions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the deliveries into the stored clean rows, leaving each job's newest submission."""
     path = output or scratch_folder(spark, "submissions")
-    table = submissions.start_submissions(read_table(spark, data_dir, "disclosures"), path)
+    table = submissions.start_submissions(_disclosures(spark, data_dir), path)
     for deliveries in _halves(spark, data_dir):
         table = submissions.merge_deliveries(deliveries, path)
     return table
@@ -118,7 +128,7 @@ def incremental_ingredient_names(
 ) -> DataFrame:
     """Every change of a canonical ingredient name that the deliveries bring about."""
     path = output or scratch_folder(spark, "names")
-    ingredient_names.start_names(read_table(spark, data_dir, "disclosures"), path)
+    ingredient_names.start_names(_disclosures(spark, data_dir), path)
     return ingredient_names.update_names(read_table(spark, data_dir, "disclosure_updates"), path)
 
 
@@ -127,6 +137,6 @@ def incremental_star_refresh(
 ) -> DataFrame:
     """Publish the star, apply the deliveries, and give the final fact rows in their context."""
     path, lookups = output or scratch_folder(spark, "star"), LookupPaths.in_folder(data_dir)
-    star_refresh.start_star(read_table(spark, data_dir, "disclosures"), lookups, path)
+    star_refresh.start_star(_disclosures(spark, data_dir), lookups, path)
     updates = read_table(spark, data_dir, "disclosure_updates")
     return star_refresh.facts_in_context(star_refresh.refresh_star(updates, lookups, path))

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from fluidledger.preparation import enrichment, quality
 from fluidledger.preparation.amounts import with_amounts
-from fluidledger.preparation.cleaning import clean_rows
-from fluidledger.preparation.ingest import standardize
+from fluidledger.preparation.ingest import ingested_rows
 from fluidledger.preparation.lookups import LookupPaths, Lookups, load_supplier_entries
 from fluidledger.schema import (
     ENRICHED_COLUMNS,
@@ -49,7 +48,7 @@ def ingest(
 
     def build(store: Store) -> Report:
         raw = read_disclosures(spark, source)
-        rows = standardize(clean_rows(raw), load_supplier_entries(spark, supplier_map))
+        rows = ingested_rows(raw, load_supplier_entries(spark, supplier_map))
         counts = _write(store, "clean", rows, INGESTED_COLUMNS, quality.ingest_counters())
         raw_rows = raw.count()
         return {"raw_rows": raw_rows, "dropped_rows": raw_rows - counts["clean_rows"], **counts}
@@ -85,6 +84,28 @@ def enrich(
     return _run("enrich", Store(spark, output), inputs, build, resume).read("enriched")
 
 
+def prepare(
+    spark: SparkSession, source: str, lookups: LookupPaths, output: str, enriched: bool = True
+) -> DataFrame:
+    """Stages one to three in a single pass, or one and two if not `enriched`.
+
+    The output is that of the last of them. It saves writing the tables in between, at the price
+    that a failed run starts from the beginning.
+    """
+    name, columns = ("enriched", ENRICHED_COLUMNS) if enriched else ("normalized", NORMALIZED_COLUMNS)
+
+    def build(store: Store) -> Report:
+        opened = Lookups(spark, lookups)
+        rows = ingested_rows(read_disclosures(spark, source), opened.suppliers, amounts=True)
+        counters = quality.ingest_counters() | quality.normalize_counters()
+        if enriched:
+            rows, counters = enrichment.enrich(rows, opened), counters | quality.enrich_counters()
+        return _write(store, name, rows, columns, counters)
+
+    inputs = [filesystem.signature(spark, source), *lookup_signatures(spark, lookups)]
+    return _run("prepare", Store(spark, output), inputs, build, resume=False).read(name)
+
+
 def publish(spark: SparkSession, source: str, output: str, resume: bool = False) -> model.StoredStar:
     """Stage four: split the output of stage three into the five tables, replaced together."""
     enriched = Store(spark, source)

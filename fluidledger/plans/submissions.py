@@ -16,6 +16,7 @@ from fluidledger.preparation.cleaning import clean_rows
 from fluidledger.schema import CLEAN_COLUMNS, JOB
 from fluidledger.sources.scratch import materialize
 from fluidledger.sources.store import Store, years_of
+from fluidledger.sources.tables import on_all_cores
 
 TABLE = "submissions"
 VERSION = ("last_submission_date", "delivered_on")
@@ -42,12 +43,15 @@ def merge_deliveries(updates: DataFrame, path: str) -> DataFrame:
 
 def write_base(store: Store, disclosures: DataFrame) -> None:
     """Start the table over, uncommitted. Even a full export holds a few jobs in two versions."""
-    rows = _stamped(clean_rows(disclosures), "base", F.lit(None).cast("date"))
-    newest = F.max(_version()).over(Window.partitionBy(*JOB))
-    versions = rows.select(*JOB, *VERSION).distinct().withColumn("newest", newest)
-    outdated = versions.where(_version() < F.col("newest")).drop("newest")
+    filing = (*JOB, "last_submission_date")
+    newest = F.max("last_submission_date").over(Window.partitionBy(*JOB))
+    # A job's rows repeat the same three texts, so each combination is cleaned only once.
+    filings = clean_rows(disclosures.groupBy(*filing).agg(F.min("row_no").alias("row_no")))
+    versions = filings.select(*filing).distinct().withColumn("newest", newest)
+    outdated = versions.where("NOT (last_submission_date <=> newest)").drop("newest")
+    rows = join_lookup(clean_rows(on_all_cores(disclosures)), outdated, filing, "left_anti")
     store.start_over()
-    store.write_years(TABLE, join_lookup(rows, outdated, [*JOB, *VERSION], "left_anti"), "start_date")
+    store.write_years(TABLE, _stamped(rows, "base", F.lit(None).cast("date")), "start_date")
 
 
 def write_newer_jobs(store: Store, updates: DataFrame) -> DataFrame | None:

@@ -6,15 +6,19 @@ to more than 100, and the amounts computed from them to more than was pumped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fluidledger.functions.arithmetic import exact, exact_sum, round_half_even, to_double
+from fluidledger.operators.grouping import has_hot_key
 from fluidledger.operators.joins import join_back, lanes_used
-from fluidledger.schema import AMOUNT, CONCENTRATION, PRODUCT_ENTRY, QUANTITY, WATER
+from fluidledger.schema import AMOUNT, CONCENTRATION, PRODUCT_ENTRY, QUANTITY, WATER, WELL
 
 _AMOUNT_PLACES = 6
-_FILED_PLACES = 18
+_FILED_PLACES = 13
 
 
 def pumped_amount() -> Column:
@@ -22,11 +26,12 @@ def pumped_amount() -> Column:
     return round_half_even(F.col(QUANTITY) * (F.col(CONCENTRATION) / 100), _AMOUNT_PLACES)
 
 
-def filed_sum(column: str) -> Column:
-    """Aggregate: the decimal sum of filed numbers as a double, 0 without any."""
-    return to_double(exact_sum(exact(F.col(column), _FILED_PLACES)))
+def filed_sum(column: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window: the decimal sum of filed numbers as a double, 0 without any."""
+    return to_double(exact_sum(exact(F.col(column), _FILED_PLACES), over))
 
 
+@cache
 def exact_volume() -> Column:
     """Aggregate: the volume of rows, which is their normalized amounts as an exact sum."""
     return exact_sum(exact(F.col(AMOUNT)))
@@ -41,24 +46,33 @@ def job_water() -> Column:
     return F.when(most > 0, most)
 
 
-def with_amounts(rows: DataFrame) -> DataFrame:
+def with_amounts(rows: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add `pumped_amount`, `normalized_concentration` and `normalized_pumped_amount`.
 
     Where an entry's concentrations have no positive sum, all of its rows are normalized to 0.
-    Units aren't converted.
+    Units aren't converted. `rows` are clean, or only keyed if `finish` cleans them.
+
+    The wells are sized first. If all are small, one shuffle by well serves the sums and every later
+    step per well. If one is hot, the sums are aggregated apart and joined back with a salt.
     """
-    sums = rows.groupBy(*PRODUCT_ENTRY).agg(filed_sum(CONCENTRATION).alias("_sum"), lanes_used())
+    finish = finish or (lambda clean: clean)
+    if has_hot_key(rows, WELL):
+        rows = finish(rows)
+        sums = rows.groupBy(*PRODUCT_ENTRY).agg(filed_sum(CONCENTRATION).alias("_sum"), lanes_used())
+        summed = join_back(rows, sums, PRODUCT_ENTRY)
+    else:
+        entry_sum = filed_sum(CONCENTRATION, over=Window.partitionBy(*PRODUCT_ENTRY))
+        summed = finish(rows.repartition(WELL)).withColumn("_sum", entry_sum)
+    return summed.withColumns(_amounts()).drop("_sum")
+
+
+@cache
+def _amounts() -> dict[str, Column]:
     total = F.col("_sum")
     rescaled = round_half_even(F.try_divide(CONCENTRATION, total) * 100, _AMOUNT_PLACES)
-    amount = F.col("normalized_concentration") / 100 * F.col(QUANTITY)
-    return (
-        join_back(rows, sums, PRODUCT_ENTRY)
-        .withColumns(
-            {
-                "pumped_amount": pumped_amount(),
-                "normalized_concentration": F.when(total > 0, rescaled).otherwise(0.0),
-            }
-        )
-        .withColumn(AMOUNT, round_half_even(amount, _AMOUNT_PLACES))
-        .drop("_sum")
-    )
+    share = F.when(total > 0, rescaled).otherwise(0.0)
+    return {
+        "pumped_amount": pumped_amount(),
+        "normalized_concentration": share,
+        AMOUNT: round_half_even(share / 100 * F.col(QUANTITY), _AMOUNT_PLACES),
+    }

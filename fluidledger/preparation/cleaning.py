@@ -12,7 +12,7 @@ from fluidledger.functions.parsing import (
     licence_key,
     parse_date,
     parse_number,
-    whole_number,
+    parse_whole_number,
 )
 from fluidledger.functions.text import null_if_missing, tidy
 from fluidledger.schema import (
@@ -44,29 +44,21 @@ def clean_fields(keyed: DataFrame) -> DataFrame:
     """Clean those of the export's fields that are present; other columns follow, unchanged."""
     fields = [field for field in FIELDS if field in keyed.columns and field != WELL]
     others = [column for column in keyed.columns if column not in ("row_no", *FIELDS)]
-    calendar = []
-    if "start_date" in fields:
-        calendar = [F.year("start_date").alias(YEAR), F.month("start_date").alias("start_month")]
-    # Two projections, so that each value is scanned once although the second uses it twice.
-    scanned = keyed.select("row_no", WELL, *map(_scan, fields), *others)
-    return scanned.select("row_no", WELL, *map(_finish, fields), *calendar, *others)
+    clean = keyed.select("row_no", WELL, *map(_cleaned, fields), *others)
+    if "start_date" not in fields:
+        return clean
+    calendar = (f"year(start_date) AS {YEAR}", "month(start_date) AS start_month")
+    return clean.selectExpr("row_no", WELL, *fields, *calendar, *others)
 
 
 @cache
-def _scan(field: str) -> Column:
-    if field in DATE_FIELDS:
-        return parse_date(F.col(field)).alias(field)
-    if field in DOUBLE_FIELDS or field in WHOLE_FIELDS:
-        return parse_number(F.col(field)).alias(field)
-    return tidy(F.col(field)).alias(field)
-
-
-@cache
-def _finish(field: str) -> Column:
+def _cleaned(field: str) -> Column:
     value = F.col(field)
-    if field in DATE_FIELDS or field in DOUBLE_FIELDS:
-        return value
+    if field in DATE_FIELDS:
+        return parse_date(value).alias(field)
+    if field in DOUBLE_FIELDS:
+        return parse_number(value).alias(field)
     if field in WHOLE_FIELDS:
-        return whole_number(value).alias(field)
-    text = null_if_missing(value)
+        return parse_whole_number(value).alias(field)
+    text = null_if_missing(tidy(value))
     return (F.upper(text) if field in UPPER_CASE_FIELDS else text).alias(field)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fluidledger.preparation.cleaning import clean_rows
+from fluidledger.preparation.amounts import with_amounts
+from fluidledger.preparation.cleaning import clean_fields, clean_rows, keyed_rows
 from fluidledger.preparation.lookups import LookupPaths, Lookups
 from fluidledger.preparation.suppliers import with_clean_supplier
 from fluidledger.sources.tables import read_table
@@ -24,3 +25,8 @@ def read_supplied(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's disclosures, cleaned and with their canonical suppliers."""
     entries = folder_lookups(spark, data_dir).suppliers
     return with_clean_supplier(read_clean(spark, data_dir), entries)
+
+
+def read_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's disclosures, cleaned and with their amounts."""
+    return with_amounts(keyed_rows(read_table(spark, data_dir, "disclosures")), finish=clean_fields)

@@ -1,28 +1,44 @@
-"""Everything that stage one derives from clean rows."""
+"""Raw disclosures taken through all steps of stage one, or of stages one and two."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from fluidledger.operators.joins import Lookup, as_lookup
+from fluidledger.preparation.amounts import with_amounts
+from fluidledger.preparation.cleaning import clean_fields, clean_rows, keyed_rows
 from fluidledger.preparation.ingredients import canonical_names, name_votes, with_clean_ingredient
 from fluidledger.preparation.suppliers import (
     carrier_suppliers,
     with_carrier_supplier,
     with_clean_supplier,
 )
+from fluidledger.schema import CAS, FILED_SUPPLIER, WELL
 from fluidledger.session import run_together
+from fluidledger.sources.tables import on_all_cores
 
+_VOTING_COLUMNS = ("row_no", WELL, "component_type", FILED_SUPPLIER, CAS, "ingredient_name")
 
-def standardize(clean: DataFrame, supplier_entries: DataFrame | Lookup) -> DataFrame:
-    """Add canonical suppliers with flags, canonical ingredient names and carrier suppliers.
 
-    The columns as filed are never overwritten. Each of the two votes reads three columns.
+def ingested_rows(raw: DataFrame, entries: DataFrame | Lookup, amounts: bool = False) -> DataFrame:
+    """Clean rows with canonical suppliers and ingredient names, flags and carrier suppliers.
+
+    The columns as filed are never overwritten. `amounts` adds those of stage two in the same pass.
+    The two votes read three columns each, and only the last pass reads them all.
     """
-    supplied = with_clean_supplier(clean, supplier_entries)
-    names, carriers = run_together(
-        clean.sparkSession,
-        lambda: as_lookup(canonical_names(name_votes(clean))),
-        lambda: as_lookup(carrier_suppliers(supplied)),
+    entries = as_lookup(entries)
+    voters = clean_rows(raw.select(*_VOTING_COLUMNS))
+
+    def all_columns() -> DataFrame:
+        if amounts:
+            return with_amounts(keyed_rows(raw), finish=clean_fields)
+        return clean_rows(on_all_cores(raw))
+
+    names, carriers, rows = run_together(
+        raw.sparkSession,
+        lambda: as_lookup(canonical_names(name_votes(voters))),
+        lambda: as_lookup(carrier_suppliers(with_clean_supplier(voters, entries))),
+        all_columns,
     )
-    return with_carrier_supplier(with_clean_ingredient(supplied, names), carriers)
+    named = with_clean_ingredient(with_clean_supplier(rows, entries), names)
+    return with_carrier_supplier(named, carriers)

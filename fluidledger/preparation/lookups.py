@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluidledger.functions.parsing import parse_number, whole_number
+from fluidledger.functions.parsing import parse_whole_number
 from fluidledger.functions.text import null_if_missing, strip
 from fluidledger.operators.grouping import first_per_key
 from fluidledger.operators.joins import Lookup, as_lookup
@@ -73,8 +73,9 @@ def licence_holders(licence_list: DataFrame) -> DataFrame:
 
 
 def _with_typed_codes(rows: DataFrame) -> DataFrame:
-    numbers = rows.withColumns({code: parse_number(F.col(code)) for code in POOL_CODES})
-    return numbers.withColumns({code: whole_number(F.col(code)) for code in POOL_CODES})
+    """The codes come out of a generator, or a filter on them would parse them all over again."""
+    codes = F.struct(*(parse_whole_number(F.col(code)).alias(code) for code in POOL_CODES))
+    return rows.select(*rows.drop(*POOL_CODES).columns, F.inline(F.array(codes)))
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fluidledger.preparation import ingredients, lookups, quality, suppliers
+from fluidledger.preparation.cleaning import clean_rows
 from fluidledger.preparation.folder import folder_lookups, read_clean, read_supplied
-from fluidledger.sources.tables import read_table
+from fluidledger.sources.tables import on_all_cores, read_table
 
 
 def clean_disclosure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disclosures without footers, with tidy text, a normalized key and typed values."""
-    return read_clean(spark, data_dir)
+    return clean_rows(on_all_cores(read_table(spark, data_dir, "disclosures")))
 
 
 def canonicalize_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:

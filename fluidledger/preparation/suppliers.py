@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.operators.grouping import most_voted
-from fluidledger.operators.joins import Lookup, join_lookup
+from fluidledger.operators.joins import Lookup, as_lookup, join_lookup
 from fluidledger.schema import (
     CARRIER_COLUMNS,
     CARRIER_FLUID,
@@ -69,9 +69,12 @@ def carrier_suppliers(rows: DataFrame) -> DataFrame:
 def with_carrier_supplier(rows: DataFrame, inferred: DataFrame | Lookup) -> DataFrame:
     """Put the result of `carrier_suppliers` on the carrier rows.
 
-    They are a few percent of the table, so only they are joined and the others are never shuffled.
+    They are a few percent of the table. So where the join needs a shuffle, the table is read twice
+    and only they are shuffled.
     """
-    carriers = join_lookup(rows.where(is_carrier()), inferred, [WELL])
-    return carriers.select(*rows.columns, *CARRIER_COLUMNS).unionByName(
-        rows.where(~is_carrier()), allowMissingColumns=True
-    )
+    inferred = as_lookup(inferred)
+    values = [F.when(is_carrier(), F.col(column)).alias(column) for column in CARRIER_COLUMNS]
+    if inferred.small:
+        return join_lookup(rows, inferred, [WELL]).select(*rows.columns, *values)
+    carriers = join_lookup(rows.where(is_carrier()), inferred, [WELL]).select(*rows.columns, *values)
+    return carriers.unionByName(rows.where(~is_carrier()), allowMissingColumns=True)

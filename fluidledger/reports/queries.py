@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fluidledger.preparation.amounts import with_amounts
-from fluidledger.preparation.folder import folder_lookups, read_clean, read_supplied
+from fluidledger.preparation.folder import folder_lookups, read_clean, read_normalized
 from fluidledger.preparation.ingredients import with_clean_ingredient
 from fluidledger.preparation.queries import canonical_ingredient_by_cas
+from fluidledger.preparation.suppliers import with_clean_supplier
 from fluidledger.reports import audits, estimates, market, water
 from fluidledger.schema import AMOUNT, PRODUCT, SUPPLIER
 from fluidledger.sources.scratch import scratch_folder
 from fluidledger.star.live import open_star
 
 
+def _supplied_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    entries = folder_lookups(spark, data_dir).suppliers
+    return with_clean_supplier(read_normalized(spark, data_dir), entries)
+
+
 def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and market share of every product, over all years."""
     facts = open_star(spark, data_dir).facts(PRODUCT, AMOUNT)
@@ -34,7 +39,7 @@ def supplier_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_formulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's typical formulation: the mean concentration of each of its ingredients."""
     names = canonical_ingredient_by_cas(spark, data_dir)
-    rows = with_clean_ingredient(with_amounts(read_supplied(spark, data_dir)), names)
+    rows = with_clean_ingredient(_supplied_amounts(spark, data_dir), names)
     return market.formulations(rows)
 
 
@@ -51,7 +56,7 @@ def concentration_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undisclosed_share_by_supplier_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each supplier's additive chemistry is withheld, year by year."""
-    return audits.undisclosed_shares(with_amounts(read_supplied(spark, data_dir)))
+    return audits.undisclosed_shares(_supplied_amounts(spark, data_dir))
 
 
 def approx_wells_per_chemical(
@@ -65,4 +70,4 @@ def approx_wells_per_chemical(
 
 def approx_concentration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme concentrations of each chemical within each purpose."""
-    return estimates.concentration_quantiles(with_amounts(read_clean(spark, data_dir)))
+    return estimates.concentration_quantiles(read_normalized(spark, data_dir))

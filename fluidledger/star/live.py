@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +20,14 @@ from fluidledger.schema import (
     AMOUNT_COLUMNS,
     CARRIER_COLUMNS,
     CAS,
+    CONCENTRATION,
     FIELDS,
+    FILED_SUPPLIER,
     OPERATOR,
     POOL_COLUMNS,
+    PRODUCT_ENTRY,
+    QUANTITY,
+    SUPPLIER,
     SUPPLIER_COLUMNS,
     WELL,
 )
@@ -40,36 +43,44 @@ class LiveStar:
         self._keyed = keyed_rows(raw)
         self._lookups = lookups
 
-    @cached_property
-    def _clean(self) -> DataFrame:
-        return clean_fields(self._keyed)
-
     def facts(self, *columns: str) -> DataFrame:
         """These columns of the fact table."""
-        wanted, rows = set(columns), self._clean
-        if wanted & {*SUPPLIER_COLUMNS, *CARRIER_COLUMNS}:
-            rows = with_clean_supplier(rows, self._lookups.suppliers)
+        wanted = set(columns)
         if wanted & set(CARRIER_COLUMNS):
-            rows = with_carrier_supplier(rows, carrier_suppliers(rows))
+            wanted |= {SUPPLIER, "component_type"}
+        if wanted & set(SUPPLIER_COLUMNS):
+            wanted.add(FILED_SUPPLIER)
         if wanted & set(AMOUNT_COLUMNS):
-            rows = with_amounts(rows)
+            measured = self._fields(*wanted, *PRODUCT_ENTRY, CONCENTRATION, QUANTITY)
+            rows = with_amounts(measured, finish=clean_fields)
+        else:
+            rows = clean_fields(self._fields(*wanted))
+        if wanted & set(SUPPLIER_COLUMNS):
+            rows = with_clean_supplier(rows, self._lookups.suppliers)
+        if wanted & set(CARRIER_COLUMNS):
+            voters = self.facts(WELL, SUPPLIER, "component_type")
+            rows = with_carrier_supplier(rows, carrier_suppliers(voters))
         return rows.select(*columns)
 
     def wells(self, *columns: str) -> DataFrame:
         """These columns of the well dimension. Only each well's first row is cleaned."""
-        wanted = {*columns, WELL, "start_date"}
-        located = bool(wanted & set(POOL_COLUMNS))
-        fields = [field for field in FIELDS if field in wanted or (located and field == "uwi")]
-        wells = clean_fields(first_per_key(self._keyed.select("row_no", *fields), [WELL]))
+        located = any(column in POOL_COLUMNS for column in columns)
+        rows = self._fields(*columns, "start_date", *(["uwi"] if located else []))
+        wells = clean_fields(first_per_key(rows, [WELL]))
         if located:
             wells = with_formation(wells, self._lookups)
-        if OPERATOR in wanted:
+        if OPERATOR in columns:
             wells = with_operator(wells, self._lookups)
         return wells.select(*columns)
 
     def ingredients(self, *columns: str) -> DataFrame:
         """These columns of the ingredient dimension."""
-        return ingredients_by_vote(self._clean).select(*columns)
+        names = clean_fields(self._fields(CAS, "ingredient_name"))
+        return ingredients_by_vote(names).select(*columns)
+
+    def _fields(self, *wanted: str) -> DataFrame:
+        """The keyed rows with those of the wanted columns that are fields of the export."""
+        return self._keyed.select("row_no", *(field for field in FIELDS if field in {WELL, *wanted}))
 
 
 def ingredients_by_vote(clean: DataFrame, order: tuple[str, ...] = ("row_no",)) -> DataFrame:
