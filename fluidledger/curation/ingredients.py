@@ -9,7 +9,7 @@ from fluidledger.operators.graph import connected_components
 from fluidledger.operators.grouping import most_voted
 from fluidledger.operators.joins import join_back, join_lookup, lanes_used
 from fluidledger.preparation.ingredients import canonical_names, is_disclosed, name_votes
-from fluidledger.schema import CAS
+from fluidledger.schema import CAS, WELL
 from fluidledger.sources.scratch import materialize
 
 # The form of a CAS number: two to seven digits, two digits and a check digit.
@@ -61,3 +61,36 @@ def synonym_groups(clean: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), F.sum("anchored").alias("group_names"), lanes_used(spread)
     )
     return join_back(members.drop("anchored"), groups, ["group_cas"], "inner", spread)
+
+
+def doubtful_cas_numbers(clean: DataFrame) -> DataFrame:
+    """The disclosed CAS values that aren't valid numbers; each splits a chemical's volume.
+
+    'MISFORMATTED' lacks hyphens or has leading zeros, and comes with its `repaired` form.
+    'BAD_CHECK_DIGIT' is mistyped. 'NOT_A_CAS' is anything else, such as another registry's id.
+    """
+    values = materialize(
+        clean.groupBy(CAS).agg(F.count("*").alias("row_count"), F.count_distinct(WELL).alias("wells"))
+    )
+    digits = F.regexp_extract(F.replace(CAS, F.lit("-")), r"^0*+([0-9]{5,10})\z", 1)
+    # The check digit is the sum of the other digits, each times its place from the right, modulo 10.
+    weighted = F.aggregate(
+        F.sequence(F.lit(1), F.length("digits") - 1),
+        F.lit(0),
+        lambda total, place: total + place * F.substr("digits", -place - 1, F.lit(1)).cast("int"),
+    )
+    problem = (
+        F.when(F.col("digits") == "", "NOT_A_CAS")
+        .when(weighted % 10 != F.right("digits", F.lit(1)).cast("int"), "BAD_CHECK_DIGIT")
+        .when(F.col("formatted") != F.col(CAS), "MISFORMATTED")
+    )
+    return (
+        values.where(is_disclosed())
+        .withColumn("digits", digits)
+        .withColumn("formatted", F.regexp_replace("digits", "^(.+)(..)(.)$", "$1-$2-$3"))
+        .withColumn("problem", problem)
+        .where(F.isnotnull("problem"))
+        .selectExpr(
+            CAS, "problem", "if(problem = 'MISFORMATTED', formatted, NULL) AS repaired", "row_count", "wells"
+        )
+    )

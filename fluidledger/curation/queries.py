@@ -35,3 +35,8 @@ def ingredient_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of additive products with nearly the same ingredients."""
     return products.similar_pairs(read_supplied(spark, data_dir))
+
+
+def cas_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CAS values that are misformatted, mistyped or no CAS number, repaired where possible."""
+    return ingredients.doubtful_cas_numbers(read_clean(spark, data_dir))

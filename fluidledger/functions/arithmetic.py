@@ -40,6 +40,11 @@ def exact_sum(value: Column, over: WindowSpec | None = None) -> Column:
     return F.struct(total("fixed"), total("rest"))
 
 
+def scaled(value: Column, factor: Column) -> Column:
+    """An exact value times a whole number."""
+    return F.struct(*((value[part] * factor).alias(part) for part in ("fixed", "rest")))
+
+
 def to_double(value: Column) -> Column:
     """The double nearest to an exact value."""
     return value["fixed"].cast("double") + value["rest"]

@@ -10,7 +10,7 @@ from fluidledger.learning.combinations import frequent_sets
 from fluidledger.learning.formations import predict_formations
 from fluidledger.learning.purposes import predict_purposes
 from fluidledger.learning.treatments import cluster_jobs
-from fluidledger.learning.water import predict_water
+from fluidledger.learning.water import implausible_figures, predict_water
 from fluidledger.preparation.folder import read_clean
 from fluidledger.sources.scratch import scratch_folder
 from fluidledger.sources.store import Store
@@ -39,6 +39,11 @@ def predict_water_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_water(read_clean(spark, data_dir)).rows
 
 
+def implausible_water_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs whose filed water is over ten times, or under a tenth of, what their design suggests."""
+    return implausible_figures(predict_water_volume(spark, data_dir))
+
+
 def cluster_job_recipes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every job's treatment type, one of five; their sizes and mean vectors are stored."""
     treatments = cluster_jobs(read_clean(spark, data_dir))

@@ -55,6 +55,15 @@ def predict_water(clean: DataFrame) -> Predictions:
     )
 
 
+def implausible_figures(predictions: DataFrame, factor: float = 10.0) -> DataFrame:
+    """The jobs whose filed water is off from the estimate by more than `factor`, either way.
+
+    A slipped decimal point, or litres filed as cubic metres, is off by ten or more.
+    """
+    compared = predictions.withColumn("ratio", F.col("water_m3") / F.col("predicted_m3"))
+    return compared.where(~F.col("ratio").between(1 / factor, factor)).drop("split")
+
+
 def _regress(jobs: DataFrame) -> DataFrame:
     """Fit on the training jobs and add `prediction`. A missing input gets a weight of its own."""
     inputs = {"stages": F.col("stages"), "depth": F.col("depth"), "year": F.year("start_date") - 2000}

@@ -24,7 +24,7 @@ def load_baselines(spark: SparkSession, path: str | None) -> DataFrame:
 
 def baseline_in_force(baselines: DataFrame) -> Column:
     """The newest baseline as one struct value, null if there is none."""
-    kept = F.struct("file_id", "row_count", "null_rates")
+    kept = F.struct("file_id", "file_hash", "row_count", "null_rates")
     return baselines.agg(F.max_by(kept, "baseline_no")).scalar()
 
 
@@ -35,7 +35,7 @@ def as_baseline() -> Column:
         for field in CRITICAL_FIELDS
     ]
     null_rates = F.struct(*(rate.alias(field) for rate, field in zip(rates, CRITICAL_FIELDS)))
-    saved = F.struct("file_id", "row_count", null_rates.alias("null_rates"))
+    saved = F.struct("file_id", "file_hash", "row_count", null_rates.alias("null_rates"))
     return F.when(F.isnotnull("header_row"), saved)
 
 
@@ -45,13 +45,12 @@ def save_baselines(profiles: DataFrame, path: str, source: str) -> None:
         raise ValueError(f"baselines are saved as JSON, but {path} is a Parquet table")
     saved_before = load_baselines(profiles.sparkSession, path).agg(F.max("baseline_no")).scalar()
     readable = profiles.where(F.isnotnull("header_row")).select(
-        "file_id", "file_hash", "header_row", "column_titles", as_baseline().alias("baseline")
+        "file_id", "header_row", "column_titles", as_baseline().alias("baseline")
     )
     numbered(readable, "number", ["file_id"]).select(
         (F.coalesce(saved_before, F.lit(0)) + F.col("number")).alias("baseline_no"),
         F.localtimestamp().alias("checked_at"),
         F.format_string("%s (file %d)", F.lit(source), "file_id").alias("source_file"),
-        "file_hash",
         "header_row",
         "column_titles",
         "baseline.*",

@@ -81,3 +81,13 @@ def save_source_baseline(spark: SparkSession, data_dir: str, output: str | None
     return load_baselines(spark, output).select(
         "file_id", "header_row", "column_titles", "row_count", *rates, "file_hash"
     )
+
+
+def export_read_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reading each download keeps and drops, and which unexpected titles it meets."""
+    return Exports(_lines(spark, data_dir)).report()
+
+
+def export_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that downloads hold under titles outside the 24 standard columns."""
+    return Exports(_lines(spark, data_dir)).extra_columns()

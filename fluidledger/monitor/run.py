@@ -31,6 +31,10 @@ class MonitorResult:
         """The findings of the files that didn't pass."""
         return self.findings.where(F.col("check_name") != checks.PASSED)
 
+    def unchanged_files(self) -> DataFrame:
+        """The files that equal the baseline's line for line. That is worth knowing, but no finding."""
+        return self.profiles.where("file_hash = baseline.file_hash").select("file_id")
+
     def passed(self) -> bool:
         """Whether there was at least one file, and none had a finding."""
         return not self.profiles.isEmpty() and self.problems().isEmpty()

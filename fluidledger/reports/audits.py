@@ -1,4 +1,4 @@
-"""What the prepared tables would otherwise hide: filings that don't add up, and withheld names."""
+"""What the prepared tables would otherwise hide: bad sums, withheld names, conflicting rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fluidledger.functions.arithmetic import exact_sum, percent, to_double
 from fluidledger.preparation.amounts import exact_volume, filed_sum
 from fluidledger.preparation.ingredients import is_undisclosed
-from fluidledger.schema import CONCENTRATION, PRODUCT_ENTRY, PURPOSE, SUPPLIER, WELL, YEAR
+from fluidledger.schema import CENTRE, CONCENTRATION, PRODUCT_ENTRY, PURPOSE, SUPPLIER, WELL, YEAR
+
+_WELL_ATTRIBUTES = ("uwi", "licensee", CENTRE, "production_fluid_type", YEAR)
 
 
 def concentration_problems(clean: DataFrame, tolerance: float = 1.0) -> DataFrame:
@@ -54,3 +56,26 @@ def undisclosed_shares(normalized: DataFrame) -> DataFrame:
         )
         .dropna(subset=["supplier", "year"])
     )
+
+
+def well_conflicts(clean: DataFrame) -> DataFrame:
+    """The attributes on which a well's later rows disagree with its first, which the star shows.
+
+    One row per well and attribute: the value `shown`, how many `other_values` are filed and on how
+    many `other_rows`. A later null is no disagreement, but a value after a null is.
+    """
+    first = F.min("row_no").alias("row_no")
+    forms = clean.groupBy(WELL, *_WELL_ATTRIBUTES).agg(first, F.count("*").alias("rows"))
+    texts = [F.col(attribute).cast("string").alias(attribute) for attribute in _WELL_ATTRIBUTES]
+    values = (
+        forms.unpivot([WELL, "row_no", "rows"], texts, "attribute", "value")
+        .groupBy(WELL, "attribute", "value")
+        .agg(first, F.sum(F.when(F.isnotnull("value"), F.col("rows")).otherwise(0)).alias("filled"))
+    )
+    shown = F.min_by("value", "row_no")
+    conflicts = values.groupBy(WELL, "attribute").agg(
+        shown.alias("shown"),
+        (F.count("value") - shown.isNotNull().cast("int")).alias("other_values"),
+        (F.sum("filled") - F.min_by("filled", "row_no")).alias("other_rows"),
+    )
+    return conflicts.where("other_values > 0")

@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluidledger.functions.arithmetic import exact, exact_sum, percent, to_double
+from fluidledger.functions.arithmetic import exact, exact_sum, percent, scaled, to_double
 from fluidledger.preparation.amounts import exact_volume
 from fluidledger.schema import CAS, PRODUCT, PURPOSE, SUPPLIER, UNIT
 from fluidledger.sources.scratch import materialize
 
 _FORMULATION_KEYS = (PRODUCT, SUPPLIER, UNIT, PURPOSE, "ingredient_name_clean", CAS)
 
+# For each standard unit and the factor that converts to it: the lower-cased spellings as filed.
+_UNITS = {
+    ("litres", 1): ("litres", "liters", "l"),
+    ("litres", 1000): ("m3", "m³"),
+    ("kg", 1): ("kg",),
+    ("kg", 1000): ("metric tonnes", "tonnes", "t"),
+}
+
 
 def totals_with_share(facts: DataFrame, column: str, label: str) -> DataFrame:
     """The volume of each non-null value of a column, as `label`, and its percentage of all."""
@@ -34,3 +42,22 @@ def formulations(normalized: DataFrame) -> DataFrame:
     mean = F.try_divide(to_double(exact_sum(exact(share))), F.count(share))
     means = normalized.groupBy(*_FORMULATION_KEYS).agg(mean.alias("normalized_concentration"))
     return means.dropna(subset=_FORMULATION_KEYS)
+
+
+def amounts_by_unit(facts: DataFrame) -> DataFrame:
+    """Each purpose's pumped amount in litres and in kilograms; other units stay apart as 'unknown'.
+
+    Volumes elsewhere add the filed figures whatever their unit, which ranks well but measures nothing.
+    """
+    spelling = F.lower(UNIT)
+    unit, factor = F.lit("unknown"), F.lit(1)
+    for (name, size), spellings in _UNITS.items():
+        unit = F.when(spelling.isin(*spellings), name).otherwise(unit)
+        factor = F.when(spelling.isin(*spellings), size).otherwise(factor)
+    filed = facts.groupBy(PURPOSE, UNIT).agg(F.count("*").alias("rows"), exact_volume().alias("filed"))
+    converted = scaled(F.col("filed"), factor)
+    return (
+        filed.where(F.isnotnull(PURPOSE))
+        .groupBy(F.col(PURPOSE).alias("purpose"), unit.alias("unit"))
+        .agg(F.sum("rows").alias("fact_rows"), to_double(exact_sum(converted)).alias("amount"))
+    )

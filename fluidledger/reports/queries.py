@@ -9,7 +9,7 @@ from fluidledger.preparation.ingredients import with_clean_ingredient
 from fluidledger.preparation.queries import canonical_ingredient_by_cas
 from fluidledger.preparation.suppliers import with_clean_supplier
 from fluidledger.reports import audits, estimates, market, water
-from fluidledger.schema import AMOUNT, PRODUCT, SUPPLIER
+from fluidledger.schema import AMOUNT, PRODUCT, PURPOSE, SUPPLIER, UNIT
 from fluidledger.sources.scratch import scratch_folder
 from fluidledger.star.live import open_star
 
@@ -71,3 +71,13 @@ def approx_wells_per_chemical(
 def approx_concentration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme concentrations of each chemical within each purpose."""
     return estimates.concentration_quantiles(read_normalized(spark, data_dir))
+
+
+def purpose_amounts_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each additive purpose's pumped amount, converted to litres and kilograms."""
+    return market.amounts_by_unit(open_star(spark, data_dir).facts(PURPOSE, UNIT, AMOUNT))
+
+
+def well_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a well's later rows disagree with the first one, which the well dimension shows."""
+    return audits.well_conflicts(read_clean(spark, data_dir))

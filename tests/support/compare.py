@@ -38,6 +38,14 @@ class Expected:
         self._db.execute(f"CREATE OR REPLACE TABLE {name} AS {sql}")
         self._computed = {done for done in self._computed if done in definitions} | {name}
 
+    def use_merged_rows(self) -> None:
+        """Take the newest submissions as the clean rows, numbered with the base rows first."""
+        base_first = """
+            SELECT * EXCLUDE (row_no), row_no AS own_row_no,
+                   row_number() OVER (ORDER BY origin, row_no) AS row_no
+            FROM merge_resubmissions"""
+        self.substitute("clean_disclosure_rows", base_first, "merge_resubmissions")
+
     def _compute(self, *definitions: str) -> None:
         for name in definitions:
             for step in (*spec_uses(name), name):

@@ -40,11 +40,7 @@ def star_of_newest_download(expected: Expected):
 
 
 def star_of_merged_rows(expected: Expected):
-    base_first = """
-        SELECT * EXCLUDE (row_no), row_no AS own_row_no,
-               row_number() OVER (ORDER BY origin, row_no) AS row_no
-        FROM merge_resubmissions"""
-    expected.substitute("clean_disclosure_rows", base_first, "merge_resubmissions")
+    expected.use_merged_rows()
     facts = f"""
         SELECT origin, own_row_no AS row_no, {", ".join(FACT_COLUMNS[1:])}, start_year,
                geological_pool_name, licensee_clean, ingredient_name_display
