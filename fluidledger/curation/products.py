@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.operators.joins import as_lookup, join_back, join_lookup, lanes_used
+from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.ingredients import is_disclosed
 from fluidledger.schema import CAS, PRODUCT, PURPOSE, SUPPLIER, WELL
 from fluidledger.sources.scratch import materialize
@@ -23,10 +24,7 @@ def similar_pairs(rows: DataFrame) -> DataFrame:
     ingredients bring no pairs together, and yet no similar pair is missed.
     """
     products = as_lookup(_blends(rows))
-    blends = products.table.select("blend").distinct()
-    twins = blends.select("blend", F.col("blend").alias("other"), F.size("blend").alias("shared"))
-    partners = twins.unionByName(_similar_blends(blends))
-
+    partners = _similar_blends(products.table.select("blend").distinct())
     spread = "xxhash64(first)"
     firsts = products.table.withColumnRenamed("product", "first")
     halves = join_lookup(firsts, partners, ["blend"], "inner", spread).select(
@@ -46,7 +44,8 @@ def _blends(rows: DataFrame) -> DataFrame:
 
     A blend thus has at most twice as many chemicals as the product lists in an average well.
     """
-    listings = rows.dropna(subset=[PURPOSE, SUPPLIER, PRODUCT]).select(
+    additives = computed_once(rows, WELL, PURPOSE, SUPPLIER, PRODUCT, CAS)
+    listings = additives.dropna(subset=[PURPOSE, SUPPLIER, PRODUCT]).select(
         F.struct(SUPPLIER, PRODUCT).alias("product"), F.when(is_disclosed(), F.col(CAS)).alias(CAS), WELL
     )
     wells = materialize(
@@ -64,21 +63,32 @@ def _blends(rows: DataFrame) -> DataFrame:
 
 
 def _similar_blends(blends: DataFrame) -> DataFrame:
-    """Different blends that are similar, in both directions, with the number `shared`.
+    """Each blend with itself and every `other` that is similar, and the number `shared`.
 
     A similar blend lacks at most a fifth of a blend's chemicals, so the two rarest that they share
     lie within that fifth plus two places from the front, in both blends.
     """
-    front = F.expr(f"slice(blend, 1, int(size(blend) * {_OUT_OF - _SHARED} div {_OUT_OF}) + 2)")
+    front = F.expr(f"slice(blend, 1, int(size * {_OUT_OF - _SHARED} div {_OUT_OF}) + 2)")
+    known = as_lookup(blends.selectExpr("xxhash64(blend) AS id", "blend"))
     signed = (
-        blends.select("blend", F.posexplode(front).alias("place", "second"))
-        .select("blend", "second", F.explode(F.slice("blend", 1, F.col("place"))).alias("rarest"))
+        known.table.withColumn("size", F.size("blend"))
+        .select("*", F.posexplode(front).alias("place", "second"))
+        .select("id", "size", "second", F.explode(F.slice("blend", 1, "place")).alias("rarest"))
+    )
+    # Only ids meet here. The blends themselves are fetched once per pair that is left.
+    candidates = materialize(
+        signed.join(signed.toDF("other_id", "other_size", "second", "rarest"), ["rarest", "second"])
+        .where(f"least(size, other_size) * {_OUT_OF} >= greatest(size, other_size) * {_SHARED}")
+        .select("id", "other_id")
+        .distinct()
+    )
+    halves = join_lookup(candidates, known, ["id"], "inner", "other_id").selectExpr(
+        "other_id AS id", "id AS other_id", "blend AS other"
     )
-    met = signed.join(signed.withColumnRenamed("blend", "other"), ["rarest", "second"])
-    measured = met.where("blend != other").select(
+    measured = join_lookup(halves, known, ["id"], "inner", "other_id").select(
         "blend", "other", F.size(F.array_intersect("blend", "other")).alias("shared")
     )
-    return measured.where(F.col("shared") * _OUT_OF >= _union_size() * _SHARED).distinct()
+    return measured.where(F.col("shared") * _OUT_OF >= _union_size() * _SHARED)
 
 
 def _union_size() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.functions.arithmetic import exact_sum, to_double
-from fluidledger.operators.joins import as_lookup, join_lookup
+from fluidledger.operators.joins import Lookup, as_lookup, join_lookup
 from fluidledger.preparation.amounts import exact_volume
 from fluidledger.schema import (
     AMOUNT,
@@ -25,6 +25,7 @@ from fluidledger.schema import (
     WELL_COLUMNS,
     YEAR,
 )
+from fluidledger.session import run_together
 from fluidledger.star.model import Star
 
 # Filings before this year are too sparse to chart.
@@ -102,8 +103,12 @@ class View:
     def facts(self, *columns: str) -> DataFrame:
         """The kept fact rows, with these columns or else all."""
         columns = columns or FACT_COLUMNS
-        picked = self.picked_facts("row_no", WELL, *columns)
-        return join_lookup(picked, self.wells(WELL), [WELL], "left_semi").select(*columns)
+        picked, kept = run_together(
+            self.star.spark,
+            lambda: self.picked_facts("row_no", WELL, *columns),
+            lambda: as_lookup(self.wells(WELL)),
+        )
+        return join_lookup(picked, kept, [WELL], "left_semi").select(*columns)
 
     def picked_facts(self, *columns: str) -> DataFrame:
         """The fact rows of any well that pass the supplier and purpose picks."""
@@ -119,18 +124,21 @@ class View:
         """
         of_well = [label for label in labels if label in WELL_COLUMNS]
         of_fact = [label for label in labels if label not in WELL_COLUMNS]
-        wells = self.wells(WELL, *of_well)
-        rows = self.picked_facts(WELL, PURPOSE, *of_fact, *([AMOUNT] if volume else []))
-        if additives:
-            rows = rows.where(F.isnotnull(PURPOSE))
-        if self.state.well_picks():
-            kept = as_lookup(wells)
-            wells = kept.table
-            if kept.small:
-                rows = join_lookup(rows, kept, [WELL], "left_semi")
+
+        def kept_wells() -> Lookup:
+            wells = self.wells(WELL, *of_well)
+            return as_lookup(wells) if self.state.well_picks() else Lookup(wells, small=False)
+
+        def facts() -> DataFrame:
+            rows = self.picked_facts(WELL, PURPOSE, *of_fact, *([AMOUNT] if volume else []))
+            return rows.where(F.isnotnull(PURPOSE)) if additives else rows
+
+        kept, rows = run_together(self.star.spark, kept_wells, facts)
+        if kept.small:
+            rows = join_lookup(rows, kept, [WELL], "left_semi")
         measures = [exact_volume().alias("volume")] if volume else []
         summed = rows.groupBy(WELL, *of_fact).agg(F.count("*").alias("fact_rows"), *measures)
-        return summed.join(wells, WELL)
+        return summed.join(kept.table, WELL)
 
     def volume_by(self, *labels: str, additives: bool = False) -> DataFrame:
         """The exact `volume` of each combination of labels, null labels included."""

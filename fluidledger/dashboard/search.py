@@ -32,10 +32,12 @@ def search(view: View, terms: str | Sequence[str], patterns: bool = False) -> Da
         CAS,
         F.col("ingredient_name_display").alias("chemical"),
     )
-    wanted, wells = run_together(
-        chemicals.sparkSession, lambda: as_lookup(matched), lambda: as_lookup(view.wells(WELL))
+    wanted, wells, facts = run_together(
+        view.star.spark,
+        lambda: as_lookup(matched),
+        lambda: as_lookup(view.wells(WELL)),
+        lambda: view.picked_facts("row_no", WELL, CAS, PURPOSE, SUPPLIER, AMOUNT),
     )
-    facts = view.picked_facts("row_no", WELL, CAS, PURPOSE, SUPPLIER, AMOUNT)
     hits = join_lookup(facts.where(F.isnotnull(PURPOSE)), wanted, [CAS], "inner")
     return join_lookup(hits, wells, [WELL], "left_semi").select(
         "term", "row_no", WELL, CAS, "chemical", PURPOSE, SUPPLIER, AMOUNT

@@ -44,7 +44,7 @@ def classify(examples: DataFrame, clues: DataFrame, damping: float) -> DataFrame
     guess = labels.table.agg(
         F.struct(
             most_voted("label", "examples").alias("predicted"),
-            (F.max("examples") / F.sum("examples")).alias("confidence"),
+            F.coalesce(F.max("examples") / F.sum("examples"), F.lit(0.0)).alias("confidence"),
         )
     ).scalar()
     return examples.join(best, "example", "left").withColumns(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.operators.joins import join_lookup
+from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.ingredients import is_disclosed
 from fluidledger.schema import CAS, JOB, PURPOSE, WELL
 from fluidledger.sources.scratch import materialize
@@ -19,7 +20,7 @@ def frequent_sets(clean: DataFrame, min_percent: int = 2, min_jobs: int = 20) ->
     A chemical that is rare on its own is in no frequent set. Dropping those first bounds a job's
     list by the number of frequent chemicals, however many rows the job has.
     """
-    additives = clean.where(F.isnotnull(PURPOSE) & is_disclosed())
+    additives = computed_once(clean, *JOB, PURPOSE, CAS).where(F.isnotnull(PURPOSE) & is_disclosed())
     uses = materialize(additives.select(*JOB, CAS).distinct())
     jobs = uses.select(*JOB).distinct().count()
     needed = max(min_jobs, -(-jobs * min_percent // 100))

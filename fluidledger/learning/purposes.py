@@ -9,6 +9,7 @@ from fluidledger.learning.classifier import classify
 from fluidledger.learning.holdout import Predictions, held_out_mean, scored, split_of
 from fluidledger.operators.grouping import most_voted
 from fluidledger.operators.joins import as_lookup, join_lookup
+from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.ingredients import is_disclosed
 from fluidledger.schema import ADDITIVE, CAS, JOB, PRODUCT, PURPOSE
 from fluidledger.sources.scratch import materialize
@@ -21,9 +22,9 @@ def predict_purposes(clean: DataFrame) -> Predictions:
     """Every additive product of every job, with its filed `purpose` and a `predicted_purpose`."""
     ingredient = F.when(is_disclosed(), F.col(CAS)).otherwise(F.lower("ingredient_name"))
     rows = materialize(
-        clean.where((F.col("component_type") == ADDITIVE) & F.isnotnull(PRODUCT)).select(
-            "row_no", *_USE, PURPOSE, ingredient.alias("ingredient")
-        )
+        computed_once(clean, "row_no", *_USE, PURPOSE, "component_type", CAS, "ingredient_name")
+        .where((F.col("component_type") == ADDITIVE) & F.isnotnull(PRODUCT))
+        .select("row_no", *_USE, PURPOSE, ingredient.alias("ingredient"))
     )
     uses = as_lookup(
         rows.groupBy(*_USE, PURPOSE)

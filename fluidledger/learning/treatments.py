@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.operators.joins import join_lookup
+from fluidledger.operators.projection import computed_once
 from fluidledger.operators.ranking import top
 from fluidledger.schema import JOB, PURPOSE
 from fluidledger.session import run_together
@@ -36,7 +37,8 @@ def cluster_jobs(clean: DataFrame, k: int = 5) -> Treatments:
     distinct recipe is clustered once, weighted by its jobs.
     """
     jobs = materialize(
-        clean.where(F.isnotnull(PURPOSE))
+        computed_once(clean, "row_no", *JOB, PURPOSE)
+        .where(F.isnotnull(PURPOSE))
         .groupBy(*JOB)
         .agg(F.min("row_no").alias("row_no"), F.sort_array(F.collect_set(PURPOSE)).alias("recipe"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.functions.hashing import multiset_digest, wide_hash
+from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.lookups import supplier_spelling
 from fluidledger.schema import (
     CRITICAL_FIELDS,
@@ -93,7 +94,7 @@ def _supplier_tallies(exports: Exports, supplier_map: DataFrame) -> DataFrame:
     spellings = F.array(*(supplier_spelling(F.col(name)) for name in ("variant", "canonical")))
     known = supplier_map.select(F.explode(spellings).alias("known_name")).distinct()
     name = supplier_spelling(F.col(FILED_SUPPLIER)).alias("supplier_name")
-    tallies = exports.rows().groupBy("file_id", name).agg(*_row_counters())
+    tallies = computed_once(exports.rows().groupBy("file_id", name).agg(*_row_counters()))
     return tallies.join(known, F.col("supplier_name") == F.col("known_name"), "left").withColumn(
         "is_unknown", F.isnotnull("supplier_name") & F.isnull("known_name")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from fluidledger.functions.parsing import parse_whole_number
 from fluidledger.functions.text import null_if_missing, strip
 from fluidledger.operators.grouping import first_per_key
 from fluidledger.operators.joins import Lookup, as_lookup
+from fluidledger.operators.projection import computed_once
 from fluidledger.schema import OPERATOR, POOL_COLUMNS, WELL
+from fluidledger.session import run_together
 from fluidledger.sources import filesystem
 from fluidledger.sources.tables import read_lookup, read_supplier_map, table_path
 
@@ -45,20 +47,22 @@ def well_codes(well_list: DataFrame) -> DataFrame:
     """The field and pool code of each well identifier, from its first usable register line."""
     fields = F.col("fields")
     lines = well_list.select("row_no", F.split("line", "\t").alias("fields"))
-    parsed = lines.where(F.size(fields) <= _REGISTER_FIELDS).select(
+    parsed = lines.select(
         "row_no",
+        (F.size(fields) <= _REGISTER_FIELDS).alias("fits"),
         null_if_missing(F.get(fields, _UWI_FIELD)).alias("uwi_display"),
-        F.get(fields, _FIELD_CODE_FIELD).alias("field_code"),
-        F.get(fields, _POOL_CODE_FIELD).alias("pool_code"),
+        parse_whole_number(F.get(fields, _FIELD_CODE_FIELD)).alias("field_code"),
+        parse_whole_number(F.get(fields, _POOL_CODE_FIELD)).alias("pool_code"),
     )
-    usable = _with_typed_codes(parsed).where("uwi_display IS NOT NULL AND field_code > 0")
-    return first_per_key(usable, ["uwi_display"]).drop("row_no")
+    usable = computed_once(parsed).where("fits AND uwi_display IS NOT NULL AND field_code > 0")
+    return first_per_key(usable.drop("fits"), ["uwi_display"]).drop("row_no")
 
 
 def pool_names(field_pools: DataFrame) -> DataFrame:
     """The field, pool and formation names of each code pair, from its first row."""
     names = [null_if_missing(F.col(name)).alias(name) for name in POOL_COLUMNS]
-    pools = _with_typed_codes(field_pools.select("row_no", *POOL_CODES, *names))
+    codes = [parse_whole_number(F.col(code)).alias(code) for code in POOL_CODES]
+    pools = computed_once(field_pools.select("row_no", *codes, *names))
     return first_per_key(pools.dropna(subset=POOL_CODES), POOL_CODES).drop("row_no")
 
 
@@ -72,12 +76,6 @@ def licence_holders(licence_list: DataFrame) -> DataFrame:
     return bare.withColumn(OPERATOR, null_if_missing(strip(F.col(OPERATOR))))
 
 
-def _with_typed_codes(rows: DataFrame) -> DataFrame:
-    """The codes come out of a generator, or a filter on them would parse them all over again."""
-    codes = F.struct(*(parse_whole_number(F.col(code)).alias(code) for code in POOL_CODES))
-    return rows.select(*rows.drop(*POOL_CODES).columns, F.inline(F.array(codes)))
-
-
 @dataclass(frozen=True)
 class LookupPaths:
     """Where the lookups lie: Parquet tables, or the files as their publishers provide them."""
@@ -121,6 +119,12 @@ class Lookups:
         """See `licence_holders`."""
         return self._load("licence_list", licence_holders)
 
+    def open_all(self) -> Lookups:
+        """Open all four now, side by side."""
+        names = ("suppliers", "codes", "pools", "holders")
+        run_together(self.spark, *(partial(getattr, self, name) for name in names))
+        return self
+
     def _load(self, name: str, parse: Callable[[DataFrame], DataFrame]) -> Lookup:
         path = getattr(self.paths, name)
         parsed = parse(read_lookup(self.spark, name, path))

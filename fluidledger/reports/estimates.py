@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.ingredients import is_disclosed
 from fluidledger.schema import CAS, PURPOSE, WELL, YEAR
 from fluidledger.sources.store import Store
@@ -25,7 +26,7 @@ def store_well_sketches(clean: DataFrame, path: str) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(WELL), _SKETCH_BITS).alias("wells"),
     )
     store = Store(clean.sparkSession, path)
-    stored = store.write("well_sketches", sketches.dropna(subset=[CAS, YEAR]))
+    stored = store.write("well_sketches", computed_once(sketches).dropna(subset=[CAS, YEAR]))
     store.commit()
     return stored
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluidledger.functions.arithmetic import exact, exact_sum, to_double
+from fluidledger.operators.projection import computed_once
 from fluidledger.operators.ranking import largest_first, top
 from fluidledger.preparation.amounts import filed_sum, job_water, pumped_amount
 from fluidledger.preparation.cleaning import keyed_rows
-from fluidledger.schema import JOB, PURPOSE, WATER, WELL
+from fluidledger.schema import CONCENTRATION, JOB, PURPOSE, QUANTITY, WATER, WELL
 from fluidledger.sources.scratch import materialize
 
 _OUTPUTS = ("oil_m3", "gas_e3m3")
@@ -25,7 +26,8 @@ def job_outcomes(clean: DataFrame, production: DataFrame, months: int = 12) -> D
     it pumped most. A job without any production record has `months_reported` 0 and null volumes.
     """
     uses = materialize(
-        clean.where(F.isnotnull("start_date"))
+        computed_once(clean, *JOB, PURPOSE, WATER, QUANTITY, CONCENTRATION)
+        .where(F.isnotnull("start_date"))
         .groupBy(*JOB, PURPOSE)
         .agg(F.max(WATER).alias(WATER), to_double(exact_sum(exact(pumped_amount()))).alias("pumped"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.amounts import filed_sum, job_water
 from fluidledger.preparation.enrichment import with_operator
 from fluidledger.preparation.lookups import Lookups
@@ -14,7 +15,7 @@ from fluidledger.schema import JOB, OPERATOR
 def water_by_operator_year(clean: DataFrame, lookups: Lookups) -> DataFrame:
     """Jobs and their water per operator and year, counting each job's figure once."""
     jobs = clean.groupBy(*JOB).agg(F.min("row_no").alias("row_no"), job_water().alias("water"))
-    years = with_operator(jobs, lookups).groupBy(
+    years = with_operator(computed_once(jobs), lookups).groupBy(
         F.col(OPERATOR).alias("operator"), F.year("start_date").alias("year")
     )
     return years.agg(

@@ -58,7 +58,7 @@ class Exports:
             candidates = self.lines.where(F.col("line_no") == self._header_line)
         first = candidates.groupBy("file_id").agg(
             F.min("line_no").cast("int").alias("header_row"),
-            F.regexp_replace(F.min_by("line", "line_no"), "^﻿", "").alias("header"),
+            F.regexp_replace(F.min_by("line", "line_no"), "^\ufeff", "").alias("header"),
         )
         titles = F.transform(split_fields(F.col("header"), DELIMITER), strip)
         places = F.transform(

@@ -82,10 +82,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     publish(spark, draft, path)
 
 
-def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder of a new name under `parent`; it is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder of a new name under `parent`; it goes when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, with all that was put in it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

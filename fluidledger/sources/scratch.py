@@ -7,12 +7,17 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fluidledger.sources import filesystem
 
+_made_in_scope: ContextVar[list[filesystem.TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,8 +31,26 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty, shared folder that lasts as long as the application."""
-    return filesystem.temporary_folder(spark, _scratch_root(spark), f"fluidledger-{label}")
+    """A new, empty, shared folder that lasts as long as the application or a `scratch_scope`."""
+    folder = filesystem.TemporaryFolder(spark, _scratch_root(spark), f"fluidledger-{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes, for applications that run for a long time.
+
+    A DataFrame that was built in the block must be written or collected there.
+    """
+    made: list[filesystem.TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(table: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def export_star_csv(star: StoredStar, folder: str, compress_fact: bool = True) -
 
     The export appears under `folder`, which must be new, only once all five tables are written.
     """
-    spark = star.tables["fact_ingredients"].sparkSession
+    spark = star.spark
     if filesystem.exists(spark, folder):
         raise FileExistsError(f"an export needs a new folder: {folder}")
     draft = f"{folder.rstrip('/')}.{uuid.uuid4().hex}.draft"

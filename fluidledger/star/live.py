@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluidledger.operators.grouping import first_per_key, most_voted
+from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.cleaning import clean_fields, keyed_rows
 from fluidledger.preparation.enrichment import with_formation, with_operator
@@ -40,6 +41,7 @@ class LiveStar:
     """Gives the rows of a published star, running only the steps that the wanted columns need."""
 
     def __init__(self, raw: DataFrame, lookups: Lookups) -> None:
+        self.spark = raw.sparkSession
         self._keyed = keyed_rows(raw)
         self._lookups = lookups
 
@@ -54,7 +56,7 @@ class LiveStar:
             measured = self._fields(*wanted, *PRODUCT_ENTRY, CONCENTRATION, QUANTITY)
             rows = with_amounts(measured, finish=clean_fields)
         else:
-            rows = clean_fields(self._fields(*wanted))
+            rows = computed_once(clean_fields(self._fields(*wanted)))
         if wanted & set(SUPPLIER_COLUMNS):
             rows = with_clean_supplier(rows, self._lookups.suppliers)
         if wanted & set(CARRIER_COLUMNS):
@@ -66,7 +68,7 @@ class LiveStar:
         """These columns of the well dimension. Only each well's first row is cleaned."""
         located = any(column in POOL_COLUMNS for column in columns)
         rows = self._fields(*columns, "start_date", *(["uwi"] if located else []))
-        wells = clean_fields(first_per_key(rows, [WELL]))
+        wells = computed_once(clean_fields(first_per_key(rows, [WELL])))
         if located:
             wells = with_formation(wells, self._lookups)
         if OPERATOR in columns:
@@ -98,7 +100,7 @@ def ingredients_by_vote(clean: DataFrame, order: tuple[str, ...] = ("row_no",))
         clean_name.alias("ingredient_name_clean"),
         F.min_by("as_filed", "first_seen").alias("ingredient_name"),
     )
-    return with_display_name(chemicals.where(F.isnotnull(CAS)))
+    return with_display_name(computed_once(chemicals).where(F.isnotnull(CAS)))
 
 
 def open_star(spark: SparkSession, path: str) -> Star:

@@ -26,6 +26,8 @@ DIMENSION_KEYS = {
 class Star(Protocol):
     """What the dashboard and the reports read, whether it is stored or computed on demand."""
 
+    spark: SparkSession
+
     def facts(self, *columns: str) -> DataFrame:
         """These columns of the fact table."""
 
@@ -41,6 +43,7 @@ class StoredStar:
 
     def __init__(self, tables: dict[str, DataFrame]) -> None:
         self.tables = tables
+        self.spark = tables["fact_ingredients"].sparkSession
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> StoredStar:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fluidledger.functions.arithmetic import exact, exact_sum, to_double
 from fluidledger.operators.grouping import first_per_key
+from fluidledger.operators.projection import computed_once
 from fluidledger.plans.submissions import VERSION
 from fluidledger.preparation.amounts import pumped_amount
 from fluidledger.preparation.cleaning import clean_rows
@@ -19,7 +20,7 @@ from fluidledger.preparation.enrichment import enrich
 from fluidledger.preparation.ingredients import is_undisclosed
 from fluidledger.preparation.lookups import POOL_CODES, LookupPaths, Lookups, load_supplier_entries
 from fluidledger.preparation.suppliers import with_clean_supplier
-from fluidledger.schema import CENTRE, FILED_SUPPLIER, JOB, RAW_TABLES, WATER
+from fluidledger.schema import CAS, CENTRE, FILED_SUPPLIER, JOB, RAW_TABLES, WATER
 from fluidledger.sources.store import Store
 from fluidledger.streaming.sink import start_into_store, upsert_by_year
 
@@ -35,9 +36,9 @@ def start_enriched_rows(
 ) -> StreamingQuery:
     """Append every clean row, with supplier, pumped amount, formation and operator, to `rows`.
 
-    The lookups are read once, when the stream starts.
+    The lookups must stay as they are while the stream runs; restart it to use new ones.
     """
-    static = Lookups(spark, lookups)
+    static = Lookups(spark, lookups).open_all()
 
     def write(store: Store, batch: DataFrame) -> None:
         rows = with_clean_supplier(batch, static.suppliers).withColumn("pumped_amount", pumped_amount())
@@ -84,7 +85,7 @@ def start_monthly_activity(
     A stream can't count distinct jobs, so it counts rows per job, and months are summed from those.
     """
     jobs = (
-        clean_deliveries(spark, landing)
+        computed_once(clean_deliveries(spark, landing), CENTRE, *JOB, CAS)
         .dropna(subset=[CENTRE, "start_date"])
         .groupBy(CENTRE, *JOB)
         .agg(F.count("*").alias("rows"), F.count_if(is_undisclosed()).alias("undisclosed"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fluidledger.operators.joins import join_nulls_equal
-from fluidledger.sources.scratch import materialize
+from fluidledger.sources.scratch import materialize, scratch_scope
 from fluidledger.sources.store import Store, years_of
 
 BatchWriter = Callable[[Store, DataFrame], None]
@@ -47,7 +47,8 @@ def commit_batch(batch: DataFrame, number: int, output: str, write: BatchWriter)
         # A stateful stream saves its state only when the batch is read to its end.
         batch.write.format("noop").mode("append").save()
         return
-    write(store, batch)
+    with scratch_scope():
+        write(store, batch)
     store.commit(batch=number)
 
 

@@ -13,8 +13,8 @@ from typing import Any
 from fluidledger.schema import CRITICAL_FIELDS, TITLES
 from tests.support.build import PREAMBLE, export_text, filing, numbered_lines, stamp, write_tables
 
-_MISSING = [None, "", " ", "NULL", " NA ", "#N/A  N/A", " "]
-_NUMBERS = ["10", "25.5", "0", "-5", ".5", "5.", "1e1", " 33.33 ", "+3", "0.25", "100", "0.1"]
+_MISSING = [None, "", " ", "NULL", " NA ", "#N/A  N/A", "\u2003"]
+_NUMBERS = ["10", "25.5", "0", "-5", ".5", "5.", "1e1", " 33.33\u00a0", "+3", "0.25", "100", "0.1"]
 _NOT_NUMBERS = ["1,5", "1.5f", "<0.1", "Infinity", "1e999", "0x10", "1 0", "٣"]
 _NOT_DATES = ["00:00.0", "2015-11-08", "2015-02-30 00:00:00.0", "2015-11-08 24:00:00.0"]
 _KNOWN_SUPPLIERS = ["Vanthorp Well Services", "vanthorp ", "ISKARRA PUMPING LTD.", "Old Co", "Loop A"]
@@ -28,7 +28,7 @@ _CHOICES = {
     "number_of_stages": ["14", "14.0", "12+", "2.5", "3e9", "-2"],
     "bottom_hole_latitude": ["51.5", "0", "north"],
     "bottom_hole_longitude": ["-114.25", "114.25"],
-    "production_fluid_type": ["\tCRUDE  OIL ", "GAS"],
+    "production_fluid_type": ["\tCRUDE\u00a0 OIL ", "GAS"],
     "depth": ["1000.1", "2000", "3500.55", "1800 m"],
     "water": ["0.0", "0.0", "120.5", "-3", "999"],
     "end_date": [stamp("2020-05-03"), " 2020-05-03\t 23:59:59.123456 ", *_NOT_DATES],
@@ -76,7 +76,7 @@ def _filings(rng: random.Random, count: int) -> list[dict[str, Any]]:
     rows = []
     for _ in range(count):
         number = 7 if rng.random() < 1 / 3 else rng.randrange(60)
-        licence = rng.choice([f"{number}", f" {number:07d} ", f"00{number}"])
+        licence = rng.choice([f"{number}", f" {number:07d}\u00a0", f"00{number}"])
         if rng.random() < 0.03:
             licence = rng.choice([None, "", "(3 rows affected)", "1 2", "12.0", "٣"])
         values = {
@@ -111,7 +111,7 @@ def _downloads(rng: random.Random) -> dict[int, list[str]]:
         8: export_text(usual[5:], [f" {title} " for title in titles] + ["", "Source", "Licensee"]),
         9: export_text(usual, titles[:2] + titles[3:18]),
         10: export_text(dirty),
-        11: export_text(usual[:10], ["﻿" + titles[0], *titles[1:]], preamble=[]),
+        11: export_text(usual[:10], ["\ufeff" + titles[0], *titles[1:]], preamble=[]),
         12: export_text([row | {"licensee": " "} for row in usual]) + ["42|short"],
         13: export_text([]),
         14: export_text(rows[3:56]),
@@ -135,7 +135,7 @@ def _lookups() -> dict[str, list[dict[str, Any]]]:
     licences += [("W 7", "Later Holder"), ("W0000051", "Joined"), (" N/A ", "Nobody"), (None, "Nobody")]
     suppliers = [
         ("Vanthorp Well Services", "VANTHORP WELL SERVICES"), ("vanthorp", "Wrong"),
-        (" VANTHORP ", "vanthorp well services"), ("Iskarra Pumping Ltd.", "Iskarra Pumping Ltd."),
+        (" VANTHORP\u00a0", "vanthorp well services"), ("Iskarra Pumping Ltd.", "Iskarra Pumping Ltd."),
         ("Old Co", "Chain 0"), *((f"Chain {n}", f"Chain {n + 1}") for n in range(9)),
         ("Loop A", "Loop D"), ("Loop D", "Loop C"), ("Loop C", "Loop B"), ("Loop B", "Loop D"),
         ("Gone", "Somebody"), ("Gone", "NULL"), (None, "S1"), ("Procédés Inc.", "Procédés Inc."),

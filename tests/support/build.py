@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from fluidledger.schema import FIELDS, RAW_TABLES, TITLES
 
 PREAMBLE = [
-    "﻿Well Registry Office",
+    "\ufeffWell Registry Office",
     "Chemical and Water Use Summary",
     "",
     "Disclaimer: as filed.",

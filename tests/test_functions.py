@@ -32,7 +32,7 @@ def assert_reads(spark, function, cases):
 
 
 @few_batches
-@given(st.lists(st.text("aé \t\n\r  　\u0085", max_size=9), min_size=80, max_size=80))
+@given(st.lists(st.text("aé \t\n\r\u00a0\u2003\u3000\u0085", max_size=9), min_size=80, max_size=80))
 def test_white_space_is_handled_like_python_does(spark, values):
     assert apply(spark, text.tidy, values) == [" ".join(value.split()) for value in values]
     assert apply(spark, text.strip, values) == [value.strip() for value in values]
@@ -66,7 +66,7 @@ def test_null_words_match_exactly(spark):
 
 
 def test_numbers(spark):
-    good = {"1.5": 1.5, " 1.5 ": 1.5, ".5": 0.5, "5.": 5.0, "+3": 3.0, "-2.5E-2": -0.025, "1e1": 10.0}
+    good = {"1.5": 1.5, "\u00a01.5 ": 1.5, ".5": 0.5, "5.": 5.0, "+3": 3.0, "-2.5E-2": -0.025, "1e1": 10.0}
     bad = ["1,5", "1.5f", "2d", "<0.1", "NaN", "Infinity", "1e999", "-1e999", "0x1p3", "1.2.3", "."]
     assert_reads(spark, parsing.parse_number, good | dict.fromkeys([*bad, "1 2", "\x011", "", None]))
 
@@ -77,7 +77,7 @@ def test_whole_numbers(spark):
 
 
 def test_dates_need_a_real_time_with_a_fraction(spark):
-    good = ["2016-02-29 00:00:00.0", " 2016-02-29\t 23:59:59.123456 "]
+    good = ["2016-02-29 00:00:00.0", " 2016-02-29\t 23:59:59.123456\u2003"]
     bad = [
         "2015-02-29 00:00:00.0", "2016-02-29", "2016-02-29 00:00:00", "2016-02-29 24:00:00.0",
         "2016-2-29 00:00:00.0", "2016-02-29 00:00:00.1234567", "0000-01-01 00:00:00.0", "00:00.0",
@@ -89,7 +89,7 @@ def test_licences(spark):
     def key(value):
         return F.when(parsing.is_licence(value), parsing.licence_key(value))
 
-    cases = {" 0002105 ": "2105", "000": "", "9" * 30: "9" * 30, "-1": None, "1 2": None, "": None}
+    cases = {" 0002105\u00a0": "2105", "000": "", "9" * 30: "9" * 30, "-1": None, "1 2": None, "": None}
     assert_reads(spark, key, cases)
 
 

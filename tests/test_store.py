@@ -7,7 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from fluidledger.sources.scratch import materialize, scratch_folder
+from fluidledger.session import run_together
+from fluidledger.sources import filesystem
+from fluidledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from fluidledger.sources.store import Store
 from tests.support.build import frame
 from tests.support.compare import rows_of
@@ -60,6 +62,16 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope():
+        inside = [scratch_folder(spark, "inside")]
+        inside += run_together(spark, lambda: scratch_folder(spark, "threaded"))
+        assert all(filesystem.exists(spark, folder) for folder in inside)
+    assert not any(filesystem.exists(spark, folder) for folder in inside)
+    assert filesystem.exists(spark, outside)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
