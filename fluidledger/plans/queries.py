@@ -15,6 +15,7 @@ from fluidledger.preparation.lookups import LookupPaths
 from fluidledger.schema import STAR_TABLES, WELL, typed_schema
 from fluidledger.sources.lines import land_lines
 from fluidledger.sources.scratch import scratch_folder
+from fluidledger.sources.store import Store
 from fluidledger.sources.tables import empty_table, read_table, table_path
 from fluidledger.star import summaries
 from fluidledger.star.csv_files import export_star_csv, load_star_csv
@@ -117,10 +118,10 @@ def refresh_from_latest_download(
 def merge_resubmissions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the deliveries into the stored clean rows, leaving each job's newest submission."""
     path = output or scratch_folder(spark, "submissions")
-    table = submissions.start_submissions(_disclosures(spark, data_dir), path)
+    submissions.start_submissions(_disclosures(spark, data_dir), path)
     for deliveries in _halves(spark, data_dir):
-        table = submissions.merge_deliveries(deliveries, path)
-    return table
+        submissions.merge_deliveries(deliveries, path)
+    return submissions.read_submissions(Store(spark, path))
 
 
 def incremental_ingredient_names(

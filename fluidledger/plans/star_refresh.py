@@ -67,7 +67,7 @@ def facts_in_context(star: StoredStar) -> DataFrame:
 def _publish(store: Store, paths: LookupPaths, changed_wells: Lookup | None) -> None:
     """Write and commit the five tables, computing the given wells anew, or all wells for None."""
     lookups = Lookups(store.spark, paths)
-    everything = rows = store.read(submissions.TABLE)
+    everything = rows = submissions.read_submissions(store)
     if changed_wells is not None:
         rows = materialize(join_lookup(everything, changed_wells, [WELL], "left_semi"))
 

@@ -2,8 +2,11 @@
 
 A row's version is its filing date, then its delivery date, with null lowest in each. A newer
 version replaces a job whole and an older or equal one changes nothing, so deliveries may be merged
-in any order and more than once. The table is kept by start year, which is part of a job's key: a
-merge rewrites only the years in which a job changed.
+in any order and more than once.
+
+Resubmissions are scattered over all years and wells, so replacing them in place would rewrite
+every file each month. The table has two parts instead: the large `settled` one, and the `recent`
+jobs that override it. A merge rewrites only the latter, until it is worth folding into the former.
 """
 
 from __future__ import annotations
@@ -15,30 +18,40 @@ from fluidledger.operators.joins import as_lookup, join_lookup, join_nulls_equal
 from fluidledger.preparation.cleaning import clean_rows
 from fluidledger.schema import CLEAN_COLUMNS, JOB
 from fluidledger.sources.scratch import materialize
-from fluidledger.sources.store import Store, years_of
+from fluidledger.sources.store import Store
 from fluidledger.sources.tables import on_all_cores
 
-TABLE = "submissions"
 VERSION = ("last_submission_date", "delivered_on")
 
 # File order across both origins: 'base' sorts before 'update'.
 ROW_ORDER = ("origin", "row_no")
 
+# The recent part is folded in once its size exceeds this share of the settled part's.
+FOLD_ABOVE = 0.25
+
 
-def start_submissions(disclosures: DataFrame, path: str) -> DataFrame:
+def start_submissions(disclosures: DataFrame, path: str) -> None:
     """Store a full export's raw rows, cleaned, as the table that deliveries are merged into."""
     store = Store(disclosures.sparkSession, path)
     write_base(store, disclosures)
     store.commit()
-    return store.read(TABLE)
 
 
-def merge_deliveries(updates: DataFrame, path: str) -> DataFrame:
-    """Merge the raw rows of whole deliveries into the stored table, and return the table."""
+def merge_deliveries(updates: DataFrame, path: str, fold_above: float = FOLD_ABOVE) -> None:
+    """Merge the raw rows of whole deliveries into the stored table."""
     store = Store(updates.sparkSession, path)
-    if write_newer_jobs(store, updates) is not None:
+    if write_newer_jobs(store, updates, fold_above) is not None:
         store.commit()
-    return store.read(TABLE)
+
+
+def read_submissions(store: Store) -> DataFrame:
+    """The stored table: clean rows with their `origin` and `delivered_on`."""
+    settled = store.read("settled")
+    if not store.has("recent"):
+        return settled
+    recent = store.read("recent")
+    overridden = recent.select(*JOB).distinct()
+    return join_lookup(settled, overridden, JOB, "left_anti").unionByName(recent)
 
 
 def write_base(store: Store, disclosures: DataFrame) -> None:
@@ -51,29 +64,30 @@ def write_base(store: Store, disclosures: DataFrame) -> None:
     outdated = versions.where("NOT (last_submission_date <=> newest)").drop("newest")
     rows = join_lookup(clean_rows(on_all_cores(disclosures)), outdated, filing, "left_anti")
     store.start_over()
-    store.write_years(TABLE, _stamped(rows, "base", F.lit(None).cast("date")), "start_date")
+    store.write("settled", _stamped(rows, "base", F.lit(None).cast("date")))
 
 
-def write_newer_jobs(store: Store, updates: DataFrame) -> DataFrame | None:
+def write_newer_jobs(
+    store: Store, updates: DataFrame, fold_above: float = FOLD_ABOVE
+) -> DataFrame | None:
     """Replace and insert jobs, uncommitted. Returns their keys, or None if there were none."""
-    delivered = materialize(_stamped(clean_rows(updates), "update", F.col("delivered_on")))
-    offered = delivered.groupBy(*JOB).agg(F.max(_version()).alias("offered"))
-    stored = store.read_years(TABLE, years_of(delivered, "start_date"))
-    held = stored.groupBy(*JOB).agg(F.max(_version()).alias("held"))
+    delivered = materialize(_stamped(clean_rows(on_all_cores(updates)), "update", F.col("delivered_on")))
+    recent = store.read("recent") if store.has("recent") else delivered.limit(0)
+    newest = F.max(F.struct(*VERSION))
+    offered = delivered.groupBy(*JOB).agg(newest.alias("offered"))
+    held = store.read("settled").unionByName(recent).groupBy(*JOB).agg(newest.alias("held"))
     compared = join_nulls_equal(offered, held, JOB, "left")
     newer = as_lookup(compared.where("held IS NULL OR offered > held").select(*JOB, "offered.*"))
-    years = years_of(newer.table, "start_date")
-    if not years:
+    if newer.table.isEmpty():
         return None
-    kept = join_lookup(store.read_years(TABLE, years), newer, JOB, "left_anti")
+    kept = join_lookup(recent, newer, JOB, "left_anti")
     taken = join_lookup(delivered, newer, [*JOB, *VERSION], "left_semi")
-    store.write_years(TABLE, kept.unionByName(taken), "start_date")
+    store.write("recent", kept.unionByName(taken))
+    if store.size_in_bytes("recent") > fold_above * store.size_in_bytes("settled"):
+        store.write("settled", read_submissions(store))
+        store.leave_out("recent")
     return newer.table.select(*JOB)
 
 
 def _stamped(clean: DataFrame, origin: str, delivered_on: Column) -> DataFrame:
     return clean.select(F.lit(origin).alias("origin"), *CLEAN_COLUMNS, delivered_on.alias("delivered_on"))
-
-
-def _version() -> Column:
-    return F.struct(*VERSION)

@@ -9,6 +9,7 @@ is never read. Nothing is deleted; `unused_folders` lists what a retention job m
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable
 from typing import Any
@@ -85,12 +86,17 @@ class Store:
         """Replace the years of `date_column` that the rows cover; other years keep their files."""
         folder = self._new_folder(name)
         year = F.coalesce(F.year(date_column).cast("string"), F.lit("none"))
-        writer = rows.withColumn(_YEAR_FOLDER, year).write.partitionBy(_YEAR_FOLDER)
-        writer.parquet(f"{self.path}/{folder}")
+        # Rebalancing gives a small year one file, and splits a large one among many tasks.
+        by_year = rows.withColumn(_YEAR_FOLDER, year).hint("rebalance", _YEAR_FOLDER)
+        by_year.write.partitionBy(_YEAR_FOLDER).parquet(f"{self.path}/{folder}")
         written = filesystem.children(self.spark, f"{self.path}/{folder}")
         years = {key: f"{folder}/{key}" for key in written if key.startswith(_YEAR_FOLDER)}
         self._record(name, rows, {**self._slices(name), **years})
 
+    def leave_out(self, name: str) -> None:
+        """Leave one table out of the next commit."""
+        del self._tables[name]
+
     def start_over(self) -> None:
         """Leave all tables and notes so far out of the next commit."""
         self._tables, self.notes = {}, {}
@@ -110,10 +116,11 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders of earlier commits and stopped runs that no current table reads."""
         unused = []
-        for name in self._tables:
+        for name in filesystem.children(self.spark, self.path):
             used = {folder.split("/")[1] for folder in self._slices(name).values()}
             written = filesystem.children(self.spark, f"{self.path}/{name}")
-            unused += [f"{self.path}/{name}/{folder}" for folder in written if folder not in used]
+            own = [folder for folder in written if re.fullmatch(r"v\d+-[0-9a-f]{12}", folder)]
+            unused += [f"{self.path}/{name}/{folder}" for folder in own if folder not in used]
         return unused
 
     def _commit_file(self) -> str:

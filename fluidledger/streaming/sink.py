@@ -7,12 +7,13 @@ if that was committed it is skipped, and if not, what it wrote is in no commit a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fluidledger.operators.joins import join_nulls_equal
-from fluidledger.sources.scratch import materialize, scratch_scope
+from fluidledger.sources.scratch import scratch_scope
 from fluidledger.sources.store import Store, years_of
 
 BatchWriter = Callable[[Store, DataFrame], None]
@@ -33,16 +34,18 @@ def start_into_store(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: commit_batch(batch, number, output, write))
+        .foreachBatch(partial(_commit_batch, stream.sparkSession, output, write))
         .option("checkpointLocation", f"{output}/_checkpoint")
         .trigger(**trigger)
         .start()
     )
 
 
-def commit_batch(batch: DataFrame, number: int, output: str, write: BatchWriter) -> None:
+def _commit_batch(
+    spark: SparkSession, output: str, write: BatchWriter, batch: DataFrame, number: int
+) -> None:
     """Write and commit one micro-batch, unless the store has it already."""
-    store = Store(batch.sparkSession, output)
+    store = Store(spark, output)
     if store.notes.get("batch", -1) >= number:
         # A stateful stream saves its state only when the batch is read to its end.
         batch.write.format("noop").mode("append").save()
@@ -54,7 +57,8 @@ def commit_batch(batch: DataFrame, number: int, output: str, write: BatchWriter)
 
 def upsert_by_year(store: Store, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace or insert rows by keys that include `start_date`; return all rows of their years."""
-    rows = materialize(changes)
+    # Stored first, since a stateful batch may be read only once.
+    rows = store.write("last_changes", changes)
     years = years_of(rows, "start_date")
     if store.has(name):
         unchanged = join_nulls_equal(store.read_years(name, years), rows, keys, "left_anti")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 
@@ -39,20 +40,29 @@ def updates(spark, rows):
     return raw_table(spark, "disclosure_updates", rows)
 
 
-@pytest.mark.parametrize("runs", [[JANUARY, FEBRUARY, JANUARY], [FEBRUARY, JANUARY, FEBRUARY]])
-def test_deliveries_merge_in_any_order_and_more_than_once(spark, tmp_path, runs):
+@pytest.mark.parametrize(
+    ("runs", "fold_above"),
+    [([JANUARY, FEBRUARY, JANUARY], math.inf), ([FEBRUARY, JANUARY, FEBRUARY], 0)],
+    ids=["in order, never folded", "reversed, always folded"],
+)
+def test_deliveries_merge_in_any_order_and_more_than_once(spark, tmp_path, runs, fold_above):
     path = str(tmp_path)
-    before = rows_of(submissions.start_submissions(raw_table(spark, "disclosures", BASE), path))
-    untouched = Store(spark, path).read_years(submissions.TABLE, [2012]).inputFiles()
+
+    def names():
+        table = submissions.read_submissions(Store(spark, path))
+        return [name for _, name in rows_of(table, "well_licence_number", "ingredient_name")]
+
+    submissions.start_submissions(raw_table(spark, "disclosures", BASE), path)
+    base_files = Store(spark, path).folders("settled")
     with stopped_before_commit():
-        submissions.merge_deliveries(updates(spark, runs[0]), path)
-    assert rows_of(Store(spark, path).read(submissions.TABLE)) == before
+        submissions.merge_deliveries(updates(spark, runs[0]), path, fold_above)
+    assert names() == ["replaced", "replaced", "kept", "replaced"]
 
     for rows in runs:
-        table = submissions.merge_deliveries(updates(spark, rows), path)
-    names = rows_of(table, "well_licence_number", "ingredient_name")
-    assert names == [("1", "final"), ("2", "kept"), ("3", "undated"), ("4", "new")]
-    assert set(untouched) < set(table.inputFiles()) and Store(spark, path).version == 3
+        submissions.merge_deliveries(updates(spark, rows), path, fold_above)
+    assert names() == ["final", "kept", "undated", "new"]
+    assert Store(spark, path).version == 3
+    assert (Store(spark, path).folders("settled") == base_files) == (fold_above == math.inf)
 
 
 def test_names_follow_deliveries_and_count_each_once(spark, tmp_path):
