@@ -70,10 +70,12 @@ def doubtful_cas_numbers(clean: DataFrame) -> DataFrame:
     'BAD_CHECK_DIGIT' is mistyped. 'NOT_A_CAS' is anything else, such as another registry's id.
     """
     values = materialize(
-        clean.groupBy(CAS).agg(F.count("*").alias("row_count"), F.count_distinct(WELL).alias("wells"))
+        clean.groupBy(CAS).agg(
+            F.count("*").alias("row_count"), F.count_distinct(WELL).alias("wells")
+        )
     )
     digits = F.regexp_extract(F.replace(CAS, F.lit("-")), r"^0*+([0-9]{5,10})\z", 1)
-    # The check digit is the sum of the other digits, each times its place from the right, modulo 10.
+    # The check digit ends the sum of the other digits, each times its place from the right.
     weighted = F.aggregate(
         F.sequence(F.lit(1), F.length("digits") - 1),
         F.lit(0),
@@ -91,6 +93,10 @@ def doubtful_cas_numbers(clean: DataFrame) -> DataFrame:
         .withColumn("problem", problem)
         .where(F.isnotnull("problem"))
         .selectExpr(
-            CAS, "problem", "if(problem = 'MISFORMATTED', formatted, NULL) AS repaired", "row_count", "wells"
+            CAS,
+            "problem",
+            "if(problem = 'MISFORMATTED', formatted, NULL) AS repaired",
+            "row_count",
+            "wells",
         )
     )

@@ -46,7 +46,9 @@ def _blends(rows: DataFrame) -> DataFrame:
     """
     additives = computed_once(rows, WELL, PURPOSE, SUPPLIER, PRODUCT, CAS)
     listings = additives.dropna(subset=[PURPOSE, SUPPLIER, PRODUCT]).select(
-        F.struct(SUPPLIER, PRODUCT).alias("product"), F.when(is_disclosed(), F.col(CAS)).alias(CAS), WELL
+        F.struct(SUPPLIER, PRODUCT).alias("product"),
+        F.when(is_disclosed(), F.col(CAS)).alias(CAS),
+        WELL,
     )
     wells = materialize(
         listings.groupingSets([["product", CAS], ["product"]], "product", CAS).agg(
@@ -58,7 +60,8 @@ def _blends(rows: DataFrame) -> DataFrame:
     spread = "xxhash64(product)"
     rarity = usual.groupBy(CAS).agg(F.count("*").alias("products"), lanes_used(spread))
     ordered = F.sort_array(F.collect_list(F.struct("products", CAS)))[CAS]
-    blends = join_back(usual, rarity, [CAS], "inner", spread).groupBy("product").agg(ordered.alias("blend"))
+    rated = join_back(usual, rarity, [CAS], "inner", spread)
+    blends = rated.groupBy("product").agg(ordered.alias("blend"))
     return blends.where(F.size("blend") >= _FEWEST_CHEMICALS)
 
 

@@ -14,6 +14,7 @@ WITH used AS (
                 WHEN formatted <> cas_hmirc THEN 'MISFORMATTED' END AS problem
     FROM used
 )
-SELECT cas_hmirc, problem, if(problem = 'MISFORMATTED', formatted, NULL) AS repaired, row_count, wells
+SELECT cas_hmirc, problem, if(problem = 'MISFORMATTED', formatted, NULL) AS repaired, row_count,
+       wells
 FROM judged
 WHERE problem IS NOT NULL

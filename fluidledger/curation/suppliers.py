@@ -45,7 +45,7 @@ def closest_variants(spellings: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _pieces(entries: DataFrame) -> DataFrame:
-    """A close name is longer by its edits at most, so it has one edit per four variant characters."""
+    """Insertions lengthen a name, so up to one edit in four characters of a variant is close."""
     count = F.expr(f"int(length(variant) div {_CHARACTERS_PER_EDIT - 1}) + 1")
     width = (F.length("variant") / count).cast("int")
     places = F.explode(F.sequence(F.lit(1), (count - 1) * width + 1, width))

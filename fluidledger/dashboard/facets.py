@@ -28,10 +28,11 @@ FACETS = {
 def year_bounds(star: Star) -> DataFrame:
     """The first and last start year of the wells, and where the year filter starts by default."""
     first = F.min(YEAR)
+    default = F.when(first < DEFAULT_FIRST_YEAR, DEFAULT_FIRST_YEAR).otherwise(first)
     return star.wells(YEAR).agg(
         first.alias("year_min"),
         F.max(YEAR).alias("year_max"),
-        F.when(first < DEFAULT_FIRST_YEAR, DEFAULT_FIRST_YEAR).otherwise(first).alias("default_start"),
+        default.alias("default_start"),
     )
 
 

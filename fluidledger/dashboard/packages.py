@@ -66,7 +66,12 @@ def _require_one_formation(state: FilterState) -> None:
 def _usage(star: Star, state: FilterState, volume: bool) -> DataFrame:
     """The additives per well and product. A package has all purposes, whatever is picked."""
     view = View(star, state, ignore_purposes=True)
-    labels = {FORMATION: "formation", SUPPLIER: "supplier", OPERATOR: "operator", PRODUCT: "product"}
+    labels = {
+        FORMATION: "formation",
+        SUPPLIER: "supplier",
+        OPERATOR: "operator",
+        PRODUCT: "product",
+    }
     usage = view.per_well(*labels, PURPOSE, DEPTH, additives=True, volume=volume)
     return usage.withColumnsRenamed(labels).where(F.isnotnull("formation"))
 

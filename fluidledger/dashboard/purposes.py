@@ -65,7 +65,8 @@ def _of_purpose(volumes: DataFrame, purpose: str | None) -> DataFrame:
         return volumes.where(F.col(PURPOSE) == purpose)
     stored = materialize(volumes)
     preferred = F.max(F.when(F.col(PURPOSE) == PREFERRED_PURPOSE, PREFERRED_PURPOSE))
-    return stored.where(F.col(PURPOSE) == stored.agg(F.coalesce(preferred, F.min(PURPOSE))).scalar())
+    chosen = stored.agg(F.coalesce(preferred, F.min(PURPOSE))).scalar()
+    return stored.where(F.col(PURPOSE) == chosen)
 
 
 def _rank_within_purpose(volumes: DataFrame, label: str, k: int) -> DataFrame:

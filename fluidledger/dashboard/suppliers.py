@@ -35,7 +35,8 @@ def leaders_and_remainder(view: View, k: int = 10) -> DataFrame:
     slots = _market(view).groupBy(F.least("rank", F.lit(k + 1)).alias("rank"), "market")
     summed = slots.agg(F.min("supplier").alias("name"), exact_sum(F.col("exact")).alias("exact"))
     volume = to_double(F.col("exact"))
-    share = F.when(is_leader, _rounded_share()).otherwise(percent(volume, to_double(F.col("market"))))
+    unrounded = percent(volume, to_double(F.col("market")))
+    share = F.when(is_leader, _rounded_share()).otherwise(unrounded)
     return summed.where(is_leader | (volume > 0)).select(
         "rank",
         F.when(is_leader, F.col("name")).otherwise(REMAINDER_LABEL).alias("supplier"),

@@ -20,7 +20,9 @@ def classify(examples: DataFrame, clues: DataFrame, damping: float) -> DataFrame
     between 0 and 1. An example without any known clue gets the commonest label.
     """
     is_train = F.col("split") == "train"
-    labels = as_lookup(examples.where(is_train).groupBy("label").agg(F.count("*").alias("examples")))
+    labels = as_lookup(
+        examples.where(is_train).groupBy("label").agg(F.count("*").alias("examples"))
+    )
     prior = F.col("examples") / labels.table.agg(F.sum("examples")).scalar()
     seen = clues.where(is_train).groupBy("clue", "label").count()
     model = join_lookup(seen, labels, ["label"], "inner", "xxhash64(clue)").select(
@@ -39,7 +41,9 @@ def classify(examples: DataFrame, clues: DataFrame, damping: float) -> DataFrame
     best = (
         scores.withColumn("odds", odds)
         .groupBy("example")
-        .agg(most_voted("label", "score").alias("predicted"), (1 / F.sum("odds")).alias("confidence"))
+        .agg(
+            most_voted("label", "score").alias("predicted"), (1 / F.sum("odds")).alias("confidence")
+        )
     )
     guess = labels.table.agg(
         F.struct(

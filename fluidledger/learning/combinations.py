@@ -13,6 +13,8 @@ from fluidledger.schema import CAS, JOB, PURPOSE, WELL
 from fluidledger.sources.scratch import materialize
 from fluidledger.sources.tables import empty_table
 
+_SCHEMA = "cas_set string, set_size int, jobs bigint, support double"
+
 
 def frequent_sets(clean: DataFrame, min_percent: int = 2, min_jobs: int = 20) -> DataFrame:
     """Every set of two or more disclosed additives that meets both thresholds, with its support.
@@ -20,15 +22,17 @@ def frequent_sets(clean: DataFrame, min_percent: int = 2, min_jobs: int = 20) ->
     A chemical that is rare on its own is in no frequent set. Dropping those first bounds a job's
     list by the number of frequent chemicals, however many rows the job has.
     """
-    additives = computed_once(clean, *JOB, PURPOSE, CAS).where(F.isnotnull(PURPOSE) & is_disclosed())
+    additives = computed_once(clean, *JOB, PURPOSE, CAS).where(
+        F.isnotnull(PURPOSE) & is_disclosed()
+    )
     uses = materialize(additives.select(*JOB, CAS).distinct())
     jobs = uses.select(*JOB).distinct().count()
     needed = max(min_jobs, -(-jobs * min_percent // 100))
-    common = uses.groupBy(CAS).count().where(F.col("count") >= needed)
-    kept = F.collect_list(F.when(F.isnotnull("count"), F.col(CAS))).alias("items")
     if needed > jobs:
-        return empty_table(clean.sparkSession, "cas_set string, set_size int, jobs bigint, support double")
+        return empty_table(clean.sparkSession, _SCHEMA)
 
+    common = uses.groupBy(CAS).count().where(F.col("count") >= needed)
+    kept = F.collect_list(F.when(F.isnotnull("count"), F.col(CAS))).alias("items")
     marked = join_lookup(uses, common, [CAS], place=f"xxhash64({WELL}, start_date)")
     baskets = marked.groupBy(*JOB).agg(kept)
     # Half a job below the threshold, so that rounding the fraction up gives exactly `needed`.

@@ -45,7 +45,9 @@ def predict_formations(star: Star) -> Predictions:
 
 def _clues() -> list[Column]:
     def clue(kind: str, *values: Column) -> Column:
-        return F.concat(F.lit(kind), *(F.concat(F.lit(" "), value.cast("string")) for value in values))
+        return F.concat(
+            F.lit(kind), *(F.concat(F.lit(" "), value.cast("string")) for value in values)
+        )
 
     # A zero is a missing position, and a longitude is sometimes filed with the wrong sign.
     north = F.nullif("bottom_hole_latitude", F.lit(0.0))

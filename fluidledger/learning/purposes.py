@@ -33,7 +33,9 @@ def predict_purposes(clean: DataFrame) -> Predictions:
         .agg(F.min("row_no").alias("example"), most_voted(PURPOSE, "votes").alias("label"))
         .withColumn("split", split_of("label"))
     )
-    both = F.array(F.concat(F.lit("ingredient "), "ingredient"), F.concat(F.lit("name "), F.lower(PRODUCT)))
+    both = F.array(
+        F.concat(F.lit("ingredient "), "ingredient"), F.concat(F.lit("name "), F.lower(PRODUCT))
+    )
     clues = materialize(
         join_lookup(rows, uses, _USE, "inner")
         .select("example", "split", "label", F.explode(both).alias("clue"))

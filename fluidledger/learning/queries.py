@@ -40,7 +40,7 @@ def predict_water_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def implausible_water_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jobs whose filed water is over ten times, or under a tenth of, what their design suggests."""
+    """The jobs whose filed water is more than tenfold off from what their design suggests."""
     return implausible_figures(predict_water_volume(spark, data_dir))
 
 

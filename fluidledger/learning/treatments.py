@@ -31,7 +31,7 @@ class Treatments:
 
 
 def cluster_jobs(clean: DataFrame, k: int = 5) -> Treatments:
-    """Group the jobs that have additives into `k` types, with each job's distance to its type's mean.
+    """Group the jobs that have additives into `k` types, each with its distance to the mean.
 
     A job's `recipe` is its set of purposes, a subset of the source's short list of roles. Each
     distinct recipe is clustered once, weighted by its jobs.
@@ -52,7 +52,7 @@ def cluster_jobs(clean: DataFrame, k: int = 5) -> Treatments:
         .select("cluster", "jobs", PURPOSE, (F.col("users") / F.col("jobs")).alias("share"))
     )
 
-    # Every purpose adds its share squared; one that the recipe uses adds (1 - share) squared instead.
+    # An unused purpose adds its share squared to the distance, a used one (1 - share) squared.
     share = F.col("share")
     if_unused = clusters.groupBy("cluster").agg(F.sum(share * share).alias("if_unused"))
     distances = (
@@ -76,10 +76,13 @@ def _assign(recipes: DataFrame, k: int) -> DataFrame:
     """Add `cluster` to weighted recipes; with no more than `k` of them, each is its own."""
     recipes, measured = materialize_measured(recipes, count=F.count("*"))
     if measured["count"] <= k:
-        return top(recipes, k, [F.col("recipe")]).selectExpr("recipe", "weight", "rank - 1 AS cluster")
+        each = top(recipes, k, [F.col("recipe")])
+        return each.selectExpr("recipe", "weight", "rank - 1 AS cluster")
     encoder = CountVectorizer(inputCol="recipe", outputCol="features", binary=True)
     vectors = encoder.fit(recipes).transform(recipes)
-    starts = [KMeans(k=k, seed=seed, weightCol="weight", predictionCol="cluster") for seed in _SEEDS]
+    starts = [
+        KMeans(k=k, seed=seed, weightCol="weight", predictionCol="cluster") for seed in _SEEDS
+    ]
     models = run_together(recipes.sparkSession, *(partial(start.fit, vectors) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")

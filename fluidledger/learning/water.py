@@ -66,10 +66,16 @@ def implausible_figures(predictions: DataFrame, factor: float = 10.0) -> DataFra
 
 def _regress(jobs: DataFrame) -> DataFrame:
     """Fit on the training jobs and add `prediction`. A missing input gets a weight of its own."""
-    inputs = {"stages": F.col("stages"), "depth": F.col("depth"), "year": F.year("start_date") - 2000}
+    inputs = {
+        "stages": F.col("stages"),
+        "depth": F.col("depth"),
+        "year": F.year("start_date") - 2000,
+    }
     numbers = {f"{name}_or_zero": F.coalesce(value, F.lit(0.0)) for name, value in inputs.items()}
     numbers |= {f"{name}_missing": value.isNull().cast("double") for name, value in inputs.items()}
-    flags = HashingTF(inputCol="purposes", outputCol="flags", numFeatures=_PURPOSE_SLOTS, binary=True)
+    flags = HashingTF(
+        inputCol="purposes", outputCol="flags", numFeatures=_PURPOSE_SLOTS, binary=True
+    )
     assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
     features = assembler.transform(flags.transform(jobs.withColumns(numbers)))
     regression = LinearRegression(labelCol="target", regParam=_RIDGE, solver="normal")

@@ -98,7 +98,7 @@ def _layout_findings() -> Column:
             F.when(header_row.isNull(), no_header).when(header_row != HEADER_LINE, moved),
         ),
         F.transform(
-            "missing_markers", lambda text: _finding("PREAMBLE", "The preamble lacks this text.", text)
+            "missing_markers", lambda text: _finding("PREAMBLE", "The preamble lacks this.", text)
         ),
     )
 
@@ -115,11 +115,15 @@ def _content_findings() -> Column:
     resized = _finding(
         size["status"], "The row count is unusual.", "", size["baseline_rows"], size["row_count"]
     )
-    new_names = _finding("UNMATCHED_SUPPLIERS", "The supplier map lacks some names.", "", 0, unknown)
+    new_names = _finding(
+        "UNMATCHED_SUPPLIERS", "The supplier map lacks some names.", "", 0, unknown
+    )
     return F.concat(
         F.transform(column_changes(), column_finding),
         F.transform(null_rate_checks(), spike_finding),
-        F.array(F.when(size["status"].startswith("ROW_COUNT"), resized), F.when(unknown > 0, new_names)),
+        F.array(
+            F.when(size["status"].startswith("ROW_COUNT"), resized), F.when(unknown > 0, new_names)
+        ),
     )
 
 

@@ -16,8 +16,9 @@ from fluidledger.sources.scratch import materialize
 
 
 def repeats(exports: Exports) -> DataFrame:
-    """Per file: the first file with the same lines, and the first with the same rows in any order."""
-    contents = exports.rows().groupBy("file_id").agg(multiset_digest(_row_hash()).alias("fingerprint"))
+    """Per file: the first file with the same lines, and the first with the same set of rows."""
+    fingerprint = multiset_digest(_row_hash()).alias("fingerprint")
+    contents = exports.rows().groupBy("file_id").agg(fingerprint)
 
     def first_with_same(column: str) -> Column:
         return F.when(F.isnotnull(column), F.min("file_id").over(Window.partitionBy(column)))

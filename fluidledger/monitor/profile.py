@@ -26,7 +26,8 @@ def layouts(lines: DataFrame) -> DataFrame:
     line_no, line = F.col("line_no"), F.col("line")
     in_preamble = line_no.between(0, HEADER_LINE - 1)
     unseen = [
-        F.when(~F.bool_or(in_preamble & line.contains(marker)), marker) for marker in PREAMBLE_MARKERS
+        F.when(~F.bool_or(in_preamble & line.contains(marker)), marker)
+        for marker in PREAMBLE_MARKERS
     ]
     files = lines.groupBy("file_id").agg(
         F.count("*").alias("line_count"),
@@ -45,7 +46,9 @@ def layouts(lines: DataFrame) -> DataFrame:
 
 def column_titles(exports: Exports) -> DataFrame:
     """Per file with a header: its titles in file order, without empty ones."""
-    return exports.headers.table.select("file_id", F.array_remove("titles", "").alias("column_titles"))
+    return exports.headers.table.select(
+        "file_id", F.array_remove("titles", "").alias("column_titles")
+    )
 
 
 def unknown_suppliers(exports: Exports, supplier_map: DataFrame) -> DataFrame:

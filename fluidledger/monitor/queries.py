@@ -47,7 +47,7 @@ def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each download's row count against the baseline: shrunk, grown by over half, or fine."""
     files = _contents_with_baseline(spark, data_dir)
-    return files.select("file_id", checks.row_count_check().alias("check")).select("file_id", "check.*")
+    return files.withColumn("check", checks.row_count_check()).select("file_id", "check.*")
 
 
 def null_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,9 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.changed_wells(_exports(spark, data_dir))
 
 
-def save_source_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def save_source_baseline(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Save each download's profile as a JSON baseline, and return the profiles as loaded back."""
     output = output or f"{scratch_folder(spark, 'baselines')}/json"
     source = table_path(data_dir, "export_lines")

@@ -32,7 +32,7 @@ class MonitorResult:
         return self.findings.where(F.col("check_name") != checks.PASSED)
 
     def unchanged_files(self) -> DataFrame:
-        """The files that equal the baseline's line for line. That is worth knowing, but no finding."""
+        """The files that equal the baseline's line for line, which is no finding."""
         return self.profiles.where("file_hash = baseline.file_hash").select("file_id")
 
     def passed(self) -> bool:

@@ -1,6 +1,7 @@
 -- uses: row_count_drift, header_titles, null_counts
 SELECT file_id, header_row, column_titles, row_count,
-       max(saved_rate) FILTER (column_name = 'well_licence_number') AS well_licence_number_null_rate,
+       max(saved_rate) FILTER (column_name = 'well_licence_number')
+           AS well_licence_number_null_rate,
        max(saved_rate) FILTER (column_name = 'licensee') AS licensee_null_rate,
        max(saved_rate) FILTER (column_name = 'component_type') AS component_type_null_rate,
        max(saved_rate) FILTER (column_name = 'ingredient_name') AS ingredient_name_null_rate,

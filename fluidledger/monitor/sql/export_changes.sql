@@ -5,7 +5,8 @@ WITH pairs AS (
     QUALIFY older IS NOT NULL
 ), copies AS (
     SELECT newer, older, well_licence_number, content,
-           count(*) FILTER (file_id = newer) AS in_newer, count(*) FILTER (file_id = older) AS in_older
+           count(*) FILTER (file_id = newer) AS in_newer, count(*) FILTER (file_id = older)
+               AS in_older
     FROM pairs JOIN download_row_texts ON file_id IN (newer, older)
     GROUP BY ALL
 )

@@ -5,7 +5,8 @@ WITH places AS (
     GROUP BY ALL
 ), picked AS (
     SELECT file_id, line_no, header_line, is_found,
-           map_from_entries(list((expected_place, if(cell IN (FROM null_words) OR cell = ' ', NULL, cell))))
+           map_from_entries(list((expected_place, if(cell IN (FROM null_words) OR cell = ' ', NULL,
+           cell))))
                AS v
     FROM export_cells JOIN places USING (file_id, place)
     WHERE line_no > header_line

@@ -33,9 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def contract(downward: DataFrame) -> DataFrame:
         both_ways = downward.union(downward.select(other, node))
-        larger = with_lowest(both_ways).where(other > node).select(other, lowest).toDF("node", "other")
-        smaller = with_lowest(larger).select(F.explode(F.array(node, other)), lowest)
-        return smaller.toDF("node", "other").where(node != other).distinct()
+        large_star = with_lowest(both_ways).where(other > node).select(other, lowest)
+        around = with_lowest(large_star.toDF("node", "other"))
+        small_star = around.select(F.explode(F.array(node, other)), lowest)
+        return small_star.toDF("node", "other").where(node != other).distinct()
 
     ends = edges.columns
     downward = edges.select(F.greatest(*ends), F.least(*ends)).toDF("node", "other")

@@ -19,7 +19,11 @@ def load_exports(spark: SparkSession, downloads: str, output: str) -> DataFrame:
     unexpected titles, and `report` has those titles and the dropped lines of each file.
     """
     exports = Exports(read_lines(spark, downloads))
-    tables = {"rows": exports.rows(), "extra_columns": exports.extra_columns(), "report": exports.report()}
+    tables = {
+        "rows": exports.rows(),
+        "extra_columns": exports.extra_columns(),
+        "report": exports.report(),
+    }
     store = Store(spark, output)
     run_together(spark, *(partial(store.write, name, table) for name, table in tables.items()))
     store.commit()

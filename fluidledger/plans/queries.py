@@ -65,7 +65,8 @@ def normalize_amounts(spark: SparkSession, data_dir: str, output: str | None = N
 
 def enrich_disclosures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored enriched table, with field, pool, formation and operator on every row."""
-    normalized, lookups = _prepared(spark, data_dir, enriched=False), LookupPaths.in_folder(data_dir)
+    normalized = _prepared(spark, data_dir, enriched=False)
+    lookups = LookupPaths.in_folder(data_dir)
     return stages.enrich(spark, normalized, lookups, output or scratch_folder(spark, "enriched"))
 
 
@@ -87,7 +88,9 @@ def export_and_load_star_csv(
     return summaries.well_links(load_star_csv(spark, folder))
 
 
-def rebuild_with_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rebuild_with_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stop a rebuild after stage two, finish it in a second run, and give each supplier's reach."""
     workspace = output or scratch_folder(spark, "workspace")
     disclosures, lookups = table_path(data_dir, "disclosures"), LookupPaths.in_folder(data_dir)

@@ -13,7 +13,6 @@ from fluidledger.monitor.checks import PASSED
 from fluidledger.monitor.run import check_downloads
 from fluidledger.plans import stages
 from fluidledger.preparation.lookups import LookupPaths
-from fluidledger.schema import FIELDS
 from fluidledger.sources import filesystem
 from fluidledger.sources.exports import Exports
 from fluidledger.sources.store import Store
@@ -43,7 +42,9 @@ def rebuild(
     """
     if stop_after not in STAGES:
         raise ValueError(f"unknown stage '{stop_after}'; the stages are {STAGES}")
-    clean, normalized, enriched = (f"{workspace}/{name}" for name in ("clean", "normalized", "enriched"))
+    clean, normalized, enriched = (
+        f"{workspace}/{name}" for name in ("clean", "normalized", "enriched")
+    )
     steps = (
         lambda: stages.ingest(spark, disclosures, lookups.supplier_map, clean, resume=True),
         lambda: stages.normalize(spark, clean, normalized, resume=True),
@@ -93,9 +94,9 @@ def refresh(
     file_id, file_hash = verdict.newest
     disclosures = f"{workspace}/downloads/{file_hash[:32]}.parquet"
     if not filesystem.exists(spark, disclosures):
-        rows = Exports(checked.lines.where(F.col("file_id") == file_id)).rows()
+        rows = Exports(checked.lines.where(F.col("file_id") == file_id)).disclosures()
         draft = f"{disclosures}.{uuid.uuid4().hex}.draft"
-        rows.select(F.col("line_no").alias("row_no"), *FIELDS).write.parquet(draft)
+        rows.drop("file_id").write.parquet(draft)
         filesystem.publish(spark, draft, disclosures)
     rebuild(spark, disclosures, lookups, workspace)
     return Refresh(file_id, StoredStar.load(spark, star_folder(workspace)), findings)

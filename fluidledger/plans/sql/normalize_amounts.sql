@@ -11,7 +11,8 @@ WITH summed AS (
            v * (c / 100) * 1e6 AS p,
            if(abs(p - trunc(p)) = 0.5, 2 * round(p / 2), round(p)) / 1e6 AS pumped_amount,
            if(s > 0, c / s * 100, 0) * 1e6 AS n,
-           if(abs(n - trunc(n)) = 0.5, 2 * round(n / 2), round(n)) / 1e6 AS normalized_concentration,
+           if(abs(n - trunc(n)) = 0.5, 2 * round(n / 2), round(n)) / 1e6
+               AS normalized_concentration,
            normalized_concentration / 100 * v * 1e6 AS a,
            if(abs(a - trunc(a)) = 0.5, 2 * round(a / 2), round(a)) / 1e6 AS normalized_pumped_amount
     FROM summed

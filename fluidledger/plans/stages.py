@@ -92,7 +92,8 @@ def prepare(
     The output is that of the last of them. It saves writing the tables in between, at the price
     that a failed run starts from the beginning.
     """
-    name, columns = ("enriched", ENRICHED_COLUMNS) if enriched else ("normalized", NORMALIZED_COLUMNS)
+    name = "enriched" if enriched else "normalized"
+    columns = ENRICHED_COLUMNS if enriched else NORMALIZED_COLUMNS
 
     def build(store: Store) -> Report:
         opened = Lookups(spark, lookups)
@@ -106,7 +107,9 @@ def prepare(
     return _run("prepare", Store(spark, output), inputs, build, resume=False).read(name)
 
 
-def publish(spark: SparkSession, source: str, output: str, resume: bool = False) -> model.StoredStar:
+def publish(
+    spark: SparkSession, source: str, output: str, resume: bool = False
+) -> model.StoredStar:
     """Stage four: split the output of stage three into the five tables, replaced together."""
     enriched = Store(spark, source)
     builders = {
@@ -138,7 +141,11 @@ def lookup_signatures(spark: SparkSession, lookups: LookupPaths) -> list[str]:
 
 
 def _run(
-    stage: str, store: Store, inputs: list[str | None], build: Callable[[Store], Report], resume: bool
+    stage: str,
+    store: Store,
+    inputs: list[str | None],
+    build: Callable[[Store], Report],
+    resume: bool,
 ) -> Store:
     if resume and store.notes.get("inputs") == inputs:
         log.info("%s: %s is up to date", stage, store.path)

@@ -89,7 +89,9 @@ def _publish(store: Store, paths: LookupPaths, changed_wells: Lookup | None) ->
         store.spark,
         write_facts_and_their_lists,
         lambda: replace_wells("dim_well", _wells(rows, lookups), f"xxhash64({WELL})"),
-        lambda: store.write("dim_ingredient", ingredients_by_vote(everything, submissions.ROW_ORDER)),
+        lambda: store.write(
+            "dim_ingredient", ingredients_by_vote(everything, submissions.ROW_ORDER)
+        ),
     )
     store.commit(lookups=lookup_signatures(store.spark, paths))
 

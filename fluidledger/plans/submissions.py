@@ -71,7 +71,9 @@ def write_newer_jobs(
     store: Store, updates: DataFrame, fold_above: float = FOLD_ABOVE
 ) -> DataFrame | None:
     """Replace and insert jobs, uncommitted. Returns their keys, or None if there were none."""
-    delivered = materialize(_stamped(clean_rows(on_all_cores(updates)), "update", F.col("delivered_on")))
+    delivered = materialize(
+        _stamped(clean_rows(on_all_cores(updates)), "update", F.col("delivered_on"))
+    )
     recent = store.read("recent") if store.has("recent") else delivered.limit(0)
     newest = F.max(F.struct(*VERSION))
     offered = delivered.groupBy(*JOB).agg(newest.alias("offered"))
@@ -90,4 +92,6 @@ def write_newer_jobs(
 
 
 def _stamped(clean: DataFrame, origin: str, delivered_on: Column) -> DataFrame:
-    return clean.select(F.lit(origin).alias("origin"), *CLEAN_COLUMNS, delivered_on.alias("delivered_on"))
+    return clean.select(
+        F.lit(origin).alias("origin"), *CLEAN_COLUMNS, delivered_on.alias("delivered_on")
+    )

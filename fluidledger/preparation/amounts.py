@@ -46,7 +46,9 @@ def job_water() -> Column:
     return F.when(most > 0, most)
 
 
-def with_amounts(rows: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def with_amounts(
+    rows: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Add `pumped_amount`, `normalized_concentration` and `normalized_pumped_amount`.
 
     Where an entry's concentrations have no positive sum, all of its rows are normalized to 0.
@@ -58,7 +60,9 @@ def with_amounts(rows: DataFrame, finish: Callable[[DataFrame], DataFrame] | Non
     finish = finish or (lambda clean: clean)
     if has_hot_key(rows, WELL):
         rows = finish(rows)
-        sums = rows.groupBy(*PRODUCT_ENTRY).agg(filed_sum(CONCENTRATION).alias("_sum"), lanes_used())
+        sums = rows.groupBy(*PRODUCT_ENTRY).agg(
+            filed_sum(CONCENTRATION).alias("_sum"), lanes_used()
+        )
         summed = join_back(rows, sums, PRODUCT_ENTRY)
     else:
         entry_sum = filed_sum(CONCENTRATION, over=Window.partitionBy(*PRODUCT_ENTRY))

@@ -15,7 +15,8 @@ _WELL_IDENTITY = (WELL, "uwi")
 
 def with_formation(rows: DataFrame, lookups: Lookups) -> DataFrame:
     """Follow `uwi` to its codes, and both codes together to the field, pool and formation."""
-    coded = join_lookup(rows.withColumn("uwi_display", F.col("uwi")), lookups.codes, ["uwi_display"])
+    keyed = rows.withColumn("uwi_display", F.col("uwi"))
+    coded = join_lookup(keyed, lookups.codes, ["uwi_display"])
     return join_lookup(coded.drop("uwi_display"), lookups.pools, POOL_CODES)
 
 

@@ -76,5 +76,6 @@ def with_carrier_supplier(rows: DataFrame, inferred: DataFrame | Lookup) -> Data
     values = [F.when(is_carrier(), F.col(column)).alias(column) for column in CARRIER_COLUMNS]
     if inferred.small:
         return join_lookup(rows, inferred, [WELL]).select(*rows.columns, *values)
-    carriers = join_lookup(rows.where(is_carrier()), inferred, [WELL]).select(*rows.columns, *values)
-    return carriers.unionByName(rows.where(~is_carrier()), allowMissingColumns=True)
+    carriers, others = rows.where(is_carrier()), rows.where(~is_carrier())
+    joined = join_lookup(carriers, inferred, [WELL]).select(*rows.columns, *values)
+    return joined.unionByName(others, allowMissingColumns=True)

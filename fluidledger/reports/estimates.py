@@ -50,6 +50,8 @@ def concentration_quantiles(normalized: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx(
         "normalized_concentration", list(_QUANTILES.values()), _QUANTILE_ACCURACY
     )
-    groups = known.groupBy(PURPOSE, CAS).agg(F.count("*").alias("row_count"), quantiles.alias("all"))
+    groups = known.groupBy(PURPOSE, CAS).agg(
+        F.count("*").alias("row_count"), quantiles.alias("all")
+    )
     named = [F.col("all")[place].alias(name) for place, name in enumerate(_QUANTILES)]
     return groups.select(PURPOSE, CAS, "row_count", *named)

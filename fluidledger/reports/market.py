@@ -33,7 +33,8 @@ def totals_with_share(facts: DataFrame, column: str, label: str) -> DataFrame:
 def supplier_products(facts: DataFrame) -> DataFrame:
     """The volume of each pair of supplier and product."""
     pairs = facts.groupBy(F.col(SUPPLIER).alias("supplier"), F.col(PRODUCT).alias("product"))
-    return pairs.agg(to_double(exact_volume()).alias("volume")).dropna(subset=["supplier", "product"])
+    totals = pairs.agg(to_double(exact_volume()).alias("volume"))
+    return totals.dropna(subset=["supplier", "product"])
 
 
 def formulations(normalized: DataFrame) -> DataFrame:
@@ -47,14 +48,16 @@ def formulations(normalized: DataFrame) -> DataFrame:
 def amounts_by_unit(facts: DataFrame) -> DataFrame:
     """Each purpose's pumped amount in litres and in kilograms; other units stay apart as 'unknown'.
 
-    Volumes elsewhere add the filed figures whatever their unit, which ranks well but measures nothing.
+    Volumes elsewhere add the filed figures whatever their unit.
     """
     spelling = F.lower(UNIT)
     unit, factor = F.lit("unknown"), F.lit(1)
     for (name, size), spellings in _UNITS.items():
         unit = F.when(spelling.isin(*spellings), name).otherwise(unit)
         factor = F.when(spelling.isin(*spellings), size).otherwise(factor)
-    filed = facts.groupBy(PURPOSE, UNIT).agg(F.count("*").alias("rows"), exact_volume().alias("filed"))
+    filed = facts.groupBy(PURPOSE, UNIT).agg(
+        F.count("*").alias("rows"), exact_volume().alias("filed")
+    )
     converted = scaled(F.col("filed"), factor)
     return (
         filed.where(F.isnotnull(PURPOSE))

@@ -29,15 +29,20 @@ def job_outcomes(clean: DataFrame, production: DataFrame, months: int = 12) -> D
         computed_once(clean, *JOB, PURPOSE, WATER, QUANTITY, CONCENTRATION)
         .where(F.isnotnull("start_date"))
         .groupBy(*JOB, PURPOSE)
-        .agg(F.max(WATER).alias(WATER), to_double(exact_sum(exact(pumped_amount()))).alias("pumped"))
+        .agg(
+            F.max(WATER).alias(WATER), to_double(exact_sum(exact(pumped_amount()))).alias("pumped")
+        )
     )
     jobs = uses.groupBy(*JOB).agg(job_water().alias("water_m3"))
-    leading = top(uses.dropna(subset=[PURPOSE]), _RECIPE_PURPOSES, largest_first("pumped", PURPOSE), JOB)
+    leading = top(
+        uses.dropna(subset=[PURPOSE]), _RECIPE_PURPOSES, largest_first("pumped", PURPOSE), JOB
+    )
     recipes = leading.groupBy(*JOB).agg(
         F.array_join(F.sort_array(F.collect_list(PURPOSE)), " + ").alias("recipe")
     )
     sums = [filed_sum(output).alias(output) for output in _OUTPUTS]
-    monthly = keyed_rows(production).groupBy(WELL, F.trunc("month", "month").alias("month")).agg(*sums)
+    month = F.trunc("month", "month").alias("month")
+    monthly = keyed_rows(production).groupBy(WELL, month).agg(*sums)
     produced = (
         _credited_months(jobs, months)
         .join(monthly, [WELL, "month"])
@@ -57,7 +62,7 @@ def recipe_outcomes(outcomes: DataFrame) -> DataFrame:
 
 
 def _credited_months(jobs: DataFrame, months: int) -> DataFrame:
-    """Listing a job's months makes the as-of match an equi-join. A well has one job a day at most."""
+    """Each job's months, so that the as-of match is an equi-join. The window is over jobs."""
     started = F.trunc("start_date", "month")
     treated_again = F.lead(started).over(Window.partitionBy(WELL).orderBy("start_date"))
     return (

@@ -2,7 +2,8 @@
 SELECT supplier, year, count(*) AS additive_rows, count(*) FILTER (withheld) AS undisclosed_rows,
        count(DISTINCT well_licence_number) FILTER (withheld) AS undisclosed_wells,
        sum(amount)::DOUBLE AS volume,
-       CASE WHEN volume > 0 THEN coalesce(sum(amount) FILTER (withheld), 0)::DOUBLE / volume * 100 END
+       CASE WHEN volume > 0 THEN coalesce(sum(amount) FILTER (withheld),
+       0)::DOUBLE / volume * 100 END
            AS undisclosed_pct
 FROM (
     SELECT *, component_supplier_name_clean AS supplier, start_year AS year,

@@ -1,8 +1,10 @@
 -- uses: clean_disclosure_rows
 WITH cells AS (
     SELECT well_licence_number, row_no,
-           unnest(['uwi', 'licensee', 'field_centre', 'production_fluid_type', 'start_year']) AS attribute,
-           unnest([uwi, licensee, field_centre, production_fluid_type, start_year::VARCHAR]) AS value
+           unnest(['uwi', 'licensee', 'field_centre', 'production_fluid_type', 'start_year'])
+               AS attribute,
+           unnest([uwi, licensee, field_centre, production_fluid_type, start_year::VARCHAR])
+               AS value
     FROM clean_disclosure_rows
 ), differing AS (
     SELECT *, first_value(value) OVER (PARTITION BY well_licence_number, attribute ORDER BY row_no)

@@ -74,6 +74,11 @@ class Exports:
         """
         return self._body().where("is_data").select("file_id", "line_no", *_standard_columns())
 
+    def disclosures(self) -> DataFrame:
+        """The lines as raw disclosures, with `file_id`. Footers stay, for cleaning to count."""
+        filled = self._body().where(F.trim("line") != "")
+        return filled.select("file_id", F.col("line_no").alias("row_no"), *_standard_columns())
+
     def extra_columns(self) -> DataFrame:
         """The values of columns with unexpected titles, one row each; unnamed ones are dropped."""
         title = F.col("title")
@@ -89,7 +94,9 @@ class Exports:
             F.count_if(~F.col("is_data") & blank).alias("blank_lines"),
             F.count_if(~F.col("is_data") & ~blank).alias("footer_lines"),
         )
-        titles = self.headers.table.select("file_id", _unexpected_titles().alias("unexpected_titles"))
+        titles = self.headers.table.select(
+            "file_id", _unexpected_titles().alias("unexpected_titles")
+        )
         files = self.lines.select("file_id").distinct()
         return files.join(counts, "file_id", "left").fillna(0).join(titles, "file_id", "left")
 
@@ -105,14 +112,15 @@ def read_disclosures(spark: SparkSession, path: str) -> DataFrame:
     """Raw disclosures from a Parquet table or from one export file, whose lines give the order."""
     if is_parquet(path):
         return read_parquet(spark, "disclosures", path)
+    of_data = F.when(is_licence(F.col(WELL)), F.col("file_id"))
     rows, found = materialize_measured(
-        Exports(read_lines(spark, path)).rows(), first=F.min("file_id"), last=F.max("file_id")
+        Exports(read_lines(spark, path)).disclosures(), first=F.min(of_data), last=F.max(of_data)
     )
     if found["first"] is None:
         raise ValueError(f"{path} has no data rows below a header on line {HEADER_LINE}")
     if found["first"] != found["last"]:
         raise ValueError(f"{path} holds several downloads, and each is a full copy of the source")
-    return rows.select(F.col("line_no").alias("row_no"), *FIELDS)
+    return rows.drop("file_id")
 
 
 def _field(name: str) -> Column:

@@ -53,7 +53,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     folder_id = F.regexp_extract("path", r"/file_id=(-?\d+)/", 1).try_cast("bigint")
     name_digits = F.regexp_replace("path", r"^.*/|%\p{XDigit}{2}|\D", "").try_cast("bigint")
     first_line = F.regexp_extract("path", r"/first_line=(\d+)/", 1).try_cast("bigint")
-    earlier = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start")) - F.col("lines")
+    in_file_order = Window.partitionBy("path").orderBy("split_start")
+    earlier = F.sum("lines").over(in_file_order) - F.col("lines")
     offsets = splits.select(
         *_SPLIT,
         F.coalesce(folder_id, name_digits, "modified").alias("file_id"),

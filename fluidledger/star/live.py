@@ -82,7 +82,9 @@ class LiveStar:
 
     def _fields(self, *wanted: str) -> DataFrame:
         """The keyed rows with those of the wanted columns that are fields of the export."""
-        return self._keyed.select("row_no", *(field for field in FIELDS if field in {WELL, *wanted}))
+        return self._keyed.select(
+            "row_no", *(field for field in FIELDS if field in {WELL, *wanted})
+        )
 
 
 def ingredients_by_vote(clean: DataFrame, order: tuple[str, ...] = ("row_no",)) -> DataFrame:

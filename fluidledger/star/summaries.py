@@ -66,7 +66,8 @@ def well_links(star: StoredStar) -> DataFrame:
     known = as_lookup(reduce(DataFrame.unionByName, keys))
     facts = star.facts("row_no", WELL, CAS, SUPPLIER, PURPOSE, AMOUNT)
     foreign_keys = [
-        F.col(DIMENSION_KEYS[name][0]).alias(counted) for name, counted in _COUNTED_DIMENSIONS.items()
+        F.col(DIMENSION_KEYS[name][0]).alias(counted)
+        for name, counted in _COUNTED_DIMENSIONS.items()
     ]
     mentions = facts.unpivot(["row_no", WELL], foreign_keys, "counted", "key")
     counts = list(_COUNTED_DIMENSIONS.values())

@@ -32,7 +32,11 @@ def clean_deliveries(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def start_enriched_rows(
-    spark: SparkSession, landing: str, lookups: LookupPaths, output: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    lookups: LookupPaths,
+    output: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append every clean row, with supplier, pumped amount, formation and operator, to `rows`.
 
@@ -41,7 +45,8 @@ def start_enriched_rows(
     static = Lookups(spark, lookups).open_all()
 
     def write(store: Store, batch: DataFrame) -> None:
-        rows = with_clean_supplier(batch, static.suppliers).withColumn("pumped_amount", pumped_amount())
+        supplied = with_clean_supplier(batch, static.suppliers)
+        rows = supplied.withColumn("pumped_amount", pumped_amount())
         store.append("rows", enrich(rows, static).drop(*POOL_CODES))
 
     return start_into_store(clean_deliveries(spark, landing), output, write, interval=interval)
@@ -68,7 +73,9 @@ def start_latest_submissions(
 
     def write(store: Store, changed: DataFrame) -> None:
         jobs = upsert_by_year(store, "versions", changed, [*JOB, *VERSION]).groupBy(*JOB)
-        newest = jobs.agg(F.count("*").alias("versions"), F.max(F.struct(*VERSION, *figures)).alias("newest"))
+        newest = jobs.agg(
+            F.count("*").alias("versions"), F.max(F.struct(*VERSION, *figures)).alias("newest")
+        )
         latest = newest.select("*", "newest.*").select(
             "first_row_no", *JOB, *VERSION, "versions", "row_count", "water_m3", "pumped_total"
         )

@@ -40,7 +40,9 @@ def start_source_monitor(
         before = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
         checked = materialize(
             files.withColumn("own", as_baseline())
-            .withColumn("baseline", F.coalesce(F.last("own", ignorenulls=True).over(before), carried))
+            .withColumn(
+                "baseline", F.coalesce(F.last("own", ignorenulls=True).over(before), carried)
+            )
             .withColumn("baseline_file_id", F.col("baseline.file_id"))
         )
         newest = checked.select(F.col("own").alias("profile"))

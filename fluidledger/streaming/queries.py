@@ -52,7 +52,9 @@ def stream_clean_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row, cleaned and enriched as it arrives and stored exactly once."""
 
     def start(landing: str, output: str) -> StreamingQuery:
-        return deliveries.start_enriched_rows(spark, landing, LookupPaths.in_folder(data_dir), output)
+        return deliveries.start_enriched_rows(
+            spark, landing, LookupPaths.in_folder(data_dir), output
+        )
 
     return _replay_deliveries(spark, data_dir, start).read("rows")
 

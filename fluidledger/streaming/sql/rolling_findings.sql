@@ -5,7 +5,8 @@ WITH files AS (
                AS baseline_file_id
     FROM check_file_layout f
 ), sizes AS (
-    SELECT own.file_id, own.row_count AS actual, coalesce(b.row_count, own.baseline_rows) AS expected
+    SELECT own.file_id, own.row_count AS actual, coalesce(b.row_count, own.baseline_rows)
+           AS expected
     FROM row_count_drift own JOIN files USING (file_id)
     LEFT JOIN row_count_drift b ON b.file_id = baseline_file_id
 ), rates AS (

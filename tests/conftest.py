@@ -13,9 +13,10 @@ from fluidledger.session import BROADCAST_BYTES, SINGLE_TASK_ROWS, session_build
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    """Tasks get a second attempt, as they do on a cluster."""
     session = (
         session_builder("fluidledger-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")

@@ -17,8 +17,20 @@ _MISSING = [None, "", " ", "NULL", " NA ", "#N/A  N/A", "\u2003"]
 _NUMBERS = ["10", "25.5", "0", "-5", ".5", "5.", "1e1", " 33.33\u00a0", "+3", "0.25", "100", "0.1"]
 _NOT_NUMBERS = ["1,5", "1.5f", "<0.1", "Infinity", "1e999", "0x10", "1 0", "٣"]
 _NOT_DATES = ["00:00.0", "2015-11-08", "2015-02-30 00:00:00.0", "2015-11-08 24:00:00.0"]
-_KNOWN_SUPPLIERS = ["Vanthorp Well Services", "vanthorp ", "ISKARRA PUMPING LTD.", "Old Co", "Loop A"]
-_NEW_SUPPLIERS = ["Vanthorp Wel Services", "Procédés Inc", "12345", "Gone", *(f"S{n}" for n in range(12))]
+_KNOWN_SUPPLIERS = [
+    "Vanthorp Well Services",
+    "vanthorp ",
+    "ISKARRA PUMPING LTD.",
+    "Old Co",
+    "Loop A",
+]
+_NEW_SUPPLIERS = [
+    "Vanthorp Wel Services",
+    "Procédés Inc",
+    "12345",
+    "Gone",
+    *(f"S{n}" for n in range(12)),
+]
 
 _CHOICES = {
     "licensee": ["Orvanth", "côte  energy", "nULL"],
@@ -38,7 +50,15 @@ _CHOICES = {
     "quantity": _NUMBERS + _NOT_NUMBERS[:3],
     "supplier": _KNOWN_SUPPLIERS * 4 + _NEW_SUPPLIERS,
     "purpose": ["Friction Reducer", "Gel Splitter"] * 4 + ["acid", "Zinc", *"PQRSTUV"],
-    "name": ["Velmanol", "VELMANOL ", "n,n-dikel (2-orvyl) o'lan 2b", "α-résine", "Water", "b", "a"],
+    "name": [
+        "Velmanol",
+        "VELMANOL ",
+        "n,n-dikel (2-orvyl) o'lan 2b",
+        "α-résine",
+        "Water",
+        "b",
+        "a",
+    ],
     "cas": [
         *["11-11-1", "132-74-5", "22-22-2", "33-33-3", "44-44-4"] * 3,
         *["5-55-5", "Trade Secret", "TRADE SECRET", "not available", " Not  Available"],
@@ -121,26 +141,60 @@ def _downloads(rng: random.Random) -> dict[int, list[str]]:
 
 def _lookups() -> dict[str, list[dict[str, Any]]]:
     register = [
-        "U1\t1\t\tname\t0\t5", "U1\t1\t\t\"name\t 0012\t5.0\tK\tSEALED", "U1\t1\t\tname\t13\t5",
-        "U2\t2\t\tname\t12\t6\tK\tSEALED\tsurplus", "U2\t2\t\tname\t13\t6", "U3\t3\t\tname\t12",
-        "U3\t3\t\tname\t12\t5", "U4\t4\t\tname\t14\t0", "U5\t5\t\tname\t12\t99", "NULL\t\t\t\t12\t5", "",
+        "U1\t1\t\tname\t0\t5",
+        'U1\t1\t\t"name\t 0012\t5.0\tK\tSEALED',
+        "U1\t1\t\tname\t13\t5",
+        "U2\t2\t\tname\t12\t6\tK\tSEALED\tsurplus",
+        "U2\t2\t\tname\t13\t6",
+        "U3\t3\t\tname\t12",
+        "U3\t3\t\tname\t12\t5",
+        "U4\t4\t\tname\t14\t0",
+        "U5\t5\t\tname\t12\t99",
+        "NULL\t\t\t\t12\t5",
+        "",
     ]
     pools = [
-        ("012", "North, \"upper\"", "5", "KELVORN A", "KELVORN"), ("12", "North", "5.0", "X", "OTHER"),
-        ("13", " South\n", "6", "N/A", "MARROWICK"), ("14", "East", "0", " ", None),
-        (None, "Nowhere", "5", "X", "X"), ("12", "North", "text", "X", "X"),
+        ("012", 'North, "upper"', "5", "KELVORN A", "KELVORN"),
+        ("12", "North", "5.0", "X", "OTHER"),
+        ("13", " South\n", "6", "N/A", "MARROWICK"),
+        ("14", "East", "0", " ", None),
+        (None, "Nowhere", "5", "X", "X"),
+        ("12", "North", "text", "X", "X"),
+    ]
+    holders = [
+        "Orvanth Energy Ltd.(K1)",
+        " Quillmarr Resources Inc. (Z1)",
+        "A (B) C (D)",
+        "(K9)",
+        None,
     ]
-    holders = ["Orvanth Energy Ltd.(K1)", " Quillmarr Resources Inc. (Z1)", "A (B) C (D)", "(K9)", None]
     licences = [(f"W {n:07d}", holders[n % 7 % 5]) for n in range(50)]
-    licences += [("W 7", "Later Holder"), ("W0000051", "Joined"), (" N/A ", "Nobody"), (None, "Nobody")]
+    licences += [
+        ("W 7", "Later Holder"),
+        ("W0000051", "Joined"),
+        (" N/A ", "Nobody"),
+        (None, "Nobody"),
+    ]
     suppliers = [
-        ("Vanthorp Well Services", "VANTHORP WELL SERVICES"), ("vanthorp", "Wrong"),
-        (" VANTHORP\u00a0", "vanthorp well services"), ("Iskarra Pumping Ltd.", "Iskarra Pumping Ltd."),
-        ("Old Co", "Chain 0"), *((f"Chain {n}", f"Chain {n + 1}") for n in range(9)),
-        ("Loop A", "Loop D"), ("Loop D", "Loop C"), ("Loop C", "Loop B"), ("Loop B", "Loop D"),
-        ("Gone", "Somebody"), ("Gone", "NULL"), (None, "S1"), ("Procédés Inc.", "Procédés Inc."),
+        ("Vanthorp Well Services", "VANTHORP WELL SERVICES"),
+        ("vanthorp", "Wrong"),
+        (" VANTHORP ", "vanthorp well services"),
+        ("Iskarra Pumping Ltd.", "Iskarra Pumping Ltd."),
+        ("Old Co", "Chain 0"),
+        *((f"Chain {n}", f"Chain {n + 1}") for n in range(9)),
+        *((f"Loop {here}", f"Loop {there}") for here, there in ("AD", "DC", "CB", "BD")),
+        ("Gone", "Somebody"),
+        ("Gone", "NULL"),
+        (None, "S1"),
+        ("Procédés Inc.", "Procédés Inc."),
     ]
-    pool_columns = ("field_code", "field_name", "pool_code", "production_pool_name", "geological_pool_name")
+    pool_columns = (
+        "field_code",
+        "field_name",
+        "pool_code",
+        "production_pool_name",
+        "geological_pool_name",
+    )
     return {
         "well_list": [{"line": line} for line in register],
         "field_pools": [dict(zip(pool_columns, row)) for row in pools],

@@ -74,4 +74,6 @@ def _same_value(got: Any, wanted: Any) -> bool:
 
 
 def _sort_key(row: tuple) -> list[tuple]:
-    return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [
+        (value is not None, round(value, 6) if isinstance(value, float) else value) for value in row
+    ]

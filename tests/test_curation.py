@@ -17,7 +17,9 @@ def edit_distance(one, other):
     for row, letter in enumerate(one, 1):
         here = [row]
         for column, other_letter in enumerate(other, 1):
-            here.append(min(here[-1] + 1, above[column] + 1, above[column - 1] + (letter != other_letter)))
+            here.append(
+                min(here[-1] + 1, above[column] + 1, above[column - 1] + (letter != other_letter))
+            )
         above = here
     return above[-1]
 
@@ -36,12 +38,16 @@ def test_closest_variants_equal_those_of_all_pairs(spark):
     expected = []
     for name in names:
         measured = [(edit_distance(name, variant), variant) for variant in variants]
-        close = [(edits, text) for edits, text in measured if 5 * edits <= max(len(name), len(text))]
+        close = [
+            (edits, text) for edits, text in measured if 5 * edits <= max(len(name), len(text))
+        ]
         expected.append((name, *min(close, default=(None, None))))
 
     spellings = [(name, "UNMATCHED", 1) for name in names]
     found = closest_variants(
-        frame(spark, "component_supplier_name string, supplier_flag string, row_count int", spellings),
+        frame(
+            spark, "component_supplier_name string, supplier_flag string, row_count int", spellings
+        ),
         frame(spark, "variant string, canonical string", zip(variants, variants)),
     )
     assert rows_of(found, "supplier_name", "distance", "variant") == expected
@@ -52,14 +58,19 @@ def test_similar_products_equal_those_of_all_pairs(spark):
     rng = random.Random(9)
     families = [set(rng.sample(range(60), size)) | {0} for size in (3, 4, 5, 8, 10, 15, 25)]
     blends = {
-        f"P{n:03d}": rng.choice(families) ^ set(rng.sample(range(60), rng.randrange(4))) for n in range(150)
+        f"P{n:03d}": rng.choice(families) ^ set(rng.sample(range(60), rng.randrange(4)))
+        for n in range(150)
     }
     expected = [
         (one, other, len(blends[one] & blends[other]))
-        for one, other in itertools.combinations([name for name in blends if len(blends[name]) >= 4], 2)
+        for one, other in itertools.combinations(
+            [name for name in blends if len(blends[name]) >= 4], 2
+        )
         if 5 * len(blends[one] & blends[other]) >= 4 * len(blends[one] | blends[other])
     ]
-    listings = [("1", "S", name, "Gel", str(cas)) for name, blend in blends.items() for cas in blend]
+    listings = [
+        ("1", "S", name, "Gel", str(cas)) for name, blend in blends.items() for cas in blend
+    ]
     rows = frame(spark, typed_schema([WELL, SUPPLIER, PRODUCT, PURPOSE, CAS]), listings)
     assert rows_of(similar_pairs(rows), "product_a", "product_b", "shared") == expected
     assert len(expected) > 200

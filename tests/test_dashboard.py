@@ -88,7 +88,10 @@ def test_supplier_picks_remove_no_well(star):
 
 def test_a_pick_narrows_only_the_lists_below_it(star):
     choices = rows_of(facets.facet_choices(star, FilterState(centres=["North"], suppliers=["S2"])))
-    offered = {name: [value for facet, value, _ in choices if facet == name] for name in facets.FACETS.values()}
+    offered = {
+        name: [value for facet, value, _ in choices if facet == name]
+        for name in facets.FACETS.values()
+    }
     assert offered == {
         "operator": ["Op A", "Op B"],
         "centre": ["North", "South", "West"],
@@ -117,10 +120,16 @@ def test_search(star, terms, patterns, hits):
 
 
 @pytest.mark.parametrize(
-    ("smallest", "remainder"), [([], []), ([1.0, -1.0], []), ([1.0, 2.0], [(11, "All others", 3.0)])]
+    ("smallest", "remainder"), [
+        ([], []),
+        ([1.0, -1.0], []),
+        ([1.0, 2.0], [(11, "All others", 3.0)]),
+    ]
 )
 def test_the_remainder_row_needs_a_positive_volume(spark, smallest, remainder):
-    facts = [("1", f"S{n}", None, None, None, volume) for n, volume in enumerate([9.0] * 10 + smallest)]
+    facts = [
+        ("1", f"S{n}", None, None, None, volume) for n, volume in enumerate([9.0] * 10 + smallest)
+    ]
     shown = suppliers.leaders_and_remainder(View(build_star(spark, facts)))
     assert rows_of(shown, "rank", "supplier", "volume")[10:] == remainder
 

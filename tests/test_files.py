@@ -34,16 +34,27 @@ def test_lines_keep_their_place_through_landing(small_splits, tmp_path, lines_pe
     rng = random.Random(4)
     texts = ["", "é|α", ' "quoted" ', "x" * 90, "inner\rreturn"]
     lines = numbered_lines({3: [rng.choice(texts) for _ in range(1000)], 12: ["only", "", ""]})
-    land_lines(raw_table(small_splits, "export_lines", rng.sample(lines, len(lines))), f"{tmp_path}/in", lines_per_file)
+    land_lines(
+        raw_table(small_splits, "export_lines", rng.sample(lines, len(lines))),
+        f"{tmp_path}/in",
+        lines_per_file,
+    )
 
     assert len(list(tmp_path.rglob("*.txt"))) == text_files
-    assert rows_of(read_lines(small_splits, f"{tmp_path}/in")) == [tuple(line.values()) for line in lines]
+    assert rows_of(read_lines(small_splits, f"{tmp_path}/in")) == [
+        tuple(line.values()) for line in lines
+    ]
 
 
 def test_lines_missing_from_the_archive_land_as_blank_ones(spark, tmp_path):
     lines = [{"file_id": 1, "line_no": 1, "line": "b"}, {"file_id": 1, "line_no": 3, "line": "d"}]
     land_lines(raw_table(spark, "export_lines", lines), f"{tmp_path}/in")
-    assert rows_of(read_lines(spark, f"{tmp_path}/in")) == [(1, 0, ""), (1, 1, "b"), (1, 2, ""), (1, 3, "d")]
+    assert rows_of(read_lines(spark, f"{tmp_path}/in")) == [
+        (1, 0, ""),
+        (1, 1, "b"),
+        (1, 2, ""),
+        (1, 3, "d"),
+    ]
 
 
 def test_a_folder_of_exports_with_side_outputs(spark, tmp_path):
@@ -55,18 +66,28 @@ def test_a_folder_of_exports_with_side_outputs(spark, tmp_path):
     (landing / "summary 2026-04-02.csv").write_bytes(b"<html>\xff Service unavailable</html>")
 
     loaded = load_exports(spark, str(landing), f"{tmp_path}/out")
-    columns = ("file_id", "line_no", "well_licence_number", "well_name", "ingredient_name", "cas_hmirc")
+    columns = (
+        "file_id",
+        "line_no",
+        "well_licence_number",
+        "well_name",
+        "ingredient_name",
+        "cas_hmirc",
+    )
     assert rows_of(loaded, *columns) == [(20260326, 8, " 007 ", 'A|"B"', None, " N/A")]
     store = Store(spark, f"{tmp_path}/out")
     assert rows_of(store.read("extra_columns")) == [(20260326, 8, "Source", "river")]
-    assert rows_of(store.read("report")) == [(20260326, 1, 2, 2, ["Source"]), (20260402, 0, 0, 0, None)]
+    assert rows_of(store.read("report")) == [
+        (20260326, 1, 2, 2, ["Source"]),
+        (20260402, 0, 0, 0, None),
+    ]
 
 
 def test_ingest_takes_exactly_one_readable_download(spark, tmp_path):
     for name in ("1.txt", "2.txt"):
         (tmp_path / name).write_text("\n".join(export_text([filing()])), encoding="utf-8")
     (tmp_path / "3.txt").write_text("Service unavailable")
-    assert rows_of(read_disclosures(spark, f"{tmp_path}/1.txt"), "row_no") == [(8,)]
+    assert rows_of(read_disclosures(spark, f"{tmp_path}/1.txt"), "row_no") == [(8,), (10,), (12,)]
     with pytest.raises(ValueError, match="several downloads"):
         read_disclosures(spark, str(tmp_path))
     with pytest.raises(ValueError, match="no data rows"):
@@ -75,13 +96,16 @@ def test_ingest_takes_exactly_one_readable_download(spark, tmp_path):
 
 def test_lookups_as_their_publishers_provide_them(small_splits, tmp_path):
     later = "".join(f"CÔTE/1\t1\t\tname\t{code}\t1\n" for code in range(100, 700))
-    register = 'too\tmany\t\t\t1\t1\t\t\tfields\n\nCÔTE/1\t1\t\t"open\t0012\t5.0\tK\tSEALED\r\n' + later
-    pools = "Geological Pool Name,Notes,Field Code, Field Name,Production Pool Code,Production Pool Name\n"
+    register = "too\tmany\t\t\t1\t1\t\t\tfields\n\n"
+    register += 'CÔTE/1\t1\t\t"open\t0012\t5.0\tK\tSEALED\r\n' + later
+    pools = "Geological Pool Name,Notes,Field Code, Field Name,"
+    pools += "Production Pool Code,Production Pool Name\n"
     earlier = "".join(f"acme,Owner {n}\n" for n in range(600))
+    licences = '01.Licence Number,02.Company Name\nW 0002105,"Tendum, LP(X015)"\nW 2105,Later\n'
     files = {
         "wells.txt": register.encode("latin-1"),
         "pools.csv": (pools + 'KELVORN,x,012,"North, ""upper""",5,NULL\n').encode("utf-8-sig"),
-        "licences.csv": b'01.Licence Number,02.Company Name\nW 0002105,"Tendum, LP(X015)"\nW 2105,Later\n',
+        "licences.csv": licences.encode(),
         "map.csv": f"Variant,Canonical\n{earlier}ACME ,Acme Ltd.\n".encode("utf-8-sig"),
     }
     for name, content in files.items():
@@ -103,7 +127,21 @@ def test_a_lookup_file_without_its_titles_is_refused(spark, tmp_path):
 @pytest.mark.parametrize("compress_fact", [True, False])
 def test_csv_export_changes_no_value(spark, tmp_path, compress_fact):
     values = {
-        "string": [None, "", " ", "007", 'a,"b"', "back\\", '\\"', "é™α", "#1", "NULL", "x\ny", "x\r\ny", '""'],
+        "string": [
+            None,
+            "",
+            " ",
+            "007",
+            'a,"b"',
+            "back\\",
+            '\\"',
+            "é™α",
+            "#1",
+            "NULL",
+            "x\ny",
+            "x\r\ny",
+            '""',
+        ],
         "double": [None, 0.1, -1e-7, 1.2345678901234567e20],
         "date": [None, dt.date(2020, 2, 29), dt.date(1500, 1, 1)],
         "int": [None, -3],

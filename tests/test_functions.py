@@ -66,9 +66,19 @@ def test_null_words_match_exactly(spark):
 
 
 def test_numbers(spark):
-    good = {"1.5": 1.5, "\u00a01.5 ": 1.5, ".5": 0.5, "5.": 5.0, "+3": 3.0, "-2.5E-2": -0.025, "1e1": 10.0}
+    good = {
+        "1.5": 1.5,
+        "\u00a01.5 ": 1.5,
+        ".5": 0.5,
+        "5.": 5.0,
+        "+3": 3.0,
+        "-2.5E-2": -0.025,
+        "1e1": 10.0,
+    }
     bad = ["1,5", "1.5f", "2d", "<0.1", "NaN", "Infinity", "1e999", "-1e999", "0x1p3", "1.2.3", "."]
-    assert_reads(spark, parsing.parse_number, good | dict.fromkeys([*bad, "1 2", "\x011", "", None]))
+    assert_reads(
+        spark, parsing.parse_number, good | dict.fromkeys([*bad, "1 2", "\x011", "", None])
+    )
 
 
 def test_whole_numbers(spark):
@@ -82,20 +92,31 @@ def test_dates_need_a_real_time_with_a_fraction(spark):
         "2015-02-29 00:00:00.0", "2016-02-29", "2016-02-29 00:00:00", "2016-02-29 24:00:00.0",
         "2016-2-29 00:00:00.0", "2016-02-29 00:00:00.1234567", "0000-01-01 00:00:00.0", "00:00.0",
     ]
-    assert_reads(spark, parsing.parse_date, dict.fromkeys(good, dt.date(2016, 2, 29)) | dict.fromkeys(bad))
+    assert_reads(
+        spark, parsing.parse_date, dict.fromkeys(good, dt.date(2016, 2, 29)) | dict.fromkeys(bad)
+    )
 
 
 def test_licences(spark):
     def key(value):
         return F.when(parsing.is_licence(value), parsing.licence_key(value))
 
-    cases = {" 0002105\u00a0": "2105", "000": "", "9" * 30: "9" * 30, "-1": None, "1 2": None, "": None}
+    cases = {
+        " 0002105\u00a0": "2105",
+        "000": "",
+        "9" * 30: "9" * 30,
+        "-1": None,
+        "1 2": None,
+        "": None,
+    }
     assert_reads(spark, key, cases)
 
 
 def test_halves_round_to_even(spark):
     def rounded(places, *values):
-        return apply(spark, lambda value: arithmetic.round_half_even(value, places), values, "double")
+        return apply(
+            spark, lambda value: arithmetic.round_half_even(value, places), values, "double"
+        )
 
     assert rounded(0, 2.5, 3.5, -2.5) == [2, 4, -2]
     assert rounded(1, 0.25) == [0.2]
@@ -124,7 +145,8 @@ def test_sums_of_nothing_and_of_absurd_values(spark, values, expected):
 
 
 def test_quotients_round_like_fractions(spark):
-    pairs = [(n / 100, float(d)) for n in range(-120, 120) for d in (1, 2, 3, -7)] + [(0.050001, 1.0)]
+    pairs = [(n / 100, float(d)) for n in range(-120, 120) for d in (1, 2, 3, -7)]
+    pairs.append((0.050001, 1.0))
     table = frame(spark, "n double, d double", [*pairs, (1.0, 0.0)])
     tenths = arithmetic.rounded_quotient(*(arithmetic.exact(F.col(name)) for name in "nd"), 10)
     actual = {(n, d): result for n, d, result in table.select("*", tenths).collect()}

@@ -31,7 +31,9 @@ JANUARY = [
 ]
 FEBRUARY = [
     delivered("2026-02-28", well="1", name="final", filed=stamp("2026-01-05")),
-    delivered("2026-02-28", well="2", name="late", start=stamp("2012-01-01"), filed=stamp("2012-02-01")),
+    delivered(
+        "2026-02-28", well="2", name="late", start=stamp("2012-01-01"), filed=stamp("2012-02-01")
+    ),
     delivered("2026-02-28", well="4", name="new", start=stamp("2026-02-01")),
 ]
 
@@ -81,14 +83,18 @@ def test_names_follow_deliveries_and_count_each_once(spark, tmp_path):
 
 def test_a_refreshed_star_equals_a_rebuilt_one(spark, tmp_path):
     data_dir, path = write_awkward_tables(tmp_path / "data", seed=5), f"{tmp_path}/star"
-    lookups, deliveries = LookupPaths.in_folder(data_dir), read_table(spark, data_dir, "disclosure_updates")
+    lookups, deliveries = LookupPaths.in_folder(data_dir), read_table(
+        spark, data_dir, "disclosure_updates"
+    )
     started = star_refresh.start_star(read_table(spark, data_dir, "disclosures"), lookups, path)
     with stopped_before_commit():
         star_refresh.refresh_star(deliveries, lookups, path)
     assert rows_of(StoredStar.load(spark, path).facts("*")) == rows_of(started.facts("*"))
 
     for months in ("> 2", "<= 2", "> 0"):
-        star = star_refresh.refresh_star(deliveries.where(f"month(delivered_on) {months}"), lookups, path)
+        star = star_refresh.refresh_star(
+            deliveries.where(f"month(delivered_on) {months}"), lookups, path
+        )
     assert Store(spark, path).version == 3
 
     expected = Expected(data_dir)

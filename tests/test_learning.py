@@ -82,7 +82,9 @@ def test_litres_filed_as_cubic_metres_stand_out(spark):
         for n in range(1, 40)
     ]
     flagged = implausible_figures(predict_water(clean(spark, filings)).rows)
-    assert rows_of(flagged, "well_licence_number", "ratio") == [("15", pytest.approx(1000, rel=0.1))]
+    assert rows_of(flagged, "well_licence_number", "ratio") == [
+        ("15", pytest.approx(1000, rel=0.1))
+    ]
 
 
 @pytest.mark.parametrize(("well", "expected"), [("5", None), ("1", pytest.approx(40))])
@@ -94,7 +96,10 @@ def test_water_with_no_or_one_training_job(spark, well, expected):
 def test_clusters_explain_the_recipes_and_distances_are_to_their_means(spark, sample_dir):
     rows = read_clean(spark, sample_dir)
     treatments = cluster_jobs(rows)
-    used = {(well, day): names for well, day, names in rows.groupBy(*JOB).agg(F.collect_set(PURPOSE)).collect()}
+    used = {
+        (well, day): names
+        for well, day, names in rows.groupBy(*JOB).agg(F.collect_set(PURPOSE)).collect()
+    }
     purposes = sorted({name for names in used.values() for name in names})
     jobs = treatments.jobs.collect()
     vectors = np.array([[name in used[job[1:3]] for name in purposes] for job in jobs], dtype=float)
@@ -112,9 +117,15 @@ def test_clusters_explain_the_recipes_and_distances_are_to_their_means(spark, sa
 
 
 def test_fewer_recipes_than_clusters(spark):
-    filings = [filing(well=well, purpose=purpose) for well, purpose in zip("1234", ["A", "A", "B", None])]
+    filings = [
+        filing(well=well, purpose=purpose) for well, purpose in zip("1234", ["A", "A", "B", None])
+    ]
     jobs = cluster_jobs(clean(spark, filings)).jobs
-    assert rows_of(jobs, "first_row_no", "cluster", "distance") == [(1, 0, 0.0), (2, 0, 0.0), (3, 1, 0.0)]
+    assert rows_of(jobs, "first_row_no", "cluster", "distance") == [
+        (1, 0, 0.0),
+        (2, 0, 0.0),
+        (3, 1, 0.0),
+    ]
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,9 @@ from tests.support.compare import rows_of
 def land(folder, **files):
     folder.mkdir()
     for name, (rows, without_licensee) in files.items():
-        filings = [filing(well=str(n), licensee=None if n < without_licensee else "A") for n in range(rows)]
+        filings = [
+            filing(well=str(n), licensee=None if n < without_licensee else "A") for n in range(rows)
+        ]
         (folder / f"{name}.txt").write_text("\n".join(export_text(filings)), encoding="utf-8")
     return str(folder)
 
@@ -31,7 +33,15 @@ def test_files_are_judged_against_the_saved_baseline(spark, tmp_path, supplier_m
     first = land(tmp_path / "first", f8=(5, 5), f9=(100, 0))
     check_downloads(spark, first, baselines, supplier_map, save=True).raise_unless_passed()
 
-    later = land(tmp_path / "later", f1=(100, 0), f2=(99, 0), f3=(150, 0), f4=(151, 0), f5=(100, 5), f6=(100, 6))
+    later = land(
+        tmp_path / "later",
+        f1=(100, 0),
+        f2=(99, 0),
+        f3=(150, 0),
+        f4=(151, 0),
+        f5=(100, 5),
+        f6=(100, 6),
+    )
     result = check_downloads(spark, later, baselines, supplier_map)
     assert rows_of(result.findings, "file_id", "check_name", "expected", "actual") == [
         (1, "PASSED", None, None),

@@ -44,7 +44,8 @@ def test_lookup_join_equals_a_nested_loop(session, how):
 def test_a_hot_key_is_spread_over_all_tasks(spark_at_scale):
     lookup = spark_at_scale.range(-1, 10_000).selectExpr("id AS key", "id * 2 AS value")
     joined = join_lookup(one_hot_key(spark_at_scale), lookup, ["key"])
-    hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("value") == -2)).collect()
+    tasks = joined.groupBy(F.spark_partition_id())
+    hot_rows = tasks.agg(F.count_if(F.col("value") == -2)).collect()
     assert sum(count for _, count in hot_rows) == 100_000
     assert max(count for _, count in hot_rows) < 55_000
 
@@ -82,7 +83,8 @@ def test_numbers_and_top_ranks_follow_a_sort(session, by):
     for kind in {row[0] for row in rows} if by else [None]:
         group = sorted((-size, name) for own, size, name in rows if own == kind or not by)
         expected |= {name: place for place, (_, name) in enumerate(group, 1)}
-    table, order = frame(session, "kind string, size int, name string", rows), largest_first("size", "name")
+    table = frame(session, "kind string, size int, name string", rows)
+    order = largest_first("size", "name")
     assert dict(rows_of(numbered(table, "place", order, by), "name", "place")) == expected
     leaders = {name: place for name, place in expected.items() if place <= 3}
     assert dict(rows_of(top(table, 3, order, by), "name", "rank")) == leaders

@@ -28,13 +28,23 @@ def ingest(spark, filings, entries=()):
 
 
 def test_cleaning_tolerates_missing_columns_and_keeps_unknown_ones(spark):
-    raw = raw_table(spark, "disclosures", [filing(well=" 07 ", licensee=" a\tb"), filing(well="footer")])
-    partial = raw.select("row_no", "well_licence_number", "licensee", F.lit(" as is ").alias("note"))
+    raw = raw_table(
+        spark, "disclosures", [filing(well=" 07 ", licensee=" a\tb"), filing(well="footer")]
+    )
+    partial = raw.select(
+        "row_no", "well_licence_number", "licensee", F.lit(" as is ").alias("note")
+    )
     assert rows_of(clean_rows(partial)) == [(1, "7", "A B", " as is ")]
 
 
 def test_the_last_map_entry_wins_and_is_applied_once(spark):
-    entries = [("acme", "First"), ("ACME ", "Apex"), ("Apex", "Zenith"), ("Old", "New"), ("old", None)]
+    entries = [
+        ("acme", "First"),
+        ("ACME ", "Apex"),
+        ("Apex", "Zenith"),
+        ("Old", "New"),
+        ("old", None),
+    ]
     filings = [filing(supplier=name) for name in (" Acme", "zenith", "Old", "NULL")]
     assert in_order(ingest(spark, filings, entries), *SUPPLIER_COLUMNS) == [
         ("APEX", None),
@@ -73,8 +83,12 @@ def test_concentrations_are_rescaled_within_a_product_entry(request, session):
         (dict(product="trace", percent="1e-20"), (0.0, 100.0, 100.0)),
         (dict(product="absurd", percent="1e40", quantity="1e-38"), (1.0, 100.0, 0.0)),
     ]
-    raw = raw_table(request.getfixturevalue(session), "disclosures", [filing(**row) for row, _ in cases])
-    assert in_order(with_amounts(clean_rows(raw)), *AMOUNT_COLUMNS) == [amounts for _, amounts in cases]
+    raw = raw_table(
+        request.getfixturevalue(session), "disclosures", [filing(**row) for row, _ in cases]
+    )
+    assert in_order(with_amounts(clean_rows(raw)), *AMOUNT_COLUMNS) == [
+        amounts for _, amounts in cases
+    ]
 
 
 def test_every_entry_of_the_sample_adds_up_to_all_or_nothing(spark, sample_dir):

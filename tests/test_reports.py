@@ -36,7 +36,9 @@ def test_well_estimates_are_close_to_the_counts(spark, data_dir):
 
 def test_sketches_stay_small_and_merge_without_double_counting(spark, tmp_path):
     rows = spark.range(600_000).selectExpr(
-        "string(id % 400000) AS well_licence_number", "'1' AS cas_hmirc", "int(id div 300000) AS start_year"
+        "string(id % 400000) AS well_licence_number",
+        "'1' AS cas_hmirc",
+        "int(id div 300000) AS start_year",
     )
     sketches = estimates.store_well_sketches(rows, str(tmp_path))
     assert all(len(sketch.wells) < 20_000 for sketch in sketches.collect())
@@ -53,7 +55,9 @@ def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
         GROUP BY ALL"""
     groups = sorted(Expected(data_dir).select(exact, "normalize_amounts")[1])
     actual = rows_of(queries.approx_concentration_quantiles(spark, data_dir))
-    assert [row[:3] for row in actual] == [(purpose, cas, len(values)) for purpose, cas, values in groups]
+    assert [row[:3] for row in actual] == [
+        (purpose, cas, len(values)) for purpose, cas, values in groups
+    ]
     for row, (_, _, values) in zip(actual, groups):
         for quantile, estimate in zip((0.1, 0.5, 0.9, 0.99), row[3:]):
             first = max(math.floor((quantile - 0.005) * len(values)), 1)
@@ -65,11 +69,24 @@ def test_production_is_credited_to_the_latest_treatment_before_it(spark):
         filing(start=stamp("2020-01-20"), purpose=purpose, quantity=quantity, water="50")
         for purpose, quantity in {"D": "9", "A": "8", "C": "7", "B": "1", None: "999"}.items()
     ]
-    later = [filing(start=stamp("2020-04-02"), purpose="A"), filing(well="2", purpose=None), filing(start=None)]
-    oil = {(2020, 1): 1.0, (2020, 2): 2.0, (2020, 4): 4.0, (2020, 5): 8.0, (2021, 4): 16.0, (2021, 5): 32.0}
+    later = [
+        filing(start=stamp("2020-04-02"), purpose="A"),
+        filing(well="2", purpose=None),
+        filing(start=None),
+    ]
+    oil = {
+        (2020, 1): 1.0,
+        (2020, 2): 2.0,
+        (2020, 4): 4.0,
+        (2020, 5): 8.0,
+        (2021, 4): 16.0,
+        (2021, 5): 32.0,
+    }
     records = [(" 001", dt.date(*month, 15), volume, None) for month, volume in oil.items()]
     records += [("1", dt.date(2020, 2, 1), 0.5, 3.0), (None, None, 9.0, 9.0), ("1", None, 9.0, 9.0)]
-    production = frame(spark, "well_licence_number string, month date, oil_m3 double, gas_e3m3 double", records)
+    production = frame(
+        spark, "well_licence_number string, month date, oil_m3 double, gas_e3m3 double", records
+    )
 
     outcomes = job_outcomes(clean_rows(raw_table(spark, "disclosures", first + later)), production)
     assert rows_of(outcomes) == [

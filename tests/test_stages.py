@@ -81,7 +81,9 @@ def test_each_stage_stores_its_report(spark, workspace, expected):
         assert published[name]["rows"] == rows and published[name]["bytes"] > 0
 
 
-@pytest.mark.parametrize("name", ["overview_kpis", "chemical_search", "package_recipes", "filter_star"])
+@pytest.mark.parametrize(
+    "name", ["overview_kpis", "chemical_search", "package_recipes", "filter_star"]
+)
 def test_the_dashboard_reads_a_published_star(spark, workspace, expected, name):
     result = getattr(dashboard, name)(spark, star_folder(workspace))
     assert_same_rows(rows_of(result), expected.result(name)[1])
@@ -101,12 +103,15 @@ def test_no_passing_download_leaves_the_star_alone(spark, data_dir, workspace, t
 
 def test_a_changed_lookup_reruns_its_stage_but_no_earlier_one(spark, tmp_path):
     first = write_tables(tmp_path / "first", disclosures=[filing()])
-    other = write_tables(tmp_path / "other", licence_list=[{"licence_number": "1", "company_name": "New"}])
+    other = write_tables(
+        tmp_path / "other", licence_list=[{"licence_number": "1", "company_name": "New"}]
+    )
     run_stages(spark, first, tmp_path, stop_after="enrich")
     lookups = replace(LookupPaths.in_folder(first), licence_list=table_path(other, "licence_list"))
     rebuild(spark, table_path(first, "disclosures"), lookups, str(tmp_path), stop_after="enrich")
     assert versions(spark, tmp_path) == [1, 1, 2, 0]
-    assert rows_of(Store(spark, f"{tmp_path}/enriched").read("enriched"), "licensee_clean") == [("New",)]
+    enriched = Store(spark, f"{tmp_path}/enriched").read("enriched")
+    assert rows_of(enriched, "licensee_clean") == [("New",)]
 
 
 def test_a_stage_needs_a_finished_input(spark, tmp_path):
@@ -116,9 +121,16 @@ def test_a_stage_needs_a_finished_input(spark, tmp_path):
 
 def test_commands_ingest_an_export_file_without_a_map(spark, tmp_path):
     (tmp_path / "export.txt").write_text("\n".join(export_text([filing()])), encoding="utf-8")
-    arguments = [f"{tmp_path}/export.txt", f"{tmp_path}/clean", "--supplier-map", f"{tmp_path}/none.csv"]
+    arguments = [
+        f"{tmp_path}/export.txt",
+        f"{tmp_path}/clean",
+        "--supplier-map",
+        f"{tmp_path}/none.csv",
+    ]
     assert cli.main(["ingest", *arguments]) == 0
-    assert rows_of(Store(spark, f"{tmp_path}/clean").read("clean"), "supplier_flag") == [("UNMATCHED",)]
+    clean = Store(spark, f"{tmp_path}/clean").read("clean")
+    assert rows_of(clean, "supplier_flag") == [("UNMATCHED",)]
+    assert Store(spark, f"{tmp_path}/clean").notes["report"]["dropped_rows"] == 2
 
 
 def test_commands_query_with_filters_and_refuse_nonsense(spark, workspace, capsys):

@@ -31,7 +31,7 @@ def landing(tmp_path):
 
 
 def run_with_stops(start, first_wave, second_wave):
-    """The first batch dies once it is stored but before Spark knows, the second before it is stored."""
+    """The first batch dies when stored but not yet checkpointed, the second before either."""
     first_wave()
     with stopped_after_commit():
         start().awaitTermination()
@@ -42,7 +42,9 @@ def run_with_stops(start, first_wave, second_wave):
 
 
 def waves(landing, *tables):
-    return [partial(pq.write_table, rows, landing / f"{n}.parquet") for n, rows in enumerate(tables)]
+    return [
+        partial(pq.write_table, rows, landing / f"{n}.parquet") for n, rows in enumerate(tables)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -64,7 +66,9 @@ def test_rows_may_arrive_in_any_order(spark, data_dir, landing, tmp_path, defini
     shuffled = rows.take(random.Random(6).sample(range(len(rows)), len(rows)))
 
     run_with_stops(start, *waves(landing, shuffled[:250], shuffled[250:]))
-    assert_same_rows(rows_of(Store(spark, output).read(table)), Expected(data_dir).result(definition)[1])
+    assert_same_rows(
+        rows_of(Store(spark, output).read(table)), Expected(data_dir).result(definition)[1]
+    )
 
 
 def test_no_supplier_is_alerted_on_twice(spark, data_dir, landing, tmp_path):
@@ -89,7 +93,9 @@ def test_the_baseline_outlives_stops_and_unreadable_downloads(spark, landing, tm
     land(3, rows=3)
     start().awaitTermination()
 
-    findings = Store(spark, output).read("findings").where("check_name NOT IN ('PREAMBLE', 'DELIMITER')")
+    findings = Store(spark, output).read("findings").where(
+        "check_name NOT IN ('PREAMBLE', 'DELIMITER')"
+    )
     assert rows_of(findings, "file_id", "check_name", "baseline_file_id", "expected") == [
         (1, "PASSED", None, None),
         (2, "HEADER_MISSING", 1, None),
