@@ -50,5 +50,6 @@ def cluster_job_recipes(spark: SparkSession, data_dir: str, output: str | None =
     store = Store(spark, output or scratch_folder(spark, "treatments"))
     store.write("clusters", treatments.clusters)
     store.commit()
-    log.info("treatment types: sizes and mean vectors are in %s", store.path)
+    for cluster in treatments.describe():
+        log.info("treatment type: %s", cluster)
     return treatments.jobs

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
@@ -29,6 +30,13 @@ class Treatments:
     jobs: DataFrame
     clusters: DataFrame
 
+    def describe(self, least_share: float = 0.05) -> list[dict[str, Any]]:
+        """One short entry per cluster: its size, and the shares of its common purposes."""
+        entry = F.when(F.col("share") >= least_share, F.struct(PURPOSE, F.round("share", 2)))
+        shares = F.map_from_entries(F.collect_list(entry)).alias("shares")
+        listed = self.clusters.groupBy("cluster", "jobs").agg(shares).collect()
+        return [row.asDict() for row in sorted(listed)]
+
 
 def cluster_jobs(clean: DataFrame, k: int = 5) -> Treatments:
     """Group the jobs that have additives into `k` types, each with its distance to the mean.

@@ -1,7 +1,8 @@
 """Streams over deliveries: Parquet files of raw update rows that land under a folder.
 
-Filings come months or years late and none may be dropped, so there is no watermark. State is one
-small row per job version, and it is built by aggregates, which shrink a hot job before the shuffle.
+Filings come months or years late and none may be dropped, so no watermark could ever expire state.
+Running figures are therefore kept in the output's own tables, not in the executors' state stores,
+and each batch is aggregated before it is merged into them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from fluidledger.preparation.lookups import POOL_CODES, LookupPaths, Lookups, lo
 from fluidledger.preparation.suppliers import with_clean_supplier
 from fluidledger.schema import CAS, CENTRE, FILED_SUPPLIER, JOB, RAW_TABLES, WATER
 from fluidledger.sources.store import Store
-from fluidledger.streaming.sink import start_into_store, upsert_by_year
+from fluidledger.streaming.sink import accumulate, start_into_store
 
 
 def clean_deliveries(spark: SparkSession, landing: str) -> DataFrame:
@@ -49,7 +50,7 @@ def start_enriched_rows(
         rows = supplied.withColumn("pumped_amount", pumped_amount())
         store.append("rows", enrich(rows, static).drop(*POOL_CODES))
 
-    return start_into_store(clean_deliveries(spark, landing), output, write, interval=interval)
+    return start_into_store(clean_deliveries(spark, landing), output, write, interval)
 
 
 def start_latest_submissions(
@@ -59,29 +60,33 @@ def start_latest_submissions(
 
     Every version is summed on its own, so its rows may arrive apart and in any order.
     """
-    figures = {
-        "first_row_no": F.min("row_no"),
-        "row_count": F.count("*"),
-        "water_m3": F.max(WATER),
-        "pumped_total": to_double(exact_sum(exact(pumped_amount()))),
+    merges = {
+        "first_row_no": F.min,
+        "row_count": F.sum,
+        "water_m3": F.max,
+        "pumped_total": exact_sum,
     }
-    versions = (
-        clean_deliveries(spark, landing)
-        .groupBy(*JOB, *VERSION)
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    rows = clean_deliveries(spark, landing).select(
+        *JOB,
+        *VERSION,
+        F.col("row_no").alias("first_row_no"),
+        F.lit(1).alias("row_count"),
+        F.col(WATER).alias("water_m3"),
+        exact(pumped_amount()).alias("pumped_total"),
     )
 
-    def write(store: Store, changed: DataFrame) -> None:
-        jobs = upsert_by_year(store, "versions", changed, [*JOB, *VERSION]).groupBy(*JOB)
-        newest = jobs.agg(
-            F.count("*").alias("versions"), F.max(F.struct(*VERSION, *figures)).alias("newest")
-        )
-        latest = newest.select("*", "newest.*").select(
-            "first_row_no", *JOB, *VERSION, "versions", "row_count", "water_m3", "pumped_total"
+    def write(store: Store, batch: DataFrame) -> None:
+        latest = (
+            accumulate(store, "versions", batch, [*JOB, *VERSION], merges)
+            .groupBy(*JOB)
+            .agg(F.count("*").alias("versions"), F.max(F.struct(*VERSION, *merges)).alias("newest"))
+            .select("*", "newest.*")
         )
-        store.write_years("latest", latest, "start_date")
+        shown = ("first_row_no", *JOB, *VERSION, "versions", "row_count", "water_m3")
+        pumped = to_double(F.col("pumped_total")).alias("pumped_total")
+        store.write_years("latest", latest.select(*shown, pumped), "start_date")
 
-    return start_into_store(versions, output, write, "update", interval)
+    return start_into_store(rows, output, write, interval)
 
 
 def start_monthly_activity(
@@ -89,18 +94,16 @@ def start_monthly_activity(
 ) -> StreamingQuery:
     """Keep `activity`: jobs and ingredient rows per field centre and month of the job's start.
 
-    A stream can't count distinct jobs, so it counts rows per job, and months are summed from those.
+    Rows are counted per job and months are summed from those, so a repeated job counts once.
     """
-    jobs = (
-        computed_once(clean_deliveries(spark, landing), CENTRE, *JOB, CAS)
-        .dropna(subset=[CENTRE, "start_date"])
-        .groupBy(CENTRE, *JOB)
-        .agg(F.count("*").alias("rows"), F.count_if(is_undisclosed()).alias("undisclosed"))
+    delivered = computed_once(clean_deliveries(spark, landing), CENTRE, *JOB, CAS)
+    rows = delivered.dropna(subset=[CENTRE, "start_date"]).withColumns(
+        {"rows": F.lit(1), "undisclosed": F.when(is_undisclosed(), 1).otherwise(0)}
     )
 
-    def write(store: Store, changed: DataFrame) -> None:
+    def write(store: Store, batch: DataFrame) -> None:
         months = (
-            upsert_by_year(store, "jobs", changed, [CENTRE, *JOB])
+            accumulate(store, "jobs", batch, [CENTRE, *JOB], {"rows": F.sum, "undisclosed": F.sum})
             .groupBy(F.trunc("start_date", "month").alias("month_start"), CENTRE)
             .agg(
                 F.count("*").alias("jobs"),
@@ -110,7 +113,7 @@ def start_monthly_activity(
         )
         store.write_years("activity", months, "month_start")
 
-    return start_into_store(jobs, output, write, "update", interval)
+    return start_into_store(rows, output, write, interval)
 
 
 def start_supplier_alerts(
@@ -137,4 +140,4 @@ def start_supplier_alerts(
         store.append("alerts", alerts)
 
     names = clean_deliveries(spark, landing).select("row_no", "delivered_on", FILED_SUPPLIER)
-    return start_into_store(names, output, write, interval=interval)
+    return start_into_store(names, output, write, interval)

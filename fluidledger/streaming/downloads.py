@@ -51,4 +51,4 @@ def start_source_monitor(
         store.append("findings", findings(checked, "baseline_file_id"))
         store.write("baseline", newest.agg(F.max_by("profile", "profile.file_id").alias("profile")))
 
-    return start_into_store(scan_text(spark.readStream, landing), output, write, interval=interval)
+    return start_into_store(scan_text(spark.readStream, landing), output, write, interval)

@@ -6,24 +6,21 @@ if that was committed it is skipped, and if not, what it wrote is in no commit a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fluidledger.operators.joins import join_nulls_equal
-from fluidledger.sources.scratch import scratch_scope
+from fluidledger.sources import filesystem
+from fluidledger.sources.scratch import materialize, scratch_scope
 from fluidledger.sources.store import Store, years_of
 
-BatchWriter = Callable[[Store, DataFrame], None]
-
 
 def start_into_store(
     stream: DataFrame,
     output: str,
-    write: BatchWriter,
-    mode: str = "append",
+    write: Callable[[Store, DataFrame], None],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start a stream whose batches `write` puts into the store at `output`.
@@ -31,37 +28,42 @@ def start_into_store(
     With an `interval` such as '10 minutes' it keeps running; without, it ends once it has caught
     up. The checkpoint lies inside `output`, so that the two are moved and restored together.
     """
+    spark, checkpoint = stream.sparkSession, f"{output}/_checkpoint"
+    if Store(spark, output).version and not filesystem.exists(spark, checkpoint):
+        raise FileNotFoundError(f"{output} has tables but no checkpoint to say what they hold")
+
+    def commit_batch(batch: DataFrame, number: int) -> None:
+        store = Store(spark, output)
+        if number > store.notes.get("batch", -1):
+            with scratch_scope():
+                write(store, batch)
+            store.commit(batch=number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(partial(_commit_batch, stream.sparkSession, output, write))
-        .option("checkpointLocation", f"{output}/_checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(commit_batch).trigger(**trigger)
+    return writer.start(checkpointLocation=checkpoint)
 
 
-def _commit_batch(
-    spark: SparkSession, output: str, write: BatchWriter, batch: DataFrame, number: int
-) -> None:
-    """Write and commit one micro-batch, unless the store has it already."""
-    store = Store(spark, output)
-    if store.notes.get("batch", -1) >= number:
-        # A stateful stream saves its state only when the batch is read to its end.
-        batch.write.format("noop").mode("append").save()
-        return
-    with scratch_scope():
-        write(store, batch)
-    store.commit(batch=number)
+def accumulate(
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    merges: Mapping[str, Callable[[Column], Column]],
+) -> DataFrame:
+    """Fold rows into stored running figures, and return all figures of the years they touch.
+
+    `merges` gives each figure's aggregate, which must also combine its own results, as `sum` and
+    `max` do. The keys include `start_date`; only the years that occur are read and rewritten.
+    """
 
+    def merged(table: DataFrame) -> DataFrame:
+        figures = (merge(F.col(figure)).alias(figure) for figure, merge in merges.items())
+        return table.groupBy(*keys).agg(*figures)
 
-def upsert_by_year(store: Store, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace or insert rows by keys that include `start_date`; return all rows of their years."""
-    # Stored first, since a stateful batch may be read only once.
-    rows = store.write("last_changes", changes)
-    years = years_of(rows, "start_date")
+    figures = materialize(merged(rows))
+    years = years_of(figures, "start_date")
     if store.has(name):
-        unchanged = join_nulls_equal(store.read_years(name, years), rows, keys, "left_anti")
-        rows = unchanged.unionByName(rows)
-    store.write_years(name, rows, "start_date")
+        figures = merged(store.read_years(name, years).unionByName(figures))
+    store.write_years(name, figures, "start_date")
     return store.read_years(name, years)

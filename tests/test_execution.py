@@ -30,7 +30,7 @@ def columns_read(plan):
 
 
 def entries(session, well):
-    return session.range(240_000).selectExpr(
+    return session.range(240_000, numPartitions=4).selectExpr(
         "id AS row_no",
         f"string({well}) AS {WELL}",
         "date'2020-05-01' AS start_date",
@@ -74,6 +74,17 @@ def test_an_entry_with_a_third_of_all_rows_is_normalized_by_many_tasks(spark_at_
     assert max(count for _, count in tasks) < 45_000
 
 
+def test_adaptive_execution_can_split_an_oversized_lane(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 400)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 20_000)
+    total = with_amounts(entries(session, "1")).agg(F.count(AMOUNT), F.max("row_no"))
+    assert tuple(total.collect()[0]) == (240_000, 239_999)
+    assert "skew=true" in plan_of(total)
+
+
 def test_a_retried_task_doubles_neither_rows_nor_counters(spark):
     def dies_once(batches):
         yield from batches

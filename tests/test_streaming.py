@@ -101,3 +101,9 @@ def test_the_baseline_outlives_stops_and_unreadable_downloads(spark, landing, tm
         (2, "HEADER_MISSING", 1, None),
         (3, "ROW_COUNT_DECREASED", 1, 4),
     ]
+
+
+def test_an_output_that_lost_its_checkpoint_is_refused(spark, landing, tmp_path):
+    Store(spark, f"{tmp_path}/output").commit(batch=3)
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        deliveries.start_monthly_activity(spark, str(landing), f"{tmp_path}/output")
