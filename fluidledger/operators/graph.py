@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         return join_back(pairs, around, ["node"], "inner", spread)
 
-    def contract(downward: DataFrame) -> DataFrame:
+    def shrink(downward: DataFrame) -> DataFrame:
         both_ways = downward.union(downward.select(other, node))
         large_star = with_lowest(both_ways).where(other > node).select(other, lowest)
         around = with_lowest(large_star.toDF("node", "other"))
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ends = edges.columns
     downward = edges.select(F.greatest(*ends), F.least(*ends)).toDF("node", "other")
-    stars = _until_stable(downward.where(node != other).distinct(), contract, node, other)
+    stars = _until_stable(downward.where(node != other).distinct(), shrink, node, other)
     return stars.toDF("node", "component")
 
 

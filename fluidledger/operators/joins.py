@@ -59,13 +59,17 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a lookup that has one row, or a few, per key.
 
-    `place` is a whole-number column or SQL expression that tells a key's rows apart.
+    `place` is a whole-number column or SQL expression that tells a key's rows apart. The salted
+    join reads the rows' keys once more to learn their lanes, unless the lookup has `lanes_used`.
     """
     lookup = as_lookup(lookup)
     if lookup.small:
-        return join_nulls_equal(rows, F.broadcast(lookup.table), keys, how)
-    wanted = rows.groupBy(*keys).agg(lanes_used(place))
-    return join_back(rows, join_nulls_equal(wanted, lookup.table, keys), keys, how, place)
+        return join_nulls_equal(rows, F.broadcast(lookup.table.drop(_LANES)), keys, how)
+    # The hint keeps Spark from broadcasting it anyway because its compressed files look small.
+    table = lookup.table.hint("merge")
+    if _LANES not in table.columns:
+        table = join_nulls_equal(rows.groupBy(*keys).agg(lanes_used(place)), table, keys)
+    return join_back(rows, table, keys, how, place)
 
 
 def lanes_used(place: str = "row_no") -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fluidledger.preparation import enrichment, quality
 from fluidledger.preparation.amounts import with_amounts
+from fluidledger.preparation.cleaning import clean_rows
 from fluidledger.preparation.ingest import ingested_rows
 from fluidledger.preparation.lookups import LookupPaths, Lookups, load_supplier_entries
 from fluidledger.schema import (
@@ -97,10 +98,12 @@ def prepare(
 
     def build(store: Store) -> Report:
         opened = Lookups(spark, lookups)
-        rows = ingested_rows(read_disclosures(spark, source), opened.suppliers, amounts=True)
+        raw = read_disclosures(spark, source)
+        rows = ingested_rows(raw, opened.suppliers, amounts=True)
         counters = quality.ingest_counters() | quality.normalize_counters()
         if enriched:
-            rows, counters = enrichment.enrich(rows, opened), counters | quality.enrich_counters()
+            rows = enrichment.enrich(rows, opened, same_rows=clean_rows(raw))
+            counters |= quality.enrich_counters()
         return _write(store, name, rows, columns, counters)
 
     inputs = [filesystem.signature(spark, source), *lookup_signatures(spark, lookups)]

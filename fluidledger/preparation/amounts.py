@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fluidledger.functions.arithmetic import exact, exact_sum, round_half_even, to_double
 from fluidledger.operators.grouping import has_hot_key
-from fluidledger.operators.joins import join_back, lanes_used
+from fluidledger.operators.joins import join_lookup, lanes_used
 from fluidledger.schema import AMOUNT, CONCENTRATION, PRODUCT_ENTRY, QUANTITY, WATER, WELL
 
 _AMOUNT_PLACES = 6
@@ -63,7 +63,7 @@ def with_amounts(
         sums = rows.groupBy(*PRODUCT_ENTRY).agg(
             filed_sum(CONCENTRATION).alias("_sum"), lanes_used()
         )
-        summed = join_back(rows, sums, PRODUCT_ENTRY)
+        summed = join_lookup(rows, sums, PRODUCT_ENTRY)
     else:
         entry_sum = filed_sum(CONCENTRATION, over=Window.partitionBy(*PRODUCT_ENTRY))
         summed = finish(rows.repartition(WELL)).withColumn("_sum", entry_sum)

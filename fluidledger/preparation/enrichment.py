@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluidledger.operators.joins import join_back, join_lookup, lanes_used
+from fluidledger.operators.joins import Lookup, join_back, join_lookup, lanes_used
 from fluidledger.preparation.lookups import POOL_CODES, Lookups
 from fluidledger.schema import WELL
 from fluidledger.sources.scratch import materialize
@@ -13,28 +15,32 @@ from fluidledger.sources.scratch import materialize
 _WELL_IDENTITY = (WELL, "uwi")
 
 
-def with_formation(rows: DataFrame, lookups: Lookups) -> DataFrame:
-    """Follow `uwi` to its codes, and both codes together to the field, pool and formation."""
-    keyed = rows.withColumn("uwi_display", F.col("uwi"))
-    coded = join_lookup(keyed, lookups.codes, ["uwi_display"])
-    return join_lookup(coded.drop("uwi_display"), lookups.pools, POOL_CODES)
-
-
-def with_operator(rows: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add the licence's present holder; the name as filed is never used in its place."""
-    return join_lookup(rows, lookups.holders, [WELL])
-
-
-def enrich(rows: DataFrame, lookups: Lookups) -> DataFrame:
+def enrich(rows: DataFrame, lookups: Lookups, same_rows: DataFrame | None = None) -> DataFrame:
     """Add the register's codes, the names that they lead to, and the operator.
 
     The registers grow with the number of wells. Once one is too large to broadcast, all lookups
     are resolved per well and joined back together, so that the wide rows are shuffled only once.
+    `same_rows` may give a cheaper source of the rows' numbers, licences and identifiers.
     """
     if lookups.codes.small and lookups.pools.small and lookups.holders.small:
         return with_operator(with_formation(rows, lookups), lookups)
-    wells = materialize(
-        rows.groupBy(*_WELL_IDENTITY).agg(F.min("row_no").alias("row_no"), lanes_used())
-    )
-    located = materialize(with_formation(wells, lookups))
-    return join_back(rows, with_operator(located, lookups).drop("row_no"), _WELL_IDENTITY)
+    identities = (rows if same_rows is None else same_rows).groupBy(*_WELL_IDENTITY)
+    wells = identities.agg(F.min("row_no").alias("row_no"), lanes_used())
+    described = with_operator(with_formation(wells, lookups), lookups)
+    return join_back(rows, described.drop("row_no"), _WELL_IDENTITY)
+
+
+def with_formation(wells: DataFrame, lookups: Lookups) -> DataFrame:
+    """Follow `uwi` to its codes, and both codes together to the field, pool and formation."""
+    coded = _look_up(wells.withColumn("uwi_display", F.col("uwi")), lookups.codes, ["uwi_display"])
+    return _look_up(coded.drop("uwi_display"), lookups.pools, POOL_CODES)
+
+
+def with_operator(wells: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add the licence's present holder; the name as filed is never used in its place."""
+    return _look_up(wells, lookups.holders, [WELL])
+
+
+def _look_up(wells: DataFrame, lookup: Lookup, keys: Sequence[str]) -> DataFrame:
+    """A salted join reads its rows twice, and storing the wells costs less than finding them."""
+    return join_lookup(wells if lookup.small else materialize(wells), lookup, keys)

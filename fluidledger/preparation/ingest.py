@@ -28,17 +28,24 @@ def ingested_rows(raw: DataFrame, entries: DataFrame | Lookup, amounts: bool = F
     """
     entries = as_lookup(entries)
     voters = clean_rows(raw.select(*_VOTING_COLUMNS))
-
-    def all_columns() -> DataFrame:
-        if amounts:
-            return with_amounts(keyed_rows(raw), finish=clean_fields)
-        return clean_rows(on_all_cores(raw))
-
-    names, carriers, rows = run_together(
+    names, carriers = run_together(
         raw.sparkSession,
         lambda: as_lookup(canonical_names(name_votes(voters))),
         lambda: as_lookup(carrier_suppliers(with_clean_supplier(voters, entries))),
-        all_columns,
     )
-    named = with_clean_ingredient(with_clean_supplier(rows, entries), names)
-    return with_carrier_supplier(named, carriers)
+    if amounts:
+        rows = measured_rows(keyed_rows(raw), carriers)
+    else:
+        rows = with_carrier_supplier(clean_rows(on_all_cores(raw)), carriers)
+    return with_clean_ingredient(with_clean_supplier(rows, entries), names)
+
+
+def measured_rows(keyed: DataFrame, carriers: Lookup) -> DataFrame:
+    """Keyed rows cleaned, with their amounts and carrier suppliers.
+
+    A large carrier lookup splits the rows in two. That must happen at the scan, or all the work
+    before the split would be done twice.
+    """
+    if carriers.small:
+        return with_carrier_supplier(with_amounts(keyed, finish=clean_fields), carriers)
+    return with_amounts(with_carrier_supplier(clean_fields(keyed), carriers))

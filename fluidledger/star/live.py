@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluidledger.operators.grouping import first_per_key, most_voted
+from fluidledger.operators.joins import as_lookup
 from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.cleaning import clean_fields, keyed_rows
 from fluidledger.preparation.enrichment import with_formation, with_operator
+from fluidledger.preparation.ingest import measured_rows
 from fluidledger.preparation.ingredients import is_disclosed
 from fluidledger.preparation.lookups import LookupPaths, Lookups
-from fluidledger.preparation.suppliers import (
-    carrier_suppliers,
-    with_carrier_supplier,
-    with_clean_supplier,
-)
+from fluidledger.preparation.suppliers import carrier_suppliers, with_clean_supplier
 from fluidledger.schema import (
     AMOUNT_COLUMNS,
     CARRIER_COLUMNS,
@@ -48,20 +46,17 @@ class LiveStar:
     def facts(self, *columns: str) -> DataFrame:
         """These columns of the fact table."""
         wanted = set(columns)
+        named = [*columns, FILED_SUPPLIER] if wanted & set(SUPPLIER_COLUMNS) else columns
+        measured = [*named, *PRODUCT_ENTRY, CONCENTRATION, QUANTITY]
         if wanted & set(CARRIER_COLUMNS):
-            wanted |= {SUPPLIER, "component_type"}
-        if wanted & set(SUPPLIER_COLUMNS):
-            wanted.add(FILED_SUPPLIER)
-        if wanted & set(AMOUNT_COLUMNS):
-            measured = self._fields(*wanted, *PRODUCT_ENTRY, CONCENTRATION, QUANTITY)
-            rows = with_amounts(measured, finish=clean_fields)
+            carriers = as_lookup(carrier_suppliers(self.facts(WELL, SUPPLIER, "component_type")))
+            rows = measured_rows(self._fields(*measured, "component_type"), carriers)
+        elif wanted & set(AMOUNT_COLUMNS):
+            rows = with_amounts(self._fields(*measured), finish=clean_fields)
         else:
-            rows = computed_once(clean_fields(self._fields(*wanted)))
+            rows = computed_once(clean_fields(self._fields(*named)))
         if wanted & set(SUPPLIER_COLUMNS):
             rows = with_clean_supplier(rows, self._lookups.suppliers)
-        if wanted & set(CARRIER_COLUMNS):
-            voters = self.facts(WELL, SUPPLIER, "component_type")
-            rows = with_carrier_supplier(rows, carrier_suppliers(voters))
         return rows.select(*columns)
 
     def wells(self, *columns: str) -> DataFrame:
