@@ -47,7 +47,7 @@ _OPTIONS = {
     "--purposes": {"nargs": "+"},
     "--purpose": {"help": "the purpose to drill into"},
     "--terms": {"nargs": "+", "help": "chemical names or CAS numbers to search for"},
-    "--patterns": {"action": "store_true", "help": "take the terms as regular expressions"},
+    "--patterns": {"action": "store_const", "const": True, "help": "terms are regular expressions"},
     "--write": {"help": "write the whole result as Parquet to this new folder"},
     "--show": {"type": int, "default": 30, "help": "rows to print if nothing is written"},
 }
@@ -189,7 +189,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     query = all_queries().get(args.name)
     if query is None:
         raise ValueError(f"unknown query '{args.name}'; the command 'list' shows them all")
-    given = {name: value for name, value in vars(args).items() if value not in (None, False)}
+    given = {name: value for name, value in vars(args).items() if value is not None}
     options = {name: given[name] for name in ("purpose", "terms", "patterns") if name in given}
     picks = {field.name: given[field.name] for field in fields(FilterState) if field.name in given}
     if picks:

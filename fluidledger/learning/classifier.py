@@ -32,8 +32,10 @@ def classify(examples: DataFrame, clues: DataFrame, damping: float) -> DataFrame
         # Decimals add up the same in any order, so reruns break near-ties alike.
         (F.log1p(F.col("count") / prior) * damping).cast("decimal(8,5)").alias("evidence"),
     )
+    # Shuffled here, before the join multiplies them by the labels, rather than after it.
+    gathered = clues.select("example", "clue").repartition("example")
     scores = (
-        join_lookup(clues.select("example", "clue"), model, ["clue"], "inner", _SPREAD)
+        join_lookup(gathered, model, ["clue"], "inner", _SPREAD)
         .groupBy("example", "label")
         .agg((F.sum("evidence") + F.max("log_prior")).alias("score"))
     )

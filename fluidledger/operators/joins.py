@@ -40,14 +40,17 @@ def as_lookup(table: DataFrame | Lookup, source_bytes: int | None = None) -> Loo
     """Store a table and measure its uncompressed size on the way.
 
     A table that was only reduced from a file of `source_bytes` is spared that if the file is tiny.
+    No other table counts as small in a session that has switched automatic broadcasts off.
     """
     if isinstance(table, Lookup):
         return table
-    limit = setting(table.sparkSession, BROADCAST_BYTES)
+    spark = table.sparkSession
+    limit = setting(spark, BROADCAST_BYTES)
     if source_bytes is not None and source_bytes * _DECODING_GROWTH < limit:
         return Lookup(table, small=True)
     stored, measured = materialize_measured(table, size=F.sum(_row_bytes(table)))
-    return Lookup(stored, small=(measured["size"] or 0) < limit)
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return Lookup(stored, small=allowed and (measured["size"] or 0) < limit)
 
 
 def join_lookup(

@@ -1,7 +1,7 @@
 """The four stages from raw disclosures to the star. Each reads and writes a stored table.
 
 A stage replaces its output in one step, and records with it a report and what it was made from.
-With `resume`, a stage whose output was made from the same inputs isn't run again.
+With `resume`, a stage whose output was made from the same inputs, by this release, isn't rerun.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluidledger import __version__
 from fluidledger.preparation import enrichment, quality
 from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.cleaning import clean_rows
@@ -150,6 +151,7 @@ def _run(
     build: Callable[[Store], Report],
     resume: bool,
 ) -> Store:
+    inputs = [__version__, *inputs]
     if resume and store.notes.get("inputs") == inputs:
         log.info("%s: %s is up to date", stage, store.path)
         return store

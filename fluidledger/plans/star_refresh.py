@@ -22,17 +22,8 @@ from fluidledger.preparation.suppliers import (
     with_carrier_supplier,
     with_clean_supplier,
 )
-from fluidledger.schema import (
-    CAS,
-    FACT_COLUMNS,
-    FORMATION,
-    OPERATOR,
-    WELL,
-    WELL_COLUMNS,
-    YEAR,
-)
+from fluidledger.schema import CAS, FACT_COLUMNS, FORMATION, OPERATOR, WELL, WELL_COLUMNS, YEAR
 from fluidledger.session import run_together
-from fluidledger.sources.scratch import materialize
 from fluidledger.sources.store import Store
 from fluidledger.star.live import ingredients_by_vote
 from fluidledger.star.model import StoredStar, purpose_dimension, supplier_dimension
@@ -67,9 +58,6 @@ def facts_in_context(star: StoredStar) -> DataFrame:
 def _publish(store: Store, paths: LookupPaths, changed_wells: Lookup | None) -> None:
     """Write and commit the five tables, computing the given wells anew, or all wells for None."""
     lookups = Lookups(store.spark, paths)
-    everything = rows = submissions.read_submissions(store)
-    if changed_wells is not None:
-        rows = materialize(join_lookup(everything, changed_wells, [WELL], "left_semi"))
 
     def replace_wells(name: str, fresh: DataFrame, place: str) -> DataFrame:
         if changed_wells is None:
@@ -77,22 +65,24 @@ def _publish(store: Store, paths: LookupPaths, changed_wells: Lookup | None) ->
         unchanged = join_lookup(store.read(name), changed_wells, [WELL], "left_anti", place)
         return store.write(name, unchanged.unionByName(fresh))
 
-    def write_facts_and_their_lists() -> None:
-        facts = replace_wells("fact_ingredients", _facts(rows, lookups), "row_no")
+    def write_wells_and_facts() -> None:
+        rows = submissions.read_submissions(store, changed_wells)
+        facts, _ = run_together(
+            store.spark,
+            lambda: replace_wells("fact_ingredients", _facts(rows, lookups), "row_no"),
+            lambda: replace_wells("dim_well", _wells(rows, lookups), f"xxhash64({WELL})"),
+        )
         run_together(
             store.spark,
             lambda: store.write("dim_supplier", supplier_dimension(facts)),
             lambda: store.write("dim_additive_purpose", purpose_dimension(facts)),
         )
 
-    run_together(
-        store.spark,
-        write_facts_and_their_lists,
-        lambda: replace_wells("dim_well", _wells(rows, lookups), f"xxhash64({WELL})"),
-        lambda: store.write(
-            "dim_ingredient", ingredients_by_vote(everything, submissions.ROW_ORDER)
-        ),
-    )
+    def write_ingredients() -> None:
+        rows = submissions.read_submissions(store)
+        store.write("dim_ingredient", ingredients_by_vote(rows, submissions.ROW_ORDER))
+
+    run_together(store.spark, write_wells_and_facts, write_ingredients)
     store.commit(lookups=lookup_signatures(store.spark, paths))
 
 

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluidledger.operators.joins import as_lookup, join_lookup, join_nulls_equal
+from fluidledger.operators.joins import Lookup, as_lookup, join_lookup, join_nulls_equal
 from fluidledger.preparation.cleaning import clean_rows
-from fluidledger.schema import CLEAN_COLUMNS, JOB
+from fluidledger.schema import CLEAN_COLUMNS, JOB, WELL
 from fluidledger.sources.scratch import materialize
 from fluidledger.sources.store import Store
 from fluidledger.sources.tables import on_all_cores
@@ -44,12 +44,16 @@ def merge_deliveries(updates: DataFrame, path: str, fold_above: float = FOLD_ABO
         store.commit()
 
 
-def read_submissions(store: Store) -> DataFrame:
-    """The stored table: clean rows with their `origin` and `delivered_on`."""
-    settled = store.read("settled")
+def read_submissions(store: Store, wells: Lookup | None = None) -> DataFrame:
+    """The stored clean rows with their `origin` and `delivered_on`, of the given wells or all."""
+
+    def part(name: str) -> DataFrame:
+        rows = store.read(name)
+        return rows if wells is None else materialize(join_lookup(rows, wells, [WELL], "left_semi"))
+
     if not store.has("recent"):
-        return settled
-    recent = store.read("recent")
+        return part("settled")
+    settled, recent = part("settled"), part("recent")
     overridden = recent.select(*JOB).distinct()
     return join_lookup(settled, overridden, JOB, "left_anti").unionByName(recent)
 

@@ -72,24 +72,30 @@ class Exports:
 
         A line counts as data if its licence is a number, which drops blank lines and footers.
         """
-        return self._body().where("is_data").select("file_id", "line_no", *_standard_columns())
+        data = self._body(self.lines).where("is_data")
+        return data.select("file_id", "line_no", *_standard_columns())
 
     def disclosures(self) -> DataFrame:
         """The lines as raw disclosures, with `file_id`. Footers stay, for cleaning to count."""
-        filled = self._body().where(F.trim("line") != "")
+        filled = self._body(self.lines).where(F.trim("line") != "")
         return filled.select("file_id", F.col("line_no").alias("row_no"), *_standard_columns())
 
     def extra_columns(self) -> DataFrame:
         """The values of columns with unexpected titles, one row each; unnamed ones are dropped."""
         title = F.col("title")
         value = F.get("fields", (F.array_position("titles", title) - 1).cast("int"))
-        cells = self._body().where("is_data").withColumn("title", F.explode(_unexpected_titles()))
+        # Most files have no such column, and their lines needn't be split.
+        widened = self.headers.table.where(F.size(_unexpected_titles()) > 0)
+        files = Lookup(widened, self.headers.small)
+        lines = join_lookup(self.lines, files, ["file_id"], "left_semi", place="line_no")
+        rows = self._body(lines).where("is_data")
+        cells = rows.withColumn("title", F.explode(_unexpected_titles()))
         return cells.select("file_id", "line_no", title, _as_read(value).alias("value"))
 
     def report(self) -> DataFrame:
         """Per file: its data rows, the blank and footer lines dropped, and unexpected titles."""
         blank = strip(F.col("line")) == ""
-        counts = self._body().groupBy("file_id").agg(
+        counts = self._body(self.lines).groupBy("file_id").agg(
             F.count_if("is_data").alias("data_rows"),
             F.count_if(~F.col("is_data") & blank).alias("blank_lines"),
             F.count_if(~F.col("is_data") & ~blank).alias("footer_lines"),
@@ -100,9 +106,9 @@ class Exports:
         files = self.lines.select("file_id").distinct()
         return files.join(counts, "file_id", "left").fillna(0).join(titles, "file_id", "left")
 
-    def _body(self) -> DataFrame:
+    def _body(self, lines: DataFrame) -> DataFrame:
         """The lines below a header, split into `fields` and marked `is_data` or not."""
-        split = self.lines.withColumn("fields", split_fields(F.col("line"), DELIMITER))
+        split = lines.withColumn("fields", split_fields(F.col("line"), DELIMITER))
         joined = join_lookup(split, self.headers, ["file_id"], "inner", place="line_no")
         is_data = F.coalesce(is_licence(_field(WELL)), F.lit(False))
         return joined.where("line_no > header_row").withColumn("is_data", is_data)

@@ -23,12 +23,12 @@ from fluidledger.preparation.lookups import POOL_CODES, LookupPaths, Lookups, lo
 from fluidledger.preparation.suppliers import with_clean_supplier
 from fluidledger.schema import CAS, CENTRE, FILED_SUPPLIER, JOB, RAW_TABLES, WATER
 from fluidledger.sources.store import Store
-from fluidledger.streaming.sink import accumulate, start_into_store
+from fluidledger.streaming.sink import accumulate, arriving_files, start_into_store
 
 
 def clean_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     """The rows of arriving deliveries as a stream, cleaned by the rules of the batch stages."""
-    reader = spark.readStream.schema(RAW_TABLES["disclosure_updates"])
+    reader = arriving_files(spark).schema(RAW_TABLES["disclosure_updates"])
     return clean_rows(reader.parquet(landing, recursiveFileLookup=True))
 
 

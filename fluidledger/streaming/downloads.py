@@ -13,7 +13,7 @@ from fluidledger.sources.lines import number_lines, scan_text
 from fluidledger.sources.scratch import materialize
 from fluidledger.sources.store import Store
 from fluidledger.sources.tables import read_supplier_map
-from fluidledger.streaming.sink import start_into_store
+from fluidledger.streaming.sink import arriving_files, start_into_store
 
 
 def start_source_monitor(
@@ -51,4 +51,4 @@ def start_source_monitor(
         store.append("findings", findings(checked, "baseline_file_id"))
         store.write("baseline", newest.agg(F.max_by("profile", "profile.file_id").alias("profile")))
 
-    return start_into_store(scan_text(spark.readStream, landing), output, write, interval)
+    return start_into_store(scan_text(arriving_files(spark), landing), output, write, interval)

@@ -8,15 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fluidledger.sources import filesystem
 from fluidledger.sources.scratch import materialize, scratch_scope
 from fluidledger.sources.store import Store, years_of
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A file stream that takes old files too. By default it skips any a week behind the rest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def start_into_store(
     stream: DataFrame,
     output: str,

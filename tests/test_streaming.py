@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from functools import partial
 
 import pyarrow.compute as pc
@@ -42,9 +44,13 @@ def run_with_stops(start, first_wave, second_wave):
 
 
 def waves(landing, *tables):
-    return [
-        partial(pq.write_table, rows, landing / f"{n}.parquet") for n, rows in enumerate(tables)
-    ]
+    """One landing per table. Each file is a month older than the last, as copied ones may be."""
+
+    def land(number, rows):
+        pq.write_table(rows, landing / f"{number}.parquet")
+        os.utime(landing / f"{number}.parquet", (time.time() - number * 30 * 86_400,) * 2)
+
+    return [partial(land, number, rows) for number, rows in enumerate(tables)]
 
 
 @pytest.mark.parametrize(
