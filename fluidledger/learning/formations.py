@@ -22,7 +22,9 @@ _INPUTS = ("bottom_hole_latitude", "bottom_hole_longitude", DEPTH, "production_f
 _CELL_DEGREES = (0.15, 0.4, 1.5)
 _DEPTH_BANDS = (0.08, 0.2)
 _SHIFTS = (0.0, 0.5)
-_DAMPING = 0.4
+
+# Chosen on a split of the training wells, so that the confidence is near the share guessed right.
+_DAMPING = 0.2
 
 
 def predict_formations(star: Star) -> Predictions:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fluidledger.operators.joins import join_lookup
+from fluidledger.operators.joins import as_lookup, join_lookup
 from fluidledger.sources import filesystem
 from fluidledger.sources.scratch import materialize
 from fluidledger.sources.tables import is_parquet, read_parquet
@@ -44,24 +44,33 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     split differently.
 
     `file_id` is N for a file in a folder `file_id=N`, else the digits of its name (20260326 for
-    `summary_2026-03-26.csv`), else its modification time.
+    `summary_2026-03-26.csv`), else its modification time. Two files may not share one.
     """
     stored = materialize(scanned.withColumn("serial", F.monotonically_increasing_id()))
-    splits = stored.groupBy(*_SPLIT, "modified").agg(
+    splits = as_lookup(_placed_splits(stored))
+    if clash := splits.table.where("path != first_path").first():
+        raise ValueError(f"{clash.first_path} and {clash.path} are both download {clash.file_id}")
+    return join_lookup(stored, splits, _SPLIT, "inner", place="serial").select(
+        "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+    )
+
+
+def _placed_splits(lines: DataFrame) -> DataFrame:
+    """Each split's download, and the `shift` from its serial numbers to line numbers."""
+    splits = lines.groupBy(*_SPLIT, "modified").agg(
         F.min("serial").alias("first_serial"), F.count("*").alias("lines")
     )
     folder_id = F.regexp_extract("path", r"/file_id=(-?\d+)/", 1).try_cast("bigint")
     name_digits = F.regexp_replace("path", r"^.*/|%\p{XDigit}{2}|\D", "").try_cast("bigint")
-    first_line = F.regexp_extract("path", r"/first_line=(\d+)/", 1).try_cast("bigint")
+    continued_at = F.regexp_extract("path", r"/first_line=(\d+)/", 1).try_cast("bigint")
+    first_line = F.coalesce(continued_at, F.lit(0))
     in_file_order = Window.partitionBy("path").orderBy("split_start")
     earlier = F.sum("lines").over(in_file_order) - F.col("lines")
-    offsets = splits.select(
+    return splits.withColumn("file_id", F.coalesce(folder_id, name_digits, "modified")).select(
         *_SPLIT,
-        F.coalesce(folder_id, name_digits, "modified").alias("file_id"),
-        (F.coalesce(first_line, F.lit(0)) + earlier - F.col("first_serial")).alias("shift"),
-    )
-    return join_lookup(stored, offsets, _SPLIT, "inner", place="serial").select(
-        "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+        "file_id",
+        (first_line + earlier - F.col("first_serial")).alias("shift"),
+        F.min("path").over(Window.partitionBy("file_id", first_line)).alias("first_path"),
     )
 
 

@@ -83,6 +83,13 @@ def test_a_folder_of_exports_with_side_outputs(spark, tmp_path):
     ]
 
 
+def test_two_files_with_the_same_number_are_not_mixed_up(spark, tmp_path):
+    for name in ("north-7.txt", "south-7.txt"):
+        (tmp_path / name).write_text("a line")
+    with pytest.raises(ValueError, match="both download 7"):
+        read_lines(spark, str(tmp_path))
+
+
 def test_ingest_takes_exactly_one_readable_download(spark, tmp_path):
     for name in ("1.txt", "2.txt"):
         (tmp_path / name).write_text("\n".join(export_text([filing()])), encoding="utf-8")
