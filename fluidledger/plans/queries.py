@@ -19,6 +19,7 @@ from fluidledger.sources.store import Store
 from fluidledger.sources.tables import empty_table, read_table, table_path
 from fluidledger.star import summaries
 from fluidledger.star.csv_files import export_star_csv, load_star_csv
+from fluidledger.star.live import open_star
 from fluidledger.star.model import StoredStar
 
 
@@ -81,10 +82,8 @@ def export_and_load_star_csv(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export the star as CSV, load it back, and give each well's totals from the loaded tables."""
-    scratch = scratch_folder(spark, "export")
-    star = stages.publish(spark, _prepared(spark, data_dir, enriched=True), f"{scratch}/star")
-    folder = output or f"{scratch}/csv"
-    export_star_csv(star, folder)
+    folder = output or f"{scratch_folder(spark, 'export')}/csv"
+    export_star_csv(open_star(spark, data_dir), folder)
     return summaries.well_links(load_star_csv(spark, folder))
 
 

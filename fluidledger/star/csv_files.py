@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fluidledger.schema import STAR_TABLES, typed_schema
 from fluidledger.session import run_together
 from fluidledger.sources import filesystem
-from fluidledger.star.model import StoredStar
+from fluidledger.star.model import Star, StoredStar
 
 # RFC 4180 quoting with white space left alone; null is an empty field and empty text is "".
 _FORMAT = {
@@ -21,7 +21,7 @@ _FORMAT = {
 }
 
 
-def export_star_csv(star: StoredStar, folder: str, compress_fact: bool = True) -> None:
+def export_star_csv(star: Star, folder: str, compress_fact: bool = True) -> None:
     """Write `NAME.csv` folders of part files with headers; the fact's is `NAME.csv.gz`.
 
     The export appears under `folder`, which must be new, only once all five tables are written.
@@ -30,9 +30,10 @@ def export_star_csv(star: StoredStar, folder: str, compress_fact: bool = True) -
     if filesystem.exists(spark, folder):
         raise FileExistsError(f"an export needs a new folder: {folder}")
     draft = f"{folder.rstrip('/')}.{uuid.uuid4().hex}.draft"
+    tables = star.tables
 
     def write(name: str) -> None:
-        writer = star.tables[name].select(*STAR_TABLES[name]).write.options(**_FORMAT)
+        writer = tables[name].select(*STAR_TABLES[name]).write.options(**_FORMAT)
         if compress_fact and name == "fact_ingredients":
             writer.csv(f"{draft}/{name}.csv.gz", compression="gzip")
         else:

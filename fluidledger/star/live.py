@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +27,23 @@ from fluidledger.schema import (
     OPERATOR,
     POOL_COLUMNS,
     PRODUCT_ENTRY,
+    PURPOSE,
     QUANTITY,
+    STAR_TABLES,
     SUPPLIER,
     SUPPLIER_COLUMNS,
     WELL,
 )
+from fluidledger.session import run_together
 from fluidledger.sources.store import Store
 from fluidledger.sources.tables import read_table
-from fluidledger.star.model import Star, StoredStar, with_display_name
+from fluidledger.star.model import (
+    Star,
+    StoredStar,
+    purpose_dimension,
+    supplier_dimension,
+    with_display_name,
+)
 
 
 class LiveStar:
@@ -43,6 +54,19 @@ class LiveStar:
         self._keyed = keyed_rows(raw)
         self._lookups = lookups
 
+    @cached_property
+    def tables(self) -> dict[str, DataFrame]:
+        """All five tables, by their names in `STAR_TABLES`."""
+        built = run_together(
+            self.spark,
+            lambda: self.facts(*STAR_TABLES["fact_ingredients"]),
+            lambda: self.wells(*STAR_TABLES["dim_well"]),
+            lambda: self.ingredients(*STAR_TABLES["dim_ingredient"]),
+            lambda: supplier_dimension(self.facts(SUPPLIER)),
+            lambda: purpose_dimension(self.facts(PURPOSE)),
+        )
+        return dict(zip(STAR_TABLES, built))
+
     def facts(self, *columns: str) -> DataFrame:
         """These columns of the fact table."""
         wanted = set(columns)

@@ -27,6 +27,7 @@ class Star(Protocol):
     """What the dashboard and the reports read, whether it is stored or computed on demand."""
 
     spark: SparkSession
+    tables: dict[str, DataFrame]
 
     def facts(self, *columns: str) -> DataFrame:
         """These columns of the fact table."""
