@@ -26,7 +26,9 @@ def similar_pairs(rows: DataFrame) -> DataFrame:
     products = as_lookup(_blends(rows))
     partners = _similar_blends(products.table.select("blend").distinct())
     spread = "xxhash64(first)"
-    firsts = products.table.withColumnRenamed("product", "first")
+    # A blend sold under very many names gives very many pairs, so its names go to every core.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    firsts = products.table.withColumnRenamed("product", "first").repartition(cores, "first")
     halves = join_lookup(firsts, partners, ["blend"], "inner", spread).select(
         "first",
         "shared",

@@ -6,7 +6,9 @@ WITH counts AS (
     GROUP BY ALL
 ), depths AS (
     SELECT formation, group_kind, name,
-           min(depth) AS tvd_min, avg(depth) AS tvd_avg, max(depth) AS tvd_max
+           min(depth) AS tvd_min,
+           sum(depth::VARCHAR::DECIMAL(38, 18))::VARCHAR::DOUBLE / count(depth) AS tvd_avg,
+           max(depth) AS tvd_max
     FROM (
         SELECT DISTINCT formation, group_kind, name, well_licence_number,
                max_true_vertical_depth AS depth

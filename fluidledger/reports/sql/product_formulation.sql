@@ -2,7 +2,8 @@
 SELECT * FROM (
     SELECT component_trade_name, component_supplier_name_clean, component_quantity_uom,
            additive_purpose, ingredient_name_clean, cas_hmirc,
-           avg(normalized_concentration) AS normalized_concentration
+           sum(normalized_concentration::DECIMAL(38, 6))::DOUBLE / count(normalized_concentration)
+               AS normalized_concentration
     FROM normalize_amounts
     GROUP BY ALL
 )

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from typing import Any
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -61,19 +59,11 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
-    """Equal as multisets. Doubles may differ in their last digits, where DuckDB sums in floats."""
+    """Equal as multisets, down to the last bit of every double."""
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
-
-
-def _same_value(got: Any, wanted: Any) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-13, abs_tol=1e-11)
-    return got == wanted
+        assert got == wanted, f"{got} != {wanted}"
 
 
 def _sort_key(row: tuple) -> list[tuple]:
-    return [
-        (value is not None, round(value, 6) if isinstance(value, float) else value) for value in row
-    ]
+    return [(value is not None, value) for value in row]
