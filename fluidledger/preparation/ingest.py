@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fluidledger.operators.joins import Lookup, as_lookup
+from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.cleaning import clean_fields, clean_rows, keyed_rows
 from fluidledger.preparation.ingredients import canonical_names, name_votes, with_clean_ingredient
@@ -17,7 +18,7 @@ from fluidledger.schema import CAS, FILED_SUPPLIER, WELL
 from fluidledger.session import run_together
 from fluidledger.sources.tables import on_all_cores
 
-_VOTING_COLUMNS = ("row_no", WELL, "component_type", FILED_SUPPLIER, CAS, "ingredient_name")
+VOTING_COLUMNS = ("row_no", WELL, "component_type", FILED_SUPPLIER, CAS, "ingredient_name")
 
 
 def ingested_rows(raw: DataFrame, entries: DataFrame | Lookup, amounts: bool = False) -> DataFrame:
@@ -27,7 +28,7 @@ def ingested_rows(raw: DataFrame, entries: DataFrame | Lookup, amounts: bool = F
     The two votes read three columns each, and only the last pass reads them all.
     """
     entries = as_lookup(entries)
-    voters = clean_rows(raw.select(*_VOTING_COLUMNS))
+    voters = clean_rows(raw.select(*VOTING_COLUMNS))
     names, carriers = run_together(
         raw.sparkSession,
         lambda: as_lookup(canonical_names(name_votes(voters))),
@@ -36,7 +37,10 @@ def ingested_rows(raw: DataFrame, entries: DataFrame | Lookup, amounts: bool = F
     if amounts:
         rows = measured_rows(keyed_rows(raw), carriers)
     else:
-        rows = with_carrier_supplier(clean_rows(on_all_cores(raw)), carriers)
+        # Cleaning and joins together make a generated method too long for the JVM to compile, so
+        # they are parted, unless a large lookup's split has to reach the scan.
+        clean = clean_rows(on_all_cores(raw))
+        rows = with_carrier_supplier(computed_once(clean) if carriers.small else clean, carriers)
     return with_clean_ingredient(with_clean_supplier(rows, entries), names)
 
 

@@ -14,7 +14,7 @@ from fluidledger.operators.joins import Lookup
 from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.cleaning import clean_rows
 from fluidledger.preparation.enrichment import with_formation, with_operator
-from fluidledger.preparation.ingest import ingested_rows
+from fluidledger.preparation.ingest import VOTING_COLUMNS, ingested_rows
 from fluidledger.preparation.ingredients import is_disclosed
 from fluidledger.preparation.lookups import Lookups
 from fluidledger.preparation.suppliers import is_carrier
@@ -80,7 +80,7 @@ def enrich_counters() -> dict[str, Column]:
 def ingest_report(raw: DataFrame, supplier_entries: DataFrame | Lookup) -> DataFrame:
     """One row that says what stage one would drop, match, rename and infer."""
     counters = ingest_counters()
-    counts = ingested_rows(raw, supplier_entries).agg(
+    counts = ingested_rows(raw.select(*VOTING_COLUMNS), supplier_entries).agg(
         *(counter.alias(name) for name, counter in counters.items())
     )
     return counts.withColumn("raw_rows", raw.agg(F.count("*")).scalar()).select(
