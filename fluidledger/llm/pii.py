@@ -20,6 +20,7 @@ from fluidledger.llm.words import row_runs
 SPAN_LIST = pa.list_(pa.struct({"kind": "string", "start": "int64", "end": "int64"}))
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
+_SHORTEST = {"account": 15, "national_id": 9, "secret": 6}
 _FINDINGS = pa.struct({"base_spans": SPAN_LIST, "spans": SPAN_LIST, "masked": "string"})
 
 
@@ -90,8 +91,10 @@ def _combine(text: str, tagged: list[Span]) -> tuple[list[Span], list[Span], str
 
 
 def _is_plausible(kind: str, found: str) -> bool:
-    """Shapes hide the values of digits, so numbers that can be checked are checked here."""
+    """Shapes hide the actual characters, so whatever has a checkable form is checked here."""
     digits = digits_of(found)
+    if kind == "email":
+        return any(sign in found.lower() for sign in ("@", "[at]", "(at)"))
     if kind == "card":
         return 13 <= len(digits) <= 19 and passes_luhn(digits)
     if kind == "phone":
@@ -101,7 +104,7 @@ def _is_plausible(kind: str, found: str) -> bool:
             ipaddress.ip_address(found)
         except ValueError:
             return False
-    return True
+    return len(found) >= _SHORTEST.get(kind, 1)
 
 
 def _masked(text: str, spans: list[Span]) -> str:

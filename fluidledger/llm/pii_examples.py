@@ -15,7 +15,8 @@ from fluidledger.llm.pii import SPAN_LIST
 from fluidledger.llm.pii_patterns import Span
 
 # In a form: # is a digit, % a hex digit, ^ a capital, & a capital or digit, * a letter or digit,
-# ~ a word, and $ a word with a capital. Each entry has a kind, its forms, and what may lead up to it.
+# ? a punctuation mark, ~ a word, and $ a word with a capital.
+# Each entry has a kind, its forms, and what may lead up to it.
 _PERSONAL = (
     (
         "email",
@@ -65,7 +66,9 @@ _HARMLESS = (
     "|https://~.com/~/###|www.~.org|~.html|~=~|~=##|password is ~|the token ~|key ~|call ~|name ~"
     "|secret ~|card ~|miss ~|dear ~|phone ~|commit " + "%" * 40 + "|checksum " + "%" * 32
 )
+_PROSE = "~|~|~|~|~|~|~|$|~,|~. $|~: $|is|~??|$???|?|???"
 _ALPHABETS = {
+    "?": string.punctuation,
     "#": string.digits,
     "%": "0123456789abcdef",
     "^": string.ascii_uppercase,
@@ -74,7 +77,7 @@ _ALPHABETS = {
 }
 
 
-def starter_examples(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
     """`count` invented sentences as `text`, with the `spans` of the personal data in each."""
     random = Random(seed)
     texts, spans = zip(*(_sentence(random) for _ in range(count)))
@@ -83,7 +86,7 @@ def starter_examples(spark: SparkSession, count: int = 1200, seed: int = 0) -> D
 
 def _sentence(random: Random) -> tuple[str, list[Span]]:
     text, spans = _prose(random), []
-    for personal in random.sample([True, False, False], 3):
+    for personal in random.sample([True, True, False, False], 4):
         if personal:
             kind, forms, leads = random.choice(_PERSONAL)
             lead = random.choice(leads.split("|"))
@@ -98,7 +101,7 @@ def _sentence(random: Random) -> tuple[str, list[Span]]:
 
 
 def _prose(random: Random) -> str:
-    return "".join(_fill(random, "~ |~ |~ |~ |~ |~, |~. $ |is ") for _ in range(random.randint(0, 3)))
+    return "".join(_fill(random, _PROSE) + " " for _ in range(random.randint(0, 4)))
 
 
 def _fill(random: Random, forms: str) -> str:

@@ -20,19 +20,21 @@ from fluidledger.llm.words import true_runs
 
 # Words that announce personal data, or tell it from harmless numbers; they count as their own shape.
 _CUES = """
-    mr mrs ms miss dr prof mme herr frau sra dear name regards sincerely is
-    phone telephone tel mobile fax call card visa ssn iban [at] (at) [dot] (dot)
+    mr mr. mrs mrs. ms. miss dr. prof. mme herr frau sra. dear name regards sincerely is
+    phone telephone tel tel. mobile fax call card visa ssn iban [at] (at) [dot] (dot)
     password passwd pwd secret token key api_key apikey bearer
     order invoice isbn version commit checksum
 """
 _CUE_SHAPES = {
-    (cue + mark).encode(): f"={cue}".encode() for cue in _CUES.split() for mark in ("", ".", ":")
+    cue + mark: b"=" + cue.rstrip(b".") for cue in _CUES.encode().split() for mark in (b"", b":")
 }
 _SEPARATORS = ',;="<>'
 _TRAILING_MARKS = ".:!?'"
 _OFFSETS = (-2, -1, 0, 1)
 _LONGEST_EXACT_SHAPE = 24
 _RUN = re.compile(rb"(.)\1+", re.S)
+# Letters and digits that alternate as in a random key; their exact order means nothing.
+_JUMBLE = re.compile(rb"[Aa0]{4,}")
 
 
 def _shape_code(character: str) -> int:
@@ -73,18 +75,18 @@ class _Tokens:
 
 
 def _traits(shape: bytes) -> list[bytes]:
-    """A shape's features, from exact to coarse, so that an unseen shape still has known ones."""
+    """A shape's features, from coarse to exact, so that an unseen shape still has known ones."""
     if shape.startswith(b"=") or not shape:
-        return [b"cue" + shape]
+        return [b"any", b"cue" + shape]
     core = shape.rstrip(_TRAILING_MARKS.encode()) or shape
     classes = bytes(sorted(set(core)))
-    return [
-        b"exact " + core[:_LONGEST_EXACT_SHAPE],
-        b"runs " + _RUN.sub(rb"\1", core)[:_LONGEST_EXACT_SHAPE],
-        b"classes " + classes,
-        b"size %d %b" % (len(core).bit_length(), classes),
-        b"closed %d" % (core != shape),
-    ]
+    traits = [b"any", b"closed %d" % (core != shape), b"classes " + classes]
+    runs = _RUN.sub(rb"\1", core)
+    traits.append(b"runs " + _JUMBLE.sub(b"x", runs)[:_LONGEST_EXACT_SHAPE])
+    if b"0" in core:
+        traits.append(b"size %d %b" % (len(core).bit_length(), classes))
+        traits.append(b"exact " + core[:_LONGEST_EXACT_SHAPE] * (not _JUMBLE.search(runs)))
+    return traits
 
 
 @dataclass(frozen=True)
