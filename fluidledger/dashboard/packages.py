@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fluidledger.dashboard.filters import FilterState, View, add_volumes
 from fluidledger.functions.arithmetic import exact, rounded_quotient
+from fluidledger.functions.filed_numbers import filed_sum
 from fluidledger.operators.ranking import largest_first, top
-from fluidledger.preparation.amounts import filed_sum
 from fluidledger.schema import DEPTH, FORMATION, OPERATOR, PRODUCT, PURPOSE, SUPPLIER, WELL
 from fluidledger.sources.scratch import materialize
 from fluidledger.star.model import Star

@@ -1,17 +1,19 @@
 """Sums and rounding that give the same answer however the rows are partitioned.
 
 Adding doubles depends on their order, which on a cluster changes from run to run and would
-reshuffle ranks and shares. So measures are added as an *exact value*: a struct of a decimal
+reshuffle ranks and shares. So amounts are added as an *exact value*: a struct of a decimal
 (`fixed`) and a double (`rest`). `rest` is zero unless a filing holds an absurd magnitude such as
 1e40 or 1e-20, which then still counts instead of failing the job or vanishing.
+
+Amounts are rounded to six decimals. Numbers as filed may have more; see `filed_numbers`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = 28
+_DIGITS, _PLACES = 28, 6
 
 
 def round_half_even(value: Column, places: int) -> Column:
@@ -20,24 +22,20 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * scale) / scale
 
 
-def exact(value: Column, places: int = 6) -> Column:
-    """A double as an exact value with `places` decimals; null becomes 0."""
-    loses_nothing = (F.abs(value) >= 1) | (round_half_even(value, places) == value)
-    fits = loses_nothing & (F.abs(value) < 10.0 ** (_DIGITS - places - 1))
+def exact(value: Column) -> Column:
+    """An amount, which has at most six decimals, as an exact value; null becomes 0."""
+    loses_nothing = (F.abs(value) >= 1) | (round_half_even(value, _PLACES) == value)
+    fits = loses_nothing & (F.abs(value) < 10.0 ** (_DIGITS - _PLACES - 1))
     return F.struct(
-        F.when(fits, value).otherwise(0.0).cast(f"decimal({_DIGITS},{places})").alias("fixed"),
+        F.when(fits, value).otherwise(0.0).cast(f"decimal({_DIGITS},{_PLACES})").alias("fixed"),
         F.when(~fits, value).otherwise(0.0).alias("rest"),
     )
 
 
-def exact_sum(value: Column, over: WindowSpec | None = None) -> Column:
-    """Aggregate or window: the sum of exact values, itself exact. Nulls and no rows add 0."""
-
-    def total(part: str) -> Column:
-        summed = F.sum(value[part]) if over is None else F.sum(value[part]).over(over)
-        return F.coalesce(summed, F.lit(0)).alias(part)
-
-    return F.struct(total("fixed"), total("rest"))
+def exact_sum(value: Column) -> Column:
+    """Aggregate: the sum of exact values, itself exact. Nulls and no rows add 0."""
+    sums = (F.coalesce(F.sum(value[part]), F.lit(0)).alias(part) for part in ("fixed", "rest"))
+    return F.struct(*sums)
 
 
 def scaled(value: Column, factor: Column) -> Column:

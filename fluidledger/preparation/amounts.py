@@ -9,16 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluidledger.functions.arithmetic import exact, exact_sum, round_half_even, to_double
+from fluidledger.functions.arithmetic import exact, exact_sum, round_half_even
+from fluidledger.functions.filed_numbers import filed_sum
 from fluidledger.operators.grouping import has_hot_key
 from fluidledger.operators.joins import join_lookup, lanes_used
 from fluidledger.schema import AMOUNT, CONCENTRATION, PRODUCT_ENTRY, QUANTITY, WATER, WELL
 
 _AMOUNT_PLACES = 6
-_FILED_PLACES = 13
 
 
 def pumped_amount() -> Column:
@@ -26,11 +26,6 @@ def pumped_amount() -> Column:
     return round_half_even(F.col(QUANTITY) * (F.col(CONCENTRATION) / 100), _AMOUNT_PLACES)
 
 
-def filed_sum(column: str, over: WindowSpec | None = None) -> Column:
-    """Aggregate or window: the decimal sum of filed numbers as a double, 0 without any."""
-    return to_double(exact_sum(exact(F.col(column), _FILED_PLACES), over))
-
-
 @cache
 def exact_volume() -> Column:
     """Aggregate: the volume of rows, which is their normalized amounts as an exact sum."""
@@ -47,18 +42,21 @@ def job_water() -> Column:
 
 
 def with_amounts(
-    rows: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
+    rows: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+    hot: bool | None = None,
 ) -> DataFrame:
     """Add `pumped_amount`, `normalized_concentration` and `normalized_pumped_amount`.
 
     Where an entry's concentrations have no positive sum, all of its rows are normalized to 0.
     Units aren't converted. `rows` are clean, or only keyed if `finish` cleans them.
 
-    The wells are sized first. If all are small, one shuffle by well serves the sums and every later
-    step per well. If one is hot, the sums are aggregated apart and joined back with a salt.
+    If all wells are small, one shuffle by well serves the sums and every later step per well. If
+    one is `hot`, the sums are aggregated apart and joined back with a salt. Where the caller
+    doesn't know, the wells are sized first.
     """
     finish = finish or (lambda clean: clean)
-    if has_hot_key(rows, WELL):
+    if has_hot_key(rows, WELL) if hot is None else hot:
         rows = finish(rows)
         sums = rows.groupBy(*PRODUCT_ENTRY).agg(
             filed_sum(CONCENTRATION).alias("_sum"), lanes_used()

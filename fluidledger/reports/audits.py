@@ -6,30 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.functions.arithmetic import exact_sum, percent, to_double
-from fluidledger.preparation.amounts import exact_volume, filed_sum
+from fluidledger.functions.filed_numbers import joined, parts_of, sum_parts
+from fluidledger.preparation.amounts import exact_volume, job_water
 from fluidledger.preparation.ingredients import is_undisclosed
-from fluidledger.schema import CENTRE, CONCENTRATION, PRODUCT_ENTRY, PURPOSE, SUPPLIER, WELL, YEAR
+from fluidledger.schema import (
+    CLEAN_COLUMNS,
+    CONCENTRATION,
+    JOB,
+    PRODUCT_ENTRY,
+    PURPOSE,
+    SUPPLIER,
+    WATER,
+    WELL,
+    WELL_COLUMNS,
+    YEAR,
+)
+from fluidledger.sources.scratch import materialize
 
-_WELL_ATTRIBUTES = ("uwi", "licensee", CENTRE, "production_fluid_type", YEAR)
+# What the well dimension takes from a well's own first row, and all its rows should repeat.
+_REPEATED = [name for name in WELL_COLUMNS if name in CLEAN_COLUMNS and name not in (WELL, WATER)]
 
 
-def concentration_problems(clean: DataFrame, tolerance: float = 1.0) -> DataFrame:
+def concentration_problems(clean: DataFrame, tolerance: int = 1) -> DataFrame:
     """The product entries whose filed concentrations miss 100 percent by more than `tolerance`."""
     entries = clean.groupBy(*PRODUCT_ENTRY).agg(
         F.min("row_no").alias("first_row_no"),
         F.count("*").alias("row_count"),
         F.count(CONCENTRATION).alias("filled"),
-        filed_sum(CONCENTRATION).alias("concentration_sum"),
+        sum_parts(parts_of(F.col(CONCENTRATION))).alias("total"),
     )
-    total = F.col("concentration_sum")
+    total = F.col("total")
     problem = (
         F.when(F.col("filled") == 0, "MISSING")
-        .when(total <= 0, "NOT_POSITIVE")
-        .when(total < 100, "UNDER")
-        .otherwise("OVER")
+        .when(joined(total) <= 0, "NOT_POSITIVE")
+        .when(joined(total, minus=100 - tolerance) < 0, "UNDER")
+        .when(joined(total, minus=100 + tolerance) > 0, "OVER")
     )
-    return entries.where(~total.between(100 - tolerance, 100 + tolerance)).select(
-        "first_row_no", *PRODUCT_ENTRY, "row_count", total, problem.alias("problem")
+    judged = entries.withColumns({"concentration_sum": joined(total), "problem": problem})
+    return judged.where(F.isnotnull("problem")).select(
+        "first_row_no", *PRODUCT_ENTRY, "row_count", "concentration_sum", "problem"
     )
 
 
@@ -62,13 +77,24 @@ def well_conflicts(clean: DataFrame) -> DataFrame:
     """The attributes on which a well's later rows disagree with its first, which the star shows.
 
     One row per well and attribute: the value `shown`, how many `other_values` are filed and on how
-    many `other_rows`. A later null is no disagreement, but a value after a null is.
+    many `other_rows`. A later null is no disagreement, but a value after a null is. Water is filed
+    on carrier rows only, so each row counts with the water of its job.
     """
     first = F.min("row_no").alias("row_no")
-    forms = clean.groupBy(WELL, *_WELL_ATTRIBUTES).agg(first, F.count("*").alias("rows"))
-    texts = [F.col(attribute).cast("string").alias(attribute) for attribute in _WELL_ATTRIBUTES]
+    forms = materialize(
+        clean.groupBy(WELL, *_REPEATED).agg(
+            first, F.count("*").alias("rows"), F.max(WATER).alias(WATER)
+        )
+    )
+    jobs = forms.groupBy(*JOB).agg(first, F.sum("rows").alias("rows"), job_water().alias(WATER))
+
+    def cells(table: DataFrame, attributes: list[str]) -> DataFrame:
+        texts = [F.col(attribute).cast("string").alias(attribute) for attribute in attributes]
+        return table.unpivot([WELL, "row_no", "rows"], texts, "attribute", "value")
+
     values = (
-        forms.unpivot([WELL, "row_no", "rows"], texts, "attribute", "value")
+        cells(forms, _REPEATED)
+        .union(cells(jobs, [WATER]))
         .groupBy(WELL, "attribute", "value")
         .agg(first, F.sum(F.when(F.isnotnull("value"), F.col("rows")).otherwise(0)).alias("filled"))
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fluidledger.functions.filed_numbers import filed_sum
 from fluidledger.operators.projection import computed_once
-from fluidledger.preparation.amounts import filed_sum, job_water
+from fluidledger.preparation.amounts import job_water
 from fluidledger.preparation.enrichment import with_operator
 from fluidledger.preparation.lookups import Lookups
 from fluidledger.schema import JOB, OPERATOR
