@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.operators.graph import connected_components
@@ -14,6 +14,7 @@ from fluidledger.sources.scratch import materialize
 
 # The form of a CAS number: two to seven digits, two digits and a check digit.
 CAS_FORM = r"^[0-9]{2,7}-[0-9]{2}-[0-9]\z"
+_SEPARATOR = r"[\p{Pd} ._/]++"
 
 
 def suggested_cas_numbers(clean: DataFrame) -> DataFrame:
@@ -66,15 +67,23 @@ def synonym_groups(clean: DataFrame) -> DataFrame:
 def doubtful_cas_numbers(clean: DataFrame) -> DataFrame:
     """The disclosed CAS values that aren't valid numbers; each splits a chemical's volume.
 
-    'MISFORMATTED' lacks hyphens or has leading zeros, and comes with its `repaired` form.
-    'BAD_CHECK_DIGIT' is mistyped. 'NOT_A_CAS' is anything else, such as another registry's id.
+    A value is read as a CAS number if its digits are grouped as one, by whatever separators. Bare
+    digits could be any id, and one in ten passes a check digit, so they are read as one only if
+    the hyphenated form is filed too. 'MISFORMATTED' comes with its `repaired` form,
+    'BAD_CHECK_DIGIT' is mistyped, and 'NOT_A_CAS' is anything else, such as a date.
     """
     values = materialize(
         clean.groupBy(CAS).agg(
             F.count("*").alias("row_count"), F.count_distinct(WELL).alias("wells")
         )
     )
-    digits = F.regexp_extract(F.replace(CAS, F.lit("-")), r"^0*+([0-9]{5,10})\z", 1)
+
+    def hyphenated(separator: str) -> Column:
+        pattern = rf"^0*+([0-9]{{2,7}}){separator}([0-9]{{2}}){separator}([0-9])\z"
+        return F.when(F.col(CAS).rlike(pattern), F.regexp_replace(CAS, pattern, "$1-$2-$3"))
+
+    filed = values.select(F.col(CAS).alias("also_filed"))
+    formatted = F.coalesce(hyphenated(_SEPARATOR), "also_filed")
     # The check digit ends the sum of the other digits, each times its place from the right.
     weighted = F.aggregate(
         F.sequence(F.lit(1), F.length("digits") - 1),
@@ -82,14 +91,14 @@ def doubtful_cas_numbers(clean: DataFrame) -> DataFrame:
         lambda total, place: total + place * F.substr("digits", -place - 1, F.lit(1)).cast("int"),
     )
     problem = (
-        F.when(F.col("digits") == "", "NOT_A_CAS")
+        F.when(F.isnull("digits"), "NOT_A_CAS")
         .when(weighted % 10 != F.right("digits", F.lit(1)).cast("int"), "BAD_CHECK_DIGIT")
         .when(F.col("formatted") != F.col(CAS), "MISFORMATTED")
     )
     return (
         values.where(is_disclosed())
-        .withColumn("digits", digits)
-        .withColumn("formatted", F.regexp_replace("digits", "^(.+)(..)(.)$", "$1-$2-$3"))
+        .join(filed, hyphenated("") == F.col("also_filed"), "left")
+        .withColumns({"formatted": formatted, "digits": F.replace(formatted, F.lit("-"))})
         .withColumn("problem", problem)
         .where(F.isnotnull("problem"))
         .selectExpr(

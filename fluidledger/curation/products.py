@@ -80,9 +80,13 @@ def _similar_blends(blends: DataFrame) -> DataFrame:
         .select("*", F.posexplode(front).alias("place", "second"))
         .select("id", "size", "second", F.explode(F.slice("blend", 1, "place")).alias("rarest"))
     )
-    # Only ids meet here. The blends themselves are fetched once per pair that is left.
+    # Only ids meet here, and a crowded bucket's are spread over lanes. The blends themselves are
+    # fetched once per pair that is left.
+    others = signed.toDF("other_id", "other_size", "second", "rarest")
+    cores = blends.sparkSession.sparkContext.defaultParallelism
     candidates = materialize(
-        signed.join(signed.toDF("other_id", "other_size", "second", "rarest"), ["rarest", "second"])
+        join_lookup(signed.repartition(cores, "id"), others, ["rarest", "second"], "inner", "id")
+        .where("id <= other_id")
         .where(f"least(size, other_size) * {_OUT_OF} >= greatest(size, other_size) * {_SHARED}")
         .select("id", "other_id")
         .distinct()
@@ -93,7 +97,9 @@ def _similar_blends(blends: DataFrame) -> DataFrame:
     measured = join_lookup(halves, known, ["id"], "inner", "other_id").select(
         "blend", "other", F.size(F.array_intersect("blend", "other")).alias("shared")
     )
-    return measured.where(F.col("shared") * _OUT_OF >= _union_size() * _SHARED)
+    similar = measured.where(F.col("shared") * _OUT_OF >= _union_size() * _SHARED)
+    both_orders = "array(struct(blend, other), named_struct('blend', other, 'other', blend))"
+    return similar.selectExpr(f"inline(array_distinct({both_orders}))", "shared")
 
 
 def _union_size() -> Column:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import itertools
 import random
 
+from fluidledger.curation.ingredients import doubtful_cas_numbers
 from fluidledger.curation.products import similar_pairs
 from fluidledger.curation.suppliers import closest_variants
+from fluidledger.preparation.cleaning import clean_rows
 from fluidledger.schema import CAS, PRODUCT, PURPOSE, SUPPLIER, WELL, typed_schema
-from tests.support.build import frame
+from tests.support.build import filing, frame, raw_table
 from tests.support.compare import rows_of
 
 
@@ -74,3 +76,16 @@ def test_similar_products_equal_those_of_all_pairs(spark):
     rows = frame(spark, typed_schema([WELL, SUPPLIER, PRODUCT, PURPOSE, CAS]), listings)
     assert rows_of(similar_pairs(rows), "product_a", "product_b", "shared") == expected
     assert len(expected) > 200
+
+
+def test_only_values_that_are_recognizably_cas_numbers_are_repaired(spark):
+    filed = ["7732-18-5", "7732 18 5", "007732-18-5", "7732185", "7732-18-4", "2019-04-14", "10231"]
+    rows = clean_rows(raw_table(spark, "disclosures", [filing(cas=cas) for cas in filed]))
+    assert rows_of(doubtful_cas_numbers(rows), "cas_hmirc", "problem", "repaired") == [
+        ("007732-18-5", "MISFORMATTED", "7732-18-5"),
+        ("10231", "NOT_A_CAS", None),
+        ("2019-04-14", "NOT_A_CAS", None),
+        ("7732 18 5", "MISFORMATTED", "7732-18-5"),
+        ("7732-18-4", "BAD_CHECK_DIGIT", None),
+        ("7732185", "MISFORMATTED", "7732-18-5"),
+    ]
