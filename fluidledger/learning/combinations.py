@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluidledger.operators.joins import join_lookup
+from fluidledger.operators.joins import as_lookup, join_lookup
 from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.ingredients import is_disclosed
 from fluidledger.schema import CAS, JOB, PURPOSE, WELL
-from fluidledger.sources.scratch import materialize
+from fluidledger.sources.scratch import materialize, materialize_measured
 from fluidledger.sources.tables import empty_table
 
-_SCHEMA = "cas_set string, set_size int, jobs bigint, support double"
+_EXTENSIONS = "items array<string>, next array<struct<item: string, jobs: bigint>>"
 
 
 def frequent_sets(clean: DataFrame, min_percent: int = 2, min_jobs: int = 20) -> DataFrame:
     """Every set of two or more disclosed additives that meets both thresholds, with its support.
 
-    A chemical that is rare on its own is in no frequent set. Dropping those first bounds a job's
-    list by the number of frequent chemicals, however many rows the job has.
+    Sets grow by one chemical per pass. A row holds a frequent set (`items`), the chemicals that may
+    still join it (`rest`) and the number of `jobs` that are alike in both. Every count is a partial
+    aggregate that can spill, so a chemical that all jobs use is counted by all tasks.
     """
     additives = computed_once(clean, *JOB, PURPOSE, CAS).where(
         F.isnotnull(PURPOSE) & is_disclosed()
@@ -28,18 +30,51 @@ def frequent_sets(clean: DataFrame, min_percent: int = 2, min_jobs: int = 20) ->
     uses = materialize(additives.select(*JOB, CAS).distinct())
     jobs = uses.select(*JOB).distinct().count()
     needed = max(min_jobs, -(-jobs * min_percent // 100))
-    if needed > jobs:
-        return empty_table(clean.sparkSession, _SCHEMA)
 
+    levels = [empty_table(clean.sparkSession, _EXTENSIONS)]
+    growing = _baskets(uses, needed)
+    while True:
+        alike = growing.groupBy("items", "rest").agg(F.sum("jobs").alias("jobs"))
+        alike, seen = materialize_measured(alike, jobs=F.sum("jobs"))
+        if (seen["jobs"] or 0) < needed:
+            break
+        extensions = as_lookup(_frequent_extensions(alike, needed))
+        levels.append(extensions.table)
+        growing = _grown(join_lookup(alike, extensions, ["items"], "inner", "xxhash64(rest)"))
+
+    found = reduce(DataFrame.union, levels).where("size(items) > 0").select("*", F.inline("next"))
+    members = F.sort_array(F.array_append("items", F.col("item")))
+    return found.select(
+        F.array_join(members, " + ").alias("cas_set"),
+        F.size(members).alias("set_size"),
+        "jobs",
+        F.try_divide("jobs", F.lit(jobs)).alias("support"),
+    )
+
+
+def _baskets(uses: DataFrame, needed: int) -> DataFrame:
+    """Each job's frequent chemicals, rarest first, so that the common ones make equal remainders.
+
+    A chemical that is rare on its own is in no frequent set. Dropping those first bounds a job's
+    list by the number of frequent chemicals, however many rows the job has.
+    """
     common = uses.groupBy(CAS).count().where(F.col("count") >= needed)
-    kept = F.collect_list(F.when(F.isnotnull("count"), F.col(CAS))).alias("items")
-    marked = join_lookup(uses, common, [CAS], place=f"xxhash64({WELL}, start_date)")
-    baskets = marked.groupBy(*JOB).agg(kept)
-    # Half a job below the threshold, so that rounding the fraction up gives exactly `needed`.
-    found = FPGrowth(minSupport=(needed - 0.5) / jobs).fit(baskets).freqItemsets
-    return found.where(F.size("items") >= 2).select(
-        F.array_join(F.sort_array("items"), " + ").alias("cas_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("jobs"),
-        (F.col("freq") / jobs).alias("support"),
+    marked = join_lookup(uses, common, [CAS], "inner", f"xxhash64({WELL}, start_date)")
+    ordered = F.sort_array(F.collect_list(F.struct("count", CAS)))[CAS]
+    baskets = marked.groupBy(*JOB).agg(ordered.alias("rest"))
+    return baskets.selectExpr("CAST(array() AS array<string>) AS items", "rest", "1L AS jobs")
+
+
+def _frequent_extensions(alike: DataFrame, needed: int) -> DataFrame:
+    """For each set, the chemicals that may come `next`, with the jobs of the larger set."""
+    counted = alike.withColumn("item", F.explode("rest")).groupBy("items", "item")
+    frequent = counted.agg(F.sum("jobs").alias("jobs")).where(F.col("jobs") >= needed)
+    return frequent.groupBy("items").agg(F.collect_list(F.struct("item", "jobs")).alias("next"))
+
+
+def _grown(extensible: DataFrame) -> DataFrame:
+    viable = extensible.selectExpr("items", "array_intersect(rest, next.item) AS rest", "jobs")
+    placed = viable.selectExpr("*", "posexplode(rest) AS (place, item)")
+    return placed.where("place + 1 < size(rest)").selectExpr(
+        "array_append(items, item) AS items", "slice(rest, place + 2, size(rest)) AS rest", "jobs"
     )

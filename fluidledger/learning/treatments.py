@@ -7,10 +7,10 @@ from functools import partial
 from typing import Any
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fluidledger.learning.flags import with_flags
 from fluidledger.operators.joins import join_lookup
 from fluidledger.operators.projection import computed_once
 from fluidledger.operators.ranking import top
@@ -86,8 +86,7 @@ def _assign(recipes: DataFrame, k: int) -> DataFrame:
     if measured["count"] <= k:
         each = top(recipes, k, [F.col("recipe")])
         return each.selectExpr("recipe", "weight", "rank - 1 AS cluster")
-    encoder = CountVectorizer(inputCol="recipe", outputCol="features", binary=True)
-    vectors = encoder.fit(recipes).transform(recipes)
+    vectors = with_flags(recipes, "recipe", "features")
     starts = [
         KMeans(k=k, seed=seed, weightCol="weight", predictionCol="cluster") for seed in _SEEDS
     ]

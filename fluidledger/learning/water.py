@@ -6,30 +6,30 @@ logarithm. No volume, weight or concentration is an input.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fluidledger.learning.flags import with_flags
 from fluidledger.learning.holdout import Predictions, held_out_mean, scored, split_of
 from fluidledger.preparation.amounts import job_water
 from fluidledger.schema import DEPTH, JOB, PURPOSE
 from fluidledger.sources.scratch import materialize_measured
 
-# Purposes are hashed into this many slots, which bounds both a job's list and the model.
-_PURPOSE_SLOTS = 512
 _RIDGE = 0.01
+# Beyond this logarithm, either way, an estimate would leave the range of a double.
+_LARGEST_LOG = 700.0
 
 
 def predict_water(clean: DataFrame) -> Predictions:
     """Every job with its filed `water_m3` and a positive `predicted_m3`."""
-    slot = F.when(F.isnotnull(PURPOSE), F.pmod(F.xxhash64(F.lower(PURPOSE)), F.lit(_PURPOSE_SLOTS)))
     designs = clean.groupBy(*JOB).agg(
         F.min("row_no").alias("first_row_no"),
         job_water().alias("water_m3"),
         F.log(F.max("number_of_stages")).alias("stages"),
         F.log(F.max(DEPTH)).alias("depth"),
-        F.collect_set(slot).alias("purposes"),
+        F.collect_set(F.lower(PURPOSE)).alias("purposes"),
     )
     target = F.when(F.col("split") == "train", F.log("water_m3"))
     jobs, seen = materialize_measured(
@@ -42,10 +42,9 @@ def predict_water(clean: DataFrame) -> Predictions:
         estimated = jobs.withColumn("prediction", F.lit(seen["most"]).cast("double"))
     else:
         estimated = _regress(jobs)
-    # An estimate stays within what training saw, whatever nonsense a job's design holds.
-    bounded = F.least(F.greatest("prediction", F.lit(seen["least"])), F.lit(seen["most"]))
+    finite = F.signum("prediction") * F.least(F.abs("prediction"), F.lit(_LARGEST_LOG))
     rows = estimated.select(
-        "first_row_no", *JOB, "split", "water_m3", F.exp(bounded).alias("predicted_m3")
+        "first_row_no", *JOB, "split", "water_m3", F.exp(finite).alias("predicted_m3")
     )
     return scored(
         "water model",
@@ -73,11 +72,8 @@ def _regress(jobs: DataFrame) -> DataFrame:
     }
     numbers = {f"{name}_or_zero": F.coalesce(value, F.lit(0.0)) for name, value in inputs.items()}
     numbers |= {f"{name}_missing": value.isNull().cast("double") for name, value in inputs.items()}
-    flags = HashingTF(
-        inputCol="purposes", outputCol="flags", numFeatures=_PURPOSE_SLOTS, binary=True
-    )
     assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
-    features = assembler.transform(flags.transform(jobs.withColumns(numbers)))
+    features = assembler.transform(with_flags(jobs, "purposes", "flags").withColumns(numbers))
     regression = LinearRegression(labelCol="target", regParam=_RIDGE, solver="normal")
     return regression.fit(features.where("split = 'train'")).transform(features)
 

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fluidledger.learning import queries
+from fluidledger.learning.combinations import frequent_sets
+from fluidledger.learning.flags import with_flags
 from fluidledger.learning.formations import predict_formations
 from fluidledger.learning.purposes import predict_purposes
 from fluidledger.learning.treatments import cluster_jobs
@@ -143,3 +145,30 @@ def test_every_example_gets_an_answer_and_no_input_gives_none(spark, tmp_path, q
     assert values and all(isinstance(value, str) or 0 <= value < math.inf for value in values)
     nothing = query(spark, write_tables(tmp_path / "empty"))
     assert nothing.isEmpty() and nothing.dtypes == answers.dtypes
+
+
+def test_every_name_gets_a_flag_of_its_own_or_the_fit_is_refused(spark):
+    lists = spark.range(700).selectExpr("array(string(id)) AS names")
+    flagged = with_flags(lists, "names", "flags").collect()
+    assert len({row.flags.indices[0] for row in flagged}) == 700
+    with pytest.raises(ValueError, match="700 different"):
+        with_flags(lists, "names", "flags", most_names=699)
+
+
+def test_a_job_larger_than_any_in_training_is_estimated_larger(spark, tmp_path):
+    jobs = [filing(well=f"{n}1", number_of_stages=str(n), water=f"{n}00") for n in range(1, 21)]
+    jobs += [filing(well="10", number_of_stages="400", water="40000")]
+    jobs += [filing(well="20", number_of_stages="10", water="1000000")]
+    found = queries.implausible_water_volumes(spark, write_tables(tmp_path, disclosures=jobs))
+    assert rows_of(found, "well_licence_number") == [("20",)]
+
+
+def test_frequent_sets_are_counted_by_jobs(spark_at_scale):
+    baskets = ["abc", "abc", "abcd", "ab", "ad", "e"]
+    rows = [filing(well=str(n), cas=cas) for n, held in enumerate(baskets, 1) for cas in held * 2]
+    assert rows_of(frequent_sets(clean(spark_at_scale, rows), min_jobs=3)) == [
+        ("a + b", 2, 4, 4 / 6),
+        ("a + b + c", 3, 3, 0.5),
+        ("a + c", 2, 3, 0.5),
+        ("b + c", 2, 3, 0.5),
+    ]
