@@ -39,19 +39,24 @@ def as_baseline() -> Column:
     return F.when(F.isnotnull("header_row"), saved)
 
 
-def save_baselines(profiles: DataFrame, path: str, source: str) -> None:
-    """Add the profiles of files that have a header to a JSON folder, numbered in download order."""
+def save_baselines(profiles: DataFrame, path: str, source: str) -> DataFrame:
+    """Add the profiles of files that have a header to a JSON folder, numbered in download order.
+
+    Returns those that this call saved, as they are loaded back.
+    """
     if is_parquet(path):
         raise ValueError(f"baselines are saved as JSON, but {path} is a Parquet table")
-    saved_before = load_baselines(profiles.sparkSession, path).agg(F.max("baseline_no")).scalar()
+    spark = profiles.sparkSession
+    saved_before = load_baselines(spark, path).agg(F.max("baseline_no")).first()[0] or 0
     readable = profiles.where(F.isnotnull("header_row")).select(
         "file_id", "header_row", "column_titles", as_baseline().alias("baseline")
     )
     numbered(readable, "number", ["file_id"]).select(
-        (F.coalesce(saved_before, F.lit(0)) + F.col("number")).alias("baseline_no"),
+        (saved_before + F.col("number")).alias("baseline_no"),
         F.localtimestamp().alias("checked_at"),
         F.format_string("%s (file %d)", F.lit(source), "file_id").alias("source_file"),
         "header_row",
         "column_titles",
         "baseline.*",
     ).write.json(path, mode="append", ignoreNullFields=False)
+    return load_baselines(spark, path).where(F.col("baseline_no") > saved_before)

@@ -78,18 +78,16 @@ def save_source_baseline(
     """Save each download's profile as a JSON baseline, and return the profiles as loaded back."""
     output = output or f"{scratch_folder(spark, 'baselines')}/json"
     source = table_path(data_dir, "export_lines")
-    save_baselines(profile.profiles(_lines(spark, data_dir)), output, source)
+    saved = save_baselines(profile.profiles(_lines(spark, data_dir)), output, source)
     rates = [F.col(f"null_rates.{field}").alias(f"{field}_null_rate") for field in CRITICAL_FIELDS]
-    return load_baselines(spark, output).select(
-        "file_id", "header_row", "column_titles", "row_count", *rates, "file_hash"
-    )
+    return saved.select("file_id", "header_row", "column_titles", "row_count", *rates, "file_hash")
 
 
 def export_read_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What reading each download keeps and drops, and which unexpected titles it meets."""
+    """Whether each download is readable, what reading keeps and drops, and its extra titles."""
     return Exports(_lines(spark, data_dir)).report()
 
 
 def export_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that downloads hold under titles outside the 24 standard columns."""
+    """The values that downloads hold outside the 24 standard columns, repeated titles too."""
     return Exports(_lines(spark, data_dir)).extra_columns()

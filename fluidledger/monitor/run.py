@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fluidledger.monitor import checks
 from fluidledger.monitor.baselines import baseline_in_force, load_baselines, save_baselines
-from fluidledger.monitor.profile import profiles
+from fluidledger.monitor.profile import profiles, unknown_suppliers
+from fluidledger.sources.exports import Exports
 from fluidledger.sources.lines import read_lines
 from fluidledger.sources.scratch import materialize
 from fluidledger.sources.tables import read_supplier_map
@@ -21,11 +22,18 @@ class SourceDriftError(RuntimeError):
 
 @dataclass(frozen=True)
 class MonitorResult:
-    """The lines that were checked, the profile of each file, and the findings."""
+    """The lines that were checked, each file's profile, the findings, and the map in use."""
 
     lines: DataFrame
     profiles: DataFrame
     findings: DataFrame
+    supplier_map: DataFrame
+
+    def unmatched_suppliers(self) -> DataFrame:
+        """Per file, the names to add to the map and their rows. Reads the lines only if any are."""
+        any_unknown = not self.profiles.where("unknown_suppliers > 0").isEmpty()
+        lines = self.lines.where(F.lit(any_unknown))
+        return unknown_suppliers(Exports(lines, header_line=None), self.supplier_map)
 
     def problems(self) -> DataFrame:
         """The findings of the files that didn't pass."""
@@ -63,9 +71,8 @@ def check_downloads(
         raise ValueError("saving a baseline needs a baseline folder")
     lines = read_lines(spark, downloads)
     baseline = baseline_in_force(load_baselines(spark, baselines))
-    files = materialize(
-        profiles(lines, read_supplier_map(spark, supplier_map)).withColumn("baseline", baseline)
-    )
+    known = read_supplier_map(spark, supplier_map)
+    files = materialize(profiles(lines, known).withColumn("baseline", baseline))
     if save:
         save_baselines(files, baselines, downloads)
-    return MonitorResult(lines, files, checks.findings(files))
+    return MonitorResult(lines, files, checks.findings(files), known)

@@ -1,5 +1,5 @@
 -- uses: header_titles, export_titles
-SELECT file_id, title, min(place) AS place
-FROM header_titles ANTI JOIN export_titles USING (title)
-WHERE header_line = 7
-GROUP BY ALL
+SELECT file_id, title, place
+FROM (SELECT DISTINCT file_id, title, place FROM header_titles WHERE header_line = 7)
+LEFT JOIN export_titles USING (title)
+QUALIFY expected_place IS NULL OR place > min(place) OVER (PARTITION BY file_id, title)

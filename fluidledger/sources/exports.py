@@ -6,6 +6,7 @@ same scan, and a broken one affects no other.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,30 +82,52 @@ class Exports:
         return filled.select("file_id", F.col("line_no").alias("row_no"), *_standard_columns())
 
     def extra_columns(self) -> DataFrame:
-        """The values of columns with unexpected titles, one row each; unnamed ones are dropped."""
-        title = F.col("title")
-        value = F.get("fields", (F.array_position("titles", title) - 1).cast("int"))
+        """The values under unexpected and repeated titles, one row each, with the column's `place`.
+
+        Places count from 1. Unnamed columns are dropped.
+        """
         # Most files have no such column, and their lines needn't be split.
-        widened = self.headers.table.where(F.size(_unexpected_titles()) > 0)
+        widened = self.headers.table.where(F.size(_extra_titles()) > 0)
         files = Lookup(widened, self.headers.small)
         lines = join_lookup(self.lines, files, ["file_id"], "left_semi", place="line_no")
-        rows = self._body(lines).where("is_data")
-        cells = rows.withColumn("title", F.explode(_unexpected_titles()))
-        return cells.select("file_id", "line_no", title, _as_read(value).alias("value"))
+        cells = self._body(lines).where("is_data").select("*", F.inline(_extra_titles()))
+        value = _as_read(F.get("fields", F.col("place") - 1))
+        return cells.select("file_id", "line_no", "place", "title", value.alias("value"))
+
+    def unexpected_titles(self) -> DataFrame:
+        """Per file whose header has a licence column: the titles of its `extra_columns`."""
+        readable = self.headers.table.where(F.array_contains("titles", HEADER_MARKER))
+        return readable.select("file_id", _extra_titles()["title"].alias("unexpected_titles"))
 
     def report(self) -> DataFrame:
-        """Per file: its data rows, the blank and footer lines dropped, and unexpected titles."""
-        blank = strip(F.col("line")) == ""
+        """Per file: its `status`, data rows, dropped lines by kind, and unexpected titles.
+
+        A file whose header isn't in its place, or isn't delimited as expected, is 'UNREADABLE', and
+        so are all its lines with text. In an 'OK' file, a dropped line with several fields is an
+        unreadable row, and any other text a footer.
+        """
+        blank, dropped = strip(F.col("line")) == "", ~F.col("is_data")
+        is_row = F.size("fields") > 1
+        files = self.lines.groupBy("file_id").agg(F.count_if(~blank).alias("text_lines"))
         counts = self._body(self.lines).groupBy("file_id").agg(
             F.count_if("is_data").alias("data_rows"),
-            F.count_if(~F.col("is_data") & blank).alias("blank_lines"),
-            F.count_if(~F.col("is_data") & ~blank).alias("footer_lines"),
+            F.count_if(dropped & blank).alias("blank_lines"),
+            F.count_if(dropped & ~blank & ~is_row).alias("footer_lines"),
+            F.count_if(dropped & is_row).alias("unreadable_lines"),
         )
-        titles = self.headers.table.select(
-            "file_id", _unexpected_titles().alias("unexpected_titles")
+        readable = F.isnotnull("unexpected_titles")
+
+        def counted(name: str, otherwise: Column | int = 0) -> Column:
+            return F.when(readable, F.coalesce(name, F.lit(0))).otherwise(otherwise).alias(name)
+
+        judged = files.join(counts, "file_id", "left")
+        return judged.join(self.unexpected_titles(), "file_id", "left").select(
+            "file_id",
+            F.when(readable, "OK").otherwise("UNREADABLE").alias("status"),
+            *map(counted, ("data_rows", "blank_lines", "footer_lines")),
+            counted("unreadable_lines", F.col("text_lines")),
+            "unexpected_titles",
         )
-        files = self.lines.select("file_id").distinct()
-        return files.join(counts, "file_id", "left").fillna(0).join(titles, "file_id", "left")
 
     def _body(self, lines: DataFrame) -> DataFrame:
         """The lines below a header, split into `fields` and marked `is_data` or not."""
@@ -114,19 +137,43 @@ class Exports:
         return joined.where("line_no > header_row").withColumn("is_data", is_data)
 
 
-def read_disclosures(spark: SparkSession, path: str) -> DataFrame:
-    """Raw disclosures from a Parquet table or from one export file, whose lines give the order."""
+@dataclass(frozen=True)
+class Source:
+    """Raw disclosures, the titles of other columns beside them, and those columns' values.
+
+    `extra_columns` has `row_no`, `title` and `value`, and is None if there are no such titles.
+    """
+
+    rows: DataFrame
+    unexpected_titles: list[str]
+    extra_columns: DataFrame | None
+
+
+def open_source(spark: SparkSession, path: str) -> Source:
+    """A Parquet table of raw rows or one export file, whose lines give the order."""
     if is_parquet(path):
-        return read_parquet(spark, "disclosures", path)
+        rows, as_stored = read_parquet(spark, "disclosures", path), spark.read.parquet(path)
+        titles = [title for title in as_stored.columns if title not in rows.columns]
+        texts = [F.col(f"`{title}`").cast("string").alias(title) for title in titles]
+        extra = as_stored.unpivot("row_no", texts, "title", "value") if titles else None
+        return Source(rows, titles, extra)
+    exports = Exports(read_lines(spark, path))
     of_data = F.when(is_licence(F.col(WELL)), F.col("file_id"))
     rows, found = materialize_measured(
-        Exports(read_lines(spark, path)).disclosures(), first=F.min(of_data), last=F.max(of_data)
+        exports.disclosures(), first=F.min(of_data), last=F.max(of_data)
     )
     if found["first"] is None:
         raise ValueError(f"{path} has no data rows below a header on line {HEADER_LINE}")
     if found["first"] != found["last"]:
         raise ValueError(f"{path} holds several downloads, and each is a full copy of the source")
-    return rows.drop("file_id")
+    _, titles = exports.unexpected_titles().where(F.col("file_id") == found["first"]).first()
+    extra = exports.extra_columns().selectExpr("line_no AS row_no", "title", "value")
+    return Source(rows.drop("file_id"), titles, extra if titles else None)
+
+
+def read_disclosures(spark: SparkSession, path: str) -> DataFrame:
+    """Only the raw rows of `open_source`."""
+    return open_source(spark, path).rows
 
 
 def _field(name: str) -> Column:
@@ -142,5 +189,11 @@ def _standard_columns() -> tuple[Column, ...]:
     return tuple(_as_read(_field(name)).alias(name) for name in FIELDS)
 
 
-def _unexpected_titles() -> Column:
-    return F.array_except(F.array_remove("titles", ""), expected_titles())
+def _extra_titles() -> Column:
+    """(place, title) of each named column that no standard field is read from."""
+    placed = F.transform(
+        "titles", lambda title, i: F.struct((i + 1).alias("place"), title.alias("title"))
+    )
+    return F.filter(
+        placed, lambda one: (one.title != "") & ~F.array_contains("places", one.place - 1)
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -46,13 +47,19 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last written."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def signature(spark: SparkSession, path: str | None) -> str:
     """Text that changes when a file is replaced or a folder gains, loses or resizes a file."""
     if path is None or not exists(spark, path):
         return "missing"
     system, location = _locate(spark, path)
     content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
+    modified = modified_millis(spark, path)
     return f"{path} files={content.getFileCount()} bytes={content.getLength()} modified={modified}"
 
 
@@ -88,6 +95,22 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     publish(spark, draft, path)
 
 
+def concatenate(spark: SparkSession, pieces: Sequence[str], path: str) -> bool:
+    """Join files into a new one in the same folder; False if the file system has no such call."""
+    system, target = _locate(spark, path)
+    if system.getUri().getScheme() == "file":
+        system = system.getRawFileSystem()
+    if not system.hasPathCapability(target, "fs.capability.paths.concat"):
+        return False
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    sources = spark.sparkContext._gateway.new_array(path_class, len(pieces))
+    for place, piece in enumerate(pieces):
+        sources[place] = path_class(piece)
+    system.create(target, False).close()
+    system.concat(target, sources)
+    return True
+
+
 class TemporaryFolder:
     """A folder of a new name under `parent`; it goes when the application ends, if not before."""
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -11,17 +14,46 @@ from fluidledger.sources import filesystem
 from fluidledger.sources.scratch import materialize
 from fluidledger.sources.tables import is_parquet, read_parquet
 
-# About a gigabyte of export text, which is as much as one task should write.
-LINES_PER_FILE = 4_000_000
+# About 128 MB of export text, which is as much as one task should write.
+LINES_PER_PIECE = 500_000
 
 _SPLIT = ("path", "split_start")
+_NUMBERED_FOLDER = r"/file_id=(-?\d+)/"
+_PIECE_NAME = r"/from-line-(\d+)-in-(\d+)-pieces\.txt$"
+_FOLDERS_AND_ESCAPES = r"^.*/|%[0-9A-Fa-f]{2}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a landed file, of all files under a folder, or of a Parquet table of lines."""
     if is_parquet(path):
         return read_parquet(spark, "export_lines", path)
-    return number_lines(scan_text(spark.read, filesystem.require(spark, path)))
+    files = landed_files(spark, filesystem.require(spark, path))
+    return number_lines(scan_text(spark.read, path), empty_files(spark, files))
+
+
+def landed_files(spark: SparkSession, path: str) -> list[str]:
+    """The URIs of the files under a path, or ValueError if they don't all tell their order alike.
+
+    A serial number, a date in a name and a modification time can't be compared with each other.
+    """
+
+    def ordering(uri: str) -> str:
+        if re.search(_NUMBERED_FOLDER, uri):
+            return "by folder"
+        form = re.sub("[0-9]+", "0", re.sub(_FOLDERS_AND_ESCAPES, "", uri))
+        return form.rpartition("0")[0].lower() if "0" in form else "by time"
+
+    files = sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles())
+    examples = list({ordering(uri): uri for uri in files}.values())
+    if len(examples) > 1:
+        raise ValueError(f"can't tell which is newer, name them alike: {examples[:2]}")
+    return files
+
+
+def empty_files(spark: SparkSession, files: list[str]) -> list[str]:
+    """Those of the `landed_files` that have no bytes, and so no line that a scan could show."""
+    whole = (uri for uri in files if not re.search(_PIECE_NAME, uri))
+    return [uri for uri in whole if not filesystem.size_in_bytes(spark, unquote(uri))]
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -36,20 +68,27 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
+def number_lines(scanned: DataFrame, empty: list[str]) -> DataFrame:
     """Give the lines of `scan_text` their download and their place in it.
 
     Many tasks read one large file, so each numbers its own split, and the lengths of the splits
     before it are added afterwards. The scan is stored in between, since a second one might be
-    split differently.
+    split differently. Each of the `empty` files counts as one blank line, so that it is judged.
 
     `file_id` is N for a file in a folder `file_id=N`, else the digits of its name (20260326 for
-    `summary_2026-03-26.csv`), else its modification time. Two files may not share one.
+    `summary_2026-03-26.csv`), else its modification time. Two files may not share one, and a
+    download in pieces must have them all.
     """
+    spark = scanned.sparkSession
+    if empty:
+        blanks = [(uri, 0, filesystem.modified_millis(spark, unquote(uri)), "") for uri in empty]
+        scanned = scanned.union(spark.createDataFrame(blanks, scanned.schema))
     stored = materialize(scanned.withColumn("serial", F.monotonically_increasing_id()))
     splits = as_lookup(_placed_splits(stored))
-    if clash := splits.table.where("path != first_path").first():
-        raise ValueError(f"{clash.first_path} and {clash.path} are both download {clash.file_id}")
+    if bad := splits.table.where("path != first_path OR missing_pieces > 0").first():
+        if bad.path != bad.first_path:
+            raise ValueError(f"{bad.first_path} and {bad.path} are both download {bad.file_id}")
+        raise ValueError(f"download {bad.file_id} lacks {bad.missing_pieces} of its pieces")
     return join_lookup(stored, splits, _SPLIT, "inner", place="serial").select(
         "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
     )
@@ -57,38 +96,66 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 def _placed_splits(lines: DataFrame) -> DataFrame:
     """Each split's download, and the `shift` from its serial numbers to line numbers."""
+
+    def number_in(pattern: str, group: int) -> Column:
+        return F.regexp_extract("path", pattern, group).try_cast("bigint")
+
     splits = lines.groupBy(*_SPLIT, "modified").agg(
         F.min("serial").alias("first_serial"), F.count("*").alias("lines")
     )
-    folder_id = F.regexp_extract("path", r"/file_id=(-?\d+)/", 1).try_cast("bigint")
-    name_digits = F.regexp_replace("path", r"^.*/|%\p{XDigit}{2}|\D", "").try_cast("bigint")
-    continued_at = F.regexp_extract("path", r"/first_line=(\d+)/", 1).try_cast("bigint")
-    first_line = F.coalesce(continued_at, F.lit(0))
+    name_digits = F.regexp_replace("path", rf"{_FOLDERS_AND_ESCAPES}|\D", "").try_cast("bigint")
+    file_id = F.coalesce(number_in(_NUMBERED_FOLDER, 1), name_digits, "modified")
+    first_line = F.coalesce(number_in(_PIECE_NAME, 1), F.lit(0))
     in_file_order = Window.partitionBy("path").orderBy("split_start")
     earlier = F.sum("lines").over(in_file_order) - F.col("lines")
-    return splits.withColumn("file_id", F.coalesce(folder_id, name_digits, "modified")).select(
+    pieces = F.count_if(F.col("split_start") == 0).over(Window.partitionBy("file_id"))
+    return splits.withColumn("file_id", file_id).select(
         *_SPLIT,
         "file_id",
         (first_line + earlier - F.col("first_serial")).alias("shift"),
+        (number_in(_PIECE_NAME, 2) - pieces).alias("missing_pieces"),
         F.min("path").over(Window.partitionBy("file_id", first_line)).alias("first_path"),
     )
 
 
-def land_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Restore archived lines to a new folder, as one text file per download under `file_id=N/`.
+def land_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+    """Restore archived lines to a folder, as one text file per download under `file_id=N/`.
 
-    Only a download too long for one task continues in further files, named by their first line.
-    A line that the archive lacks is written as a blank one, so that the others keep their place.
+    Tasks write a download in pieces, which the file system then joins; where it can't, the pieces
+    stay, named by how many they are. Either way the download's folder appears in one step. A line
+    that the archive lacks is written as a blank one, so that the others keep their place.
     """
-    line_no = F.col("line_no")
+    spark, line_no = lines.sparkSession, F.col("line_no")
+    draft = filesystem.TemporaryFolder(spark, folder, "_draft")
     piece = ("file_id", "first_line")
     previous = F.lag(line_no).over(Window.partitionBy(*piece).orderBy(line_no))
     missing = (line_no - F.coalesce(previous + 1, "first_line")).cast("int")
     (
-        lines.withColumn("first_line", line_no - line_no % lines_per_file)
+        lines.withColumn("first_line", line_no - line_no % lines_per_piece)
         .withColumn("text", F.concat(F.repeat(F.lit("\n"), missing), "line"))
         .sortWithinPartitions(*piece, line_no)
         .select(*piece, "text")
         .write.partitionBy(*piece)
-        .text(folder)
+        .option("maxRecordsPerFile", 0)
+        .text(f"{draft.path}/pieces")
     )
+    for download in filesystem.children(spark, f"{draft.path}/pieces"):
+        if download.startswith("file_id="):
+            assembled = _assemble(spark, f"{draft.path}/pieces/{download}")
+            filesystem.publish(spark, assembled, f"{folder}/{download}")
+    draft.remove()
+
+
+def _assemble(spark: SparkSession, written: str) -> str:
+    """Gather the pieces that tasks wrote for one download, and return the finished folder."""
+    starts = sorted(int(name.partition("=")[2]) for name in filesystem.children(spark, written))
+    pieces = [f"{written}/apart/from-line-{start}-in-{len(starts)}-pieces.txt" for start in starts]
+    for start, piece in zip(starts, pieces):
+        task_folder = f"{written}/first_line={start}"
+        [name] = (name for name in filesystem.children(spark, task_folder) if name.endswith(".txt"))
+        filesystem.publish(spark, f"{task_folder}/{name}", piece)
+    whole = pieces[0] if len(pieces) == 1 else f"{written}/apart/whole"
+    if len(pieces) > 1 and not filesystem.concatenate(spark, pieces, whole):
+        return f"{written}/apart"
+    filesystem.publish(spark, whole, f"{written}/whole/export.txt")
+    return f"{written}/whole"

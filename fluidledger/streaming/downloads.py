@@ -9,12 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from fluidledger.monitor.baselines import as_baseline, baseline_in_force, load_baselines
 from fluidledger.monitor.checks import findings
 from fluidledger.monitor.profile import profiles
-from fluidledger.sources.lines import number_lines, scan_text
+from fluidledger.sources.lines import empty_files, landed_files, number_lines, scan_text
 from fluidledger.sources.scratch import materialize
 from fluidledger.sources.store import Store
-from fluidledger.sources.tables import read_supplier_map
+from fluidledger.sources.tables import empty_table, read_supplier_map
 from fluidledger.streaming.sink import arriving_files, start_into_store
 
+_FINDINGS = (
+    "file_id bigint, check_name string, subject string, baseline_file_id bigint, expected double,"
+    " actual double, message string"
+)
+
+
+def no_findings(spark: SparkSession) -> DataFrame:
+    """The stream's `findings` before any download has landed."""
+    return empty_table(spark, _FINDINGS)
+
 
 def start_source_monitor(
     spark: SparkSession,
@@ -27,14 +37,17 @@ def start_source_monitor(
     """Append the findings of each landed export to `findings`, and roll `baseline` forward.
 
     Downloads must land whole and in order. Every one with a header becomes the next one's
-    baseline, whether it passed or not; `baselines` serves until the first of them.
+    baseline, whether it passed or not; `baselines` serves until the first of them. A download that
+    lacks a piece, or gets more lines after it was judged, stops the stream with an error.
     """
 
     def write(store: Store, scanned: DataFrame) -> None:
-        files = profiles(number_lines(scanned), read_supplier_map(spark, supplier_map))
+        judged_empty = store.notes.get("empty_files", [])
+        empty = sorted(set(empty_files(spark, landed_files(spark, landing))) - set(judged_empty))
+        store.notes["empty_files"] = judged_empty + empty
+        files = profiles(number_lines(scanned, empty), read_supplier_map(spark, supplier_map))
         carried = baseline_in_force(load_baselines(spark, baselines))
         if store.has("findings"):
-            files = files.join(store.read("findings"), "file_id", "left_anti")
             carried = F.coalesce(store.read("baseline").scalar(), carried)
         # This window sees one short row for each download that has landed since the last batch.
         before = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -47,6 +60,8 @@ def start_source_monitor(
         )
         newest = checked.select(F.col("own").alias("profile"))
         if store.has("baseline"):
+            if late := checked.join(store.read("findings"), "file_id", "left_semi").first():
+                raise ValueError(f"more of download {late.file_id} landed after it was judged")
             newest = newest.unionByName(store.read("baseline"))
         store.append("findings", findings(checked, "baseline_file_id"))
         store.write("baseline", newest.agg(F.max_by("profile", "profile.file_id").alias("profile")))

@@ -64,10 +64,23 @@ def test_exit_status_tells_passed_from_failed_from_missing(spark, tmp_path, supp
     downloads = land(tmp_path / "landed", f1=(3, 0))
     assert cli.main(["monitor", downloads, "--supplier-map", supplier_map]) == 0
     assert cli.main(["monitor", downloads]) == 1
-    assert "UNMATCHED_SUPPLIERS" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "UNMATCHED_SUPPLIERS" in shown and "not in the supplier map\tACME\t3 row(s)" in shown
     assert cli.main(["monitor", f"{tmp_path}/nowhere"]) == 2
 
 
+def test_a_download_of_no_bytes_fails(spark, tmp_path, supplier_map, capsys):
+    downloads = land(tmp_path / "landed", f1=(3, 0))
+    (tmp_path / "landed" / "f2.txt").touch()
+    assert cli.main(["monitor", downloads, "--supplier-map", supplier_map]) == 1
+    assert "2\tHEADER_MISSING" in capsys.readouterr().out
+
+
+def test_saving_twice_gives_the_same_profiles(spark, sample_dir, tmp_path):
+    first = rows_of(queries.save_source_baseline(spark, sample_dir, f"{tmp_path}/saved"))
+    assert rows_of(queries.save_source_baseline(spark, sample_dir, f"{tmp_path}/saved")) == first
+
+
 def test_hashes_are_equal_exactly_for_repeated_downloads(spark, sample_dir):
     repeats = queries.detect_repeated_downloads(spark, sample_dir)
     files = repeats.join(queries.save_source_baseline(spark, sample_dir), "file_id").collect()
