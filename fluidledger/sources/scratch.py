@@ -6,7 +6,6 @@ A written table cuts lineage, outlives any executor, and tells later steps its t
 from __future__ import annotations
 
 import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,14 +19,14 @@ _made_in_scope: ContextVar[list[filesystem.TemporaryFolder]] = ContextVar("made_
 
 
 def _scratch_root(spark: SparkSession) -> str:
+    """The checkpoint folder. On a single machine that names none, the warehouse folder will do."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fluidledger-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +21,6 @@ _CSV_TITLES = {
     },
 }
 
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 512 * 1024
-_RUN_ROWS = 4096
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a raw table."""
@@ -53,21 +47,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, name, table_path(data_dir, name))
 
 
-def on_all_cores(raw: DataFrame) -> DataFrame:
-    """Spread a raw table over the cores before all of its columns are cleaned.
-
-    A file of a few megabytes is one or two splits, yet holds enough rows to keep every core busy,
-    so it is dealt out in runs of neighbouring rows. A larger table is never shuffled for this.
-    """
-    spark, files = raw.sparkSession, raw.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    size = filesystem.size_in_bytes(spark, unquote(files[0])) if len(files) == 1 else 0
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size > cores * _SMALLEST_SPLIT // 2:
-        return raw
-    return raw.repartitionById(tasks, F.expr(f"int(pmod(row_no div {_RUN_ROWS}, {tasks}))"))
-
-
 def read_lookup(spark: SparkSession, name: str, path: str) -> DataFrame:
     """A raw lookup, from a Parquet table or from the single file that its publisher provides."""
     if is_parquet(path):
@@ -87,7 +66,9 @@ def read_supplier_map(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def _read_titled_csv(spark: SparkSession, path: str, titles: dict[str, str]) -> DataFrame:
-    sheet = spark.read.csv(path, header=True, escape='"')
+    """A file is read in parallel splits, unless an open quote shows that records span lines."""
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    sheet = spark.read.csv(path, header=True, escape='"', multiLine=not open_quotes.isEmpty())
     found = {title.strip(): title for title in sheet.columns}
     if missing := [title for title in titles if title not in found]:
         raise ValueError(f"{path} lacks the columns {missing}")

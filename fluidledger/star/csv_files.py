@@ -24,39 +24,49 @@ _FORMAT = {
 def export_star_csv(star: Star, folder: str, compress_fact: bool = True) -> None:
     """Write `NAME.csv` folders of part files with headers; the fact's is `NAME.csv.gz`.
 
-    The export appears under `folder`, which must be new, only once all five tables are written.
+    Nothing appears under `folder` until all five tables are written. An earlier export there makes
+    way, so that reporting tools keep their paths; it is kept in `_replaced/`, which they skip.
     """
-    spark = star.spark
-    if filesystem.exists(spark, folder):
-        raise FileExistsError(f"an export needs a new folder: {folder}")
-    draft = f"{folder.rstrip('/')}.{uuid.uuid4().hex}.draft"
+    spark, folder, run = star.spark, folder.rstrip("/"), uuid.uuid4().hex
+    draft = filesystem.TemporaryFolder(spark, folder, "_draft")
     tables = star.tables
 
     def write(name: str) -> None:
         writer = tables[name].select(*STAR_TABLES[name]).write.options(**_FORMAT)
         if compress_fact and name == "fact_ingredients":
-            writer.csv(f"{draft}/{name}.csv.gz", compression="gzip")
+            writer.csv(f"{draft.path}/{name}.csv.gz", compression="gzip")
         else:
-            writer.csv(f"{draft}/{name}.csv")
+            writer.csv(f"{draft.path}/{name}.csv")
 
     run_together(spark, *(partial(write, name) for name in STAR_TABLES))
-    filesystem.publish(spark, draft, folder)
+    # All old tables go before any new one comes, so that no reader ever sees a mixture.
+    for name in filesystem.children(spark, folder):
+        if name.removesuffix(".gz") in (f"{table}.csv" for table in STAR_TABLES):
+            filesystem.publish(spark, f"{folder}/{name}", f"{folder}/_replaced/{run}/{name}")
+    for name in filesystem.children(spark, draft.path):
+        filesystem.publish(spark, f"{draft.path}/{name}", f"{folder}/{name}")
+    draft.remove()
 
 
 def load_star_csv(spark: SparkSession, folder: str) -> StoredStar:
-    """Load an export with fixed schemas, preferring a table's compressed form if both exist."""
+    """Load an export with fixed types, preferring a table's compressed form if both exist.
+
+    Columns are found by their titles, in any order. A missing one raises ValueError, and part
+    files of one table whose headers differ fail the read.
+    """
     # By default Spark reads "" as null too. Naming a null marker that no field holds prevents that.
     unused_marker = uuid.uuid4().hex
 
     def load(name: str) -> DataFrame:
         plain = f"{folder.rstrip('/')}/{name}.csv"
         path = f"{plain}.gz" if filesystem.exists(spark, f"{plain}.gz") else plain
-        reader = spark.read.schema(typed_schema(STAR_TABLES[name])).options(**_FORMAT)
-        return reader.csv(
-            filesystem.require(spark, path),
-            multiLine=True,
-            nullValue=unused_marker,
-            mode="FAILFAST",
-        )
-
-    return StoredStar({name: load(name) for name in STAR_TABLES})
+        reader = spark.read.options(**_FORMAT, multiLine=True, nullValue=unused_marker)
+        titles = reader.csv(filesystem.require(spark, path)).columns
+        if missing := [column for column in STAR_TABLES[name] if column not in titles]:
+            raise ValueError(f"{path} lacks the columns {missing}")
+        known = (title if title in STAR_TABLES[name] else f"`{title}`" for title in titles)
+        table = reader.csv(path, typed_schema(known), enforceSchema=False, mode="FAILFAST")
+        return table.select(*STAR_TABLES[name])
+
+    tables = run_together(spark, *(partial(load, name) for name in STAR_TABLES))
+    return StoredStar(dict(zip(STAR_TABLES, tables)))

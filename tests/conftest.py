@@ -12,13 +12,14 @@ from fluidledger.session import BROADCAST_BYTES, SINGLE_TASK_ROWS, session_build
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """Tasks get a second attempt, as they do on a cluster."""
     session = (
         session_builder("fluidledger-tests")
         .master("local[*,2]")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -41,4 +42,6 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

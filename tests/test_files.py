@@ -10,13 +10,13 @@ import pytest
 from fluidledger.plans.downloads import load_exports
 from fluidledger.preparation.lookups import LookupPaths, Lookups
 from fluidledger.schema import STAR_TABLES, TITLES, typed_schema
-from fluidledger.sources.exports import read_disclosures
+from fluidledger.sources.exports import Exports, read_disclosures
 from fluidledger.sources.lines import land_lines, read_lines
 from fluidledger.sources.store import Store
 from fluidledger.sources.tables import read_lookup
 from fluidledger.star.csv_files import export_star_csv, load_star_csv
 from fluidledger.star.model import StoredStar
-from tests.support.build import export_text, filing, frame, numbered_lines, raw_table
+from tests.support.build import PREAMBLE, export_text, filing, frame, numbered_lines, raw_table
 from tests.support.compare import rows_of
 
 
@@ -29,23 +29,56 @@ def small_splits(spark):
     return session
 
 
-@pytest.mark.parametrize(("lines_per_file", "text_files"), [(10_000, 2), (400, 4)])
-def test_lines_keep_their_place_through_landing(small_splits, tmp_path, lines_per_file, text_files):
+@pytest.mark.parametrize("lines_per_piece", [10_000, 400])
+def test_lines_keep_their_place_through_landing(small_splits, tmp_path, lines_per_piece):
     rng = random.Random(4)
     texts = ["", "é|α", ' "quoted" ', "x" * 90, "inner\rreturn"]
     lines = numbered_lines({3: [rng.choice(texts) for _ in range(1000)], 12: ["only", "", ""]})
     land_lines(
         raw_table(small_splits, "export_lines", rng.sample(lines, len(lines))),
         f"{tmp_path}/in",
-        lines_per_file,
+        lines_per_piece,
     )
 
-    assert len(list(tmp_path.rglob("*.txt"))) == text_files
+    assert len(list(tmp_path.rglob("*.txt"))) == 2
     assert rows_of(read_lines(small_splits, f"{tmp_path}/in")) == [
         tuple(line.values()) for line in lines
     ]
 
 
+def test_unjoined_pieces_are_read_all_together_or_not_at_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fluidledger.sources.filesystem.concatenate", lambda *_: False)
+    lines = numbered_lines({3: [str(n) for n in range(25)]})
+    land_lines(raw_table(spark, "export_lines", lines), str(tmp_path), lines_per_piece=10)
+    assert rows_of(read_lines(spark, str(tmp_path))) == [tuple(line.values()) for line in lines]
+    with pytest.raises(ValueError, match="lacks 2 of its pieces"):
+        read_lines(spark, str(min(tmp_path.rglob("*.txt"))))
+
+
+@pytest.mark.parametrize("old", ["Summary.csv", "Summary (1).csv"])
+def test_files_that_tell_their_order_differently_are_refused(spark, tmp_path, old):
+    for name in (old, "Summary_2026-03-26.csv"):
+        (tmp_path / name).write_text("a line")
+    with pytest.raises(ValueError, match="which is newer"):
+        read_lines(spark, str(tmp_path))
+
+
+def test_the_report_tells_lost_rows_from_footers_and_keeps_repeated_titles(spark):
+    rows = [filing(), filing(well="no number")]
+    files = {
+        1: export_text(rows, [*TITLES, "Licensee"]),
+        5: export_text(rows, delimiter=","),
+        6: export_text(rows, preamble=["", "", *PREAMBLE]),
+    }
+    exports = Exports(raw_table(spark, "export_lines", numbered_lines(files)))
+    assert rows_of(exports.report()) == [
+        (1, "OK", 1, 2, 2, 1, ["Licensee"]),
+        (5, "UNREADABLE", 0, 0, 0, 10, None),
+        (6, "UNREADABLE", 0, 0, 0, 10, None),
+    ]
+    assert rows_of(exports.extra_columns()) == [(1, 8, 25, "Licensee", "Orvanth")]
+
+
 def test_lines_missing_from_the_archive_land_as_blank_ones(spark, tmp_path):
     lines = [{"file_id": 1, "line_no": 1, "line": "b"}, {"file_id": 1, "line_no": 3, "line": "d"}]
     land_lines(raw_table(spark, "export_lines", lines), f"{tmp_path}/in")
@@ -76,15 +109,15 @@ def test_a_folder_of_exports_with_side_outputs(spark, tmp_path):
     )
     assert rows_of(loaded, *columns) == [(20260326, 8, " 007 ", 'A|"B"', None, " N/A")]
     store = Store(spark, f"{tmp_path}/out")
-    assert rows_of(store.read("extra_columns")) == [(20260326, 8, "Source", "river")]
+    assert rows_of(store.read("extra_columns")) == [(20260326, 8, 1, "Source", "river")]
     assert rows_of(store.read("report")) == [
-        (20260326, 1, 2, 2, ["Source"]),
-        (20260402, 0, 0, 0, None),
+        (20260326, "OK", 1, 2, 2, 0, ["Source"]),
+        (20260402, "UNREADABLE", 0, 0, 0, 1, None),
     ]
 
 
 def test_two_files_with_the_same_number_are_not_mixed_up(spark, tmp_path):
-    for name in ("north-7.txt", "south-7.txt"):
+    for name in ("7-north.txt", "7-south.txt"):
         (tmp_path / name).write_text("a line")
     with pytest.raises(ValueError, match="both download 7"):
         read_lines(spark, str(tmp_path))
@@ -125,6 +158,25 @@ def test_lookups_as_their_publishers_provide_them(small_splits, tmp_path):
     assert rows_of(lookups.suppliers.table) == [("ACME", "ACME LTD.")]
 
 
+@pytest.mark.parametrize(
+    ("name", "header", "width"),
+    [
+        ("supplier_map", "Variant,Canonical", 2),
+        ("licence_list", "01.Licence Number,02.Company Name", 2),
+        (
+            "field_pools",
+            "Field Code,Field Name,Production Pool Code,Production Pool Name,Geological Pool Name",
+            5,
+        ),
+    ],
+)
+def test_a_quoted_line_break_spoils_no_lookup(small_splits, tmp_path, name, header, width):
+    records = [f'"1 Main St\nTown",{",".join([str(n)] * width)}\n' for n in range(200)]
+    (tmp_path / "list.csv").write_text(f"Address,{header}\n" + "".join(records), "utf-8-sig")
+    rows = rows_of(read_lookup(small_splits, name, f"{tmp_path}/list.csv"))
+    assert [row[1:] for row in rows] == [(str(n),) * width for n in range(200)]
+
+
 def test_a_lookup_file_without_its_titles_is_refused(spark, tmp_path):
     (tmp_path / "map.csv").write_text("Variant,Owner\na,b\n")
     with pytest.raises(ValueError, match="Canonical"):
@@ -165,5 +217,17 @@ def test_csv_export_changes_no_value(spark, tmp_path, compress_fact):
     for name, loaded in load_star_csv(spark, f"{tmp_path}/csv").tables.items():
         assert loaded.dtypes == tables[name].dtypes
         assert rows_of(loaded) == rows_of(tables[name])
-    with pytest.raises(FileExistsError):
-        export_star_csv(StoredStar(tables), f"{tmp_path}/csv")
+
+    fewer = {name: table.limit(2) for name, table in tables.items()}
+    export_star_csv(StoredStar(fewer), f"{tmp_path}/csv", not compress_fact)
+    assert {one.count() for one in load_star_csv(spark, f"{tmp_path}/csv").tables.values()} == {2}
+
+
+def test_csv_columns_are_loaded_by_their_titles(spark, tmp_path):
+    for name, columns in STAR_TABLES.items():
+        (tmp_path / f"{name}.csv").write_text(",".join(columns))
+    (tmp_path / "dim_supplier.csv").write_text("supplier_id,my note,supplier_name\n7,x,ACME\n")
+    assert rows_of(load_star_csv(spark, str(tmp_path)).tables["dim_supplier"]) == [("ACME", 7)]
+    (tmp_path / "dim_supplier.csv").write_text("supplier_id,name\n7,ACME\n")
+    with pytest.raises(ValueError, match="supplier_name"):
+        load_star_csv(spark, str(tmp_path))
