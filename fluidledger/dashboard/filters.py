@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.functions.arithmetic import exact_sum, to_double
-from fluidledger.operators.joins import Lookup, as_lookup, join_lookup
+from fluidledger.operators.joins import Lookup, join_lookup
 from fluidledger.preparation.amounts import exact_volume
 from fluidledger.schema import (
     AMOUNT,
@@ -25,7 +25,6 @@ from fluidledger.schema import (
     WELL_COLUMNS,
     YEAR,
 )
-from fluidledger.session import run_together
 from fluidledger.star.model import Star
 
 # Filings before this year are too sparse to chart.
@@ -103,47 +102,61 @@ class View:
     def facts(self, *columns: str) -> DataFrame:
         """The kept fact rows, with these columns or else all."""
         columns = columns or FACT_COLUMNS
-        picked, kept = run_together(
-            self.star.spark,
-            lambda: self.picked_facts("row_no", WELL, *columns),
-            lambda: as_lookup(self.wells(WELL)),
-        )
-        return join_lookup(picked, kept, [WELL], "left_semi").select(*columns)
-
-    def picked_facts(self, *columns: str) -> DataFrame:
-        """The fact rows of any well that pass the supplier and purpose picks."""
-        rows = self.star.facts(*_once(*columns, *self._fact_picks))
-        return rows.where(matches(self._fact_picks)).select(*_once(*columns))
+        return self.facts_of(self.kept_wells(), *columns).select(*columns)
+
+    def kept_wells(self, *columns: str) -> Lookup:
+        """The kept wells as a lookup, with their licence and these columns."""
+        tested = [YEAR, *self.state.well_picks()]
+        return self.star.pick_wells(self.state.keeps_well(), tested, _once(WELL, *columns))
+
+    def facts_of(self, wells: Lookup, *columns: str) -> DataFrame:
+        """These columns of the picked fact rows of some wells, beside those of the wells' lookup.
 
-    def per_well(self, *labels: str, additives: bool = False, volume: bool = True) -> DataFrame:
+        Unless a well is hot, the join is on the well alone, and so shares the shuffle that
+        normalizing has made.
+        """
+        rows = self._picked_facts(wells, "row_no", WELL, *columns)
+        if wells.small and wells.table.columns == [WELL]:
+            return rows
+        if not wells.small and wells.hot is False:
+            return rows.join(wells.table.hint("merge"), WELL)
+        return join_lookup(rows, wells, [WELL], "inner")
+
+    def per_well(
+        self,
+        *labels: str,
+        additives: bool = False,
+        volume: bool = True,
+        kept: Lookup | None = None,
+    ) -> DataFrame:
         """`fact_rows` and the exact `volume` per kept well and combination of labels.
 
         A label is a column of the fact or of the well; `additives` counts only rows with a purpose.
-        Facts are summed before they meet the wells, so the join sees a few rows of even a huge
-        well. If the picks leave few wells, other wells' rows are dropped before any shuffle.
+        If the kept wells are few, other wells' rows are dropped at the scan. Otherwise facts are
+        summed before they meet the wells, so the join sees a few rows of even a huge well. A caller
+        that has the `kept_wells` already passes them as `kept`.
         """
         of_well = [label for label in labels if label in WELL_COLUMNS]
         of_fact = [label for label in labels if label not in WELL_COLUMNS]
-
-        def kept_wells() -> Lookup:
-            wells = self.wells(WELL, *of_well)
-            return as_lookup(wells) if self.state.well_picks() else Lookup(wells, small=False)
-
-        def facts() -> DataFrame:
-            rows = self.picked_facts(WELL, PURPOSE, *of_fact, *([AMOUNT] if volume else []))
-            return rows.where(F.isnotnull(PURPOSE)) if additives else rows
-
-        kept, rows = run_together(self.star.spark, kept_wells, facts)
-        if kept.small:
-            rows = join_lookup(rows, kept, [WELL], "left_semi")
+        kept = kept or self.kept_wells(*of_well)
+        rows = self._picked_facts(kept, WELL, PURPOSE, *of_fact, *([AMOUNT] if volume else []))
+        if additives:
+            rows = rows.where(F.isnotnull(PURPOSE))
         measures = [exact_volume().alias("volume")] if volume else []
         summed = rows.groupBy(WELL, *of_fact).agg(F.count("*").alias("fact_rows"), *measures)
-        return summed.join(kept.table, WELL)
+        if kept.small and not of_well:
+            return summed
+        wells = kept.table.select(WELL, *of_well)
+        return summed.join(wells.hint("broadcast" if kept.small else "merge"), WELL)
 
     def volume_by(self, *labels: str, additives: bool = False) -> DataFrame:
         """The exact `volume` of each combination of labels, null labels included."""
         return add_volumes(self.per_well(*labels, additives=additives), *labels)
 
+    def _picked_facts(self, near: Lookup, *columns: str) -> DataFrame:
+        rows = self.star.facts(*_once(*columns, *self._fact_picks), near=near)
+        return rows.where(matches(self._fact_picks)).select(*_once(*columns))
+
 
 def add_volumes(volumes: DataFrame, *labels: str | Column) -> DataFrame:
     """Add exact volumes up to coarser labels."""

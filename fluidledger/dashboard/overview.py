@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from fluidledger.dashboard.filters import View
 from fluidledger.dashboard.rankings import rank_wells
 from fluidledger.functions.arithmetic import exact_sum, to_double
-from fluidledger.preparation.amounts import exact_volume
-from fluidledger.schema import AMOUNT, CAS, CENTRE, FORMATION, OPERATOR, PURPOSE, SUPPLIER, YEAR
+from fluidledger.schema import CAS, CENTRE, FORMATION, OPERATOR, PURPOSE, SUPPLIER, YEAR
 
 
 def headline(view: View) -> DataFrame:
@@ -17,11 +16,12 @@ def headline(view: View) -> DataFrame:
 
     Wells and facts are each reduced to their label combinations, then counted side by side.
     """
-    operators = view.wells(OPERATOR).groupBy(OPERATOR).agg(F.count("*").alias("wells"))
+    kept = view.kept_wells(OPERATOR)
+    operators = kept.table.groupBy(OPERATOR).agg(F.count("*").alias("wells"))
     uses = (
-        view.facts(CAS, SUPPLIER, PURPOSE, AMOUNT)
+        view.per_well(CAS, SUPPLIER, PURPOSE, kept=kept)
         .groupBy(CAS, SUPPLIER, PURPOSE)
-        .agg(F.count("*").alias("disclosures"), exact_volume().alias("volume"))
+        .agg(F.sum("fact_rows").alias("disclosures"), exact_sum(F.col("volume")).alias("volume"))
     )
     return uses.unionByName(operators, allowMissingColumns=True).agg(
         F.coalesce(F.sum("wells"), F.lit(0)).alias("wells"),

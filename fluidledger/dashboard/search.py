@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from fluidledger.dashboard.filters import View, add_volumes
 from fluidledger.dashboard.rankings import with_plain_volume
 from fluidledger.functions.arithmetic import exact_sum, to_double
-from fluidledger.operators.joins import as_lookup, join_lookup
+from fluidledger.operators.joins import Lookup, as_lookup, join_lookup
 from fluidledger.operators.ranking import largest_first, numbered
 from fluidledger.preparation.amounts import exact_volume
 from fluidledger.schema import AMOUNT, CAS, PURPOSE, SUPPLIER, WELL
 from fluidledger.session import run_together
+from fluidledger.sources.scratch import materialize
 
 
 def search(view: View, terms: str | Sequence[str], patterns: bool = False) -> DataFrame:
@@ -22,7 +24,7 @@ def search(view: View, terms: str | Sequence[str], patterns: bool = False) -> Da
 
     Names match in any case, CAS values as typed. Terms are literal text unless `patterns` makes
     them regular expressions, and an empty one finds nothing. Only the ingredient dimension is
-    searched; the facts are read once, however many terms there are.
+    searched; the facts are shuffled once at most, however many terms there are.
     """
     terms = [term for term in dict.fromkeys([terms] if isinstance(terms, str) else terms) if term]
     found = F.array(*(F.when(_is_match(term, patterns), term) for term in terms))
@@ -32,18 +34,32 @@ def search(view: View, terms: str | Sequence[str], patterns: bool = False) -> Da
         CAS,
         F.col("ingredient_name_display").alias("chemical"),
     )
-    wanted, wells, facts = run_together(
-        view.star.spark,
-        lambda: as_lookup(matched),
-        lambda: as_lookup(view.wells(WELL)),
-        lambda: view.picked_facts("row_no", WELL, CAS, PURPOSE, SUPPLIER, AMOUNT),
-    )
-    hits = join_lookup(facts.where(F.isnotnull(PURPOSE)), wanted, [CAS], "inner")
-    return join_lookup(hits, wells, [WELL], "left_semi").select(
+    wanted, wells = run_together(view.star.spark, lambda: as_lookup(matched), view.kept_wells)
+    columns = (CAS, PURPOSE, SUPPLIER, AMOUNT)
+    if wanted.small:
+        hits = join_lookup(view.facts_of(wells, *columns), wanted, [CAS], "inner")
+    else:
+        rows = view.facts_of(_matches_by_well(view, wanted, wells), *columns)
+        own = F.filter("matches", lambda match: match["cas"] == F.col(CAS))
+        hits = rows.select("*", F.inline(own))
+    return hits.where(F.isnotnull(PURPOSE)).select(
         "term", "row_no", WELL, CAS, "chemical", PURPOSE, SUPPLIER, AMOUNT
     )
 
 
+def _matches_by_well(view: View, wanted: Lookup, wells: Lookup) -> Lookup:
+    """The kept wells that use a wanted chemical, each with its own `matches`.
+
+    Chemicals too many to broadcast are thus brought to the wells, whose shuffle the facts have
+    made anyway, instead of the facts being shuffled again to the chemicals.
+    """
+    uses = materialize(view.star.facts(WELL, CAS, near=wells).distinct())
+    found = join_lookup(uses, wanted, [CAS], "inner", f"xxhash64({WELL})")
+    matches = F.collect_list(F.struct(F.col(CAS).alias("cas"), "term", "chemical"))
+    by_well = found.groupBy(WELL).agg(matches.alias("matches")).join(wells.table, WELL, "left_semi")
+    return replace(as_lookup(by_well), hot=wells.hot)
+
+
 def _is_match(term: str, is_pattern: bool) -> Column:
     name, cas = F.col("ingredient_name_clean"), F.col(CAS)
     if is_pattern:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluidledger.session import SINGLE_TASK_ROWS, setting
@@ -17,20 +17,31 @@ _NEVER_HOT_ROWS = 1000
 def has_hot_key(rows: DataFrame, key: str) -> bool:
     """Whether some key has more rows than one task should get. Reads only the key's column."""
     largest, total = rows.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
+    return is_hot(rows.sparkSession, largest, total)
+
+
+def is_hot(spark: SparkSession, largest: int | None, total: int | None) -> bool:
+    """Whether a key with `largest` of `total` rows has more than one task should get."""
     if total is None:
         return False
     fair_share = max(total * _HOT_SHARE, _NEVER_HOT_ROWS)
-    return largest > min(fair_share, setting(rows.sparkSession, SINGLE_TASK_ROWS))
+    return largest > min(fair_share, setting(spark, SINGLE_TASK_ROWS))
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ("row_no",)
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column] = ("row_no",),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """Each key's row that comes first in `order`, whole: later rows never fill in its nulls."""
+    """Each key's row that comes first in `order`, whole: later rows never fill in its nulls.
+
+    `also` adds aggregates over all of the key's rows.
+    """
     others = [column for column in rows.columns if column not in keys]
     rank = order[0] if len(order) == 1 else F.struct(*order)
     first = F.min_by(F.struct(*others), rank).alias("_first")
-    return rows.groupBy(*keys).agg(first).select(*keys, "_first.*")
+    return rows.groupBy(*keys).agg(first, *also).select("*", "_first.*").drop("_first")
 
 
 def ballot(value: Column, votes: Column) -> Column:

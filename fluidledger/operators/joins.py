@@ -14,12 +14,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluidledger.operators.grouping import is_hot
 from fluidledger.session import BROADCAST_BYTES, setting
 from fluidledger.sources.scratch import materialize_measured
 
+KEY_ROWS = "_key_rows"
+
 _LANE = "_lane"
 _LANES = "_lanes"
 _NEIGHBOUR_BITS = 10
@@ -30,10 +33,14 @@ _DECODING_GROWTH = 32
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that is cheap to read again, and whether it is small enough to broadcast."""
+    """A table that is cheap to read again, and whether it is small enough to broadcast.
+
+    `hot` tells, where it is known, whether the rows that it sums up have a hot key.
+    """
 
     table: DataFrame
     small: bool
+    hot: bool | None = None
 
 
 def as_lookup(table: DataFrame | Lookup, source_bytes: int | None = None) -> Lookup:
@@ -44,13 +51,31 @@ def as_lookup(table: DataFrame | Lookup, source_bytes: int | None = None) -> Loo
     """
     if isinstance(table, Lookup):
         return table
-    spark = table.sparkSession
-    limit = setting(spark, BROADCAST_BYTES)
+    limit = setting(table.sparkSession, BROADCAST_BYTES)
     if source_bytes is not None and source_bytes * _DECODING_GROWTH < limit:
         return Lookup(table, small=True)
     stored, measured = materialize_measured(table, size=F.sum(_row_bytes(table)))
-    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return Lookup(stored, small=allowed and (measured["size"] or 0) < limit)
+    return Lookup(stored, _fits_broadcast(table.sparkSession, measured["size"]))
+
+
+def as_sized_lookup(summary: DataFrame, keep: Column, columns: Sequence[str]) -> Lookup:
+    """The `columns` of a summary's rows that pass `keep`, as a lookup that knows of hot keys.
+
+    The summary has one row for every key, with the key's number of rows as KEY_ROWS. So the pass
+    that makes the lookup also spares the rows one to size their keys.
+    """
+    wanted = summary.select(*columns)
+    stored, measured = materialize_measured(
+        summary.select(*columns, KEY_ROWS, keep.alias("_kept")),
+        size=F.sum(F.when(F.col("_kept"), _row_bytes(wanted))),
+        largest=F.max(KEY_ROWS),
+        total=F.sum(KEY_ROWS),
+    )
+    return Lookup(
+        stored.where("_kept").select(*columns),
+        _fits_broadcast(summary.sparkSession, measured["size"]),
+        is_hot(summary.sparkSession, measured["largest"], measured["total"]),
+    )
 
 
 def join_lookup(
@@ -110,6 +135,11 @@ def join_nulls_equal(
     return joined.drop(*renamed.values())
 
 
+def _fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and (size or 0) < setting(spark, BROADCAST_BYTES)
+
+
 def _lane(place: str) -> Column:
     return F.expr(f"shiftleft(1L, hash(shiftright({place}, {_NEIGHBOUR_BITS})) & 63)")
 

@@ -10,13 +10,12 @@ from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.cleaning import clean_fields, clean_rows, keyed_rows
 from fluidledger.preparation.ingredients import canonical_names, name_votes, with_clean_ingredient
 from fluidledger.preparation.suppliers import (
-    carrier_suppliers,
+    carrier_lookup,
     with_carrier_supplier,
     with_clean_supplier,
 )
 from fluidledger.schema import CAS, FILED_SUPPLIER, WELL
 from fluidledger.session import run_together
-from fluidledger.sources.tables import on_all_cores
 
 VOTING_COLUMNS = ("row_no", WELL, "component_type", FILED_SUPPLIER, CAS, "ingredient_name")
 
@@ -32,14 +31,14 @@ def ingested_rows(raw: DataFrame, entries: DataFrame | Lookup, amounts: bool = F
     names, carriers = run_together(
         raw.sparkSession,
         lambda: as_lookup(canonical_names(name_votes(voters))),
-        lambda: as_lookup(carrier_suppliers(with_clean_supplier(voters, entries))),
+        lambda: carrier_lookup(with_clean_supplier(voters, entries)),
     )
     if amounts:
         rows = measured_rows(keyed_rows(raw), carriers)
     else:
         # Cleaning and joins together make a generated method too long for the JVM to compile, so
         # they are parted, unless a large lookup's split has to reach the scan.
-        clean = clean_rows(on_all_cores(raw))
+        clean = clean_rows(raw)
         rows = with_carrier_supplier(computed_once(clean) if carriers.small else clean, carriers)
     return with_clean_ingredient(with_clean_supplier(rows, entries), names)
 
@@ -51,5 +50,5 @@ def measured_rows(keyed: DataFrame, carriers: Lookup) -> DataFrame:
     before the split would be done twice.
     """
     if carriers.small:
-        return with_carrier_supplier(with_amounts(keyed, finish=clean_fields), carriers)
-    return with_amounts(with_carrier_supplier(clean_fields(keyed), carriers))
+        return with_carrier_supplier(with_amounts(keyed, clean_fields, carriers.hot), carriers)
+    return with_amounts(with_carrier_supplier(clean_fields(keyed), carriers), hot=carriers.hot)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.operators.grouping import most_voted
-from fluidledger.operators.joins import Lookup, as_lookup, join_lookup
+from fluidledger.operators.joins import KEY_ROWS, Lookup, as_lookup, as_sized_lookup, join_lookup
 from fluidledger.schema import (
     CARRIER_COLUMNS,
     CARRIER_FLUID,
@@ -52,18 +52,28 @@ def carrier_suppliers(rows: DataFrame) -> DataFrame:
 
     Confidence is 'HIGH' if those rows name one supplier and 'LOW' if they name several.
     """
+    return _votes_by_well(rows).where("carrier_rows > 0").drop(KEY_ROWS)
+
+
+def carrier_lookup(rows: DataFrame) -> Lookup:
+    """`carrier_suppliers` as a lookup, which also tells whether any well is hot."""
+    has_carrier = F.col("carrier_rows") > 0
+    return as_sized_lookup(_votes_by_well(rows), has_carrier, [WELL, *CARRIER_COLUMNS])
+
+
+def _votes_by_well(rows: DataFrame) -> DataFrame:
     tallies = rows.groupBy(WELL, F.when(~is_carrier(), F.col(SUPPLIER)).alias("candidate")).agg(
         F.count("*").alias("votes"), F.count_if(is_carrier()).alias("carrier_rows")
     )
     inferred, confidence = CARRIER_COLUMNS
     suppliers = F.count("candidate")
-    wells = tallies.groupBy(WELL).agg(
+    return tallies.groupBy(WELL).agg(
+        F.sum("votes").alias(KEY_ROWS),
         F.sum("carrier_rows").alias("carrier_rows"),
         suppliers.alias("suppliers"),
         most_voted("candidate", "votes").alias(inferred),
         F.when(suppliers == 1, "HIGH").when(suppliers > 1, "LOW").alias(confidence),
     )
-    return wells.where("carrier_rows > 0")
 
 
 def with_carrier_supplier(rows: DataFrame, inferred: DataFrame | Lookup) -> DataFrame:

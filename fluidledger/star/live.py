@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluidledger.operators.grouping import first_per_key, most_voted
-from fluidledger.operators.joins import as_lookup
+from fluidledger.operators.joins import KEY_ROWS, Lookup, as_sized_lookup
 from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.cleaning import clean_fields, keyed_rows
@@ -16,7 +17,7 @@ from fluidledger.preparation.enrichment import with_formation, with_operator
 from fluidledger.preparation.ingest import measured_rows
 from fluidledger.preparation.ingredients import is_disclosed
 from fluidledger.preparation.lookups import LookupPaths, Lookups
-from fluidledger.preparation.suppliers import carrier_suppliers, with_clean_supplier
+from fluidledger.preparation.suppliers import carrier_lookup, with_clean_supplier
 from fluidledger.schema import (
     AMOUNT_COLUMNS,
     CARRIER_COLUMNS,
@@ -40,6 +41,7 @@ from fluidledger.sources.tables import read_table
 from fluidledger.star.model import (
     Star,
     StoredStar,
+    narrowed,
     purpose_dimension,
     supplier_dimension,
     with_display_name,
@@ -67,18 +69,23 @@ class LiveStar:
         )
         return dict(zip(STAR_TABLES, built))
 
-    def facts(self, *columns: str) -> DataFrame:
-        """These columns of the fact table."""
+    def facts(self, *columns: str, near: Lookup | None = None) -> DataFrame:
+        """These columns of the fact table. If `near` is small, only the rows of its wells.
+
+        No value depends on another well's rows, so those are dropped at the scan.
+        """
         wanted = set(columns)
         named = [*columns, FILED_SUPPLIER] if wanted & set(SUPPLIER_COLUMNS) else columns
         measured = [*named, *PRODUCT_ENTRY, CONCENTRATION, QUANTITY]
         if wanted & set(CARRIER_COLUMNS):
-            carriers = as_lookup(carrier_suppliers(self.facts(WELL, SUPPLIER, "component_type")))
-            rows = measured_rows(self._fields(*measured, "component_type"), carriers)
+            carriers = carrier_lookup(self.facts(WELL, SUPPLIER, "component_type", near=near))
+            keyed = narrowed(self._fields(*measured, "component_type"), near)
+            rows = measured_rows(keyed, carriers)
         elif wanted & set(AMOUNT_COLUMNS):
-            rows = with_amounts(self._fields(*measured), finish=clean_fields)
+            keyed = narrowed(self._fields(*measured), near)
+            rows = with_amounts(keyed, clean_fields, near.hot if near else None)
         else:
-            rows = computed_once(clean_fields(self._fields(*named)))
+            rows = computed_once(clean_fields(narrowed(self._fields(*named), near)))
         if wanted & set(SUPPLIER_COLUMNS):
             rows = with_clean_supplier(rows, self._lookups.suppliers)
         return rows.select(*columns)
@@ -87,13 +94,19 @@ class LiveStar:
         """These columns of the well dimension. Only each well's first row is cleaned."""
         located = any(column in POOL_COLUMNS for column in columns)
         rows = self._fields(*columns, "start_date", *(["uwi"] if located else []))
-        wells = computed_once(clean_fields(first_per_key(rows, [WELL])))
+        size = [F.count("*").alias(KEY_ROWS)] if KEY_ROWS in columns else []
+        wells = computed_once(clean_fields(first_per_key(rows, [WELL], also=size)))
         if located:
             wells = with_formation(wells, self._lookups)
         if OPERATOR in columns:
             wells = with_operator(wells, self._lookups)
         return wells.select(*columns)
 
+    def pick_wells(self, keep: Column, tested: Sequence[str], columns: Sequence[str]) -> Lookup:
+        """These columns of the wells that pass `keep`; all wells are sized on the way."""
+        wells = self.wells(*dict.fromkeys([*columns, *tested, KEY_ROWS]))
+        return as_sized_lookup(wells, keep, columns)
+
     def ingredients(self, *columns: str) -> DataFrame:
         """These columns of the ingredient dimension."""
         names = clean_fields(self._fields(CAS, "ingredient_name"))
@@ -106,13 +119,12 @@ class LiveStar:
         )
 
 
-def ingredients_by_vote(clean: DataFrame, order: tuple[str, ...] = ("row_no",)) -> DataFrame:
+def ingredients_by_vote(clean: DataFrame) -> DataFrame:
     """The ingredient dimension straight from clean rows: the vote and the first row in one scan."""
-    place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     names = clean.groupBy(CAS, F.lower("ingredient_name").alias("name")).agg(
         F.count("*").alias("votes"),
-        F.min(place).alias("first_seen"),
-        F.min_by("ingredient_name", place).alias("as_filed"),
+        F.min("row_no").alias("first_seen"),
+        F.min_by("ingredient_name", "row_no").alias("as_filed"),
     )
     clean_name = F.when(is_disclosed(), most_voted("name", "votes")).otherwise(
         F.min_by("name", "first_seen")

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluidledger.functions.text import title_case
 from fluidledger.operators.grouping import first_per_key
+from fluidledger.operators.joins import Lookup, as_lookup
 from fluidledger.operators.ranking import numbered
 from fluidledger.schema import CAS, PURPOSE, STAR_TABLES, SUPPLIER, WELL, WELL_COLUMNS
+from fluidledger.sources.layers import read_layered
 from fluidledger.sources.store import Store
 
 # For each dimension: the fact's column that refers to it, and its own key.
@@ -29,12 +31,15 @@ class Star(Protocol):
     spark: SparkSession
     tables: dict[str, DataFrame]
 
-    def facts(self, *columns: str) -> DataFrame:
-        """These columns of the fact table."""
+    def facts(self, *columns: str, near: Lookup | None = None) -> DataFrame:
+        """These columns of the fact table. If `near` is small, only the rows of its wells."""
 
     def wells(self, *columns: str) -> DataFrame:
         """These columns of the well dimension."""
 
+    def pick_wells(self, keep: Column, tested: Sequence[str], columns: Sequence[str]) -> Lookup:
+        """These columns of the wells that pass `keep`, a test of the `tested` columns."""
+
     def ingredients(self, *columns: str) -> DataFrame:
         """These columns of the ingredient dimension."""
 
@@ -50,11 +55,15 @@ class StoredStar:
     def load(cls, spark: SparkSession, path: str) -> StoredStar:
         """The star that was last published in a folder; all five tables are of the same commit."""
         store = Store(spark, path)
-        return cls({name: store.read(name) for name in STAR_TABLES})
+        return cls({name: read_layered(store, name, [WELL]) for name in STAR_TABLES})
+
+    def facts(self, *columns: str, near: Lookup | None = None) -> DataFrame:
+        """These columns of the fact table. If `near` is small, only the rows of its wells."""
+        return narrowed(self.tables["fact_ingredients"], near).select(*columns)
 
-    def facts(self, *columns: str) -> DataFrame:
-        """These columns of the fact table."""
-        return self.tables["fact_ingredients"].select(*columns)
+    def pick_wells(self, keep: Column, tested: Sequence[str], columns: Sequence[str]) -> Lookup:
+        """These columns of the wells that pass `keep`, which reaches the stored files."""
+        return as_lookup(self.tables["dim_well"].where(keep).select(*columns))
 
     def wells(self, *columns: str) -> DataFrame:
         """These columns of the well dimension."""
@@ -70,6 +79,13 @@ class StoredStar:
             table.createOrReplaceTempView(name)
 
 
+def narrowed(rows: DataFrame, wells: Lookup | None) -> DataFrame:
+    """Only the rows of these wells if that takes no shuffle, else all rows."""
+    if wells is None or not wells.small:
+        return rows
+    return rows.join(F.broadcast(wells.table.select(WELL)), WELL, "left_semi").select(*rows.columns)
+
+
 def well_dimension(enriched: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
     """One row per well, with the attributes of its first row in file order."""
     rows = enriched.select(*order, *WELL_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from fluidledger.dashboard import queries
 from fluidledger.dashboard.filters import FilterState, View
+from fluidledger.operators import joins
 from fluidledger.preparation.amounts import with_amounts
-from fluidledger.schema import AMOUNT, CONCENTRATION, PRODUCT, QUANTITY, UNIT, WELL
+from fluidledger.schema import AMOUNT, CAS, CONCENTRATION, PRODUCT, QUANTITY, UNIT, WELL
 from fluidledger.sources.scratch import materialize, materialize_measured
+from fluidledger.star.live import open_star
 from fluidledger.star.model import StoredStar
 
 
@@ -25,6 +28,18 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_behind(plan_of):
+    """The plans of a result and of the lookups that were stored to build it."""
+
+    def explain(build):
+        with patch.object(joins, "materialize_measured", wraps=materialize_measured) as stored:
+            result = build()
+        return "".join(map(plan_of, [result, *(call.args[0] for call in stored.call_args_list)]))
+
+    return explain
+
+
 def columns_read(plan):
     return [set(re.findall(r"(\w+):", found)) for found in re.findall(r"ReadSchema: (.*)", plan)]
 
@@ -52,15 +67,31 @@ def test_a_ranking_reads_few_columns_and_stays_in_the_jvm(spark, sample_dir, pla
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
-def test_filters_reach_the_files_of_a_stored_star(spark, plan_of):
+def test_filters_reach_the_files_of_a_stored_star(spark, plans_behind):
     keys = spark.range(3).selectExpr(f"string(id) AS {WELL}")
     facts = keys.selectExpr("*", "'Gel' AS additive_purpose", f"1.0D AS {AMOUNT}")
     tables = {"dim_well": keys.selectExpr("*", "2020 AS start_year"), "fact_ingredients": facts}
     star = StoredStar({name: materialize(table) for name, table in tables.items()})
-    plan = plan_of(View(star, FilterState(purposes=["Gel"])).per_well())
+    view = View(star, FilterState(purposes=["Gel"]))
+    plan = plans_behind(view.per_well)
     assert "GreaterThanOrEqual(start_year,2011)" in plan and "EqualTo(additive_purpose,Gel)" in plan
 
 
+def test_other_wells_are_dropped_below_the_first_shuffle(spark, sample_dir):
+    view = View(open_star(spark, sample_dir), queries.PACKAGE_STATE)
+    plan = view.per_well(PRODUCT)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan.rpartition("Exchange hashpartitioning")[2]
+
+
+@pytest.mark.parametrize("query", [queries.overview_kpis, queries.chemical_search])
+def test_facts_are_shuffled_once_without_broadcasts(spark, sample_dir, plan_of, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(query(session, sample_dir))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    assert sum(CAS in columns and WELL in columns for columns in shuffled) == 1
+
+
 def test_small_wells_are_normalized_and_summed_with_one_shuffle(spark, plan_of):
     per_well = with_amounts(entries(spark, "id div 40")).groupBy(WELL).sum(AMOUNT)
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(per_well), re.MULTILINE)) == 1
