@@ -1,3 +1,3 @@
 """Prepare, monitor and analyse chemical disclosures of well fracturing jobs on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

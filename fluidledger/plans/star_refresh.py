@@ -1,50 +1,77 @@
 """A published star that follows monthly deliveries, and always equals a full rebuild.
 
 Fact rows and well attributes depend on nothing outside their own well, so only wells with a
-changed job are computed again. Ingredient names are voted on by all wells; they and the two
-numbered dimensions come from scans of a few columns. The clean rows and the five tables share one
-commit, so a stopped refresh leaves the earlier star whole.
+changed job are computed again, into the recent layer of those two tables. The other dimensions are
+decided by all wells. They come from stored `tallies`, which lose the replaced rows and gain the new
+ones, and from each chemical's stored `first_rows`. All tables share one commit, so a stopped
+refresh leaves the earlier star whole.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fluidledger.operators.grouping import first_per_key
-from fluidledger.operators.joins import Lookup, as_lookup, join_lookup
+from fluidledger.operators.joins import as_lookup, join_lookup
 from fluidledger.plans import submissions
 from fluidledger.plans.stages import lookup_signatures
+from fluidledger.plans.submissions import ROW_ORDER
 from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.enrichment import with_formation, with_operator
+from fluidledger.preparation.ingredients import canonical_names
 from fluidledger.preparation.lookups import LookupPaths, Lookups
 from fluidledger.preparation.suppliers import (
-    carrier_suppliers,
+    carrier_lookup,
     with_carrier_supplier,
     with_clean_supplier,
 )
-from fluidledger.schema import CAS, FACT_COLUMNS, FORMATION, OPERATOR, WELL, WELL_COLUMNS, YEAR
+from fluidledger.schema import (
+    CAS,
+    FACT_COLUMNS,
+    FORMATION,
+    JOB,
+    OPERATOR,
+    PURPOSE,
+    SUPPLIER,
+    WELL,
+    WELL_COLUMNS,
+    YEAR,
+)
 from fluidledger.session import run_together
+from fluidledger.sources.layers import FOLD_ABOVE, overridden, replace_all, replace_groups
+from fluidledger.sources.scratch import materialize
 from fluidledger.sources.store import Store
-from fluidledger.star.live import ingredients_by_vote
-from fluidledger.star.model import StoredStar, purpose_dimension, supplier_dimension
+from fluidledger.star.model import (
+    StoredStar,
+    purpose_dimension,
+    supplier_dimension,
+    with_display_name,
+)
+
+_FIRST_ROW = (CAS, *ROW_ORDER, *JOB, "ingredient_name")
 
 
 def start_star(disclosures: DataFrame, lookups: LookupPaths, path: str) -> StoredStar:
     """Publish the star of a full export's raw rows in a form that deliveries can be applied to."""
     store = Store(disclosures.sparkSession, path)
     submissions.write_base(store, disclosures)
-    _publish(store, lookups, changed_wells=None)
+    _rebuild(store, lookups)
     return StoredStar.load(store.spark, path)
 
 
-def refresh_star(updates: DataFrame, lookups: LookupPaths, path: str) -> StoredStar:
+def refresh_star(
+    updates: DataFrame, lookups: LookupPaths, path: str, fold_above: float = FOLD_ABOVE
+) -> StoredStar:
     """Apply the raw rows of whole deliveries. If a lookup has changed, every well is redone."""
     store = Store(updates.sparkSession, path)
-    changed_jobs = submissions.write_newer_jobs(store, updates)
+    newer = submissions.newer_rows(store, updates)
     if store.notes.get("lookups") != lookup_signatures(store.spark, lookups):
-        _publish(store, lookups, changed_wells=None)
-    elif changed_jobs is not None:
-        _publish(store, lookups, as_lookup(changed_jobs.select(WELL).distinct()))
+        if newer is not None:
+            replace_groups(store, submissions.TABLE, newer, JOB, fold_above)
+        _rebuild(store, lookups)
+    elif newer is not None:
+        _apply(store, Lookups(store.spark, lookups), newer, fold_above)
     return StoredStar.load(store.spark, path)
 
 
@@ -55,44 +82,96 @@ def facts_in_context(star: StoredStar) -> DataFrame:
     return join_lookup(placed, star.ingredients(CAS, "ingredient_name_display"), [CAS])
 
 
-def _publish(store: Store, paths: LookupPaths, changed_wells: Lookup | None) -> None:
-    """Write and commit the five tables, computing the given wells anew, or all wells for None."""
+def _rebuild(store: Store, paths: LookupPaths) -> None:
     lookups = Lookups(store.spark, paths)
-
-    def replace_wells(name: str, fresh: DataFrame, place: str) -> DataFrame:
-        if changed_wells is None:
-            return store.write(name, fresh)
-        unchanged = join_lookup(store.read(name), changed_wells, [WELL], "left_anti", place)
-        return store.write(name, unchanged.unionByName(fresh))
-
-    def write_wells_and_facts() -> None:
-        rows = submissions.read_submissions(store, changed_wells)
-        facts, _ = run_together(
-            store.spark,
-            lambda: replace_wells("fact_ingredients", _facts(rows, lookups), "row_no"),
-            lambda: replace_wells("dim_well", _wells(rows, lookups), f"xxhash64({WELL})"),
-        )
-        run_together(
-            store.spark,
-            lambda: store.write("dim_supplier", supplier_dimension(facts)),
-            lambda: store.write("dim_additive_purpose", purpose_dimension(facts)),
-        )
-
-    def write_ingredients() -> None:
-        rows = submissions.read_submissions(store)
-        store.write("dim_ingredient", ingredients_by_vote(rows, submissions.ROW_ORDER))
-
-    run_together(store.spark, write_wells_and_facts, write_ingredients)
+    rows = submissions.read_submissions(store)
+    run_together(
+        store.spark,
+        lambda: replace_all(store, "fact_ingredients", _facts(rows, lookups)),
+        lambda: replace_all(store, "dim_well", _wells(rows, lookups)),
+        lambda: _write_shared_dimensions(store, _tallies(rows, lookups), rows),
+    )
     store.commit(lookups=lookup_signatures(store.spark, paths))
 
 
+def _apply(store: Store, lookups: Lookups, newer: DataFrame, fold_above: float) -> None:
+    wells = as_lookup(newer.select(WELL).distinct())
+    before, _ = run_together(
+        store.spark,
+        lambda: materialize(submissions.read_submissions(Store(store.spark, store.path), wells)),
+        lambda: replace_groups(store, submissions.TABLE, newer, JOB, fold_above),
+    )
+    after = overridden(before, newer, JOB)
+
+    def replace_wells(name: str, fresh: DataFrame) -> None:
+        replace_groups(store, name, materialize(fresh), [WELL], fold_above)
+
+    def adjust_shared_dimensions() -> None:
+        lost = _tallies(before, lookups).withColumn("votes", -F.col("votes"))
+        tallies = store.read("tallies").union(lost).union(_tallies(after, lookups))
+        _write_shared_dimensions(store, tallies, _first_row_candidates(store, newer))
+
+    run_together(
+        store.spark,
+        lambda: replace_wells("fact_ingredients", _facts(after, lookups)),
+        lambda: replace_wells("dim_well", _wells(after, lookups)),
+        adjust_shared_dimensions,
+    )
+    store.commit()
+
+
+def _first_row_candidates(store: Store, newer: DataFrame) -> DataFrame:
+    """Rows among which is each chemical's first. History is read only for those that lost it."""
+    replaced, known = as_lookup(newer.select(*JOB).distinct()), store.read("first_rows")
+    standing = join_lookup(known, replaced, JOB, "left_anti")
+    candidates = standing.unionByName(newer.select(*_FIRST_ROW))
+    orphans = as_lookup(join_lookup(known, replaced, JOB, "left_semi").select(CAS))
+    if orphans.table.isEmpty():
+        return candidates
+    history = submissions.read_submissions(store).select(*_FIRST_ROW)
+    return candidates.unionByName(join_lookup(history, orphans, [CAS], "left_semi"))
+
+
+def _tallies(rows: DataFrame, lookups: Lookups) -> DataFrame:
+    """Partial counts (`votes`) of each `value` by `kind`: CAS with `name`, supplier and purpose."""
+    supplied, name = with_clean_supplier(rows, lookups.suppliers), F.lower("ingredient_name")
+    uses = supplied.groupBy(CAS, name.alias("name"), SUPPLIER, PURPOSE).count()
+    kinds = f"'{CAS}', {CAS}, name, '{SUPPLIER}', {SUPPLIER}, NULL, '{PURPOSE}', {PURPOSE}, NULL"
+    stacked = uses.selectExpr(f"stack(3, {kinds}) AS (kind, value, name)", "count AS votes")
+    return stacked.where("value IS NOT NULL")
+
+
+def _write_shared_dimensions(store: Store, tallies: DataFrame, candidates: DataFrame) -> None:
+    totals = tallies.groupBy("kind", "value", "name").agg(F.sum("votes").alias("votes"))
+    first = first_per_key(candidates.select(*_FIRST_ROW).dropna(subset=[CAS]), [CAS], ROW_ORDER)
+    totals, first = run_together(
+        store.spark,
+        lambda: store.write("tallies", totals.where("votes > 0")),
+        lambda: store.write("first_rows", first),
+    )
+
+    def in_use(column: str) -> DataFrame:
+        return totals.where(F.col("kind") == column).withColumnRenamed("value", column)
+
+    name = F.coalesce("ingredient_name_clean", F.lower("ingredient_name"))
+    chemicals = first.join(canonical_names(in_use(CAS)), CAS, "left")
+    chemicals = with_display_name(chemicals.withColumn("ingredient_name_clean", name))
+    run_together(
+        store.spark,
+        lambda: store.write("dim_ingredient", chemicals),
+        lambda: store.write("dim_supplier", supplier_dimension(in_use(SUPPLIER))),
+        lambda: store.write("dim_additive_purpose", purpose_dimension(in_use(PURPOSE))),
+    )
+
+
 def _facts(rows: DataFrame, lookups: Lookups) -> DataFrame:
     supplied = with_clean_supplier(rows, lookups.suppliers)
-    facts = with_amounts(with_carrier_supplier(supplied, carrier_suppliers(supplied)))
+    carriers = carrier_lookup(supplied)
+    facts = with_amounts(with_carrier_supplier(supplied, carriers), hot=carriers.hot)
     return facts.select("origin", *FACT_COLUMNS)
 
 
 def _wells(rows: DataFrame, lookups: Lookups) -> DataFrame:
     own = [column for column in WELL_COLUMNS if column in rows.columns]
-    first = first_per_key(rows.select(*submissions.ROW_ORDER, *own), [WELL], submissions.ROW_ORDER)
+    first = first_per_key(rows.select(*ROW_ORDER, *own), [WELL], ROW_ORDER)
     return with_operator(with_formation(first, lookups), lookups).select(*WELL_COLUMNS)

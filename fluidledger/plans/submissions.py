@@ -4,9 +4,8 @@ A row's version is its filing date, then its delivery date, with null lowest in
 version replaces a job whole and an older or equal one changes nothing, so deliveries may be merged
 in any order and more than once.
 
-Resubmissions are scattered over all years and wells, so replacing them in place would rewrite
-every file each month. The table has two parts instead: the large `settled` one, and the `recent`
-jobs that override it. A merge rewrites only the latter, until it is worth folding into the former.
+The table is kept in layers (see `sources.layers`). A merge shuffles and writes only what was
+delivered; of the settled rows it reads four columns.
 """
 
 from __future__ import annotations
@@ -17,17 +16,18 @@ from pyspark.sql import functions as F
 from fluidledger.operators.joins import Lookup, as_lookup, join_lookup, join_nulls_equal
 from fluidledger.preparation.cleaning import clean_rows
 from fluidledger.schema import CLEAN_COLUMNS, JOB, WELL
-from fluidledger.sources.scratch import materialize
+from fluidledger.sources.layers import FOLD_ABOVE, read_layered, replace_groups
+from fluidledger.sources.scratch import materialize, materialize_measured
 from fluidledger.sources.store import Store
-from fluidledger.sources.tables import on_all_cores
 
+TABLE = "submissions"
 VERSION = ("last_submission_date", "delivered_on")
 
 # File order across both origins: 'base' sorts before 'update'.
 ROW_ORDER = ("origin", "row_no")
 
-# The recent part is folded in once its size exceeds this share of the settled part's.
-FOLD_ABOVE = 0.25
+# Up to this many wells are named to the Parquet reader, which skips row groups that have none.
+_PUSHED_WELLS = 100
 
 
 def start_submissions(disclosures: DataFrame, path: str) -> None:
@@ -40,22 +40,23 @@ def start_submissions(disclosures: DataFrame, path: str) -> None:
 def merge_deliveries(updates: DataFrame, path: str, fold_above: float = FOLD_ABOVE) -> None:
     """Merge the raw rows of whole deliveries into the stored table."""
     store = Store(updates.sparkSession, path)
-    if write_newer_jobs(store, updates, fold_above) is not None:
+    if (newer := newer_rows(store, updates)) is not None:
+        replace_groups(store, TABLE, newer, JOB, fold_above)
         store.commit()
 
 
 def read_submissions(store: Store, wells: Lookup | None = None) -> DataFrame:
     """The stored clean rows with their `origin` and `delivered_on`, of the given wells or all."""
+    if wells is None:
+        return read_layered(store, TABLE, JOB)
+    named = [well for (well,) in wells.table.select(WELL).head(_PUSHED_WELLS + 1)]
 
-    def part(name: str) -> DataFrame:
-        rows = store.read(name)
-        return rows if wells is None else materialize(join_lookup(rows, wells, [WELL], "left_semi"))
+    def of_wells(rows: DataFrame) -> DataFrame:
+        if len(named) <= _PUSHED_WELLS:
+            return rows.where(F.col(WELL).isin(named))
+        return join_lookup(rows, wells, [WELL], "left_semi")
 
-    if not store.has("recent"):
-        return part("settled")
-    settled, recent = part("settled"), part("recent")
-    overridden = recent.select(*JOB).distinct()
-    return join_lookup(settled, overridden, JOB, "left_anti").unionByName(recent)
+    return read_layered(store, TABLE, JOB, of_wells)
 
 
 def write_base(store: Store, disclosures: DataFrame) -> None:
@@ -66,33 +67,23 @@ def write_base(store: Store, disclosures: DataFrame) -> None:
     filings = clean_rows(disclosures.groupBy(*filing).agg(F.min("row_no").alias("row_no")))
     versions = filings.select(*filing).distinct().withColumn("newest", newest)
     outdated = versions.where("NOT (last_submission_date <=> newest)").drop("newest")
-    rows = join_lookup(clean_rows(on_all_cores(disclosures)), outdated, filing, "left_anti")
+    rows = join_lookup(clean_rows(disclosures), outdated, filing, "left_anti")
     store.start_over()
-    store.write("settled", _stamped(rows, "base", F.lit(None).cast("date")))
+    store.write(TABLE, _stamped(rows, "base", F.lit(None).cast("date")))
 
 
-def write_newer_jobs(
-    store: Store, updates: DataFrame, fold_above: float = FOLD_ABOVE
-) -> DataFrame | None:
-    """Replace and insert jobs, uncommitted. Returns their keys, or None if there were none."""
-    delivered = materialize(
-        _stamped(clean_rows(on_all_cores(updates)), "update", F.col("delivered_on"))
-    )
-    recent = store.read("recent") if store.has("recent") else delivered.limit(0)
+def newer_rows(store: Store, updates: DataFrame) -> DataFrame | None:
+    """The delivered clean rows of new jobs and of newer versions, stored; None without any."""
+    delivered = materialize(_stamped(clean_rows(updates), "update", F.col("delivered_on")))
     newest = F.max(F.struct(*VERSION))
     offered = delivered.groupBy(*JOB).agg(newest.alias("offered"))
-    held = store.read("settled").unionByName(recent).groupBy(*JOB).agg(newest.alias("held"))
+    same_wells = read_submissions(store, as_lookup(delivered.select(WELL).distinct()))
+    held = same_wells.groupBy(*JOB).agg(newest.alias("held"))
     compared = join_nulls_equal(offered, held, JOB, "left")
-    newer = as_lookup(compared.where("held IS NULL OR offered > held").select(*JOB, "offered.*"))
-    if newer.table.isEmpty():
-        return None
-    kept = join_lookup(recent, newer, JOB, "left_anti")
-    taken = join_lookup(delivered, newer, [*JOB, *VERSION], "left_semi")
-    store.write("recent", kept.unionByName(taken))
-    if store.size_in_bytes("recent") > fold_above * store.size_in_bytes("settled"):
-        store.write("settled", read_submissions(store))
-        store.leave_out("recent")
-    return newer.table.select(*JOB)
+    versions = compared.where("held IS NULL OR offered > held").select(*JOB, "offered.*")
+    taken = join_lookup(delivered, versions, [*JOB, *VERSION], "left_semi")
+    taken, seen = materialize_measured(taken, rows=F.count("*"))
+    return taken if seen["rows"] else None
 
 
 def _stamped(clean: DataFrame, origin: str, delivered_on: Column) -> DataFrame:

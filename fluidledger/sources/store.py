@@ -8,28 +8,20 @@ is never read. Nothing is deleted; `unused_folders` lists what a retention job m
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fluidledger.sources import filesystem
-from fluidledger.sources.tables import empty_table
 
-_YEAR_FOLDER = "job_year"
-
-
-def _year_slice(year: int | None) -> str:
-    return f"{_YEAR_FOLDER}={'none' if year is None else year}"
-
-
-def years_of(rows: DataFrame, date_column: str) -> list[int | None]:
-    """The years that occur in a date column, None for null; the calendar bounds their number."""
-    return [year for (year,) in rows.select(F.year(date_column)).distinct().collect()]
+# So many appended folders of one tier are folded into one of the next.
+FOLD_EVERY = 8
 
 
 class Store:
@@ -42,10 +34,9 @@ class Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        names = filesystem.children(spark, f"{self.path}/_commits")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(numbers, default=0)
-        head = json.loads(filesystem.read_text(spark, self._commit_file())) if numbers else {}
+        self.version = self._latest_version()
+        commit = self._commit_file(self.version)
+        head = json.loads(filesystem.read_text(spark, commit)) if self.version else {}
         self.commit_id: str | None = head.get("id")
         self.notes: dict[str, Any] = head.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = head.get("tables", {})
@@ -56,42 +47,36 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The plain Parquet folders that make up a table, for tools outside this library."""
-        return [f"{self.path}/{folder}" for folder in self._table(name)["slices"].values()]
+        return [f"{self.path}/{folder}" for folder in self._table(name)["tiers"]]
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A whole table, with the given schema or else the one it was written with."""
-        return self._read(self.folders(name), schema or self._table(name)["schema"])
-
-    def read_years(self, name: str, years: Iterable[int | None]) -> DataFrame:
-        """Only the given years of a table that `write_years` keeps."""
         table = self._table(name)
-        present = [key for key in map(_year_slice, years) if key in table["slices"]]
-        folders = [f"{self.path}/{table['slices'][key]}" for key in present]
-        return self._read(folders, table["schema"])
+        return self._read(table["tiers"], schema or table["schema"])
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows in place of the table's, and return them as stored."""
-        folder = self._new_folder(name)
-        rows.write.parquet(f"{self.path}/{folder}")
-        self._record(name, rows, {folder: folder})
+        self._add_folder(name, rows, tier=0, beside={})
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Write rows in addition to the table's."""
-        folder = self._new_folder(name)
-        rows.write.parquet(f"{self.path}/{folder}")
-        self._record(name, rows, {**self._slices(name), folder: folder})
-
-    def write_years(self, name: str, rows: DataFrame, date_column: str) -> None:
-        """Replace the years of `date_column` that the rows cover; other years keep their files."""
-        folder = self._new_folder(name)
-        year = F.coalesce(F.year(date_column).cast("string"), F.lit("none"))
-        # Rebalancing gives a small year one file, and splits a large one among many tasks.
-        by_year = rows.withColumn(_YEAR_FOLDER, year).hint("rebalance", _YEAR_FOLDER)
-        by_year.write.partitionBy(_YEAR_FOLDER).parquet(f"{self.path}/{folder}")
-        written = filesystem.children(self.spark, f"{self.path}/{folder}")
-        years = {key: f"{folder}/{key}" for key in written if key.startswith(_YEAR_FOLDER)}
-        self._record(name, rows, {**self._slices(name), **years})
+    def append(
+        self, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Write rows in addition to the table's.
+
+        Now and then the newest folders are rewritten as one, through `fold` if given. Like the
+        digits of a counter, they number only the logarithm of the appends, and a row is rewritten
+        only that many times.
+        """
+        self._add_folder(name, rows, tier=0, beside=self._tiers(name))
+        for tier in itertools.count():
+            tiers = self._tiers(name)
+            full = [folder for folder in tiers if tiers[folder] == tier]
+            if len(full) < FOLD_EVERY:
+                return
+            together = self._read(full, self._table(name)["schema"])
+            others = {folder: tiers[folder] for folder in tiers if folder not in full}
+            self._add_folder(name, fold(together) if fold else together, tier + 1, others)
 
     def leave_out(self, name: str) -> None:
         """Leave one table out of the next commit."""
@@ -107,7 +92,8 @@ class Store:
         self.commit_id = uuid.uuid4().hex
         self.notes.update(notes)
         content = {"id": self.commit_id, "tables": self._tables, "notes": self.notes}
-        filesystem.publish_text(self.spark, self._commit_file(), json.dumps(content, indent=1))
+        text = json.dumps(content, indent=1)
+        filesystem.publish_text(self.spark, self._commit_file(self.version), text)
 
     def size_in_bytes(self, name: str) -> int:
         """The stored size of a table."""
@@ -117,31 +103,37 @@ class Store:
         """Folders of earlier commits and stopped runs that no current table reads."""
         unused = []
         for name in filesystem.children(self.spark, self.path):
-            used = {folder.split("/")[1] for folder in self._slices(name).values()}
+            used = {folder.split("/")[1] for folder in self._tiers(name)}
             written = filesystem.children(self.spark, f"{self.path}/{name}")
             own = [folder for folder in written if re.fullmatch(r"v\d+-[0-9a-f]{12}", folder)]
             unused += [f"{self.path}/{name}/{folder}" for folder in own if folder not in used]
         return unused
 
-    def _commit_file(self) -> str:
-        return f"{self.path}/_commits/{self.version:08d}.json"
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:08d}.json"
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
 
-    def _new_folder(self, name: str) -> str:
-        return f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        def is_missing(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._commit_file(version))
+
+        beyond = next(filter(is_missing, (2**power for power in itertools.count())))
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def _table(self, name: str) -> dict[str, Any]:
         if not self.has(name):
             raise FileNotFoundError(f"no finished table '{name}' in {self.path}")
         return self._tables[name]
 
-    def _slices(self, name: str) -> dict[str, str]:
-        return self._tables[name]["slices"] if self.has(name) else {}
+    def _tiers(self, name: str) -> dict[str, int]:
+        return self._tables[name]["tiers"] if self.has(name) else {}
 
-    def _record(self, name: str, rows: DataFrame, slices: dict[str, str]) -> None:
+    def _add_folder(self, name: str, rows: DataFrame, tier: int, beside: dict[str, int]) -> None:
+        folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.path}/{folder}")
         schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        self._tables[name] = {"schema": schema, "slices": slices}
+        self._tables[name] = {"schema": schema, "tiers": {**beside, folder: tier}}
 
-    def _read(self, folders: list[str], schema: str) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _read(self, folders: Iterable[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{one}" for one in folders))

@@ -2,7 +2,7 @@
 
 Filings come months or years late and none may be dropped, so no watermark could ever expire state.
 Running figures are therefore kept in the output's own tables, not in the executors' state stores,
-and each batch is aggregated before it is merged into them.
+and what a batch writes to them follows its own size, not that of the history.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fluidledger.functions.arithmetic import exact, exact_sum, to_double
 from fluidledger.operators.grouping import first_per_key
+from fluidledger.operators.joins import as_lookup, join_lookup
 from fluidledger.operators.projection import computed_once
 from fluidledger.plans.submissions import VERSION
 from fluidledger.preparation.amounts import pumped_amount
@@ -22,13 +23,20 @@ from fluidledger.preparation.ingredients import is_undisclosed
 from fluidledger.preparation.lookups import POOL_CODES, LookupPaths, Lookups, load_supplier_entries
 from fluidledger.preparation.suppliers import with_clean_supplier
 from fluidledger.schema import CAS, CENTRE, FILED_SUPPLIER, JOB, RAW_TABLES, WATER
+from fluidledger.session import BATCH_BYTES, setting
+from fluidledger.sources.scratch import materialize
 from fluidledger.sources.store import Store
-from fluidledger.streaming.sink import accumulate, arriving_files, start_into_store
+from fluidledger.streaming.sink import arriving_files, start_into_store
 
 
-def clean_deliveries(spark: SparkSession, landing: str) -> DataFrame:
-    """The rows of arriving deliveries as a stream, cleaned by the rules of the batch stages."""
+def clean_deliveries(spark: SparkSession, landing: str, whole: bool = False) -> DataFrame:
+    """The rows of arriving deliveries as a stream, cleaned by the rules of the batch stages.
+
+    A backlog is taken in batches of bounded size, unless deliveries must stay `whole`.
+    """
     reader = arriving_files(spark).schema(RAW_TABLES["disclosure_updates"])
+    if not whole:
+        reader = reader.option("maxBytesPerTrigger", setting(spark, BATCH_BYTES))
     return clean_rows(reader.parquet(landing, recursiveFileLookup=True))
 
 
@@ -56,19 +64,15 @@ def start_enriched_rows(
 def start_latest_submissions(
     spark: SparkSession, landing: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `latest`: one row per job that sums up its newest version, and counts its versions.
+    """Upsert into `latest` one row per job that sums up its newest version; see `read_latest`.
 
-    Every version is summed on its own, so its rows may arrive apart and in any order.
+    Two rows of a job merge into one, whatever their order. So a batch only appends the rows of its
+    own jobs, and they meet the earlier ones when folders are folded or the table is read.
     """
-    merges = {
-        "first_row_no": F.min,
-        "row_count": F.sum,
-        "water_m3": F.max,
-        "pumped_total": exact_sum,
-    }
     rows = clean_deliveries(spark, landing).select(
         *JOB,
-        *VERSION,
+        F.struct(*VERSION).alias("version"),
+        F.array(F.struct(*VERSION)).alias("versions"),
         F.col("row_no").alias("first_row_no"),
         F.lit(1).alias("row_count"),
         F.col(WATER).alias("water_m3"),
@@ -76,44 +80,72 @@ def start_latest_submissions(
     )
 
     def write(store: Store, batch: DataFrame) -> None:
-        latest = (
-            accumulate(store, "versions", batch, [*JOB, *VERSION], merges)
-            .groupBy(*JOB)
-            .agg(F.count("*").alias("versions"), F.max(F.struct(*VERSION, *merges)).alias("newest"))
-            .select("*", "newest.*")
-        )
-        shown = ("first_row_no", *JOB, *VERSION, "versions", "row_count", "water_m3")
-        pumped = to_double(F.col("pumped_total")).alias("pumped_total")
-        store.write_years("latest", latest.select(*shown, pumped), "start_date")
+        store.append("latest", _merged_jobs(batch), fold=_merged_jobs)
 
     return start_into_store(rows, output, write, interval)
 
 
+def read_latest(store: Store) -> DataFrame:
+    """The current row of each job in the output of `start_latest_submissions`."""
+    return _merged_jobs(store.read("latest")).select(
+        "first_row_no",
+        *JOB,
+        "version.*",
+        F.size("versions").cast("long").alias("versions"),
+        "row_count",
+        "water_m3",
+        to_double(F.col("pumped_total")).alias("pumped_total"),
+    )
+
+
+def _merged_jobs(rows: DataFrame) -> DataFrame:
+    """Per job: the figures of its newest `version`, and the dates of all its `versions`."""
+    versions = F.array_distinct(F.flatten(F.collect_set("versions"))).alias("versions")
+    by_version = rows.groupBy(*JOB, "version").agg(
+        versions,
+        F.min("first_row_no").alias("first_row_no"),
+        F.sum("row_count").alias("row_count"),
+        F.max("water_m3").alias("water_m3"),
+        exact_sum(F.col("pumped_total")).alias("pumped_total"),
+    )
+    newest = F.max(F.struct("version", "first_row_no", "row_count", "water_m3", "pumped_total"))
+    jobs = by_version.groupBy(*JOB).agg(versions, newest.alias("newest"))
+    return jobs.select(*JOB, "versions", "newest.*")
+
+
 def start_monthly_activity(
     spark: SparkSession, landing: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `activity`: jobs and ingredient rows per field centre and month of the job's start.
 
-    Rows are counted per job and months are summed from those, so a repeated job counts once.
+    A batch adds its counts to that small table. So that a repeated job counts once, the keys of new
+    jobs are appended to `jobs`, in which each batch looks up its own.
     """
-    delivered = computed_once(clean_deliveries(spark, landing), CENTRE, *JOB, CAS)
-    rows = delivered.dropna(subset=[CENTRE, "start_date"]).withColumns(
-        {"rows": F.lit(1), "undisclosed": F.when(is_undisclosed(), 1).otherwise(0)}
-    )
+    keys = [CENTRE, *JOB]
+    delivered = computed_once(clean_deliveries(spark, landing), *keys, CAS)
+    spread = f"xxhash64({', '.join(keys)})"
 
     def write(store: Store, batch: DataFrame) -> None:
-        months = (
-            accumulate(store, "jobs", batch, [CENTRE, *JOB], {"rows": F.sum, "undisclosed": F.sum})
-            .groupBy(F.trunc("start_date", "month").alias("month_start"), CENTRE)
-            .agg(
-                F.count("*").alias("jobs"),
-                F.sum("rows").alias("ingredient_rows"),
-                F.sum("undisclosed").alias("undisclosed_rows"),
+        counted = as_lookup(
+            batch.groupBy(*keys).agg(
+                F.count("*").alias("ingredient_rows"),
+                F.count_if(is_undisclosed()).alias("undisclosed_rows"),
             )
         )
-        store.write_years("activity", months, "month_start")
-
-    return start_into_store(rows, output, write, interval)
+        new = counted.table.select(*keys)
+        if store.has("jobs"):
+            known = join_lookup(store.read("jobs"), counted, keys, "left_semi", spread)
+            new = materialize(new.join(known, keys, "left_anti"))
+        store.append("jobs", new)
+        first_seen = new.withColumn("jobs", F.lit(1))
+        added = counted.table.unionByName(first_seen, allowMissingColumns=True)
+        added = added.withColumn("month_start", F.trunc("start_date", "month")).drop(*JOB)
+        if store.has("activity"):
+            added = added.unionByName(store.read("activity"))
+        sums = (F.sum(name).alias(name) for name in ("jobs", "ingredient_rows", "undisclosed_rows"))
+        store.write("activity", added.groupBy("month_start", CENTRE).agg(*sums))
+
+    return start_into_store(delivered.dropna(subset=keys), output, write, interval)
 
 
 def start_supplier_alerts(
@@ -139,5 +171,6 @@ def start_supplier_alerts(
             alerts = alerts.join(store.read("alerts"), "supplier_name", "left_anti")
         store.append("alerts", alerts)
 
-    names = clean_deliveries(spark, landing).select("row_no", "delivered_on", FILED_SUPPLIER)
+    rows = clean_deliveries(spark, landing, whole=True)
+    names = rows.select("row_no", "delivered_on", FILED_SUPPLIER)
     return start_into_store(names, output, write, interval)

@@ -62,7 +62,7 @@ def stream_clean_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each job's newest submission, despite resubmitted, repeated and late rows."""
     start = partial(deliveries.start_latest_submissions, spark)
-    return _replay_deliveries(spark, data_dir, start).read("latest")
+    return deliveries.read_latest(_replay_deliveries(spark, data_dir, start))
 
 
 def stream_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +90,6 @@ def stream_source_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     archive = f"{scratch_folder(spark, 'archive')}/downloads"
     land_lines(read_table(spark, data_dir, "export_lines"), archive)
+    if not filesystem.children(spark, archive):
+        return downloads.no_findings(spark)
     return _replay(spark, archive, start).read("findings")

@@ -55,7 +55,7 @@ def test_deliveries_merge_in_any_order_and_more_than_once(spark, tmp_path, runs,
         return [name for _, name in rows_of(table, "well_licence_number", "ingredient_name")]
 
     submissions.start_submissions(raw_table(spark, "disclosures", BASE), path)
-    base_files = Store(spark, path).folders("settled")
+    base_files = Store(spark, path).folders(submissions.TABLE)
     with stopped_before_commit():
         submissions.merge_deliveries(updates(spark, runs[0]), path, fold_above)
     assert names() == ["replaced", "replaced", "kept", "replaced"]
@@ -64,7 +64,8 @@ def test_deliveries_merge_in_any_order_and_more_than_once(spark, tmp_path, runs,
         submissions.merge_deliveries(updates(spark, rows), path, fold_above)
     assert names() == ["final", "kept", "undated", "new"]
     assert Store(spark, path).version == 3
-    assert (Store(spark, path).folders("settled") == base_files) == (fold_above == math.inf)
+    kept_files = Store(spark, path).folders(submissions.TABLE) == base_files
+    assert kept_files == (fold_above == math.inf)
 
 
 def test_names_follow_deliveries_and_count_each_once(spark, tmp_path):
@@ -96,7 +97,27 @@ def test_a_refreshed_star_equals_a_rebuilt_one(spark, tmp_path):
             deliveries.where(f"month(delivered_on) {months}"), lookups, path
         )
     assert Store(spark, path).version == 3
+    assert_equals_a_rebuild(star, data_dir)
 
+
+def test_a_one_row_delivery_keeps_the_settled_files(spark, tmp_path):
+    base = [filing(well="1", name="First", supplier="Gone", purpose="Gone")] * 3
+    base += [filing(well=str(n), name=f"Name {n}") for n in range(2, 3000)]
+    delivery = [delivered("2026-01-28", well="1", cas="22-22-2", filed=stamp("2026-01-05"))]
+    data_dir = write_tables(tmp_path / "data", disclosures=base, disclosure_updates=delivery)
+    lookups, path = LookupPaths.in_folder(data_dir), f"{tmp_path}/star"
+    star_refresh.start_star(read_table(spark, data_dir, "disclosures"), lookups, path)
+    before = Store(spark, path)
+
+    star = star_refresh.refresh_star(updates(spark, delivery), lookups, path, fold_above=0.5)
+    after = Store(spark, path)
+    for name in ("fact_ingredients", "dim_well", submissions.TABLE):
+        assert after.folders(name) == before.folders(name)
+        assert after.read(f"{name}_recent").count() == 1
+    assert_equals_a_rebuild(star, data_dir)
+
+
+def assert_equals_a_rebuild(star, data_dir):
     expected = Expected(data_dir)
     expected.use_merged_rows()
     for name, columns in STAR_TABLES.items():

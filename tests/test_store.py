@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +10,6 @@ from fluidledger.session import run_together
 from fluidledger.sources import filesystem
 from fluidledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from fluidledger.sources.store import Store
-from tests.support.build import frame
 from tests.support.compare import rows_of
 
 
@@ -45,20 +43,25 @@ def test_writing_replaces_and_appending_adds(spark, tmp_path):
     assert rows_of(store.read("numbers")) == [(0,), (0,), (1,)]
 
 
-def test_only_the_written_years_are_replaced(spark, tmp_path):
-    old, new = dt.date(2019, 1, 1), dt.date(2020, 1, 1)
-    store, schema = Store(spark, str(tmp_path)), "day date, value int"
-    store.write_years("days", frame(spark, schema, [(old, 1), (new, 2), (None, 3)]), "day")
-    before = set(store.folders("days"))
-    store.write_years("days", frame(spark, schema, [(new, 4)]), "day")
-    assert rows_of(store.read("days")) == [(None, 3), (old, 1), (new, 4)]
-    assert rows_of(store.read_years("days", [None, 1999])) == [(None, 3)]
-    assert len(before & set(store.folders("days"))) == 2
+def test_appended_folders_are_folded_by_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fluidledger.sources.store.FOLD_EVERY", 2)
+    store, folders = Store(spark, str(tmp_path)), []
+    for _ in range(5):
+        store.append("sum", spark.range(1, 2), lambda rows: rows.selectExpr("sum(id) AS id"))
+        folders.append(len(store.folders("sum")))
+    assert folders == [1, 1, 2, 1, 2] and rows_of(store.read("sum")) == [(1,), (4,)]
+
+
+def test_the_latest_of_many_commits_is_found(spark, tmp_path):
+    for version in range(10):
+        store = Store(spark, str(tmp_path))
+        assert store.version == version
+        store.commit()
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", spark.conf.get("spark.sql.warehouse.dir"))
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 

@@ -12,11 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from fluidledger.preparation.lookups import LookupPaths
+from fluidledger.session import BATCH_BYTES
 from fluidledger.sources.store import Store
 from fluidledger.sources.tables import table_path
 from fluidledger.streaming import deliveries, downloads
 from tests.support.awkward import write_awkward_tables
-from tests.support.build import export_text, filing
+from tests.support.build import delivered, export_text, filing, raw_table
 from tests.support.compare import Expected, assert_same_rows, rows_of
 from tests.support.faults import stopped_after_commit, stopped_before_commit
 
@@ -72,9 +73,53 @@ def test_rows_may_arrive_in_any_order(spark, data_dir, landing, tmp_path, defini
     shuffled = rows.take(random.Random(6).sample(range(len(rows)), len(rows)))
 
     run_with_stops(start, *waves(landing, shuffled[:250], shuffled[250:]))
-    assert_same_rows(
-        rows_of(Store(spark, output).read(table)), Expected(data_dir).result(definition)[1]
-    )
+    _, expected = Expected(data_dir).result(definition)
+    assert_same_rows(rows_of(current(spark, output, table)), expected)
+
+
+def current(spark, output, table):
+    store = Store(spark, output)
+    return deliveries.read_latest(store) if table == "latest" else store.read(table)
+
+
+@pytest.mark.parametrize(
+    ("start", "history"),
+    [(deliveries.start_latest_submissions, "latest"), (deliveries.start_monthly_activity, "jobs")],
+)
+def test_a_batch_writes_its_own_rows_and_not_the_history(spark, landing, tmp_path, start, history):
+    output, written = f"{tmp_path}/output", set()
+    for wells in (range(1, 501), range(600, 602)):
+        rows = [delivered("2026-01-28", well=str(well)) for well in wells]
+        raw_table(spark, "disclosure_updates", rows).write.parquet(f"{landing}/{wells[0]}")
+        start(spark, str(landing), output).awaitTermination()
+        new = set(Store(spark, output).folders(history)) - written
+        assert spark.read.parquet(*new).count() == len(wells)
+        written |= new
+
+
+def test_a_backlog_is_batched_and_folded(spark, data_dir, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr("fluidledger.sources.store.FOLD_EVERY", 2)
+    session, output = spark.newSession(), f"{tmp_path}/output"
+    session.conf.set(BATCH_BYTES, 1)
+    rows = pq.read_table(table_path(data_dir, "disclosure_updates"))
+    for land in waves(landing, rows[:100], rows[100:250], rows[250:]):
+        land()
+    deliveries.start_latest_submissions(session, str(landing), output).awaitTermination()
+    store = Store(spark, output)
+    assert (store.version, len(store.folders("latest"))) == (3, 2)
+    _, expected = Expected(data_dir).result("stream_latest_submissions")
+    assert_same_rows(rows_of(deliveries.read_latest(store)), expected)
+
+
+def test_an_empty_download_is_judged_and_a_late_piece_stops_the_stream(spark, landing, tmp_path):
+    output = f"{tmp_path}/output"
+    start = partial(downloads.start_source_monitor, spark, str(landing), None, None, output)
+    (landing / "1.txt").touch()
+    start().awaitTermination()
+    assert ("HEADER_MISSING",) in rows_of(Store(spark, output).read("findings"), "check_name")
+    (landing / "1-rest.txt").write_text("more")
+    with pytest.raises(Exception, match="after it was judged"):
+        start().awaitTermination()
 
 
 def test_no_supplier_is_alerted_on_twice(spark, data_dir, landing, tmp_path):
