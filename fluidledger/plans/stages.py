@@ -30,7 +30,7 @@ from fluidledger.schema import (
 )
 from fluidledger.session import run_together
 from fluidledger.sources import filesystem
-from fluidledger.sources.exports import read_disclosures
+from fluidledger.sources.exports import Source, open_source
 from fluidledger.sources.scratch import observe
 from fluidledger.sources.store import Store
 from fluidledger.star import model
@@ -46,14 +46,15 @@ def ingest(
     """Stage one: clean the disclosures, standardize names and infer carrier suppliers.
 
     `source` is a Parquet table of raw rows or one export file. A missing map acts as an empty one.
+    Unexpected columns are reported, and their values are kept in the table `extra_columns`.
     """
 
     def build(store: Store) -> Report:
-        raw = read_disclosures(spark, source)
-        rows = ingested_rows(raw, load_supplier_entries(spark, supplier_map))
-        counts = _write(store, "clean", rows, INGESTED_COLUMNS, quality.ingest_counters())
-        raw_rows = raw.count()
-        return {"raw_rows": raw_rows, "dropped_rows": raw_rows - counts["clean_rows"], **counts}
+        def write_clean(raw: DataFrame) -> Report:
+            rows = ingested_rows(raw, load_supplier_entries(spark, supplier_map))
+            return _write(store, "clean", rows, INGESTED_COLUMNS, quality.ingest_counters())
+
+        return _take_in(store, open_source(spark, source), write_clean)
 
     inputs = [filesystem.signature(spark, path) for path in (source, supplier_map)]
     return _run("ingest", Store(spark, output), inputs, build, resume).read("clean")
@@ -98,14 +99,16 @@ def prepare(
     columns = ENRICHED_COLUMNS if enriched else NORMALIZED_COLUMNS
 
     def build(store: Store) -> Report:
-        opened = Lookups(spark, lookups)
-        raw = read_disclosures(spark, source)
-        rows = ingested_rows(raw, opened.suppliers, amounts=True)
-        counters = quality.ingest_counters() | quality.normalize_counters()
-        if enriched:
-            rows = enrichment.enrich(rows, opened, same_rows=clean_rows(raw))
-            counters |= quality.enrich_counters()
-        return _write(store, name, rows, columns, counters)
+        def write_prepared(raw: DataFrame) -> Report:
+            opened = Lookups(spark, lookups)
+            rows = ingested_rows(raw, opened.suppliers, amounts=True)
+            counters = quality.ingest_counters() | quality.normalize_counters()
+            if enriched:
+                rows = enrichment.enrich(rows, opened, same_rows=clean_rows(raw))
+                counters |= quality.enrich_counters()
+            return _write(store, name, rows, columns, counters)
+
+        return _take_in(store, open_source(spark, source), write_prepared)
 
     inputs = [filesystem.signature(spark, source), *lookup_signatures(spark, lookups)]
     return _run("prepare", Store(spark, output), inputs, build, resume=False).read(name)
@@ -162,6 +165,18 @@ def _run(
     return store
 
 
+def _take_in(store: Store, source: Source, write_rows: Callable[[DataFrame], Report]) -> Report:
+    """Write a source's rows, and meanwhile account for all in it that they won't show."""
+    if source.extra_columns is not None:
+        store.write("extra_columns", source.extra_columns)
+        log.warning("unexpected columns, kept in extra_columns: %s", source.unexpected_titles)
+    raw, written = run_together(
+        store.spark, partial(quality.source_counts, source.rows), partial(write_rows, source.rows)
+    )
+    dropped = raw["raw_rows"] - written["clean_rows"]
+    return raw | {"unexpected_columns": source.unexpected_titles, "dropped_rows": dropped} | written
+
+
 def _write(
     store: Store, name: str, rows: DataFrame, columns: Sequence[str], counters: Mapping[str, Column]
 ) -> Report:

@@ -5,10 +5,13 @@ The counters are plain aggregates, so a stage takes them while it writes, withou
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.functions.arithmetic import percent
+from fluidledger.functions.parsing import is_licence, parse_number, parse_whole_number
 from fluidledger.functions.text import null_if_missing, tidy
 from fluidledger.operators.joins import Lookup
 from fluidledger.preparation.amounts import with_amounts
@@ -22,11 +25,13 @@ from fluidledger.schema import (
     AMOUNT,
     AMOUNT_COLUMNS,
     CONCENTRATION,
+    DOUBLE_FIELDS,
     FILED_SUPPLIER,
     FORMATION,
     OPERATOR,
     QUANTITY,
     WELL,
+    WHOLE_FIELDS,
 )
 
 _FILED_MEASURES = (CONCENTRATION, "concentration_hff", QUANTITY)
@@ -40,6 +45,23 @@ LOOKUP_EVIDENCE = {
 }
 
 
+def source_counts(raw: DataFrame) -> dict[str, Any]:
+    """The raw rows, and by column how many data rows hold text that isn't a readable number."""
+    is_data = is_licence(F.col(WELL))
+    parsers = dict.fromkeys(DOUBLE_FIELDS, parse_number)
+    parsers |= dict.fromkeys(WHOLE_FIELDS, parse_whole_number)
+    unreadable = [
+        F.count_if(_is_unreadable(F.col(name), parse(F.col(name))) & is_data)
+        for name, parse in parsers.items()
+    ]
+    raw_rows, *counts = raw.agg(F.count("*"), *unreadable).first()
+    return {"raw_rows": raw_rows, "unreadable_numbers": dict(zip(parsers, counts))}
+
+
+def _is_unreadable(filed: Column, parsed: Column) -> Column:
+    return parsed.isNull() & null_if_missing(tidy(filed)).isNotNull()
+
+
 def ingest_counters() -> dict[str, Column]:
     """Aggregates over the rows of stage one."""
     confidence = F.col("carrier_fluid_supplier_confidence")
@@ -98,7 +120,7 @@ def measure_report(raw: DataFrame) -> DataFrame:
     def counts(name: str) -> Column:
         value, unreadable = F.col(name), F.lit(False)
         if name in _FILED_MEASURES:
-            unreadable = value.isNull() & null_if_missing(tidy(F.col(f"filed_{name}"))).isNotNull()
+            unreadable = _is_unreadable(F.col(f"filed_{name}"), value)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(value).alias("filled_rows"),

@@ -11,7 +11,7 @@ from fluidledger.dashboard import queries as dashboard
 from fluidledger.plans import stages
 from fluidledger.plans.rebuild import rebuild, refresh, star_folder
 from fluidledger.preparation.lookups import LookupPaths
-from fluidledger.schema import STAR_TABLES
+from fluidledger.schema import STAR_TABLES, TITLES
 from fluidledger.sources.store import Store
 from fluidledger.sources.tables import table_path
 from fluidledger.star.model import StoredStar
@@ -71,8 +71,10 @@ def test_each_stage_stores_its_report(spark, workspace, expected):
         Store(spark, f"{workspace}/{folder}").notes["report"] for folder in FOLDERS
     )
     columns, [counts] = expected.result("ingest_quality_report")
-    assert ingested == dict(zip(columns, counts))
+    unreadable = ingested.pop("unreadable_numbers")
+    assert ingested == dict(zip(columns, counts), unexpected_columns=[])
     measures = {row[0]: row for row in expected.result("normalize_quality_report")[1]}
+    assert all(unreadable[name] == measures[name][4] for name in measures.keys() & unreadable)
     assert normalized["null_pumped_amounts"] == measures["pumped_amount"][2]
     assert normalized["zero_concentrations"] == measures["normalized_concentration"][3]
     for lookup, matched, _, pct in expected.result("join_match_rate")[1]:
@@ -133,6 +135,18 @@ def test_commands_ingest_an_export_file_without_a_map(spark, tmp_path):
     assert Store(spark, f"{tmp_path}/clean").notes["report"]["dropped_rows"] == 2
 
 
+def test_ingest_reports_extra_columns_and_unreadable_numbers(spark, tmp_path):
+    rows = [filing(percent="<0.1", depth="N/A") | {"Source": "river"}, filing(quantity="1,5")]
+    (tmp_path / "export.txt").write_text("\n".join(export_text(rows, [*TITLES, "Source"])), "utf-8")
+    stages.ingest(spark, f"{tmp_path}/export.txt", None, f"{tmp_path}/clean")
+    store = Store(spark, f"{tmp_path}/clean")
+    report = store.notes["report"]
+    unreadable = {name: count for name, count in report["unreadable_numbers"].items() if count}
+    assert unreadable == {"concentration_component": 1, "total_component_volume_weight": 1}
+    assert report["unexpected_columns"] == ["Source"]
+    assert rows_of(store.read("extra_columns")) == [(8, "Source", "river"), (9, "Source", None)]
+
+
 def test_commands_query_with_filters_and_refuse_nonsense(spark, workspace, capsys):
     star = star_folder(workspace)
     assert cli.main(["query", "wells_by_centre", star, "--centres", "Brindlemarr"]) == 0
