@@ -16,9 +16,11 @@ from fluidledger.monitor.run import check_downloads
 from fluidledger.plans import stages, star_refresh
 from fluidledger.plans.downloads import load_exports
 from fluidledger.plans.rebuild import STAGES, rebuild, refresh
+from fluidledger.plans.restatement import restate
 from fluidledger.preparation.lookups import LookupPaths
 from fluidledger.session import session_builder
 from fluidledger.sources.exports import read_disclosures
+from fluidledger.sources.store import Store
 from fluidledger.sources.tables import read_parquet
 from fluidledger.star.csv_files import export_star_csv
 from fluidledger.star.model import StoredStar
@@ -75,6 +77,9 @@ def _monitor(spark: SparkSession, args: Arguments) -> int:
     result = check_downloads(spark, args.downloads, args.baselines, args.supplier_map, args.save)
     for finding in result.findings.orderBy("file_id", "check_name", "subject").toLocalIterator():
         print(*(value for value in finding if value not in (None, "")), sep="\t")
+    unmatched = result.unmatched_suppliers().orderBy("file_id", "supplier_name")
+    for file_id, name, rows in unmatched.toLocalIterator():
+        print(file_id, "not in the supplier map", name, f"{rows} row(s)", sep="\t")
     for (file_id,) in result.unchanged_files().toLocalIterator():
         print(file_id, "is the same file as the baseline")
     return 0 if result.passed() else 1
@@ -135,6 +140,15 @@ def _refresh(spark: SparkSession, args: Arguments) -> int:
     return 1 if done.star is None else 0
 
 
+@_command("restate", f"source workspace {_LOOKUPS}")
+def _restate(spark: SparkSession, args: Arguments) -> None:
+    """Add suggested spellings to a copy of the supplier map, and republish the CSV files."""
+    restate(spark, args.source, _lookups(args), args.workspace)
+    unmatched = Store(spark, f"{args.workspace}/report").read("still_unmatched")
+    for name, rows in unmatched.orderBy("supplier_name").toLocalIterator():
+        print("still not in the supplier map", name, f"{rows} row(s)", sep="\t")
+
+
 @_command("start-star", f"source star {_LOOKUPS}")
 def _start_star(spark: SparkSession, args: Arguments) -> None:
     """Publish a star that monthly deliveries can be applied to."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fluidledger.plans import ingredient_names, stages, star_refresh, submissions
 from fluidledger.plans.downloads import load_exports
 from fluidledger.plans.rebuild import rebuild, refresh, star_folder
+from fluidledger.plans.restatement import restate
 from fluidledger.preparation.lookups import LookupPaths
 from fluidledger.schema import STAR_TABLES, WELL, typed_schema
 from fluidledger.sources.lines import land_lines
@@ -143,3 +144,11 @@ def incremental_star_refresh(
     star_refresh.start_star(_disclosures(spark, data_dir), lookups, path)
     updates = read_table(spark, data_dir, "disclosure_updates")
     return star_refresh.facts_in_context(star_refresh.refresh_star(updates, lookups, path))
+
+
+def restate_after_map_update(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Add the suggested spellings to the map, republish the CSV files, and show who moved."""
+    disclosures, lookups = table_path(data_dir, "disclosures"), LookupPaths.in_folder(data_dir)
+    return restate(spark, disclosures, lookups, output or scratch_folder(spark, "restated"))

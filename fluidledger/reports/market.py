@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.functions.arithmetic import exact, exact_sum, percent, scaled, to_double
@@ -10,6 +10,8 @@ from fluidledger.preparation.amounts import exact_volume
 from fluidledger.schema import CAS, PRODUCT, PURPOSE, SUPPLIER, UNIT
 from fluidledger.sources.scratch import materialize
 
+UNKNOWN_UNIT = "unknown"
+
 _FORMULATION_KEYS = (PRODUCT, SUPPLIER, UNIT, PURPOSE, "ingredient_name_clean", CAS)
 
 # For each standard unit and the factor that converts to it: the lower-cased spellings as filed.
@@ -21,6 +23,16 @@ _UNITS = {
 }
 
 
+def standard_unit() -> tuple[Column, Column]:
+    """A row's unit as 'litres', 'kg' or UNKNOWN_UNIT, and the whole factor that converts to it."""
+    spelling = F.lower(UNIT)
+    unit, factor = F.lit(UNKNOWN_UNIT), F.lit(1)
+    for (name, size), spellings in _UNITS.items():
+        unit = F.when(spelling.isin(*spellings), name).otherwise(unit)
+        factor = F.when(spelling.isin(*spellings), size).otherwise(factor)
+    return unit, factor
+
+
 def totals_with_share(facts: DataFrame, column: str, label: str) -> DataFrame:
     """The volume of each non-null value of a column, as `label`, and its percentage of all."""
     summed = facts.groupBy(F.col(column).alias(label)).agg(exact_volume().alias("volume"))
@@ -50,11 +62,7 @@ def amounts_by_unit(facts: DataFrame) -> DataFrame:
 
     Volumes elsewhere add the filed figures whatever their unit.
     """
-    spelling = F.lower(UNIT)
-    unit, factor = F.lit("unknown"), F.lit(1)
-    for (name, size), spellings in _UNITS.items():
-        unit = F.when(spelling.isin(*spellings), name).otherwise(unit)
-        factor = F.when(spelling.isin(*spellings), size).otherwise(factor)
+    unit, factor = standard_unit()
     filed = facts.groupBy(PURPOSE, UNIT).agg(
         F.count("*").alias("rows"), exact_volume().alias("filed")
     )

@@ -2,28 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluidledger.functions.arithmetic import exact, exact_sum, to_double
+from fluidledger.functions.filed_numbers import filed_sum, joined, negated, parts_of, sum_parts
+from fluidledger.operators.grouping import first_per_key
+from fluidledger.operators.joins import join_lookup
 from fluidledger.operators.projection import computed_once
-from fluidledger.operators.ranking import largest_first, top
-from fluidledger.preparation.amounts import filed_sum, job_water, pumped_amount
+from fluidledger.operators.ranking import largest_first, numbered, top
+from fluidledger.preparation.amounts import job_water, pumped_amount
 from fluidledger.preparation.cleaning import keyed_rows
-from fluidledger.schema import CONCENTRATION, JOB, PURPOSE, QUANTITY, WATER, WELL
+from fluidledger.schema import (
+    CONCENTRATION,
+    FORMATION,
+    JOB,
+    PRODUCT,
+    PURPOSE,
+    QUANTITY,
+    SUPPLIER,
+    WATER,
+    WELL,
+)
 from fluidledger.sources.scratch import materialize
 
-_OUTPUTS = ("oil_m3", "gas_e3m3")
+_OUTPUTS = {"oil": "oil_m3", "gas": "gas_e3m3"}
+_KINDS = {"purpose": PURPOSE, "supplier": SUPPLIER, "product": PRODUCT}
 _RECIPE_PURPOSES = 3
+_FIRST_YEAR = 12
 
 
-def job_outcomes(clean: DataFrame, production: DataFrame, months: int = 12) -> DataFrame:
+def monthly_production(production: DataFrame) -> DataFrame:
+    """Each well's newest filing for each calendar `month`; a volume that isn't finite is null.
+
+    Filings without a numeric licence or a month are left out. Negative adjustments stay.
+    """
+    volumes = [
+        F.when(F.abs(name) < float("inf"), F.col(name)).alias(name) for name in _OUTPUTS.values()
+    ]
+    dated = keyed_rows(production).where(F.isnotnull("month"))
+    filings = dated.select("row_no", WELL, F.trunc("month", "month").alias("month"), *volumes)
+    return first_per_key(filings, [WELL, "month"], [F.bitwise_not("row_no")]).drop("row_no")
+
+
+def job_outcomes(clean: DataFrame, production: DataFrame, months: int = _FIRST_YEAR) -> DataFrame:
     """Each dated job with its recipe, its water, and the oil and gas that followed it.
 
-    `production` has `well_licence_number` in any padding, a date in the `month`, `oil_m3` and
-    `gas_e3m3`. A job is credited with up to `months` months after the one it started in, until the
-    well is treated again, so no month counts twice. Its `recipe` names the three purposes of which
-    it pumped most. A job without any production record has `months_reported` 0 and null volumes.
+    A job is credited with up to `months` months of `monthly_production` after the one it started
+    in, until the well is treated again, so no month counts twice. `reported_months` counts those
+    with a filing; a volume is null if none of them gives it. The `recipe` names the three purposes
+    of which the job pumped most.
     """
     uses = materialize(
         computed_once(clean, *JOB, PURPOSE, WATER, QUANTITY, CONCENTRATION)
@@ -40,25 +68,72 @@ def job_outcomes(clean: DataFrame, production: DataFrame, months: int = 12) -> D
     recipes = leading.groupBy(*JOB).agg(
         F.array_join(F.sort_array(F.collect_list(PURPOSE)), " + ").alias("recipe")
     )
-    sums = [filed_sum(output).alias(output) for output in _OUTPUTS]
-    month = F.trunc("month", "month").alias("month")
-    monthly = keyed_rows(production).groupBy(WELL, month).agg(*sums)
+    sums = [F.when(F.count(name) > 0, filed_sum(name)).alias(name) for name in _OUTPUTS.values()]
     produced = (
         _credited_months(jobs, months)
-        .join(monthly, [WELL, "month"])
+        .join(monthly_production(production), [WELL, "month"])
         .groupBy(*JOB)
-        .agg(F.count("*").alias("months_reported"), *sums)
+        .agg(F.count("*").alias("reported_months"), *sums)
     )
     linked = jobs.join(recipes, list(JOB), "left").join(produced, list(JOB), "left")
-    return linked.fillna(0, ["months_reported"])
+    return linked.fillna(0, ["reported_months"])
+
+
+def compare_by_use(outcomes: DataFrame, wells: DataFrame, supplied: DataFrame) -> DataFrame:
+    """Per formation and purpose, supplier or product: the output of jobs that use it, and the rest.
+
+    Only jobs with a full first year in `job_outcomes` and a formation in `wells` count, each once.
+    `supplied` are clean rows with canonical suppliers. The other jobs' sums are the formation's
+    minus the users', and medians come from ranks, so no formation is ever gathered in one task.
+    """
+    formations = wells.select(WELL, F.col(FORMATION).alias("formation")).dropna()
+    full = outcomes.where(F.col("reported_months") == _FIRST_YEAR).join(formations, WELL)
+    fluids = [F.col(column).alias(fluid) for fluid, column in _OUTPUTS.items()]
+    yields = materialize(full.unpivot([*JOB, "formation"], fluids, "fluid", "value"))
+    kinds = [F.col(column).alias(kind) for kind, column in _KINDS.items()]
+    additives = computed_once(supplied, *JOB, *_KINDS.values()).where(F.isnotnull(PURPOSE))
+    uses = additives.unpivot(list(JOB), kinds, "kind", "name").dropna().distinct()
+    group = ["formation", "kind", "name", "fluid"]
+    ranked = materialize(
+        numbered(uses.join(yields, list(JOB)), "rank", [F.asc_nulls_last("value"), *JOB], group)
+    )
+
+    def totals(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        jobs, filled = F.count("*").alias("jobs"), F.count("value").alias("filled")
+        total = sum_parts(parts_of(F.col("value"))).alias("total")
+        return rows.groupBy(*keys).agg(F.struct(jobs, filled, total).alias(name))
+
+    context = ["formation", "fluid"]
+    users, overall = totals(ranked, group, "users"), totals(yields, context, "overall")
+    sized = materialize(join_lookup(users, overall, context, place="xxhash64(name)"))
+    is_middle = F.abs(2 * F.col("rank") - F.col("users.filled") - 1) <= 1
+    middles = join_lookup(ranked, sized, group, "inner", "rank").where(is_middle)
+    medians = middles.groupBy(*group).agg(_mean(filed_sum("value"), F.count("value"), "median"))
+    term = F.explode(F.array("overall.total", negated(F.col("users.total"))))
+    others_filled = F.expr("overall.filled - users.filled")
+    figures = sized.withColumn("term", term).groupBy(*group, "users", "overall").agg(
+        _mean(joined(sum_parts(F.col("term"))), others_filled, "other_mean"),
+        _mean(joined(F.col("users.total")), F.col("users.filled"), "mean"),
+    )
+
+    def of(fluid: str, figure: str) -> Column:
+        return F.max(F.when(F.col("fluid") == fluid, F.col(figure)))
+
+    own = [of(f, figure).alias(f"{f}_{figure}") for f in _OUTPUTS for figure in ("mean", "median")]
+    return (
+        figures.join(medians, group, "left")
+        .groupBy(*group[:3])
+        .agg(
+            F.max("users.jobs").alias("jobs"),
+            F.max(F.expr("overall.jobs - users.jobs")).alias("other_jobs"),
+            *own,
+            *(of(fluid, "other_mean").alias(f"other_{fluid}_mean") for fluid in _OUTPUTS),
+        )
+    )
 
 
-def recipe_outcomes(outcomes: DataFrame) -> DataFrame:
-    """From `job_outcomes`: each recipe's producing jobs, and their oil and gas per month."""
-    months = F.sum("months_reported")
-    rates = [F.try_divide(filed_sum(name), months).alias(f"{name}_per_month") for name in _OUTPUTS]
-    producing = outcomes.where("recipe IS NOT NULL AND months_reported > 0")
-    return producing.groupBy("recipe").agg(F.count("*").alias("jobs"), *rates)
+def _mean(total: Column, count: Column, name: str) -> Column:
+    return F.try_divide(total, count).alias(name)
 
 
 def _credited_months(jobs: DataFrame, months: int) -> DataFrame:

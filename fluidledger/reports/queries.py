@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fluidledger.preparation.folder import folder_lookups, read_clean, read_normalized
+from fluidledger.preparation.folder import (
+    folder_lookups,
+    read_clean,
+    read_normalized,
+    read_supplied,
+)
 from fluidledger.preparation.ingredients import with_clean_ingredient
 from fluidledger.preparation.queries import canonical_ingredient_by_cas
 from fluidledger.preparation.suppliers import with_clean_supplier
-from fluidledger.reports import audits, estimates, market, water
-from fluidledger.schema import AMOUNT, PRODUCT, PURPOSE, SUPPLIER, UNIT
+from fluidledger.reports import audits, composition, estimates, market, production, water
+from fluidledger.schema import AMOUNT, FORMATION, PRODUCT, PURPOSE, SUPPLIER, UNIT, WELL
 from fluidledger.sources.scratch import scratch_folder
+from fluidledger.sources.tables import read_table
 from fluidledger.star.live import open_star
 
 
@@ -81,3 +87,24 @@ def purpose_amounts_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 def well_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a well's later rows disagree with the first one, which the well dimension shows."""
     return audits.well_conflicts(read_clean(spark, data_dir))
+
+
+def whole_fluid_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chemical's share of its job's whole fluid, as filed or else estimated from amounts."""
+    names = canonical_ingredient_by_cas(spark, data_dir)
+    return composition.fluid_shares(with_clean_ingredient(read_normalized(spark, data_dir), names))
+
+
+def link_production_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's recipe and water, with the oil and gas of its well's following twelve months."""
+    filings = read_table(spark, data_dir, "well_production")
+    return production.job_outcomes(read_clean(spark, data_dir), filings)
+
+
+def compare_recipes_by_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per formation: first-year output of jobs with and without each purpose, supplier, product."""
+    return production.compare_by_use(
+        link_production_volumes(spark, data_dir),
+        open_star(spark, data_dir).wells(WELL, FORMATION),
+        read_supplied(spark, data_dir),
+    )

@@ -149,6 +149,7 @@ RAW_TABLES = {
         "production_pool_name string, geological_pool_name string"
     ),
     "supplier_map": "row_no bigint, variant string, canonical string",
+    "well_production": f"row_no bigint, {WELL} string, month date, oil_m3 double, gas_e3m3 double",
     "monitor_baselines": (
         "baseline_no bigint, checked_at timestamp_ntz, source_file string, file_hash string, "
         "header_row int, column_titles array<string>, row_count bigint, "

@@ -1,4 +1,4 @@
-"""Estimates against exact figures, and the link to production on a few made-up records."""
+"""Estimates against exact figures, and the reports on a few made-up records."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ import math
 
 import pytest
 
+from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.cleaning import clean_rows
-from fluidledger.reports import estimates, queries
-from fluidledger.reports.production import job_outcomes, recipe_outcomes
+from fluidledger.reports import audits, estimates, market, queries
+from fluidledger.reports.production import compare_by_use, job_outcomes
+from fluidledger.schema import FORMATION, PRODUCT, PURPOSE, RAW_TABLES, SUPPLIER, WELL
 from tests.support.awkward import write_awkward_tables
-from tests.support.build import filing, frame, raw_table, stamp
+from tests.support.build import filing, frame, raw_table, stamp, write_tables
 from tests.support.compare import Expected, rows_of
 
 
@@ -83,15 +85,108 @@ def test_production_is_credited_to_the_latest_treatment_before_it(spark):
         (2021, 5): 32.0,
     }
     records = [(" 001", dt.date(*month, 15), volume, None) for month, volume in oil.items()]
-    records += [("1", dt.date(2020, 2, 1), 0.5, 3.0), (None, None, 9.0, 9.0), ("1", None, 9.0, 9.0)]
-    production = frame(
-        spark, "well_licence_number string, month date, oil_m3 double, gas_e3m3 double", records
-    )
+    records += [("1", dt.date(2020, 2, 1), 0.5, 3.0), ("1", dt.date(2020, 3, 1), math.nan, -1.0)]
+    records += [(None, None, 9.0, 9.0), ("1", None, 9.0, 9.0)]
+    numbered = [(row_no, *record) for row_no, record in enumerate(records)]
+    production = frame(spark, RAW_TABLES["well_production"], numbered)
 
-    outcomes = job_outcomes(clean_rows(raw_table(spark, "disclosures", first + later)), production)
-    assert rows_of(outcomes) == [
-        ("1", dt.date(2020, 1, 20), 50.0, "A + C + D", 2, 6.5, 3.0),
-        ("1", dt.date(2020, 4, 2), None, "A", 2, 24.0, 0.0),
+    assert rows_of(job_outcomes(clean(spark, first + later), production)) == [
+        ("1", dt.date(2020, 1, 20), 50.0, "A + C + D", 3, 4.5, 2.0),
+        ("1", dt.date(2020, 4, 2), None, "A", 2, 24.0, None),
         ("2", dt.date(2020, 5, 1), None, None, 0, None, None),
     ]
-    assert rows_of(recipe_outcomes(outcomes)) == [("A", 1, 12.0, 0.0), ("A + C + D", 1, 3.25, 1.5)]
+
+
+def clean(spark, filings):
+    return clean_rows(raw_table(spark, "disclosures", filings))
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_users_of_an_additive_are_compared_with_their_formation(request, session):
+    spark, day = request.getfixturevalue(session), dt.date(2020, 5, 1)
+    job = "well_licence_number string, start_date date"
+    jobs = [(12, 0.1, None), (12, 0.2, 5.0), (12, 9.0, None), (12, 4.0, None), (11, 99.0, 99.0)]
+    outcomes = frame(
+        spark,
+        f"{job}, reported_months long, oil_m3 double, gas_e3m3 double",
+        [(str(n), day, *figures) for n, figures in enumerate(jobs)],
+    )
+    wells = frame(spark, f"{WELL} string, {FORMATION} string", [(str(n), "F") for n in range(5)])
+    uses = [("0", "Gel", "A"), ("0", "Gel", "A"), ("1", "Gel", None), ("2", "Gel", "A")]
+    uses += [("3", None, "A"), ("4", "Gel", "A")]
+    supplied = frame(
+        spark,
+        f"{job}, {PURPOSE} string, {SUPPLIER} string, {PRODUCT} string",
+        [(well, day, purpose, supplier, None) for well, purpose, supplier in uses],
+    )
+    assert rows_of(compare_by_use(outcomes, wells, supplied)) == [
+        ("F", "purpose", "Gel", 3, 1, 9.3 / 3, 0.2, 5.0, 5.0, 4.0, None),
+        ("F", "supplier", "A", 2, 2, 4.55, 4.55, None, None, 2.1, 5.0),
+    ]
+
+
+def test_the_comparison_covers_the_full_years_of_the_sample(spark, sample_dir):
+    compared = queries.compare_recipes_by_production(spark, sample_dir).collect()
+    sizes = {(row.formation, row.jobs + row.other_jobs) for row in compared}
+    assert len(sizes) == len(dict(sizes)) > 0
+
+
+def test_the_audit_sees_every_digit_of_a_sum(spark):
+    entries = {
+        "under": ["98.99999999999999"],
+        "over": ["101.00000000000001"],
+        "barely under": ["89", "9.999999999999998"],
+        "barely positive": ["1.00000000000001", "-1"],
+        "zero": ["1.00000000000006", "-0.50000000000003", "-0.50000000000003"],
+        "on the limit": ["98.99999999999999", "0.00000000000001"],
+    }
+    rows = [filing(product=name, percent=one) for name, filed in entries.items() for one in filed]
+    problems = audits.concentration_problems(clean(spark, rows))
+    assert rows_of(problems, PRODUCT, "concentration_sum", "problem") == [
+        ("barely positive", 1e-14, "UNDER"),
+        ("barely under", 99.0, "UNDER"),
+        ("over", 101.00000000000001, "OVER"),
+        ("under", 98.99999999999999, "UNDER"),
+        ("zero", 0.0, "NOT_POSITIVE"),
+    ]
+    zero = with_amounts(clean(spark, rows)).where(f"{PRODUCT} = 'zero'")
+    assert rows_of(zero, "normalized_concentration") == [(0.0,)] * 3
+
+
+def test_conflicts_cover_depth_stages_dates_and_the_water_of_jobs(spark):
+    first = {"depth": "1000", "number_of_stages": "5"}
+    rows = [filing(water="0", **first), filing(water="70", **first), filing(water="0")]
+    rows += [filing(depth="1200", number_of_stages="6", water="80", start=stamp("2020-05-09"))]
+    rows += [filing(well="2", water="0")]
+    rows += [filing(well="2", water="70", end_date=stamp("2020-05-02"))]
+    assert rows_of(audits.well_conflicts(clean(spark, rows))) == [
+        ("1", "max_true_vertical_depth", "1000.0", 1, 1),
+        ("1", "number_of_stages", "5", 1, 1),
+        ("1", "start_date", "2020-05-01", 1, 1),
+        ("1", "total_water_volume", "70.0", 1, 1),
+        ("2", "end_date", None, 1, 1),
+    ]
+
+
+def test_amounts_are_converted_to_litres_and_kilograms(spark):
+    units = ["L", "m3", "kg", "Metric Tonnes", "sacks"]
+    facts = with_amounts(clean(spark, [filing(unit=unit, quantity="2") for unit in units]))
+    assert rows_of(market.amounts_by_unit(facts), "unit", "fact_rows", "amount") == [
+        ("kg", 2, 2002.0),
+        ("litres", 2, 2002.0),
+        ("unknown", 1, 2.0),
+    ]
+
+
+def test_a_fluid_share_is_filed_or_estimated_beside_a_carrier(spark, tmp_path):
+    rows = [
+        filing(kind="Carrier Fluid", product=None, cas="water", unit="m3", quantity="0.75"),
+        filing(quantity="250", concentration_hff="20"),
+        filing(well="2"),
+    ]
+    shares = queries.whole_fluid_composition(spark, write_tables(tmp_path, disclosures=rows))
+    assert rows_of(shares, "first_row_no", "mass_kg", "estimated_pct", "fluid_pct", "basis") == [
+        (1, 750.0, 75.0, 75.0, "ESTIMATED"),
+        (2, 250.0, 25.0, 20.0, "REPORTED"),
+        (3, 100.0, None, None, None),
+    ]
