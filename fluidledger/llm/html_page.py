@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Container, Iterable, Iterator
 from itertools import accumulate, compress
 
 import xxhash
 
-from fluidledger.llm.html_tree import BREAK, Element, Tree
+from fluidledger.llm.html_tree import BREAK, HEADINGS, Element, Tree
 
 _FURNITURE_TAGS = frozenset(
     "nav aside footer menu dialog button select template svg object video audio canvas".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_LEAVES = _HEADINGS | {"p", "li", "dd", "dt", "pre", "td", "th", "tr", "blockquote", "figcaption"}
+_LEAVES = HEADINGS | {"p", "li", "dd", "dt", "pre", "td", "th", "tr", "blockquote", "figcaption"}
+_BOXES = frozenset("div section center nav aside header footer form article main".split())
+_CONTAINERS = _BOXES | {"body", "td"}
+_NO_DIGITS = str.maketrans("", "", "0123456789")
 _HIDDEN = re.compile(
     r"""\shidden(?:\s*=|/?$|\s+\w+=)|aria-hidden\W+true|display:\s*none|visibility:\s*hidden
     |\srole\W+(?:navigation|banner|contentinfo|complementary|search|(?:alert)?dialog|menu)""",
@@ -42,7 +45,11 @@ _APPENDIX_HEADING = re.compile(
 
 _LINK_LIST_SHARE = 0.8
 _ARTICLE_SHARE = 0.25
-_BODY_SHARE = 0.8
+_PEER_SHARE = 0.2
+
+# What a block is to its page; the lowest bits of a subtree's hash say which.
+ROLES = 4
+BOX, TEXT, ARTICLE = range(3)
 
 
 class Page:
@@ -58,13 +65,17 @@ class Page:
         for element in tree.elements:
             if element.parent in self._in_article:
                 self._in_article.add(element)
-            if element.tag == "a" and "href" in element.attributes.lower():
-                _clear(self._unlinked, element.start, element.end)
+        for link in self._outermost(filter(_is_link, tree.elements)):
+            _clear(self._unlinked, link.start, link.end)
         self._text = self._running_lengths(self._alive)
         self._cut(self._furniture())
 
     def subtrees(self) -> list[int]:
-        """The distinct hashes of its blocks with text; the odd ones lie in a marked article."""
+        """The distinct hashes of its blocks with text. Modulo ROLES, a hash is the block's role.
+
+        ARTICLE lies in what the page marks as its article. BOX is a one-off container beside the
+        text, as menus and adverts are. TEXT is all else.
+        """
         return list({key for key, _ in self._keyed_blocks()})
 
     def version(self) -> int:
@@ -81,18 +92,30 @@ class Page:
         return "\n\n".join(filter(None, blocks)), len(recurring)
 
     def _keyed_blocks(self) -> Iterator[tuple[int, Element]]:
-        for element in self._tree.elements:
-            if element.is_block and _within(self._text, element):
-                yield element.digest << 1 | (element in self._in_article), element
+        blocks = [one for one in self._tree.elements if one.is_block and _within(self._text, one)]
+        body, alike = self._body(), Counter(map(_series, blocks))
+        for block in blocks:
+            most_of_body = 2 * _within(self._text, block) > _within(self._text, body)
+            is_central = block.holds(body) or most_of_body and body.holds(block)
+            is_box = block.tag in _BOXES and alike[_series(block)] == 1 and not is_central
+            role = ARTICLE if block in self._in_article else BOX if is_box else TEXT
+            yield block.digest * ROLES + role, block
 
     def _furniture(self) -> Iterator[Element]:
         """Elements whose tag, role or name says that they aren't the article."""
         titles = [element for element in self._tree.elements if element.tag == "h1"]
         around_title, around_article = _ancestors(titles), _ancestors(self._articles)
+        in_post: set[Element] = set()
         for element in self._tree.elements:
             names = _names(element)
+            if element.tag == "article" or element.parent in in_post:
+                in_post.add(element)
             if element.tag in _FURNITURE_TAGS or _HIDDEN.search(element.attributes):
                 yield element
+            elif element.tag == "article" and element.parent in in_post:
+                # By the HTML standard, an article inside another is a comment on it.
+                if element not in around_title:
+                    yield element
             elif element.tag == "form" or names & _FURNITURE_NAMES:
                 wraps = element in around_title or element in around_article
                 is_layout = wraps and 2 * _within(self._text, element) > self._text[-1]
@@ -102,7 +125,7 @@ class Page:
                 heads_article = element in self._in_article or names & {"article", "entry", "post"}
                 if not (heads_article and element in around_title or element in around_article):
                     yield element
-            elif element.tag in _HEADINGS - {"h1"}:
+            elif element.tag in HEADINGS - {"h1"}:
                 if _APPENDIX_HEADING.fullmatch(self._text_of(element)):
                     yield Element("", "", element.parent, element.start, element.parent.end)
 
@@ -120,26 +143,41 @@ class Page:
         """The element that holds the article: the marked one, that of the title, or the densest."""
         prose = self._running_lengths(self._alive, self._unlinked)
         filled = [element for element in self._tree.elements if _within(prose, element)]
-        titles = [element for element in filled if element.tag == "h1"]
-        around_title = _ancestors(titles)
-
-        def share(element: Element) -> float:
-            return _within(prose, element) / max(prose[-1], 1)
-
+        around_title = _ancestors(element for element in filled if element.tag == "h1")
         titled = [article for article in self._articles if article in around_title]
-        if marked := titled or [one for one in self._articles if share(one) >= _ARTICLE_SHARE]:
-            return _common_ancestor(marked)
-        containers = [one for one in filled if one.is_block and one.tag not in _LEAVES - {"td"}]
-        for title in titles[-1:]:
-            for container in reversed(containers):
-                if container.holds(title) and share(container) - share(title) >= _ARTICLE_SHARE:
-                    return container
-        body = self._tree.root
-        for container in containers:
-            if share(container) >= _BODY_SHARE and container.tag not in ("ul", "ol", "dl", "table"):
-                if BREAK in self._tree.runs[container.start : container.end - 1]:
-                    body = container
-        return body
+        large = [one for one in self._articles if _within(prose, one) > _ARTICLE_SHARE * prose[-1]]
+        region = _common_ancestor(titled or large or [self._tree.root])
+        if region.tag == "article" or not filled:
+            return region
+        filled = [element for element in filled[filled.index(region) :] if region.holds(element)]
+        densest = self._densest(filled, prose)
+        for title in [element for element in filled if element.tag == "h1"][-1:]:
+            enough = _within(prose, title) + _ARTICLE_SHARE * _within(prose, densest)
+            lead = title
+            while lead is not region and _within(prose, lead) < enough:
+                lead = lead.parent
+            if lead.tag not in ("", "html", "body"):
+                return densest if densest.holds(lead) else lead
+        return densest
+
+    def _densest(self, subtree: list[Element], prose: list[int]) -> Element:
+        """The container with most text in its own paragraphs, widened to take in its like."""
+        top, breaks = subtree[0], [0, *accumulate(run == BREAK for run in self._tree.runs)]
+        owner, own = {top: top}, Counter({top: _within(prose, top)})
+        for element in subtree[1:]:
+            owner[element] = owner[element.parent]
+            if element.tag in _CONTAINERS and _within(breaks, element) > 1:
+                own[owner[element]] -= _within(prose, element)
+                owner[element], own[element] = element, _within(prose, element)
+        [(best, most)] = own.most_common(1)
+        # Plain divs are all alike, so it takes a fair amount of text to make one a peer.
+        named = {one for one in own if one.attributes or one.tag == "section"}
+        peers = (one for one in own if own[one] > (0 if one in named else _PEER_SHARE * most))
+        alike = Counter(map(_series, peers))
+        with_prose = {owner[element] for element in subtree if element.tag == "p"}
+        while best is not top and (alike[_series(best)] > 1 or owner[best.parent] in with_prose):
+            best = owner[best.parent]
+        return best
 
     def _cut(self, elements: Iterable[Element]) -> None:
         for element in self._outermost(elements):
@@ -166,9 +204,19 @@ def _is_article(element: Element) -> bool:
     return element.tag in ("article", "main") or bool(_ARTICLE.search(element.attributes))
 
 
+def _is_link(element: Element) -> bool:
+    return element.tag == "a" and "href" in element.attributes.lower()
+
+
+def _series(element: Element) -> tuple[Element | None, str, str]:
+    """What siblings of one kind, such as an article's paragraphs or sections, have in common."""
+    attributes = "" if element.tag == "section" else element.attributes.translate(_NO_DIGITS)
+    return element.parent, element.tag, attributes
+
+
 def _names(element: Element) -> set[str]:
     """The lower-case words in an element's classes and id."""
-    if not element.attributes or element.tag in ("html", "body", "main") or element.tag in _HEADINGS:
+    if not element.attributes or element.tag in HEADINGS | {"html", "body", "main"}:
         return set()
     names = " ".join(map("".join, _NAMES.findall(element.attributes)))
     return {part.lower() for part in _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", names))}

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
 import xxhash
 
 BREAK = "\0"
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # HTML's elements that start a block of text, and those that never have content.
 _BLOCKS = frozenset(
@@ -27,7 +29,10 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, _BLOCKS),
+    **dict.fromkeys(HEADINGS, (HEADINGS, ())),
 }
+# An end tag looks no further up than this for its element, which keeps hostile nesting linear.
+_DEEPEST_SEARCH = 512
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -36,6 +41,8 @@ _MARKUP = re.compile(
         | [!?/][^>]*(?:>|\Z) )""",
     re.S | re.I | re.X,
 )
+# Such a reference names no character, and Python refuses to read its number.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
 
 
 @dataclass(eq=False, slots=True)
@@ -92,7 +99,7 @@ class Tree:
             self._close_current()
 
     def _add_text(self, raw: str) -> None:
-        text = unescape(raw)
+        text = unescape(_ENDLESS_NUMBER.sub("&#0", raw)) if "&" in raw else raw
         self.runs.append(text)
         self._current.content.append(text.strip())
 
@@ -107,15 +114,15 @@ class Tree:
             self.elements.append(self._current)
             self._open[tag] += 1
 
-    def _end(self, tags: set[str], barriers: frozenset[str] | tuple[()]) -> None:
+    def _end(self, tags: Collection[str], barriers: Collection[str]) -> None:
         if not any(map(self._open.get, tags)):
             return
         element = self._current
-        while element.tag not in tags:
-            if element.tag in barriers:
-                return
+        for _ in range(_DEEPEST_SEARCH):
+            if element.tag in tags or element.tag in barriers:
+                break
             element = element.parent
-        while self._current is not element.parent:
+        while element.tag in tags and self._current is not element.parent:
             self._close_current()
 
     def _close_current(self) -> None:
@@ -125,7 +132,7 @@ class Tree:
             self.runs.append(BREAK)
         element.end = len(self.runs)
         content = BREAK.join([element.tag, *filter(None, element.content)])
-        element.digest = xxhash.xxh3_64_intdigest(content.encode()) >> 2
+        element.digest = xxhash.xxh3_64_intdigest(content.encode()) >> 4
         element.content.clear()
         if self._current is not None:
             self._current.content.append(str(element.digest))

@@ -1,23 +1,25 @@
 """The main text of web pages, by removing the template that the pages of one host share.
 
 Every element's subtree is hashed, Spark counts on how many of a host's pages each hash occurs, and
-the subtrees that recur across many are deleted. Counting can't see furniture that changes from page
-to page, such as rotating adverts and readers' comments, nor that of a host with one page; for those
-the page's own markup decides (see `html_page`).
+the subtrees that recur across many are deleted. Counting can't see what is new on every page, such
+as readers' comments, nor the furniture of a host with one page; for those the page's own markup
+decides (see `html_page`).
 
 Only hashes are shuffled for the counts, and by (host, subtree), so a huge host spreads evenly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import operator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluidledger.llm.html_page import Page
+from fluidledger.llm.html_page import ARTICLE, BOX, ROLES, TEXT, Page
 from fluidledger.llm.words import small_batches
 from fluidledger.operators.joins import join_lookup
 from fluidledger.sources.scratch import materialize
@@ -31,22 +33,22 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if it is on at least so many `pages`, and this `share` of its host's."""
+    """A subtree is template if it is on so many `pages`, and on this `share` of its host's."""
 
     pages: int
     share: float
 
 
-def extract_main_text(
-    pages: DataFrame,
-    elsewhere: Recurrence = Recurrence(pages=3, share=0.3),
-    in_article: Recurrence = Recurrence(pages=5, share=0.7),
-) -> DataFrame:
+# By a block's role. Menus and adverts rotate, so few pages share each; articles quote each other,
+# so their blocks must recur widely to count.
+RECURRENCE = {BOX: Recurrence(3, 0.01), TEXT: Recurrence(3, 0.4), ARTICLE: Recurrence(5, 0.7)}
+
+
+def extract_main_text(pages: DataFrame, bars: Mapping[int, Recurrence] = RECURRENCE) -> DataFrame:
     """Per input row: `page_id`, `url`, `text`, its `n_chars`, and `n_template_parts` deleted.
 
     The text has character references decoded, white space inside a block as one space, and two line
-    ends between blocks. Articles quote each other, so what a page marks as its article must recur
-    more widely to be deleted. Copies of one article count as one page.
+    ends between blocks. Copies of one article count as one page.
 
     Null and empty html give an empty text. A page whose url is null or names no host has no
     template. Repeated rows each get their row. Other columns are ignored.
@@ -58,14 +60,14 @@ def extract_main_text(
         F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit("")).alias("host"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
     )
-    templates = host_templates(hosted, elsewhere, in_article)
+    templates = host_templates(hosted, bars)
     joined = join_lookup(hosted, templates, ["host"], place="xxhash64(page_id, url)")
     page_id = pages.select("page_id").schema[0].dataType.simpleString()
     columns = f"page_id {page_id}, url string, text string, n_chars long, n_template_parts long"
     return joined.mapInArrow(_extract, columns)
 
 
-def host_templates(hosted: DataFrame, elsewhere: Recurrence, in_article: Recurrence) -> DataFrame:
+def host_templates(hosted: DataFrame, bars: Mapping[int, Recurrence]) -> DataFrame:
     """From rows of `host` and `html`: each `host` with the subtree hashes of its `template`.
 
     However many pages a host has, the list is at most its mean page's divided by the share.
@@ -74,15 +76,16 @@ def host_templates(hosted: DataFrame, elsewhere: Recurrence, in_article: Recurre
     listed = known.mapInArrow(_list_subtrees, "host string, version long, subtrees array<long>")
     sightings = listed.select("host", "version", F.explode("subtrees").alias("subtree")).distinct()
     counted = sightings.groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-    counted = materialize(counted.where(F.col("pages") >= min(elsewhere.pages, in_article.pages)))
+    counted = materialize(counted.where(F.col("pages") >= min(bar.pages for bar in bars.values())))
     is_page = F.col("subtree") == _WHOLE_PAGE
     sizes = counted.where(is_page).select("host", F.col("pages").alias("host_pages"))
     sized = join_lookup(counted.where(~is_page), sizes, ["host"], "inner", place="subtree")
-    marked, unmarked = (
-        (F.col("pages") >= bar.pages) & (F.col("pages") >= bar.share * F.col("host_pages"))
-        for bar in (in_article, elsewhere)
+    passes = (
+        (F.col("subtree") % ROLES == role)
+        & (F.col("pages") >= F.greatest(F.lit(bar.pages), bar.share * F.col("host_pages")))
+        for role, bar in bars.items()
     )
-    recurring = sized.where(F.when(F.col("subtree") % 2 == 1, marked).otherwise(unmarked))
+    recurring = sized.where(reduce(operator.or_, passes))
     return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 

@@ -17,6 +17,7 @@ from tests.llm.corpus import prose, table
 from tests.support.compare import assert_same_rows, rows_of
 
 BLURB, TEXT, MORE = prose(30, -1), prose(30, 1000), prose(20, 1001)
+SOUP = "<p> </p> <li> <td> <a/href> </a> <h1> <article> </div> <div> < > = ' x".split()
 
 
 def unmarked_page(text: str, page_id: int = 0) -> str:
@@ -36,6 +37,14 @@ def test_a_subtree_goes_only_on_the_host_where_it_recurs(request, session):
     ]
 
 
+def test_a_rotating_box_goes_but_a_paragraph_that_recurs_as_often_stays(spark):
+    texts = [(prose(30, 10 + i), prose(10, i % 8)) for i in range(24)]
+    page = "<div><p>{}</p><div>Offer number {}</div><p>{}</p></div>"
+    rows = [(i, "//a", page.format(own, i % 8, quoted)) for i, (own, quoted) in enumerate(texts)]
+    found = extract_main_text(table(spark, "pages", rows))
+    assert rows_of(found, "page_id", "text") == list(enumerate(map("\n\n".join, texts)))
+
+
 def test_copies_of_an_article_are_no_template_but_a_line_in_all_articles_is(spark):
     texts = [TEXT] * 30 + [prose(20, 10 + i) for i in range(5)]
     page = "<nav>{}</nav><article><p>{}</p><p>Follow us.</p></article>"
@@ -47,10 +56,13 @@ def test_copies_of_an_article_are_no_template_but_a_line_in_all_articles_is(spar
 @pytest.mark.parametrize(
     "page",
     [
-        "<title>x</title><script>a='</p><p>x'</script><style>p{{}}</style><p>{0}<!-- <p>x --><p>{1}",
+        "<title>x</title><script>'</p><p>x'</script><style>p{{}}</style><p>{0}<!-- <p>x --><p>{1}",
         "<header><h1>Site</h1></header><main><p>{0}</p><aside>x</aside><p>{1}</p></main><p>x</p>",
         '<div class="has-sidebar"><p>{0}</p><div class="adSlot">x</div><p>{1}<b hidden>x</b></div>',
         '<article><p>{0}<p>{1}</article><div id="comments"><article><p>{2}{2}{2}</article></div>',
+        "<article><p>{0}<p>{1}<div><article>{2}</article></div></article>",
+        '<main><div class="k"><p>{0}<p>{1}</div><div class="m"><div><p>{2}</div></div></main>',
+        '<div><section id="a"><p>{0}</section><section id="b"><p>{1}</section></div><div>x</div>',
         "<form><article><p>{0}</p><form>Name <input></form><p>{1}</p></article></form>",
         '<div><ul><li><a href="/">Home<li><a href="/b">News</a></ul><p>{0}</p><p>{1}</p></div>',
         "<div><p>{0}</p><p>{1}</p><h3>2 Comments</h3><p>{2}</p></div>",
@@ -64,10 +76,11 @@ def test_a_single_page_loses_its_furniture(page):
 
 def test_references_are_decoded_and_white_space_is_folded():
     page = '<article><h1> A&amp;B </h1><p>c<b>d</b>\n\t<a href="/">e</a><br>&lt;p&gt; &#x1F600;<p>.'
+    assert Page(f"&#{'9' * 5000};").main_text(())[0] == "\N{REPLACEMENT CHARACTER}"
     assert Page(page).main_text(())[0] == "A&B\n\ncd e <p> 😀\n\n."
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <a> </a> <h1> <article> </div> <div> < > = ' x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_is_read(pieces):
     page = Page("".join(pieces))
     assert page.main_text(page.subtrees())[0].count("x") <= pieces.count("x")
