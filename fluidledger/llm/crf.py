@@ -76,8 +76,8 @@ def fit(
     labels: np.ndarray,
     lengths: np.ndarray,
     shape: tuple[int, int],
-    penalty: float = 0.1,
-    steps: int = 80,
+    penalty: float = 0.3,
+    steps: int = 100,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The feature weights, of `shape` (features, labels), and transitions of greatest likelihood.
 
@@ -98,7 +98,7 @@ def fit(
         by_feature = _sums_by(feature, excess, token, n_features)
         return np.vstack([by_feature, expected_moves - seen_moves]) + penalty * parameters
 
-    parameters = minimise(gradient, np.zeros((n_features + n_labels, n_labels)), steps, rate=0.3)
+    parameters = minimise(gradient, np.zeros((n_features + n_labels, n_labels)), steps, rate=0.15)
     return parameters[:n_features], parameters[n_features:]
 
 

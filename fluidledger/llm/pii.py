@@ -98,7 +98,7 @@ def _is_plausible(kind: str, found: str) -> bool:
     if kind == "card":
         return 13 <= len(digits) <= 19 and passes_luhn(digits)
     if kind == "phone":
-        return 7 <= len(digits) <= 15
+        return 7 <= len(digits) <= 15 and "," not in found
     if kind == "ip":
         try:
             ipaddress.ip_address(found)

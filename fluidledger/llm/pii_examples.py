@@ -32,7 +32,7 @@ _PERSONAL = (
     ),
     (
         "card",
-        "################|#### #### #### ####|####-####-####-####|#### ###### #####|###############",
+        "#### #### #### ####|####-####-####-####|#### ###### #####|" + "#" * 16 + "|" + "#" * 15,
         "||card|Visa|card number",
     ),
     (
@@ -60,9 +60,10 @@ _PERSONAL = (
 # Text that looks somewhat like the above, and is harmless.
 _HARMLESS = (
     "#|##|###|####|#####|#.#|#.#.|#.##.#|##.##|#,###,###|####-##-##|##/##/####|##.##.####|##:##"
-    "|##:##:##|####-####|###-###|##-##|(####)|(##)|+##|#### ####|## ## ##|### ###|##########|########"
-    "|version #.#.##|order ##########|invoice ####-####|ISBN ###-#-##-######-#|^^-^^ #.#|^^^|~#|^#"
-    "|^^^^^^|^^^^^^^^^^|^^^^^^^^^^^^^^^^^|^^^!! ^^^^^!!|~~~|$~~|$ $|$ $ $|is $|is $ $|$-$|@~|~_~|~-~"
+    "|##:##:##|####-####|###-###|##-##|(####)|(##)|+##|#### ####|## ## ##|### ###|##########"
+    "|########|version #.#.##|order ##########|invoice ####-####|ISBN ###-#-##-######-#|^^-^^ #.#"
+    "|^^^^^^|^^^^^^^^^^|^^^^^^^^^^^^^^^^^|^^^!! ^^^^^!!|~~~|$~~|$ $|$ $ $|is $|is $ $|$-$"
+    "|^^^|~#|^#|@~|~_~|~-~"
     "|https://~.com/~/###|www.~.org|~.html|~=~|~=##|password is ~|the token ~|key ~|call ~|name ~"
     "|secret ~|card ~|miss ~|dear ~|phone ~|commit " + "%" * 40 + "|checksum " + "%" * 32
 )
@@ -77,7 +78,7 @@ _ALPHABETS = {
 }
 
 
-def starter_examples(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
     """`count` invented sentences as `text`, with the `spans` of the personal data in each."""
     random = Random(seed)
     texts, spans = zip(*(_sentence(random) for _ in range(count)))

@@ -18,18 +18,20 @@ from fluidledger.llm import crf
 from fluidledger.llm.pii_patterns import Span
 from fluidledger.llm.words import true_runs
 
-# Words that announce personal data, or tell it from harmless numbers; they count as their own shape.
+# Words that announce personal data, or tell it from harmless numbers; each is a shape of its own.
 _CUES = """
-    mr mr. mrs mrs. ms. miss dr. prof. mme herr frau sra. dear name regards sincerely is
+    mr mr. mrs mrs. ms. miss dr. prof. mme herr frau sra. dear name regards, sincerely, is
     phone telephone tel tel. mobile fax call card visa ssn iban [at] (at) [dot] (dot)
     password passwd pwd secret token key api_key apikey bearer
     order invoice isbn version commit checksum
 """
 _CUE_SHAPES = {
-    cue + mark: b"=" + cue.rstrip(b".") for cue in _CUES.encode().split() for mark in (b"", b":")
+    cue + mark: b"=" + cue.rstrip(b".")
+    for cue in _CUES.encode().split()
+    for mark in (b"", b":")
 }
-_SEPARATORS = ',;="<>'
-_TRAILING_MARKS = ".:!?'"
+_SEPARATORS = ';="<>'
+_TRAILING_MARKS = ".,:!?'"
 _OFFSETS = (-2, -1, 0, 1)
 _LONGEST_EXACT_SHAPE = 24
 _RUN = re.compile(rb"(.)\1+", re.S)

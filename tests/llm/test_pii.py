@@ -1,4 +1,4 @@
-"""Patterns, the field's algorithms, and the tagger. All names, numbers and keys here are made up."""
+"""Patterns, the field's algorithms, and the tagger. All names, numbers and keys are made up."""
 
 from __future__ import annotations
 
