@@ -213,7 +213,7 @@ def _read(payloads: bool, batches: Batches) -> Batches:
         with records.reading(archive) as stream:
             for fields, _, payload in records.warc_records(stream):
                 is_revisit = fields.get("warc-type") == "revisit"
-                size, digest = _declared_payload(fields) if is_revisit else _checked(fields, payload)
+                size, digest = _declared(fields) if is_revisit else _checked(fields, payload)
                 yield {
                     "archive": archive,
                     "record_id": fields.get("warc-record-id"),
@@ -232,7 +232,7 @@ def _read(payloads: bool, batches: Batches) -> Batches:
             yield from _in_batches(rows(archive), _WARC_RECORDS)
 
 
-def _declared_payload(fields: dict[str, str]) -> tuple[int | None, str | None]:
+def _declared(fields: dict[str, str]) -> tuple[int | None, str | None]:
     """The size and hex SHA-1 that a record states; writers give the digest in base 32 or hex."""
     method, _, value = fields.get("warc-payload-digest", "").lower().partition(":")
     size = int(fields["x-payload-length"]) if "x-payload-length" in fields else None
@@ -243,7 +243,7 @@ def _declared_payload(fields: dict[str, str]) -> tuple[int | None, str | None]:
 
 def _checked(fields: dict[str, str], payload: bytes) -> tuple[int, str]:
     digest = hashlib.sha1(payload).hexdigest()
-    if _declared_payload(fields)[1] not in (None, digest):
+    if _declared(fields)[1] not in (None, digest):
         raise ValueError(f"record {fields.get('warc-record-id')} doesn't match its digest")
     return len(payload), digest
 

@@ -67,7 +67,7 @@ class QualityModel:
 def score_quality(
     documents: DataFrame, trusted: DataFrame, prior: float | None = None, sample_rows: int = 10_000
 ) -> DataFrame:
-    """Per input row: `doc_id`, a `score` from 0 to 1 that it is good, and the `prior` that was used.
+    """Per input row: `doc_id`, a `score` from 0 to 1 that it is good, and the `prior` in use.
 
     `trusted` lists the `doc_id` of documents known to be good; all documents together are the
     unlabelled text. At most `sample_rows` of either kind, chosen by hash, are used to fit weights.
@@ -87,7 +87,7 @@ def score_quality(
 
 
 def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
-    """From counts per score bin, lowest first: the ratio of upper tails with the best upper bound."""
+    """From counts per score bin, lowest first: the ratio of upper tails with the least bound."""
     tails = [np.cumsum(counts[::-1]) / counts.sum() for counts in (trusted, unlabelled)]
     trusted_tail, unlabelled_tail = (tail[tails[0] > 0] for tail in tails)
     margin = sum(math.sqrt(math.log(40) / 2 / counts.sum()) for counts in (trusted, unlabelled))
@@ -148,7 +148,7 @@ def _matrix(stored: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _sample(described: DataFrame, rows: int) -> np.ndarray:
-    """Thinning by hash comes first, so the driver gets about `rows` however many tasks there are."""
+    """Thinning by hash comes first, so about `rows` are gathered however many tasks there are."""
     draw = F.xxhash64("doc_id", "features")
     thinned = described.where(F.pmod(draw, F.lit(described.count())) < rows)
     return _matrix(thinned.orderBy(draw).limit(rows).select("features").toArrow()[0])

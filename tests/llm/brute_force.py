@@ -60,7 +60,7 @@ def text_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = windows_of(words, 8)
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(8)})
+    repeated = len({i + k for i, run in enumerate(windows) if seen[run] > 1 for k in range(8)})
     return (
         len(words),
         sum(map(len, words)),

@@ -35,7 +35,8 @@ def test_each_rule_removes_its_lines_and_blank_ones_stay(spark):
         "win$$$ big$$$ today.",
     ]
     judged = judge_documents(table(spark, "documents", [(1, "\n".join([first, "", *junk, last]))]))
-    assert rows_of(judged, *REMOVED, "clean_text", "kept") == [(2, 1, 3, f"{first}\n\n{last}", True)]
+    assert rows_of(judged, *REMOVED) == [(2, 1, 3)]
+    assert rows_of(judged, "clean_text", "kept") == [(f"{first}\n\n{last}", True)]
 
 
 def test_documents_go_for_lost_text_and_the_others_keep_their_columns(spark):

@@ -10,6 +10,7 @@ from tests.llm.corpus import ODD_DOCUMENTS, data_folder, prose, table
 from tests.support.compare import rows_of
 
 ITEM = prose(30, 100)
+STAGES = dict(corpus_pipeline.STAGES)
 
 
 def test_planted_cases_go_and_clean_documents_come_through(spark, tmp_path):
@@ -24,17 +25,18 @@ def test_planted_cases_go_and_clean_documents_come_through(spark, tmp_path):
         (9, f"{prose(30, 9)} {ITEM}", "web"),
         (10, None, None),
     ]
-    mixed = corpus_pipeline.run(spark, data_folder(tmp_path, documents=documents, benchmark=[(1, ITEM)]))
+    folder = data_folder(tmp_path, documents=documents, benchmark=[(1, ITEM)])
+    mixed = corpus_pipeline.run(spark, folder)
     masked = (5, private.replace("jo@example.com", "[EMAIL]"), "web")
     assert rows_of(mixed, "doc_id", "text", "source") == [*clean, masked]
 
 
-@pytest.mark.parametrize(("stage", "rows"), list(zip(dict(corpus_pipeline.STAGES), [6, 9, 13, 13, 10])))
+@pytest.mark.parametrize(("stage", "rows"), list(zip(STAGES, [6, 9, 13, 13, 10])))
 def test_each_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, stage, rows):
     documents = table(spark, "documents", ODD_DOCUMENTS)
     documents = documents.withColumn("n_chars", F.length("text").cast("long"))
     folder = data_folder(tmp_path, benchmark=[(1, ITEM)])
-    result = dict(corpus_pipeline.STAGES)[stage](spark, documents, folder)
+    result = STAGES[stage](spark, documents, folder)
     found = result.collect()
     assert result.dtypes[: len(documents.columns)] == documents.dtypes and len(found) == rows
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in found)

@@ -38,12 +38,13 @@ def test_held_out_and_bad_labels_change_no_score(spark, tmp_path_factory):
     held_out = {i for i, _ in documents if zlib.crc32(str(i).encode()) % 5 == 0}
     few = [(i, 1) for i in range(40) if i % 4 and i not in held_out]
     many = few + [(i, 1) for i in held_out] + [(i, 0) for i in range(40, 80) if i not in held_out]
-    first, second = (
-        rows_of(queries.quality_scores(spark, folder))
-        for labels in (few, many)
-        for folder in [data_folder(tmp_path_factory.mktemp("d"), documents=documents, labels=labels)]
-    )
-    assert first == second and {row[0] for row in first if row[1]} == held_out
+
+    def scores(labels):
+        folder = data_folder(tmp_path_factory.mktemp("data"), documents=documents, labels=labels)
+        return rows_of(queries.quality_scores(spark, folder))
+
+    first = scores(few)
+    assert first == scores(many) and {row[0] for row in first if row[1]} == held_out
 
 
 def test_the_prior_is_the_ratio_of_the_upper_tails():
