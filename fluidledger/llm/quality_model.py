@@ -32,6 +32,8 @@ from fluidledger.sources.scratch import materialize, materialize_measured
 _SCORE_BINS = 1000
 _STEPS, _RATE, _PENALTY = 300, 0.1, 1e-4
 _WORD_SCALE = 0.5
+# The model behind the prior also scores the rows that it learned from, so it is held back firmly.
+_LIKENESS_PENALTY = 50
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,7 @@ def _fit(described: DataFrame, good: DataFrame, prior: float | None, rows: int)
         return mistaken @ unlabelled / len(unlabelled) - missed @ trusted / len(trusted)
 
     if prior is None:
-        likeness = replace(model, weights=fitted(telling_apart, 10 / len(trusted)))
+        likeness = replace(model, weights=fitted(telling_apart, _LIKENESS_PENALTY / len(trusted)))
         prior = estimate_prior(_histogram(good, likeness), _histogram(described, likeness))
     weights = fitted(lambda w: non_negative_risk_gradient(trusted, unlabelled, prior, w), _PENALTY)
     return replace(model, weights=weights.astype(np.float64), prior=prior)

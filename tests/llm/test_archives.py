@@ -8,6 +8,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from fluidledger.llm.archive_records import writing
 from fluidledger.llm.archives import convert_arc_to_warc, read_warc
 from tests.support.compare import rows_of
 
@@ -97,3 +98,10 @@ def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     (tmp_path / "old").mkdir()
     assert convert_arc_to_warc(spark, f"{tmp_path}/old", f"{tmp_path}/new").isEmpty()
     assert read_warc(spark, f"{tmp_path}/new").isEmpty()
+
+
+def test_a_task_that_dies_while_writing_leaves_nothing_to_read(spark, tmp_path):
+    with pytest.raises(RuntimeError), writing(f"{tmp_path}/half.warc") as stream:
+        stream.write(b"WARC/1.1\r\n")
+        raise RuntimeError("executor lost")
+    assert read_warc(spark, str(tmp_path)).isEmpty()
