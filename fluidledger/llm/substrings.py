@@ -69,10 +69,10 @@ def _anchor_hits(rows: DataFrame, matcher: _Matcher, passes: int) -> DataFrame:
         share = index.where(F.col("anchor") % passes == turn).hint("merge")
         found = probes.join(share, "anchor").where("doc_id > first_doc")
         both_sides = found.selectExpr("explode(array(doc_id, first_doc)) AS doc_id", "anchor")
-        return settle(both_sides.distinct())
+        return settle(both_sides.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
 
     found = reduce(DataFrame.union, map(hits, range(passes)))
-    return found.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
 
 
 def _repeated_windows(extensions: DataFrame) -> DataFrame:
