@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.operators.graph import follow_links
+from fluidledger.operators.joins import join_lookup
 from fluidledger.schema import FILED_SUPPLIER
 
 # Two spellings are close if they differ by at most one edit in this many characters of the longer.
 _CHARACTERS_PER_EDIT = 5
+_SPREAD = "xxhash64(supplier_name)"
 
 
 def closest_variants(spellings: DataFrame, entries: DataFrame) -> DataFrame:
@@ -24,8 +26,7 @@ def closest_variants(spellings: DataFrame, entries: DataFrame) -> DataFrame:
     )
     allowed = F.expr(f"greatest(length(supplier_name), length(variant)) div {_CHARACTERS_PER_EDIT}")
     candidates = (
-        _substrings(names)
-        .join(_pieces(entries), "piece")
+        join_lookup(_substrings(names), _pieces(entries), ["piece"], "inner", _SPREAD)
         .where(F.abs(F.col("name_place") - F.col("variant_place")) <= allowed)
         .where(F.abs(F.length("supplier_name") - F.length("variant")) <= allowed)
     )

@@ -6,15 +6,15 @@ Recipes of different formations aren't comparable, so a card never spans two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.dashboard.filters import FilterState, View, add_volumes
 from fluidledger.functions.arithmetic import exact, rounded_quotient
 from fluidledger.functions.filed_numbers import filed_sum
-from fluidledger.operators.ranking import largest_first, top
+from fluidledger.operators.ranking import largest_first, numbered, top
 from fluidledger.schema import DEPTH, FORMATION, OPERATOR, PRODUCT, PURPOSE, SUPPLIER, WELL
-from fluidledger.sources.scratch import materialize
+from fluidledger.sources.scratch import materialize, materialize_measured
 from fluidledger.star.model import Star
 
 _CARD = ("formation", "group_kind", "name")
@@ -44,17 +44,15 @@ def all_packages(star: Star, state: FilterState, k: int = 10) -> DataFrame:
     usage = materialize(_usage(star, state, volume=True))
     lines = add_volumes(_by_card(usage).where(F.isnotnull("product")), *_CARD, *_RECIPE_LINE)
     tenths = rounded_quotient(F.col("volume"), exact(F.col("wells").cast("double")), 10)
-    same_purpose = Window.partitionBy(*_CARD, PURPOSE)
-    as_shown = Window.partitionBy(*_CARD).orderBy(
-        F.desc("purpose_total"), F.desc("avg_per_well"), *_RECIPE_LINE
-    )
-    return (
-        lines.join(_cards(usage, k), list(_CARD))
-        .withColumn("tenths", tenths)
-        .withColumn("avg_per_well", F.col("tenths") / 10)
-        .withColumn("purpose_total", F.sum("tenths").over(same_purpose) / 10)
-        .withColumn("position", F.row_number().over(as_shown))
-        .select(*_CARD, *_RECIPE_LINE, *_CARD_FIGURES, *_RECIPE_FIGURES)
+    shown = lines.join(_cards(usage, k), list(_CARD)).withColumn("tenths", tenths)
+    shown, seen = materialize_measured(shown, lines=F.count("*"))
+    same_purpose = [*_CARD, PURPOSE]
+    totals = shown.groupBy(*same_purpose).agg((F.sum("tenths") / 10).alias("purpose_total"))
+    totalled = shown.join(totals, same_purpose).withColumn("avg_per_well", F.col("tenths") / 10)
+    order = [F.desc("purpose_total"), F.desc("avg_per_well"), *_RECIPE_LINE]
+    placed = numbered(totalled, "position", order, _CARD, count=seen["lines"])
+    return placed.withColumn("position", F.col("position").cast("int")).select(
+        *_CARD, *_RECIPE_LINE, *_CARD_FIGURES, *_RECIPE_FIGURES
     )
 
 

@@ -29,20 +29,27 @@ def top(rows: DataFrame, k: int, order: Sequence[Column], by: Sequence[str] = ()
 
 
 def numbered(
-    rows: DataFrame, name: str, order: Sequence[str | Column], by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    order: Sequence[str | Column],
+    by: Sequence[str] = (),
+    count: int | None = None,
 ) -> DataFrame:
     """Number all rows from 1 in `order`, overall or within each `by` group.
 
-    The rows are stored and counted first. A short list is sorted in one task. A long one is cut
-    into ranges that are numbered in parallel, each offset by the sizes of the ranges before it.
+    The rows are stored and counted first, unless the caller knows their `count`. A short list is
+    sorted in one task. A long one is cut into ranges that are numbered in parallel, each offset by
+    the sizes of the ranges before it.
     """
-    stored, measured = materialize_measured(rows, count=F.count("*"))
-    if measured["count"] <= setting(rows.sparkSession, SINGLE_TASK_ROWS):
+    if count is None:
+        rows, measured = materialize_measured(rows, count=F.count("*"))
+        count = measured["count"]
+    if count <= setting(rows.sparkSession, SINGLE_TASK_ROWS):
         number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        return stored.withColumn(name, number.cast("bigint"))
+        return rows.withColumn(name, number.cast("bigint"))
 
     ranges = materialize(
-        stored.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
     so_far = F.sum("count").over(Window.partitionBy(*by).orderBy("_range"))
     sizes = ranges.groupBy("_range", *by).count()
