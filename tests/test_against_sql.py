@@ -1,11 +1,14 @@
 """Every query that SQL can state gives the rows of its SQL definition.
 
 Each runs on the sample data, on awkward data with every size limit at zero, and on empty tables.
+Every query, stated in SQL or not, has the columns and types that its documentation lists.
 """
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -55,6 +58,9 @@ REBUILT = {
     "incremental_star_refresh": star_of_merged_rows,
 }
 
+DOCUMENTATION = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+DOCUMENTED = dict(re.findall(r"^### (\w+)\n\n.*\n\n`(.*)`$", DOCUMENTATION, re.MULTILINE))
+
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_spec(name) or name in PARTLY_STATED or name in REBUILT]
 
@@ -79,12 +85,12 @@ def results(request, spark, spark_at_scale, folders):
 
     def run(name, data):
         table = QUERIES[name](spark_at_scale if data == "awkward" else spark, folders[data])
-        return table.columns, table.collect()
+        return table.dtypes, table.collect()
 
     selected = [item for item in request.session.items if "results" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
     pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -98,6 +104,13 @@ def test_query_matches_its_definition(name, data, results, folders, expectations
         stated_columns, expected = expectations[data].result(definition)
     columns, rows = results[name, data].result()
 
-    assert [column for column in columns if column != free_column] == stated_columns
+    assert [column for column, _ in columns if column != free_column] == stated_columns
     assert_same_rows([tuple(row[column] for column in stated_columns) for row in rows], expected)
     assert expected or data == "empty"
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("data", ["sample", "empty"])
+def test_query_has_its_documented_types(name, data, results):
+    columns, _ = results[name, data].result()
+    assert ", ".join(map(" ".join, columns)) == DOCUMENTED[name]
