@@ -52,7 +52,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, passes: int
     rows = texts_of(documents)
     ranked = rows.where("doc_id IS NOT NULL")
     matcher = _Matcher(window)
-    marked = ranked.join(_anchor_hits(ranked, matcher, passes).hint("merge"), "doc_id")
+    marked = settle(ranked.join(_anchor_hits(ranked, matcher, passes).hint("merge"), "doc_id"))
     repeated = _repeated_windows(marked.mapInArrow(matcher.extend, _EXTENSIONS))
     return rows.join(repeated.hint("merge"), "doc_id", "left").mapInArrow(matcher.cut, _RESULT)
 
