@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluidledger.llm.tables import settle, texts_of
-from fluidledger.llm.words import RollingHash, hash_words, small_batches, true_runs, utf8
+from fluidledger.llm.words import (
+    RollingHash,
+    hash_texts,
+    small_batches,
+    true_runs,
+    utf8,
+    word_spans,
+)
 
 _ANCHORS = "doc_id long, anchor long"
 _EXTENSIONS = "doc_id long, key long, second_key long, outranked boolean"
@@ -108,7 +115,7 @@ class _Matcher:
     def extend(self, batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
             hits = (anchors.values.to_numpy() for anchors in batch["anchors"])
-            windows = list(map(self._windows_around, utf8(batch["text"]), hits))
+            windows = list(map(self._windows_around, hash_texts(utf8(batch["text"])), hits))
             doc_id = np.repeat(batch["doc_id"].to_numpy(), [found.shape[1] for found in windows])
             rows = np.vstack([doc_id, np.hstack(windows)])
             rows = rows[:, np.lexsort(rows)]
@@ -119,27 +126,27 @@ class _Matcher:
 
     def cut(self, batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
-            keys = (listed.values for listed in batch["keys"])
-            texts, n_words, repeats = zip(*map(self._without_repeats, utf8(batch["text"]), keys))
+            whole, keys = utf8(batch["text"]), (listed.values for listed in batch["keys"])
+            hashes = hash_texts(whole)
+            texts, repeats = zip(*map(self._without_repeats, whole, hashes, keys))
             n_removed = [sum(end - start for start, end in spans) for spans in repeats]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "text": pa.array(texts, pa.string()),
-                    "n_words": pa.array(n_words, pa.int64()),
+                    "n_words": pa.array(map(len, hashes), pa.int64()),
                     "n_removed": pa.array(n_removed, pa.int64()),
                     "repeats": pa.array(repeats, _SPANS),
                 }
             )
 
     def _anchor_rows(self, batch: pa.RecordBatch, step: int) -> pa.RecordBatch:
-        anchors = [self._anchors(hash_words(text.split()))[::step] for text in utf8(batch["text"])]
+        anchors = [self._anchors(hashes)[::step] for hashes in hash_texts(utf8(batch["text"]))]
         doc_id = np.repeat(batch["doc_id"].to_numpy(), list(map(len, anchors)))
         return pa.record_batch({"doc_id": doc_id, "anchor": np.concatenate(anchors)})
 
-    def _windows_around(self, text: bytes, hits: np.ndarray) -> np.ndarray:
+    def _windows_around(self, hashes: np.ndarray, hits: np.ndarray) -> np.ndarray:
         """Both keys of each window that contains one of the anchors."""
-        hashes = hash_words(text.split())
         if len(hashes) < self._keys.width:
             return np.empty((2, 0), np.int64)
         reach = np.ones(self._keys.width - self._anchors.width + 1, bool)
@@ -147,16 +154,13 @@ class _Matcher:
         return np.vstack([self._keys(hashes)[around], self._second_keys(hashes)[around]])
 
     def _without_repeats(
-        self, text: bytes, keys: pa.Array | None
-    ) -> tuple[bytes, int, list[tuple[int, int]]]:
-        words = text.split()
-        if keys is None or len(words) < self._keys.width:
-            return text, len(words), []
-        repeated = np.isin(self._keys(hash_words(words)), keys.to_numpy())
+        self, text: bytes, hashes: np.ndarray, keys: pa.Array | None
+    ) -> tuple[bytes, list[tuple[int, int]]]:
+        if keys is None or len(hashes) < self._keys.width:
+            return text, []
+        repeated = np.isin(self._keys(hashes), keys.to_numpy())
         repeats = true_runs(np.convolve(repeated, np.ones(self._keys.width, bool)))
-        codes = np.frombuffer(text, np.uint8)
-        in_word = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
-        word_starts = np.append(true_runs(in_word)[:, 0], len(text))
+        word_starts = np.append(word_spans(text)[:, 0], len(text))
         bounds = [0, *word_starts[repeats.ravel()].tolist(), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
-        return kept, len(words), list(map(tuple, repeats.tolist()))
+        return kept, list(map(tuple, repeats.tolist()))

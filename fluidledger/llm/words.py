@@ -17,6 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
 _RUN_BYTES = 1 << 20
+_PADDING = b" " * 8
 
 
 def row_runs(texts: pa.Array) -> Iterator[slice]:
@@ -42,6 +43,38 @@ def hash_words(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def hash_texts(texts: Sequence[bytes]) -> list[np.ndarray]:
+    """For each of many texts, 64 bits for each of its words; not the bits of `hash_words`.
+
+    A word of up to 15 bytes is hashed where it lies, from its first eight bytes, its last seven and
+    its length. Only longer ones become Python objects.
+    """
+    joined = b" ".join([_PADDING, *texts, _PADDING])
+    starts, ends = word_spans(joined).T
+    lengths = (ends - starts).view(np.uint64)
+    eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    front = eight_from[starts] << (8 - np.minimum(lengths, 8)) * 8
+    back = (eight_from[ends - 7] << 8) * (lengths > 8) | lengths
+    hashes = _scrambled(_scrambled(back) + front)
+    long = np.flatnonzero(lengths > 15)
+    hashes[long] = hash_words([joined[start:end] for start, end in zip(starts[long], ends[long])])
+    text_ends = len(_PADDING) + np.cumsum([len(text) + 1 for text in texts])
+    return np.split(hashes, starts.searchsorted(text_ends))[:-1]
+
+
+def word_spans(text: bytes) -> np.ndarray:
+    """One row (start, end) for each word, in bytes."""
+    codes = np.frombuffer(text, np.uint8)
+    return true_runs((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)))
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64: a one-to-one mapping in which every bit moves all others."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
 class RollingHash:
     """Hashes every run of `width` consecutive words to `bits` bits; seeds are independent."""
 
