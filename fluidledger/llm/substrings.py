@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluidledger.llm.tables import settle, texts_of
+from fluidledger.llm.tables import settle, settle_alone, texts_of
 from fluidledger.llm.words import (
     RollingHash,
     hash_texts,
@@ -59,9 +59,15 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, passes: int
     rows = texts_of(documents)
     ranked = rows.where("doc_id IS NOT NULL")
     matcher = _Matcher(window)
-    marked = settle(ranked.join(_anchor_hits(ranked, matcher, passes).hint("merge"), "doc_id"))
-    repeated = _repeated_windows(marked.mapInArrow(matcher.extend, _EXTENSIONS))
-    return rows.join(repeated.hint("merge"), "doc_id", "left").mapInArrow(matcher.cut, _RESULT)
+
+    def marked() -> DataFrame:
+        return ranked.join(_anchor_hits(ranked, matcher, passes).hint("merge"), "doc_id")
+
+    def repeated() -> DataFrame:
+        return _repeated_windows(settle_alone(marked).mapInArrow(matcher.extend, _EXTENSIONS))
+
+    keys = settle_alone(repeated).hint("merge")
+    return rows.join(keys, "doc_id", "left").mapInArrow(matcher.cut, _RESULT)
 
 
 def _anchor_hits(rows: DataFrame, matcher: _Matcher, passes: int) -> DataFrame:
@@ -92,7 +98,7 @@ def _repeated_windows(extensions: DataFrame) -> DataFrame:
     holders = Window.partitionBy("key", "second_key", F.when(outranked, F.col("doc_id")))
     judged = extensions.withColumn("first_doc", F.min("doc_id").over(holders))
     repeated = judged.where(outranked | (F.col("doc_id") > F.col("first_doc")))
-    return settle(repeated.groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
+    return repeated.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
 class _Matcher:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import copy_context
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fluidledger.sources.scratch import materialize
+from fluidledger.sources.scratch import materialize, scratch_scope
 from fluidledger.sources.tables import table_path
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,3 +35,10 @@ def settle(table: DataFrame) -> DataFrame:
         return materialize(table)
     finally:
         settings.set(_FREE_SHUFFLES, before)
+
+
+def settle_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """`settle` what `build` returns, then remove the tables that it stored along the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(settle, build())
