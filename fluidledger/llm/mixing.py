@@ -53,13 +53,13 @@ def mix_sources(documents: DataFrame, target: MixTarget = MixTarget()) -> DataFr
     Null is a source like any other. Null and wordless texts have no tokens to give, and are not
     drawn. Repeated rows, and rows without an id, each count as a document.
     """
-    sized = documents.select(
+    sized = documents.where(F.col("text").rlike(WORD)).select(
         F.struct("*").alias("row"),
         "source",
         F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_tokens"),
         F.xxhash64(F.lit(target.seed), "doc_id", "text").alias("draw"),
     )
-    slim = materialize(sized.drop("row")).where("n_tokens > 0")
+    slim = materialize(sized.drop("row"))
     totals = slim.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
     sources = as_lookup(temperature_weights(totals, target))
 
@@ -71,9 +71,11 @@ def mix_sources(documents: DataFrame, target: MixTarget = MixTarget()) -> DataFr
     blocks = into_blocks(slim).groupBy("source", "block").agg(F.sum("n_tokens").alias("size"))
     blocks = join_lookup(blocks, sources, ["source"], "inner", place="block")
     readings = _block_readings(blocks, target.seed)
-    within = _sum_before("n_tokens", ["source", "block"], "draw")
-    lined_up = into_blocks(sized).withColumn("within", within).where("n_tokens > 0")
-    drawn = join_nulls_equal(lined_up, readings, ["source", "block"])
+    # One key that is never null lets the window and the join share their shuffle of the texts.
+    key = F.concat_ws(":", "block", "source")
+    within = _sum_before("n_tokens", ["key"], "draw")
+    lined_up = into_blocks(sized).withColumn("key", key).withColumn("within", within)
+    drawn = lined_up.join(readings.withColumn("key", key).drop("source", "block"), "key")
     offset = F.col("start") + F.col("within")
     place = {
         **{name: F.col(name) for name in ("n_tokens", "epoch", "block", "weight", "exponent")},
