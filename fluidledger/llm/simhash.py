@@ -169,13 +169,18 @@ def _link_members(distance: int, batches: Batches) -> Batches:
             close = np.bitwise_count(prints[left] ^ prints[right]) <= distance
             if close.any():
                 links.append(_spanning_forest(nodes, left[close], right[close]))
-        yield pa.record_batch(list(np.hstack(links)), ["node", "other"])
+        # A family of near copies is linked anew in many buckets; one forest over them all will do.
+        linked, places = np.unique(np.hstack(links), return_inverse=True)
+        forest = _spanning_forest(linked, *places.reshape(2, -1))
+        yield pa.record_batch(list(forest), ["node", "other"])
 
 
 def _spanning_forest(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Links from each node to the lowest one that the index pairs connect it with."""
-    lowest = nodes.copy()
-    while (lowest[left] != lowest[right]).any():
-        np.minimum.at(lowest, left, lowest[right])
-        np.minimum.at(lowest, right, lowest[left])
-    return np.vstack([nodes, lowest])[:, nodes != lowest]
+    """Links from each node to the first one that the index pairs connect it with."""
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        ends = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, ends[1], ends[0])
+        while (root != root[root]).any():
+            root = root[root]
+    return np.vstack([nodes, nodes[root]])[:, root != np.arange(len(nodes))]
