@@ -8,6 +8,7 @@ the next 24. What even those can't hold, from 1e16 or below 1e-20, is added as a
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -18,9 +19,14 @@ _HEAD = f"decimal(28,{_HEAD_PLACES})"
 _HEAD_TOTAL = f"decimal({_WIDEST - 1},{_HEAD_PLACES})"
 _TAIL = f"decimal({_ALL_PLACES},{_ALL_PLACES})"
 
+# The three parts by name, as separate columns or as the fields of a struct.
+Parts = dict[str, Column] | Column
 
-def parts_of(value: Column) -> Column:
-    """A double's parts; those that it doesn't have are null."""
+
+@cache
+def parts_of(column: str) -> dict[str, Column]:
+    """The parts of a column of doubles; those that a value doesn't have are null."""
+    value = F.col(column)
     size, millionths = F.abs(value), F.rint(value * 1e6)
     is_beyond = (size >= 1e16) | (size < 1e-20)
     # Nearly all filed numbers are short, and are spared the slow conversion by way of text.
@@ -37,26 +43,26 @@ def parts_of(value: Column) -> Column:
 
     heads = F.when(is_short, short.cast(_HEAD)).when(is_beyond, None).when(size < 1, head(small))
     tails = F.when(is_short | is_beyond, None).when(size < 1, tail(small))
-    return F.struct(
-        heads.otherwise(head(large)).alias("head"),
-        tails.otherwise(tail(large)).alias("tail"),
-        F.when(is_beyond, value).alias("beyond"),
-    )
+    return {
+        "head": heads.otherwise(head(large)),
+        "tail": tails.otherwise(tail(large)),
+        "beyond": F.when(is_beyond, value),
+    }
 
 
-def sum_parts(parts: Column, over: WindowSpec | None = None) -> Column:
-    """Aggregate or window: the parts of the sum."""
+def sum_parts(parts: Parts, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window: a struct of the parts of the sum."""
     sums = (F.sum(parts[name]) for name in _PARTS)
     framed = (total if over is None else total.over(over) for total in sums)
     return F.struct(*(total.alias(name) for total, name in zip(framed, _PARTS)))
 
 
-def negated(parts: Column) -> Column:
+def negated(parts: Parts) -> Column:
     """The parts of the opposite number."""
     return F.struct(*((-parts[name]).alias(name) for name in _PARTS))
 
 
-def joined(parts: Column, minus: int = 0) -> Column:
+def joined(parts: Parts, minus: int = 0) -> Column:
     """The double nearest to the parts' total, 0 for none; `minus` is taken off before rounding."""
     head = F.coalesce(parts["head"], F.lit(0)).cast(_HEAD_TOTAL) - minus
 
@@ -69,6 +75,7 @@ def joined(parts: Column, minus: int = 0) -> Column:
     return F.coalesce(both, head.cast("double")) + F.coalesce(parts["beyond"], F.lit(0.0))
 
 
-def filed_sum(column: str, over: WindowSpec | None = None) -> Column:
-    """Aggregate or window: the decimal sum of filed numbers as a double, 0 without any."""
-    return joined(sum_parts(parts_of(F.col(column)), over))
+@cache
+def filed_sum(column: str) -> Column:
+    """Aggregate: the decimal sum of filed numbers as a double, 0 without any."""
+    return joined({name: F.sum(part) for name, part in parts_of(column).items()})

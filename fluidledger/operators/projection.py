@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+def computed_once(rows: DataFrame, *columns: str, passing: str | None = None) -> DataFrame:
     """These columns, or else all, in a form that later filters read instead of recomputing.
 
     The optimizer moves a filter towards the scan by pasting in the expressions that it tests. For
     parsed and tidied text that skips no file, and runs the same patterns several times per row. It
-    leaves the output of a generator alone.
+    leaves the output of a generator alone. The `passing` column goes by the generator, so that
+    rows which are partitioned by it are still known to be.
     """
-    return rows.select(F.inline(F.array(F.struct(*(columns or rows.columns)))))
+    generated = [column for column in columns or rows.columns if column != passing]
+    return rows.select(*filter(None, [passing]), F.inline(F.array(F.struct(*generated))))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluidledger.functions.arithmetic import exact, exact_sum, round_half_even
-from fluidledger.functions.filed_numbers import filed_sum
+from fluidledger.functions.filed_numbers import filed_sum, joined, parts_of, sum_parts
 from fluidledger.operators.grouping import has_hot_key
 from fluidledger.operators.joins import join_lookup, lanes_used
 from fluidledger.schema import AMOUNT, CONCENTRATION, PRODUCT_ENTRY, QUANTITY, WATER, WELL
@@ -63,11 +63,17 @@ def with_amounts(
         )
         summed = join_lookup(rows, sums, PRODUCT_ENTRY)
     else:
-        entry_sum = filed_sum(CONCENTRATION, over=Window.partitionBy(*PRODUCT_ENTRY))
-        summed = finish(rows.repartition(WELL)).withColumn("_sum", entry_sum)
+        parts = sum_parts(parts_of(CONCENTRATION), over=Window.partitionBy(*PRODUCT_ENTRY))
+        in_parts = finish(rows.repartition(WELL)).withColumn("_sum", parts)
+        summed = in_parts.withColumn("_sum", _joined_sum())
     return summed.withColumns(_amounts()).drop("_sum")
 
 
+@cache
+def _joined_sum() -> Column:
+    return joined(F.col("_sum"))
+
+
 @cache
 def _amounts() -> dict[str, Column]:
     total = F.col("_sum")

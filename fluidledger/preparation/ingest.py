@@ -50,5 +50,10 @@ def measured_rows(keyed: DataFrame, carriers: Lookup) -> DataFrame:
     before the split would be done twice.
     """
     if carriers.small:
-        return with_carrier_supplier(with_amounts(keyed, clean_fields, carriers.hot), carriers)
+        return with_carrier_supplier(with_amounts(keyed, _cleaned_apart, carriers.hot), carriers)
     return with_amounts(with_carrier_supplier(clean_fields(keyed), carriers), hot=carriers.hot)
+
+
+def _cleaned_apart(keyed: DataFrame) -> DataFrame:
+    """Cleaning and summing together make a generated method too long for the JVM to compile."""
+    return computed_once(clean_fields(keyed), passing=WELL)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fluidledger.functions.arithmetic import exact_sum, percent, to_double
 from fluidledger.functions.filed_numbers import joined, parts_of, sum_parts
+from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.amounts import exact_volume, job_water
 from fluidledger.preparation.ingredients import is_undisclosed
 from fluidledger.schema import (
@@ -33,19 +34,18 @@ def concentration_problems(clean: DataFrame, tolerance: int = 1) -> DataFrame:
         F.min("row_no").alias("first_row_no"),
         F.count("*").alias("row_count"),
         F.count(CONCENTRATION).alias("filled"),
-        sum_parts(parts_of(F.col(CONCENTRATION))).alias("total"),
+        sum_parts(parts_of(CONCENTRATION)).alias("total"),
     )
     total = F.col("total")
     problem = (
         F.when(F.col("filled") == 0, "MISSING")
-        .when(joined(total) <= 0, "NOT_POSITIVE")
+        .when(F.col("concentration_sum") <= 0, "NOT_POSITIVE")
         .when(joined(total, minus=100 - tolerance) < 0, "UNDER")
         .when(joined(total, minus=100 + tolerance) > 0, "OVER")
     )
-    judged = entries.withColumns({"concentration_sum": joined(total), "problem": problem})
-    return judged.where(F.isnotnull("problem")).select(
-        "first_row_no", *PRODUCT_ENTRY, "row_count", "concentration_sum", "problem"
-    )
+    judged = entries.withColumn("concentration_sum", joined(total)).withColumn("problem", problem)
+    shown = ("first_row_no", *PRODUCT_ENTRY, "row_count", "concentration_sum", "problem")
+    return computed_once(judged, *shown).where(F.isnotnull("problem"))
 
 
 def undisclosed_shares(normalized: DataFrame) -> DataFrame:

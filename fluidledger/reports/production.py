@@ -100,7 +100,7 @@ def compare_by_use(outcomes: DataFrame, wells: DataFrame, supplied: DataFrame) -
 
     def totals(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
         jobs, filled = F.count("*").alias("jobs"), F.count("value").alias("filled")
-        total = sum_parts(parts_of(F.col("value"))).alias("total")
+        total = sum_parts(parts_of("value")).alias("total")
         return rows.groupBy(*keys).agg(F.struct(jobs, filled, total).alias(name))
 
     context = ["formation", "fluid"]
