@@ -88,7 +88,9 @@ def convert_arc_to_warc(
     from file name and offset, so every run, and every retry of a task, writes the same bytes.
 
     Returns a row per file: `archive`, `warc`, and the numbers of its `records`, `revisits`,
-    `truncated` records and `skipped_lines`. An empty folder gives no row.
+    `truncated` records and `skipped_lines`. An empty folder gives no row. Empty and very long
+    payloads are kept whole, a repeated capture gets a record of its own, and `ArcReader` tells what
+    becomes of damaged records.
     """
     if filesystem.children(spark, target):
         raise FileExistsError(f"not empty: {target}")

@@ -31,7 +31,8 @@ def rotate_perspectives(
 
     Turns go by number, nulls first, and ties in an order fixed by their content. A repeated row is
     said once. A null text is empty, a null speaker is `unknown`, and null ids form one
-    conversation. Marks inside a text are defused, as `< |im_end|>`. Other columns are ignored.
+    conversation. No text is cut, and marks inside one are defused, as `< |im_end|>`. An empty table
+    gives no rows. Other columns, whatever their names, are ignored.
     """
     name = F.coalesce(F.nullif(F.trim(F.col(speaker).cast("string")), F.lit("")), F.lit(_UNKNOWN))
     rows = turns.select(

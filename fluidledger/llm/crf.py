@@ -12,6 +12,9 @@ import numpy as np
 
 from fluidledger.llm.descent import minimise
 
+# A step weighs every pair of labels for so many tokens at once.
+_WIDEST_RUN = 2048
+
 
 class _Packing:
     """Tokens reordered by position, longest sequence first, so that each step is one slice.
@@ -30,11 +33,14 @@ class _Packing:
         self.steps = [slice(start, end) for start, end in pairwise(bounds.tolist())]
 
     def links(self) -> list[tuple[slice, slice]]:
-        """For each step after the first: the slots that it continues, and its own."""
-        return [
-            (slice(before.start, before.start + step.stop - step.start), step)
-            for before, step in pairwise(self.steps)
-        ]
+        """Each step after the first, in bounded runs: the slots that it continues, and its own."""
+        runs = []
+        for before, step in pairwise(self.steps):
+            back = step.start - before.start
+            for start in range(step.start, step.stop, _WIDEST_RUN):
+                end = min(start + _WIDEST_RUN, step.stop)
+                runs.append((slice(start - back, end - back), slice(start, end)))
+        return runs
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluidledger.llm.tables import texts_of
+from fluidledger.llm.tables import as_text, texts_of
 from fluidledger.llm.words import RollingHash, hash_words, row_runs, small_batches
 from fluidledger.sources.scratch import materialize
 
@@ -70,8 +70,9 @@ def find_leaks(
     A leak has the `item_id`, a `score` up to 1 for a verbatim copy, and the aligned passage as word
     positions (`start`, `end` exclusive). Case and punctuation are ignored, and an item shorter than
     a seed must occur whole. Null and wordless texts, on either side, match nothing, as does an
-    empty benchmark. Repeated items count once. Each document row is judged alone, whatever its id.
-    Other columns are ignored.
+    empty benchmark; long ones are searched whole. Repeated items count once, and equal scores go by
+    the larger item id. Each document row is judged alone, whatever its id, and an empty table gives
+    no rows. Other columns, whatever their names, are ignored.
     """
     leaks = F.sort_array("leaks", asc=False).alias("leaks")
     searched = _with_leaks(texts_of(documents), benchmark, rules)
@@ -109,9 +110,9 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 def _with_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """Each document as a struct `row`, with its `leaks` from all blocks of the benchmark."""
     rows = documents.select(F.struct("*").alias("row"))
-    texts = rows.select(F.col("row.text").cast("string").alias("text"))
+    texts = rows.select(as_text("row.text").alias("text"))
     blocks = _item_blocks(benchmark, rules.block_words)
-    first = _search(F.col("row.text").cast("string"), next(blocks, []), texts, rules)
+    first = _search(as_text("row.text"), next(blocks, []), texts, rules)
     # Further blocks are searched one after the other, and only what they find is kept.
     content = F.sha2("text", 256).alias("content")
     further = [
@@ -122,7 +123,7 @@ def _with_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) ->
         return rows.withColumn("leaks", first)
     by_content = reduce(DataFrame.union, further).toDF("content", "leak").groupBy("content")
     more = materialize(by_content.agg(F.collect_set("leak").alias("more")))
-    joined = rows.join(more, F.sha2("row.text", 256) == F.col("content"), "left")
+    joined = rows.join(more, F.sha2(as_text("row.text"), 256) == F.col("content"), "left")
     return joined.select("row", F.concat(first, F.coalesce("more", F.array())).alias("leaks"))
 
 

@@ -58,8 +58,10 @@ def judge_documents(documents: DataFrame, rules: LineRules = LineRules()) -> Dat
       first rule that they fail; `lost_share`: the share of all words that went with them;
     - `kept`: neither `base_failed` nor too much lost.
 
-    A null text counts as empty, and fails for lack of words. Blank lines stay. Each row is judged
-    alone, whatever its id and however often it occurs. Other columns are ignored.
+    A null text counts as empty, and fails for lack of words; a long one is judged whole. Blank
+    lines stay, and a value exactly at a limit passes. Each row is judged alone, whatever its id and
+    however often it occurs. An empty table gives no rows. Other columns, whatever their names, are
+    ignored.
     """
     return texts_of(documents).select("doc_id", F.inline(F.array(_verdict(F.col("text"), rules))))
 

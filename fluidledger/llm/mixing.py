@@ -51,7 +51,8 @@ def mix_sources(documents: DataFrame, target: MixTarget = MixTarget()) -> DataFr
     less than one document. Input columns with any of these names are replaced.
 
     Null is a source like any other. Null and wordless texts have no tokens to give, and are not
-    drawn. Repeated rows, and rows without an id, each count as a document.
+    drawn; a long text is never cut. Repeated rows, and rows without an id, each count as a
+    document, and sources of equal size get equal weights. An empty table gives no rows.
     """
     sized = documents.where(F.col("text").rlike(WORD)).select(
         F.struct("*").alias("row"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fluidledger.llm.pii_patterns import BASE_KINDS, Span, base_spans, digits_of, passes_luhn
 from fluidledger.llm.pii_tagger import ShapeTagger
-from fluidledger.llm.tables import texts_of
+from fluidledger.llm.tables import as_text, texts_of
 from fluidledger.llm.words import row_runs
 
 SPAN_LIST = pa.list_(pa.struct({"kind": "string", "start": "int64", "end": "int64"}))
@@ -46,8 +46,9 @@ def find_personal_data(documents: DataFrame, tagger: ShapeTagger) -> DataFrame:
 
     A span is (kind, start, end) in code points, end exclusive; lists go by kind (email, ip, card,
     phone, then the tagger's others by name), then start. The tagger only adds spans, and only where
-    no pattern matched. A null text counts as empty. Each row is searched alone, whatever its id and
-    however often it occurs. Other columns are ignored.
+    no pattern matched. A null text counts as empty and has no span; a long one is searched whole.
+    Each row is searched alone, whatever its id and however often it occurs. An empty table gives no
+    rows. Other columns, whatever their names, are ignored.
     """
     searched = texts_of(documents).withColumn("found", _findings(F.col("text"), tagger))
     return searched.select("doc_id", "found.base_spans", "found.spans")
@@ -58,7 +59,7 @@ def mask_personal_data(documents: DataFrame, tagger: ShapeTagger) -> DataFrame:
 
     Overlapping spans become one mark. Texts without a span, null ones too, stay as they are.
     """
-    text = F.col("text").cast("string")
+    text = as_text("text")
     return documents.withColumn("text", F.coalesce(_findings(text, tagger)["masked"], text))
 
 

@@ -73,9 +73,11 @@ def score_quality(
 
     `trusted` lists the `doc_id` of documents known to be good; all documents together are the
     unlabelled text. At most `sample_rows` of either kind, chosen by hash, are used to fit weights.
-    A score depends on the text alone; null counts as empty, and repeated rows score alike. Null,
-    repeated and unknown ids in `trusted` are ignored. With no trusted document every score is the
-    given prior, or 0.5. Other columns are ignored.
+
+    A score depends on the whole text, however long, and on nothing else; null counts as empty, and
+    repeated rows and rows without an id are scored like any other. Null, repeated and unknown ids
+    in `trusted` are ignored. With no trusted document every score is the given prior, or 0.5. An
+    empty table gives no rows. Other columns, whatever their names, are ignored.
     """
     described = materialize(texts_of(documents).select("doc_id", _features().alias("features")))
     good, seen = materialize_measured(

@@ -43,8 +43,9 @@ def simhash_classes(
 
     Fingerprints link at `distance` differing bits or fewer, and a class is named by its smallest
     id. Shingles are runs of `shingle` words with A-Z lowered; a shorter text is one shingle. A null
-    or wordless text has fingerprint zero and links like any other. Repeated rows each get their
-    row. A row without an id takes no part in linking, and has no class. Other columns are ignored.
+    or wordless text has fingerprint zero and links like any other; a long one counts whole, and a
+    tied bit is 0. Repeated rows each get their row, and an empty table gives none. A row without an
+    id takes no part in linking, and has no class. Other columns, whatever their names, are ignored.
     """
     prints = materialize(
         texts_of(documents).mapInArrow(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluidledger.llm.html_page import ARTICLE, BOX, ROLES, TEXT, Page
+from fluidledger.llm.tables import as_text
 from fluidledger.llm.words import small_batches
 from fluidledger.operators.joins import join_lookup
 from fluidledger.sources.scratch import materialize
@@ -50,15 +51,16 @@ def extract_main_text(pages: DataFrame, bars: Mapping[int, Recurrence] = RECURRE
     The text has character references decoded, white space inside a block as one space, and two line
     ends between blocks. Copies of one article count as one page.
 
-    Null and empty html give an empty text. A page whose url is null or names no host has no
-    template. Repeated rows each get their row. Other columns are ignored.
+    Null and empty html give an empty text, and long pages are read whole. A page whose url is null
+    or names no host has no template. Repeated rows, and those without an id, each get their row; an
+    empty table gives none. Other columns, whatever their names, are ignored.
     """
-    url = F.col("url").cast("string")
+    url = as_text("url")
     hosted = pages.select(
         "page_id",
         url.alias("url"),
         F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit("")).alias("host"),
-        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
+        F.coalesce(as_text("html"), F.lit("")).alias("html"),
     )
     templates = host_templates(hosted, bars)
     joined = join_lookup(hosted, templates, ["host"], place="xxhash64(page_id, url)")

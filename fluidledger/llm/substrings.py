@@ -50,9 +50,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, passes: int
     before removal, `n_removed`, and the maximal `repeats` as word positions (end exclusive).
     Probes are shuffled in `passes` turns, which divides the disk needed and changes no result.
 
-    A null text counts as empty. Texts shorter than the window, and repeats inside one document,
-    are left alone. Rows that share an id don't remove words from each other, and a row without an
-    id neither loses words nor costs others any. Other columns are ignored.
+    A null text counts as empty, and a long one is matched whole. Texts shorter than the window, and
+    repeats inside one document, are left alone. Rows that share an id don't remove words from each
+    other, and a row without an id neither loses words nor costs others any. An empty table gives no
+    rows. Other columns, whatever their names, are ignored.
     """
     if window < 1 or passes < 1:
         raise ValueError("window and passes must be at least 1")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextvars import copy_context
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fluidledger.sources.scratch import materialize, scratch_scope
 from fluidledger.sources.tables import table_path
@@ -20,7 +21,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with an operator's own."""
-    return documents.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(text AS string) AS text")
+    return documents.select(F.col("doc_id").cast("long"), as_text("text").alias("text"))
+
+
+def as_text(column: str) -> Column:
+    """A column as text that Python can decode: bytes that aren't UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string"))
 
 
 def settle(table: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def test_patterns_stay_linear_in_a_very_long_word():
     assert base_spans("a" * 300_000 + " @ " + "9" * 300_000 + ".1.1.1") == []
 
 
-def test_decoding_and_marginals_equal_trying_every_labelling():
+def test_decoding_and_marginals_equal_trying_every_labelling(monkeypatch):
+    monkeypatch.setattr(crf, "_WIDEST_RUN", 2)
     random = np.random.default_rng(0)
     lengths = np.array([2, 5, 1, 0, 4])
     emissions, transitions = random.normal(size=(12, 3)), random.normal(size=(3, 3))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fluidledger.llm.tables import settle
 from tests.llm.corpus import ODD_DOCUMENTS, data_folder, prose, table
 from tests.support.compare import rows_of
 
@@ -44,3 +45,12 @@ def test_each_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, stage, row
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, documents=[], benchmark=[])).isEmpty()
+
+
+def test_bytes_that_are_no_text_stop_no_stage(spark, tmp_path):
+    damaged = F.concat(F.lit(prose(30, 1).encode()), F.lit(b" \xff end.")).cast("string")
+    documents = table(spark, "documents", [(1,)]).withColumn("text", damaged)
+    folder = data_folder(tmp_path, benchmark=[(1, ITEM)])
+    for stage in STAGES.values():
+        documents = settle(stage(spark, documents, folder))
+    assert documents.first().text.endswith("\N{REPLACEMENT CHARACTER} end.")
