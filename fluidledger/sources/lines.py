@@ -40,7 +40,9 @@ def landed_files(spark: SparkSession, path: str) -> list[str]:
     def ordering(uri: str) -> str:
         if re.search(_NUMBERED_FOLDER, uri):
             return "by folder"
-        form = re.sub("[0-9]+", "0", re.sub(_FOLDERS_AND_ESCAPES, "", uri))
+        # Only a name's first number may vary in length, or 2026-12-1 would precede 2026-11-30.
+        zeroed = re.sub("[0-9]", "0", re.sub(_FOLDERS_AND_ESCAPES, "", uri))
+        form = re.sub("0+", "0", zeroed, count=1)
         return form.rpartition("0")[0].lower() if "0" in form else "by time"
 
     files = sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles())

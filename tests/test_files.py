@@ -55,7 +55,7 @@ def test_unjoined_pieces_are_read_all_together_or_not_at_all(spark, tmp_path, mo
         read_lines(spark, str(min(tmp_path.rglob("*.txt"))))
 
 
-@pytest.mark.parametrize("old", ["Summary.csv", "Summary (1).csv"])
+@pytest.mark.parametrize("old", ["Summary.csv", "Summary (1).csv", "Summary_2026-4-1.csv"])
 def test_files_that_tell_their_order_differently_are_refused(spark, tmp_path, old):
     for name in (old, "Summary_2026-03-26.csv"):
         (tmp_path / name).write_text("a line")
