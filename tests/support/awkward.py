@@ -89,9 +89,26 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             {"baseline_no": 2, "row_count": None},
         ],
         **{name: _scattered(rng, rows) for name, rows in _lookups().items()},
+        well_production=_scattered(rng, _production(rng)),
     )
 
 
+def _production(rng: random.Random) -> list[dict[str, Any]]:
+    """Months around the jobs of 2020, a few left out and many filed twice."""
+    volumes = [None, float("nan"), 0.0, -2.5, 0.1, 0.2, 17.25, 1000.0 / 3]
+    return [
+        {
+            "well_licence_number": rng.choice([f"{well}"] * 20 + [f" {well:07d}"] * 20 + [None]),
+            "month": dt.date(2020 + month // 12, month % 12 + 1, rng.choice([1, 28])),
+            "oil_m3": rng.choice(volumes),
+            "gas_e3m3": rng.choice(volumes) if well % 3 else None,
+        }
+        for well in range(55)
+        for month in range(2, 20)
+        for _ in range(rng.choice([1, 1, 2]))
+    ]
+
+
 def _filings(rng: random.Random, count: int) -> list[dict[str, Any]]:
     rows = []
     for _ in range(count):

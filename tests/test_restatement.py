@@ -26,3 +26,10 @@ def test_a_suggested_spelling_takes_its_rows_to_the_canonical_name(spark, tmp_pa
     report = Store(spark, f"{tmp_path}/out/report")
     assert rows_of(report.read("still_unmatched")) == [("ZED", 1)]
     assert rows_of(report.read("supplier_map"))[-1] == (3, "VANTHROP LTD", "VANTHORP")
+
+
+def test_restating_the_sample_moves_rows_but_loses_none(spark, sample_dir):
+    totals = restate_after_map_update(spark, sample_dir).groupBy().sum().first()
+    for count in ("fact_rows", "carrier_rows"):
+        assert totals[f"sum({count}_before)"] == totals[f"sum({count}_after)"] > 0
+    assert totals["sum(unmatched_rows_before)"] > totals["sum(unmatched_rows_after)"]
