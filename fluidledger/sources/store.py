@@ -132,7 +132,7 @@ class Store:
     def _add_folder(self, name: str, rows: DataFrame, tier: int, beside: dict[str, int]) -> None:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{folder}")
-        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         self._tables[name] = {"schema": schema, "tiers": {**beside, folder: tier}}
 
     def _read(self, folders: Iterable[str], schema: str) -> DataFrame:

@@ -79,3 +79,11 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_column_names_that_need_quoting_are_kept(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.write("rows", spark.range(1).selectExpr("id AS `a.b`", "'x' AS `two words`"))
+    store.commit()
+    stored = Store(spark, str(tmp_path)).read("rows")
+    assert stored.first().asDict() == {"a.b": 0, "two words": "x"}
