@@ -36,7 +36,7 @@ def search(view: View, terms: str | Sequence[str], patterns: bool = False) -> Da
     )
     wanted, wells = run_together(view.star.spark, lambda: as_lookup(matched), view.kept_wells)
     columns = (CAS, PURPOSE, SUPPLIER, AMOUNT)
-    if wanted.small:
+    if wanted.small and wells.small:
         hits = join_lookup(view.facts_of(wells, *columns), wanted, [CAS], "inner")
     else:
         rows = view.facts_of(_matches_by_well(view, wanted, wells), *columns)
@@ -50,11 +50,14 @@ def search(view: View, terms: str | Sequence[str], patterns: bool = False) -> Da
 def _matches_by_well(view: View, wanted: Lookup, wells: Lookup) -> Lookup:
     """The kept wells that use a wanted chemical, each with its own `matches`.
 
-    Chemicals too many to broadcast are thus brought to the wells, whose shuffle the facts have
-    made anyway, instead of the facts being shuffled again to the chemicals.
+    If few wells do, all other wells' rows are dropped at the scan, however many the view keeps. And
+    chemicals too many to broadcast are brought to the wells, whose shuffle the facts have made
+    anyway, instead of the facts being shuffled again to the chemicals.
     """
-    uses = materialize(view.star.facts(WELL, CAS, near=wells).distinct())
-    found = join_lookup(uses, wanted, [CAS], "inner", f"xxhash64({WELL})")
+    uses = view.star.facts(WELL, CAS, near=wells)
+    if wanted.small:
+        uses = join_lookup(uses, wanted, [CAS], "left_semi")
+    found = join_lookup(materialize(uses.distinct()), wanted, [CAS], "inner", f"xxhash64({WELL})")
     matches = F.collect_list(F.struct(F.col(CAS).alias("cas"), "term", "chemical"))
     by_well = found.groupBy(WELL).agg(matches.alias("matches")).join(wells.table, WELL, "left_semi")
     return replace(as_lookup(by_well), hot=wells.hot)

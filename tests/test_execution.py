@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from fluidledger.dashboard import queries
 from fluidledger.dashboard.filters import FilterState, View
+from fluidledger.dashboard.search import search
 from fluidledger.operators import joins
 from fluidledger.preparation.amounts import with_amounts
-from fluidledger.schema import AMOUNT, CAS, CONCENTRATION, PRODUCT, QUANTITY, UNIT, WELL
+from fluidledger.schema import AMOUNT, CAS, CONCENTRATION, PRODUCT, PURPOSE, QUANTITY, UNIT, WELL
+from fluidledger.session import BROADCAST_BYTES
 from fluidledger.sources.scratch import materialize, materialize_measured
 from fluidledger.star.live import open_star
 from fluidledger.star.model import StoredStar
+from tests.support.compare import rows_of
 
 
 @pytest.fixture
@@ -92,6 +95,20 @@ def test_facts_are_shuffled_once_without_broadcasts(spark, sample_dir, plan_of,
     assert sum(CAS in columns and WELL in columns for columns in shuffled) == 1
 
 
+def test_a_search_shuffles_only_the_wells_that_use_a_rare_chemical(spark, sample_dir):
+    view = View(open_star(spark, sample_dir))
+    uses = view.facts(CAS, PURPOSE).dropna().groupBy(CAS).count()
+    rare = uses.where("count > 3").orderBy("count", CAS).first()[CAS]
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, 5000)
+    crowded = View(open_star(session, sample_dir))
+    assert not crowded.kept_wells().small
+    hits = search(crowded, rare)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan.partition("REPARTITION_BY_COL")[2].partition("FileScan")[0]
+    assert rows_of(hits) == rows_of(search(view, rare)) != []
+
+
 def test_small_wells_are_normalized_and_summed_with_one_shuffle(spark, plan_of):
     per_well = with_amounts(entries(spark, "id div 40")).groupBy(WELL).sum(AMOUNT)
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(per_well), re.MULTILINE)) == 1
