@@ -50,7 +50,8 @@ class LeakRules:
     A seed is `seed_words` words that carry `seed_bits` of information and that at most `seed_items`
     different items of a block hold. An item with fewer than `min_seeds` such seeds uses its rarest.
     A leak scores `min_score` of a verbatim copy of the item, or as much as `min_words` verbatim
-    words. A block is closed once it holds `block_words` words.
+    words. Half of a short item is an everyday phrase, so anything less than the whole item must
+    also score as much as `phrase_words` words. A block is closed once it holds `block_words` words.
     """
 
     seed_words: int = 3
@@ -59,8 +60,14 @@ class LeakRules:
     min_seeds: int = 8
     min_score: float = 0.5
     min_words: int = 13
+    phrase_words: int = 6
     block_words: int = 500_000
 
+    def needed_words(self, item_words: int) -> float:
+        """The score of a leak of an item of this length, counted in verbatim words."""
+        share = min(self.min_score * item_words, self.min_words)
+        return max(share, min(self.phrase_words, item_words))
+
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
@@ -68,11 +75,12 @@ def find_leaks(
     """Per input row: `doc_id`, `contaminated`, and its `leaks`, best first.
 
     A leak has the `item_id`, a `score` up to 1 for a verbatim copy, and the aligned passage as word
-    positions (`start`, `end` exclusive). Case and punctuation are ignored, and an item shorter than
-    a seed must occur whole. Null and wordless texts, on either side, match nothing, as does an
-    empty benchmark; long ones are searched whole. Repeated items count once, and equal scores go by
-    the larger item id. Each document row is judged alone, whatever its id, and an empty table gives
-    no rows. Other columns, whatever their names, are ignored.
+    positions (`start`, `end` exclusive). Case and punctuation are ignored. An item shorter than a
+    seed must occur whole and be as rare as one, so that "Yes" marks nothing. Null and wordless
+    texts, on either side, match nothing, as does an empty benchmark; long ones are searched whole.
+    Repeated items count once, and equal scores go by the larger item id. Each document row is
+    judged alone, whatever its id, and an empty table gives no rows. Other columns, whatever their
+    names, are ignored.
     """
     leaks = F.sort_array("leaks", asc=False).alias("leaks")
     searched = _with_leaks(texts_of(documents), benchmark, rules)
@@ -220,7 +228,8 @@ def _rare_seeds(items: list[_Item], texts: DataFrame, rules: LeakRules) -> dict[
         bits = np.convolve(word_bits[vocabulary.searchsorted(words)], np.ones(width), "valid")
         stock = np.array([holders[key] > rules.seed_items for key in keys.tolist()])
         n_rare = np.count_nonzero(~stock & (bits >= rules.seed_bits))
-        at = np.lexsort([-bits, stock])[: max(n_rare, rules.min_seeds)]
+        fewest = rules.min_seeds if width == rules.seed_words else 0
+        at = np.lexsort([-bits, stock])[: max(n_rare, fewest)]
         seeds[width].append(np.vstack([keys[at], np.full_like(at, item), at]))
     tables = {width: np.hstack(found) for width, found in seeds.items()}
     return {width: table[:, table[0].argsort()] for width, table in tables.items()}
@@ -255,7 +264,7 @@ class _Finder:
         self, item: np.ndarray, words: np.ndarray, origins: list[int]
     ) -> Iterator[tuple[int, int, int]]:
         """Those good enough, in the passages where the seeds say that the item would begin."""
-        needed = min(self._rules.min_score * len(item), self._rules.min_words)
+        needed = self._rules.needed_words(len(item))
         # An alignment that skips more words than this has spent all that its matches can earn.
         slack = math.ceil(len(item) * _MATCH / _GAP)
         apart = np.flatnonzero(np.diff(origins) > len(item) + 2 * slack) + 1

@@ -78,6 +78,15 @@ def test_an_item_that_fills_the_corpus_is_still_found(spark):
     assert rows_of(kept, "doc_id", "leaks") == [(i, "extra") for i in (500, 500, 501, 501)]
 
 
+def test_everyday_phrases_are_not_taken_for_short_items(spark):
+    items = [(1, "What is the capital of Zyxland?"), (2, "Yes"), (3, "of the")]
+    everyday = "Yes, and what is the name of the town?"
+    rows = [(i, f"{prose(50, i)} {everyday}") for i in range(10)]
+    rows += [(10, f"{prose(50, 10)} What is the capital of Zyxland?")]
+    found = find_leaks(table(spark, "documents", rows), table(spark, "benchmark", items))
+    assert rows_of(found.where("contaminated"), "doc_id", "leaks") == [(10, [(1.0, 1, 50, 56)])]
+
+
 def test_either_table_may_be_empty(spark):
     documents = table(spark, "documents", [(1, " ".join(ITEM))])
     assert rows_of(find_leaks(documents, table(spark, "benchmark", []))) == [(1, False, [])]
