@@ -2,46 +2,81 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder that holds the benchmark,
 and works on all that the stage before it kept. All but the last return the columns that they were
-given, extra ones too, with `n_chars` following the text. An empty table stays empty. What becomes
-of nulls and repeated rows is told by each stage's operator.
+given, extra ones too whatever their names, with `n_chars` following the text. Long texts are read
+whole, and an empty table stays empty.
+
+As a command: `python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`.
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluidledger import __version__
 from fluidledger.llm.decontamination import drop_contaminated
 from fluidledger.llm.line_rules import keep_clean_documents
 from fluidledger.llm.mixing import mix_sources
 from fluidledger.llm.pii import mask_personal_data, train_tagger
 from fluidledger.llm.pii_examples import starter_examples
 from fluidledger.llm.simhash import drop_near_duplicates
-from fluidledger.llm.tables import read_corpus_table, settle
+from fluidledger.llm.tables import freeing_shuffles, read_corpus_table, settle_alone
+from fluidledger.session import session_builder
+from fluidledger.sources.filesystem import signature
+from fluidledger.sources.scratch import observe, scratch_scope
+from fluidledger.sources.store import Store
+from fluidledger.sources.tables import table_path
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines, and the documents that are short (null too), repetitive or gutted."""
+    """Remove failing lines, and the documents that are short, repetitive or gutted.
+
+    Null and empty texts are short, and a value exactly at a limit passes. Each row is judged by its
+    text alone, so repeated rows share one fate and nulls in other columns don't matter.
+    """
     return _with_current_length(keep_clean_documents(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each class within 4 bits on 4-word shingles."""
+    """Keep one row, with the smallest id, of each class within 4 bits on 4-word shingles.
+
+    Null and empty texts are one class. Of rows that tie on that id, repeated or not, the first by
+    content stays. Rows without an id all stay.
+    """
     return drop_near_duplicates(docs, shingle=4, distance=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove every row that holds a benchmark item, verbatim or edited; null texts hold none."""
+    """Remove every row that holds a benchmark item, verbatim or edited.
+
+    Null and empty texts hold none, and a score exactly at the limit is a leak. Each row is judged
+    by its text alone, so repeated rows share one fate and nulls in other columns don't matter.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and credentials by the names of their kinds; every row stays."""
+    """Replace personal data and credentials by the names of their kinds.
+
+    Every row stays, repeated or not and whatever its nulls. Null and empty texts are unchanged, and
+    overlapping finds become one mark.
+    """
     return _with_current_length(mask_personal_data(docs, train_tagger(starter_examples(spark))))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a more even mix of the sources: a row per reading, with its place in the schedule."""
+    """Draw a more even mix of the sources: a row per reading, with its place in the schedule.
+
+    Null and empty texts aren't drawn, null is a source like any other, and sources of equal size
+    weigh the same. Repeated rows, and those without an id, each count as a document. The columns of
+    the place replace any of the same name.
+    """
     return mix_sources(docs)
 
 
@@ -55,14 +90,60 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a data folder's documents through all stages, each stored as Parquet for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    """Take a data folder's documents through all stages, each stored as Parquet for the next.
+
+    A stage's table is removed once the next one is written, so at most two lie on disk at a time.
+    """
+
+    def through(stages: list[tuple[str, Stage]]) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return settle_alone(lambda: last(spark, through(earlier), sf_dir))
+
+    return through(STAGES)
+
+
+def build_corpus(spark: SparkSession, data_dir: str, output: str) -> Store:
+    """Like `run`, but keep each stage as a table of `output`, and resume a job that was stopped.
+
+    Finished stages aren't run again unless the documents, the benchmark or the release have
+    changed. The store's note `report` has the rows and characters that each stage passed on.
+    """
+    sources = (table_path(data_dir, name) for name in ("documents", "benchmark"))
+    inputs = [__version__, *(signature(spark, path) for path in sources)]
+    store = Store(spark, output)
+    if store.notes.get("inputs") != inputs:
+        store.start_over()
+    sizes = {"rows": F.count("*"), "characters": F.coalesce(F.sum(F.length("text")), F.lit(0))}
+    docs = read_corpus_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        if not store.has(name):
+            with scratch_scope():
+                kept, counted = observe(stage(spark, docs, data_dir), **sizes)
+                with freeing_shuffles(spark):
+                    store.write(name, kept)
+            store.commit(inputs=inputs, report=store.notes.get("report", {}) | {name: counted.get})
+        docs = store.read(name)
+    return store
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' tables; a stopped job resumes there")
+    arguments = parser.parse_args()
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    store = build_corpus(spark, arguments.data, arguments.output)
+    for name, sizes in store.notes["report"].items():
+        print(json.dumps({"stage": name, **sizes, "folders": store.folders(name)}))
 
 
 def _with_current_length(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()

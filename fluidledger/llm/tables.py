@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,18 +30,24 @@ def as_text(column: str) -> Column:
     return F.make_valid_utf8(F.col(column).cast("string"))
 
 
-def settle(table: DataFrame) -> DataFrame:
-    """Store a table in the shared folder, and have Spark free the shuffles that led to it at once.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of each write in the block as soon as it ends.
 
     A job of several heavy steps then needs the disk of its largest step, not of all together.
     """
-    settings = table.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, True)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
     try:
-        return materialize(table)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def settle(table: DataFrame) -> DataFrame:
+    """Store a table in the shared folder, and free the shuffles that led to it."""
+    with freeing_shuffles(table.sparkSession):
+        return materialize(table)
 
 
 def settle_alone(build: Callable[[], DataFrame]) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fluidledger.llm.tables import settle
+from fluidledger.sources.scratch import scratch_folder
 from tests.llm.corpus import ODD_DOCUMENTS, data_folder, prose, table
 from tests.support.compare import rows_of
 
@@ -43,6 +47,44 @@ def test_each_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, stage, row
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in found)
 
 
+def test_no_more_than_two_stages_lie_on_disk(spark, tmp_path, monkeypatch):
+    scratch, seen = Path(urlparse(scratch_folder(spark, "probe")).path).parent, []
+    before = set(scratch.iterdir())
+
+    def count_tables(_, docs, __):
+        seen.append(len(set(scratch.iterdir()) - before))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("count", count_tables)] * 4)
+    result = corpus_pipeline.run(spark, data_folder(tmp_path, documents=[(1, "text")]))
+    assert seen == [0, 1, 1, 1] and rows_of(result, "doc_id") == [(1,)]
+
+
+def test_a_stopped_build_resumes_and_new_documents_start_it_over(spark, tmp_path, monkeypatch):
+    ran, failures = [], [RuntimeError("stopped")]
+
+    def rules(*arguments):
+        ran.append("rules")
+        return corpus_pipeline.apply_quality_rules(*arguments)
+
+    def fails_once(_, docs, __):
+        if failures:
+            raise failures.pop()
+        return docs
+
+    def build():
+        return corpus_pipeline.build_corpus(spark, str(tmp_path), str(tmp_path / "output"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("rules", rules), ("last", fails_once)])
+    data_folder(tmp_path, documents=[(1, ITEM), (2, "too short")])
+    with pytest.raises(RuntimeError, match="stopped"):
+        build()
+    sizes = {"rows": 1, "characters": len(ITEM)}
+    assert build().notes["report"] == {"rules": sizes, "last": sizes} and ran == ["rules"]
+    data_folder(tmp_path, documents=[(3, ITEM), (4, ITEM), (5, None)])
+    assert rows_of(build().read("last"), "doc_id") == [(3,), (4,)]
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, documents=[], benchmark=[])).isEmpty()
 
