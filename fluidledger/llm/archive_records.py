@@ -6,6 +6,7 @@ import gzip
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -116,10 +117,17 @@ def warc_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, byte
 
 @contextmanager
 def reading(path: str) -> Iterator[BinaryIO]:
-    """A file's uncompressed bytes, whether it is plain or made of gzip members."""
+    """A file's uncompressed bytes, whether it is plain or made of gzip members.
+
+    Damaged compression would hide all the records after it, so it raises a ValueError that names
+    the file.
+    """
     system, name = _locate(path)
     with io.BufferedReader(system.open_input_file(name), _READ_BYTES) as raw:
-        yield gzip.GzipFile(fileobj=raw) if raw.peek(2)[:2] == b"\x1f\x8b" else raw
+        try:
+            yield gzip.GzipFile(fileobj=raw) if raw.peek(2)[:2] == b"\x1f\x8b" else raw
+        except (gzip.BadGzipFile, zlib.error) as error:
+            raise ValueError(f"{path} can't be decompressed: {error}") from error
 
 
 @contextmanager

@@ -8,7 +8,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from fluidledger.llm.archive_records import writing
+from fluidledger.llm.archive_records import ArcReader, reading, writing
 from fluidledger.llm.archives import convert_arc_to_warc, read_warc
 from tests.support.compare import rows_of
 
@@ -105,3 +105,11 @@ def test_a_task_that_dies_while_writing_leaves_nothing_to_read(spark, tmp_path):
         stream.write(b"WARC/1.1\r\n")
         raise RuntimeError("executor lost")
     assert read_warc(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("damage", [b"not gzip", gzip.compress(b"", mtime=0)[:10] + b"\xff" * 20])
+def test_damaged_compression_names_its_file(tmp_path, damage):
+    path = tmp_path / "rotten.arc.gz"
+    path.write_bytes(gzip.compress(version_block(1)) + damage)
+    with pytest.raises(ValueError, match="rotten.arc.gz"), reading(str(path)) as stream:
+        list(ArcReader(stream))
