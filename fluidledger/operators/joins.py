@@ -35,12 +35,14 @@ _DECODING_GROWTH = 32
 class Lookup:
     """A table that is cheap to read again, and whether it is small enough to broadcast.
 
-    `hot` tells, where it is known, whether the rows that it sums up have a hot key.
+    `hot` tells, where it is known, whether the rows that it sums up have a hot key. It is
+    `selective` if its keys are known to hold under half of those rows.
     """
 
     table: DataFrame
     small: bool
     hot: bool | None = None
+    selective: bool = False
 
 
 def as_lookup(table: DataFrame | Lookup, source_bytes: int | None = None) -> Lookup:
@@ -70,11 +72,13 @@ def as_sized_lookup(summary: DataFrame, keep: Column, columns: Sequence[str]) ->
         size=F.sum(F.when(F.col("_kept"), _row_bytes(wanted))),
         largest=F.max(KEY_ROWS),
         total=F.sum(KEY_ROWS),
+        kept=F.sum(F.when(F.col("_kept"), F.col(KEY_ROWS))),
     )
     return Lookup(
         stored.where("_kept").select(*columns),
         _fits_broadcast(summary.sparkSession, measured["size"]),
         is_hot(summary.sparkSession, measured["largest"], measured["total"]),
+        selective=2 * (measured["kept"] or 0) < (measured["total"] or 0),
     )
 
 

@@ -72,7 +72,8 @@ class LiveStar:
     def facts(self, *columns: str, near: Lookup | None = None) -> DataFrame:
         """These columns of the fact table. If `near` is small, only the rows of its wells.
 
-        No value depends on another well's rows, so those are dropped at the scan.
+        No value depends on another well's rows, so those are dropped at the scan. With a larger
+        `near`, they may still be dropped ahead of normalizing.
         """
         wanted = set(columns)
         named = [*columns, FILED_SUPPLIER] if wanted & set(SUPPLIER_COLUMNS) else columns
@@ -82,7 +83,7 @@ class LiveStar:
             keyed = narrowed(self._fields(*measured, "component_type"), near)
             rows = measured_rows(keyed, carriers)
         elif wanted & set(AMOUNT_COLUMNS):
-            keyed = narrowed(self._fields(*measured), near)
+            keyed = _narrowed_for_amounts(self._fields(*measured), near)
             rows = with_amounts(keyed, clean_fields, near.hot if near else None)
         else:
             rows = computed_once(clean_fields(narrowed(self._fields(*named), near)))
@@ -119,6 +120,16 @@ class LiveStar:
         )
 
 
+def _narrowed_for_amounts(keyed: DataFrame, wells: Lookup | None) -> DataFrame:
+    """Like `narrowed`, and also for wells too many to broadcast if they leave most rows out.
+
+    That join is on the shuffle by well that normalizing needs anyway, so it costs only a sort.
+    """
+    if wells is None or wells.small or wells.hot or not wells.selective:
+        return narrowed(keyed, wells)
+    return computed_once(keyed).join(wells.table.select(WELL).hint("merge"), WELL, "left_semi")
+
+
 def ingredients_by_vote(clean: DataFrame) -> DataFrame:
     """The ingredient dimension straight from clean rows: the vote and the first row in one scan."""
     names = clean.groupBy(CAS, F.lower("ingredient_name").alias("name")).agg(

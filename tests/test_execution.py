@@ -86,6 +86,20 @@ def test_other_wells_are_dropped_below_the_first_shuffle(spark, sample_dir):
     assert "LeftSemi" in plan.rpartition("Exchange hashpartitioning")[2]
 
 
+def test_other_wells_are_not_normalized_even_without_broadcasts(spark, sample_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    merged, broadcast = (
+        View(open_star(one, sample_dir), queries.PACKAGE_STATE).per_well(PRODUCT)
+        for one in (session, spark)
+    )
+    plan = plan_of(merged)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    assert sum(PRODUCT in columns for columns in shuffled) == 1
+    assert "LeftSemi" in plan.partition("Window")[2].partition("Exchange")[0]
+    assert rows_of(merged) == rows_of(broadcast) != []
+
+
 @pytest.mark.parametrize("query", [queries.overview_kpis, queries.chemical_search])
 def test_facts_are_shuffled_once_without_broadcasts(spark, sample_dir, plan_of, query):
     session = spark.newSession()
