@@ -3,9 +3,9 @@
 Rare n-grams of the items are the seeds. Where a document holds one, the passage around it is
 aligned with the item word by word (Smith and Waterman, 1981), and the alignment's score decides.
 
-An n-gram is rare if the corpus frequencies of its words make a chance occurrence unlikely, and few
-items share it. Its own count in the corpus is deliberately not used: the more often an item had
-leaked, the more common it would look.
+An n-gram is rare if the corpus frequencies of its words make a chance occurrence unlikely, however
+many items share it. Its own count in the corpus is deliberately not used: the more often an item
+had leaked, the more common it would look. Items that share a passage share the work of aligning it.
 
 The benchmark is broadcast in blocks of bounded size, and each block is one scan of the corpus for
 the frequencies and one for the search. The corpus itself is never shuffled.
@@ -16,13 +16,14 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ from fluidledger.llm.words import RollingHash, hash_words, row_runs, small_batch
 from fluidledger.sources.scratch import materialize
 
 _MATCH, _MISMATCH, _GAP = 2, -1, 1
+_RUN_WORDS, _KEPT_CELLS, _PAIRS_AT_ONCE = 16, 1 << 21, 1 << 19
 _LEAKS = "array<struct<score: double, item_id: long, start: long, end: long>>"
 _LEAK = pa.struct({"score": "float64", "item_id": "int64", "start": "int64", "end": "int64"})
 
@@ -47,8 +49,8 @@ _Item = tuple[list[int | None], np.ndarray]
 class LeakRules:
     """What makes a seed rare, and an alignment a leak.
 
-    A seed is `seed_words` words that carry `seed_bits` of information and that at most `seed_items`
-    different items of a block hold. An item with fewer than `min_seeds` such seeds uses its rarest.
+    A seed is `seed_words` words that carry `seed_bits` of information. An item with fewer than
+    `min_seeds` such seeds uses its rarest, and so does each stretch of it that could be a leak.
     A leak scores `min_score` of a verbatim copy of the item, or as much as `min_words` verbatim
     words. Half of a short item is an everyday phrase, so anything less than the whole item must
     also score as much as `phrase_words` words. A block is closed once it holds `block_words` words.
@@ -56,7 +58,6 @@ class LeakRules:
 
     seed_words: int = 3
     seed_bits: float = 24.0
-    seed_items: int = 20
     min_seeds: int = 8
     min_score: float = 0.5
     min_words: int = 13
@@ -95,24 +96,50 @@ def drop_contaminated(
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment's score, and where it starts and ends in the passage.
+    """The best local alignment's score, and where it starts and ends in the passage."""
+    return _Aligner(passage).align(item)
 
-    Only one row of the matrix is kept. A cell holds `score * scale + start`, so that the start of
-    an alignment travels with its score.
+
+class _Aligner:
+    """Aligns items with one passage, working only once through the words that they share.
+
+    The matrix is filled row by row. A cell holds `score * scale + start`, so that the start of an
+    alignment travels with its score. Items are cut into runs at words chosen by their hash, and so
+    alike wherever they agree. A run that meets the same row again has the same outcome, which is
+    looked up. Outcomes that find no room in memory are computed anew.
     """
-    scale = len(passage) + 1
-    fresh = np.arange(scale, dtype=np.int64)
-    skipping = fresh * _GAP * scale
-    row, best, end = fresh, 0, 0
-    for word in item:
-        paired = row[:-1] + np.where(passage == word, _MATCH * scale, _MISMATCH * scale)
-        row = np.maximum(row - _GAP * scale, fresh)
-        np.maximum(row[1:], paired, out=row[1:])
-        row = np.maximum.accumulate(row + skipping) - skipping
-        peak = int(row.argmax())
-        if row[peak] // scale > best // scale:
-            best, end = int(row[peak]), peak
-    return best // scale, best % scale, end
+
+    def __init__(self, passage: np.ndarray) -> None:
+        self._passage, self._scale = passage, len(passage) + 1
+        self._fresh = np.arange(self._scale, dtype=np.int64)
+        self._outcomes: dict[tuple[bytes, bytes], tuple[bytes, int, int]] = {}
+
+    def align(self, item: np.ndarray) -> tuple[int, int, int]:
+        row, best, end = self._fresh.tobytes(), 0, 0
+        for run in np.split(item, np.flatnonzero(item % _RUN_WORDS == 0)):
+            key = (row, run.tobytes())
+            if key not in self._outcomes:
+                if len(self._outcomes) * self._scale > _KEPT_CELLS:
+                    self._outcomes.clear()
+                self._outcomes[key] = self._advance(np.frombuffer(row, np.int64), run)
+            row, cell, peak = self._outcomes[key]
+            if cell // self._scale > best // self._scale:
+                best, end = cell, peak
+        return *divmod(best, self._scale), end
+
+    def _advance(self, row: np.ndarray, run: np.ndarray) -> tuple[bytes, int, int]:
+        """The row after a run of words, and the best cell on the way with its column."""
+        scale, best, end = self._scale, 0, 0
+        skipping = self._fresh * _GAP * scale
+        for word in run:
+            paired = row[:-1] + np.where(self._passage == word, _MATCH * scale, _MISMATCH * scale)
+            row = np.maximum(row - _GAP * scale, self._fresh)
+            np.maximum(row[1:], paired, out=row[1:])
+            row = np.maximum.accumulate(row + skipping) - skipping
+            peak = int(row.argmax())
+            if row[peak] // scale > best // scale:
+                best, end = int(row[peak]), peak
+        return row.tobytes(), best, end
 
 
 def _with_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -186,6 +213,8 @@ class _SortedKeys:
         self._mask = (64 << len(keys).bit_length()) - 1
         self._occupied = np.zeros(self._mask + 1, bool)
         self._occupied[keys.view(np.int64) & self._mask] = True
+        most_equal = int(np.unique_counts(keys).counts.max(initial=1))
+        self._at_once = math.ceil(_PAIRS_AT_ONCE / most_equal)
 
     def matches(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For all pairs of equal hashes: the index in `wanted`, and the index among the keys."""
@@ -195,6 +224,12 @@ class _SortedKeys:
         at = at.repeat(count)
         return at, (first - count.cumsum() + count).repeat(count) + np.arange(len(at))
 
+    def matches_in_turn(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All `matches`, in portions that fit in memory even if many keys are equal."""
+        for start in range(0, len(wanted), self._at_once):
+            at, key = self.matches(wanted[start : start + self._at_once])
+            yield start + at, key
+
 
 def _word_bits(vocabulary: np.ndarray, texts: DataFrame) -> np.ndarray:
     """The information in each word of a sorted vocabulary, by its frequency in the whole corpus."""
@@ -220,16 +255,19 @@ def _rare_seeds(items: list[_Item], texts: DataFrame, rules: LeakRules) -> dict[
     vocabulary = np.unique(np.concatenate([words for _, words in items]))
     word_bits = _word_bits(vocabulary, texts)
     hashers = {width: RollingHash(width) for width in range(1, rules.seed_words + 1)}
-    widths = [min(rules.seed_words, len(words)) for _, words in items]
-    ngrams = [hashers[width](words) for width, (_, words) in zip(widths, items)]
-    holders = Counter(key for keys in ngrams for key in set(keys.tolist()))
     seeds = defaultdict(list)
-    for item, ((_, words), width, keys) in enumerate(zip(items, widths, ngrams)):
+    for item, (_, words) in enumerate(items):
+        width = min(rules.seed_words, len(words))
+        keys = hashers[width](words)
         bits = np.convolve(word_bits[vocabulary.searchsorted(words)], np.ones(width), "valid")
-        stock = np.array([holders[key] > rules.seed_items for key in keys.tolist()])
-        n_rare = np.count_nonzero(~stock & (bits >= rules.seed_bits))
-        fewest = rules.min_seeds if width == rules.seed_words else 0
-        at = np.lexsort([-bits, stock])[: max(n_rare, fewest)]
+        chosen = bits >= rules.seed_bits
+        if width == rules.seed_words:
+            chosen[np.argsort(-bits, kind="stable")[: rules.min_seeds]] = True
+            # Otherwise one rare passage could take all the seeds, and hide a leak of the rest.
+            span = max(math.ceil(rules.needed_words(len(words))) - width + 1, 1)
+            stretches = sliding_window_view(bits, min(span, len(bits)))
+            chosen[stretches.argmax(axis=1) + np.arange(len(stretches))] = True
+        at = np.flatnonzero(chosen)
         seeds[width].append(np.vstack([keys[at], np.full_like(at, item), at]))
     tables = {width: np.hstack(found) for width, found in seeds.items()}
     return {width: table[:, table[0].argsort()] for width, table in tables.items()}
@@ -249,29 +287,37 @@ class _Finder:
         words = _plain_words(text)
         origins = defaultdict(set)
         for ngrams, keys, item, position in self._seeds:
-            at, seed = keys.matches(ngrams(words))
-            for hit, origin in zip(item[seed].tolist(), (at - position[seed]).tolist()):
-                origins[hit].add(origin)
-        found = []
+            for at, seed in keys.matches_in_turn(ngrams(words)):
+                for hit, origin in zip(item[seed].tolist(), (at - position[seed]).tolist()):
+                    origins[hit].add(origin)
+        candidates = defaultdict(set)
         for hit, places in origins.items():
-            ids, item_words = self._items[hit]
-            if best := max(self._alignments(item_words, words, sorted(places)), default=None):
-                score, start, end = best
+            for bounds in self._passages(self._items[hit][1], words, sorted(places)):
+                candidates[bounds].add(hit)
+        alignments = defaultdict(list)
+        for (offset, stop), hits in candidates.items():
+            aligner = _Aligner(words[offset:stop])
+            for hit in hits:
+                score, start, end = aligner.align(self._items[hit][1])
+                alignments[hit].append((score, offset + start, offset + end))
+        found = []
+        for hit, aligned in alignments.items():
+            (ids, item_words), (score, start, end) = self._items[hit], max(aligned)
+            if score >= _MATCH * self._rules.needed_words(len(item_words)):
                 found += [(score / _MATCH / len(item_words), one, start, end) for one in ids]
         return found
 
-    def _alignments(
+    def _passages(
         self, item: np.ndarray, words: np.ndarray, origins: list[int]
-    ) -> Iterator[tuple[int, int, int]]:
-        """Those good enough, in the passages where the seeds say that the item would begin."""
+    ) -> Iterator[tuple[int, int]]:
+        """The bounds of those worth aligning, where the seeds say that the item would begin."""
         needed = self._rules.needed_words(len(item))
         # An alignment that skips more words than this has spent all that its matches can earn.
         slack = math.ceil(len(item) * _MATCH / _GAP)
+        # Bounds are rounded outwards, so that similar items ask for the very same passage.
+        grid = 1 << (len(item) // 2).bit_length()
         apart = np.flatnonzero(np.diff(origins) > len(item) + 2 * slack) + 1
         for near in np.split(origins, apart):
-            offset = max(int(near[0]) - slack, 0)
-            passage = words[offset : near[-1] + len(item) + slack]
-            if np.isin(item, passage).sum() >= needed:
-                score, start, end = smith_waterman(item, passage)
-                if score >= _MATCH * needed:
-                    yield score, offset + start, offset + end
+            offset, stop = max(int(near[0]) - slack, 0), int(near[-1]) + len(item) + slack
+            if np.isin(item, words[offset:stop]).sum() >= needed:
+                yield offset - offset % grid, min(stop + -stop % grid, len(words))

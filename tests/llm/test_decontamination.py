@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from fluidledger.llm import decontamination
 from fluidledger.llm.decontamination import (
     LeakRules,
     drop_contaminated,
@@ -78,6 +79,37 @@ def test_an_item_that_fills_the_corpus_is_still_found(spark):
     assert rows_of(kept, "doc_id", "leaks") == [(i, "extra") for i in (500, 500, 501, 501)]
 
 
+def test_every_item_that_shares_a_leaked_passage_is_credited(spark):
+    passage = words(200, 3)
+    items = [(i, " ".join(passage + words(10, 100 + i))) for i in range(25)]
+    edited = ["changed" if i % 5 == 2 else word for i, word in enumerate(passage)]
+    rows = [(1, inside(passage, 11)), (2, inside(edited, 12)), (3, prose(5000, 13))]
+    documents, benchmark = table(spark, "documents", rows), table(spark, "benchmark", items)
+    assert {row.doc_id: row.leaks for row in find_leaks(documents, benchmark).collect()} == {
+        1: [(200 / 210, i, 50, 250) for i in reversed(range(25))],
+        2: [(140 / 210, i, 50, 250) for i in reversed(range(25))],
+        3: [],
+    }
+    assert rows_of(drop_contaminated(documents, benchmark), "doc_id") == [(3,)]
+
+
+def test_rare_words_in_an_item_hide_no_leak_of_its_common_ones(spark):
+    documents = table(spark, "documents", [(i, " ".join(ITEM[:13])) for i in range(100)])
+    assert drop_contaminated(documents, table(spark, "benchmark", BENCHMARK)).isEmpty()
+
+
+def test_a_shared_passage_is_not_aligned_anew_for_each_item(monkeypatch):
+    random = np.random.default_rng(0)
+    passage = random.integers(500, size=300)
+    own = random.integers(500, size=(25, 2, 5))
+    items = [np.concatenate([before, passage[50:250], after]) for before, after in own]
+    aligner, worked = decontamination._Aligner(passage), []
+    advance = aligner._advance
+    monkeypatch.setattr(aligner, "_advance", lambda at, run: worked.extend(run) or advance(at, run))
+    assert list(map(aligner.align, items)) == [smith_waterman(item, passage) for item in items]
+    assert len(worked) < sum(map(len, items)) / 3
+
+
 def test_everyday_phrases_are_not_taken_for_short_items(spark):
     items = [(1, "What is the capital of Zyxland?"), (2, "Yes"), (3, "of the")]
     everyday = "Yes, and what is the name of the town?"
