@@ -9,14 +9,17 @@ The prior is estimated first (Garg et al., "Mixture Proportion Estimation and PU
 among the texts that look most like the trusted ones hardly any is bad, so the share of web text
 found there, over the share of trusted text found there, is the prior.
 
-Weights are fitted on bounded samples; the features, the prior's counts and the scores cover all.
+Weights start from a fit on bounded samples. Closing passes then sum the unlabelled loss and its
+gradient over all rows, and the descent goes on with the sample corrected by those sums (Johnson and
+Zhang, 2013). The features, the prior's counts and the scores cover all rows too.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +29,19 @@ from pyspark.sql import functions as F
 from fluidledger.llm.descent import minimise
 from fluidledger.llm.tables import texts_of
 from fluidledger.llm.text_features import SURFACE_FEATURES, WORD_BUCKETS, describe
-from fluidledger.llm.words import row_runs, utf8
+from fluidledger.llm.words import row_runs, small_batches, utf8
 from fluidledger.sources.scratch import materialize, materialize_measured
 
 _SCORE_BINS = 1000
 _STEPS, _RATE, _PENALTY = 300, 0.1, 1e-4
+_PASSES, _PASS_STEPS, _PASS_DECAY = 8, 30, 0.7
 _WORD_SCALE = 0.5
 # The model behind the prior also scores the rows that it learned from, so it is held back firmly.
 _LIKENESS_PENALTY = 50
 
+# From a design and weights: the mean loss of its rows as bad ones, followed by the gradient.
+_Loss = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -72,7 +79,8 @@ def score_quality(
     """Per input row: `doc_id`, a `score` from 0 to 1 that it is good, and the `prior` in use.
 
     `trusted` lists the `doc_id` of documents known to be good; all documents together are the
-    unlabelled text. At most `sample_rows` of either kind, chosen by hash, are used to fit weights.
+    unlabelled text. The weights learn from every unlabelled row, and from at most `sample_rows`
+    trusted ones, chosen by hash.
 
     A score depends on the whole text, however long, and on nothing else; null counts as empty, and
     repeated rows and rows without an id are scored like any other. Null, repeated and unknown ids
@@ -100,18 +108,20 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def non_negative_risk_gradient(
-    trusted: np.ndarray, unlabelled: np.ndarray, prior: float, weights: np.ndarray
+    trusted: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    weights: np.ndarray,
+    correction: np.ndarray | float = 0.0,
 ) -> np.ndarray:
     """The gradient of `prior * loss(trusted as good) + max(0, estimated loss on the bad part)`.
 
-    The loss is the sigmoid. While the estimate is negative, the step raises it instead.
+    The loss is the sigmoid. While the estimate is negative, the step raises it instead. If
+    `unlabelled` is a sample, `correction` is what its loss and gradient lack of those of all rows.
     """
-    on_trusted, on_unlabelled = _sigmoid(trusted @ weights), _sigmoid(unlabelled @ weights)
-    trusted_slope = prior * (on_trusted * (1 - on_trusted)) @ trusted / len(trusted)
-    unlabelled_slope = (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled)
-    if on_unlabelled.mean() < prior * on_trusted.mean():
-        return trusted_slope - unlabelled_slope
-    return unlabelled_slope - 2 * trusted_slope
+    on_trusted = prior * _sigmoid_loss(trusted, weights)
+    on_bad = _sigmoid_loss(unlabelled, weights) + correction - on_trusted
+    return -on_bad[1:] if on_bad[0] < 0 else (on_bad - on_trusted)[1:]
 
 
 def _fit(described: DataFrame, good: DataFrame, prior: float | None, rows: int) -> QualityModel:
@@ -121,22 +131,59 @@ def _fit(described: DataFrame, good: DataFrame, prior: float | None, rows: int)
     deviation = np.abs(sample - centre)[:, :SURFACE_FEATURES]
     model = QualityModel(centre, np.quantile(deviation, 0.8, axis=0) + np.float32(0.02))
     trusted, unlabelled = model.design(sample), model.design(_sample(described, rows))
+    passes = _PASSES if len(unlabelled) < described.count() else 0
+
+    def fitted(gradient: Callable[..., np.ndarray], loss: _Loss, penalty: float) -> np.ndarray:
+        def slope(weights: np.ndarray) -> np.ndarray:
+            return gradient(weights, correction) + penalty * weights
 
-    def fitted(gradient: Callable[[np.ndarray], np.ndarray], penalty: float) -> np.ndarray:
-        start = np.zeros(trusted.shape[1], np.float32)
-        return minimise(lambda weights: gradient(weights) + penalty * weights, start, _STEPS, _RATE)
+        correction = 0.0
+        weights = minimise(slope, np.zeros(trusted.shape[1], np.float32), _STEPS, _RATE)
+        for done in range(passes):
+            whole = _mean_over_all(described, replace(model, weights=weights), loss)
+            correction = whole - loss(unlabelled, weights)
+            weights = minimise(slope, weights, _PASS_STEPS, _RATE * _PASS_DECAY**done)
+        return weights
 
-    def telling_apart(weights: np.ndarray) -> np.ndarray:
-        missed, mistaken = _sigmoid(-(trusted @ weights)), _sigmoid(unlabelled @ weights)
-        return mistaken @ unlabelled / len(unlabelled) - missed @ trusted / len(trusted)
+    def telling_apart(weights: np.ndarray, correction: np.ndarray | float) -> np.ndarray:
+        mistaken = _logistic_loss(unlabelled, weights) + correction
+        return (mistaken - _logistic_loss(trusted, -weights))[1:]
 
     if prior is None:
-        likeness = replace(model, weights=fitted(telling_apart, _LIKENESS_PENALTY / len(trusted)))
+        weights = fitted(telling_apart, _logistic_loss, _LIKENESS_PENALTY / len(trusted))
+        likeness = replace(model, weights=weights)
         prior = estimate_prior(_histogram(good, likeness), _histogram(described, likeness))
-    weights = fitted(lambda w: non_negative_risk_gradient(trusted, unlabelled, prior, w), _PENALTY)
+    risk = partial(non_negative_risk_gradient, trusted, unlabelled, prior)
+    weights = fitted(risk, _sigmoid_loss, _PENALTY)
     return replace(model, weights=weights.astype(np.float64), prior=prior)
 
 
+def _sigmoid_loss(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    scores = _sigmoid(design @ weights)
+    return np.append(scores.sum(), (scores * (1 - scores)) @ design) / len(design)
+
+
+def _logistic_loss(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    logits = design @ weights
+    return np.append(np.logaddexp(0, logits).sum(), _sigmoid(logits) @ design) / len(design)
+
+
+def _mean_over_all(described: DataFrame, model: QualityModel, loss: _Loss) -> np.ndarray:
+    """A loss and its gradient over every stored row; only their sums leave a task."""
+    weights = model.weights.astype(np.float64)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(weights) + 2)
+        for batch in small_batches(batches, "features"):
+            design = model.design(_matrix(batch["features"])).astype(np.float64)
+            sums += len(design) * np.append(loss(design, weights), 1)
+        yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+    by_task = described.select("features").mapInArrow(summed, "place long, value double")
+    sums = by_task.groupBy("place").sum("value").toArrow().sort_by("place")[1].to_numpy()
+    return (sums[:-1] / sums[-1]).astype(np.float32)
+
+
 def _features() -> Column:
     @F.arrow_udf("binary")
     def text_features(column: pa.Array) -> pa.Array:

@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from fluidledger.llm import queries
+from fluidledger.llm import quality_model, queries
 from fluidledger.llm.quality_model import estimate_prior, non_negative_risk_gradient, score_quality
 from fluidledger.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_DOCUMENTS, data_folder, prose, table, words
@@ -33,6 +33,21 @@ def test_it_learns_a_difference_that_lies_only_in_the_vocabulary(spark):
     assert np.mean([(row.score >= 0.5) == (row.doc_id % 3 == 2) for row in unseen]) >= 0.95
 
 
+def test_it_learns_a_kind_of_bad_text_that_the_sample_lacks(spark, monkeypatch):
+    # Made-up texts: good prose, common spam, and from id 1900 on a rare kind full of numbers.
+    texts = [prose(60 + i % 50, i) if i % 4 else "spam!! " * 80 for i in range(1900)]
+    texts += [prose(60 + i % 40, i) + " 4711 0815 90210 31337 555" for i in range(1900, 2000)]
+    documents, sample = table(spark, "documents", list(enumerate(texts))), quality_model._sample
+    monkeypatch.setattr(
+        quality_model, "_sample", lambda rows, size: sample(rows.where("doc_id < 1900"), size)
+    )
+    trusted = documents.where("doc_id % 2 = 1 AND doc_id < 1900")
+    scored = score_quality(documents, trusted, sample_rows=1000).collect()
+    good = {row.doc_id for row in scored if row.score >= 0.5}
+    assert len(good & set(range(1900, 2000))) <= 5
+    assert np.mean([(i in good) == (i % 4 == 2) for i in range(0, 1900, 2)]) >= 0.95
+
+
 def test_held_out_and_bad_labels_change_no_score(spark, tmp_path_factory):
     documents = [(i, prose(60, i) if i % 4 else "spam!! " * 50) for i in range(80)]
     held_out = {i for i, _ in documents if zlib.crc32(str(i).encode()) % 5 == 0}
