@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluidledger.operators.joins import join_lookup
+from fluidledger.operators.joins import as_lookup, join_lookup
 from fluidledger.operators.projection import computed_once
+from fluidledger.sources.scratch import materialize
 
 _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>"
 _SYSTEM, _UNKNOWN = "system", "unknown"
+_CONTENT = "xxhash64(turn, speaker, text)"
 
 
 def rotate_perspectives(
@@ -25,9 +27,10 @@ def rotate_perspectives(
     `perspective`, `n_turns`, the ChatML `text`, `loss_spans` (code points, end exclusive, over the
     participant's own words and their closing marks) and `n_loss_chars`.
 
-    So that no task holds an endless conversation, it goes on in a new part every `part_turns` turn
-    numbers, and a part that ties have crowded is cut into pieces. Each is rendered for those who
-    speak in it; one with system turns alone has a single row with a null perspective.
+    So that no task holds an endless conversation, it goes on in a new part after every `part_turns`
+    turns, however they are numbered, and a part that ties have crowded is cut into pieces. Each
+    opens with all earlier system turns, and is rendered for those who speak in it; one with system
+    turns alone has a single row with a null perspective.
 
     Turns go by number, nulls first, and ties in an order fixed by their content. A repeated row is
     said once. A null text is empty, a null speaker is `unknown`, and null ids form one
@@ -65,23 +68,43 @@ def rotate_perspectives(
 def _in_parts(rows: DataFrame, size: int) -> DataFrame:
     """Add each row's `part` and `piece`, and its `slot` among the rows that tie with it.
 
-    A part is one piece, unless ties give it over twice as many rows as it has turn numbers. Then
-    it is cut by running counts, which are taken per turn number and so never see the rows.
+    Only a conversation of more than `size` different rows is cut. That goes by running counts,
+    which are taken per turn number and so never see the rows. Ties stay in one part.
     """
-    part = F.expr(f"coalesce(turn, 0) div {size}")
-    in_part = Window.partitionBy("conv_id", part)
-    ties = rows.groupBy("conv_id", "turn").agg(F.count("*").alias("tied"))
-    crowded = ties.withColumns(
-        {
-            "before": F.sum("tied").over(in_part.orderBy("turn")) - F.col("tied"),
-            "crowd": F.sum("tied").over(in_part),
-        }
-    ).where(F.col("crowd") > 2 * size)
-    content = "xxhash64(speaker, text)"
-    slot = F.coalesce(F.pmod(F.expr(content), "tied"), F.lit(0))
-    piece = F.floor((F.coalesce("before", F.lit(0)) + slot) / size)
-    placed = join_lookup(rows, crowded, ["conv_id", "turn"], place=content)
-    return placed.withColumns({"part": part, "piece": piece, "slot": slot})
+    ties = rows.groupBy("conv_id", "turn").agg(F.count_distinct(F.expr(_CONTENT)).alias("tied"))
+    ties = materialize(ties)
+    lengths = ties.groupBy("conv_id").agg(F.sum("tied").alias("length"))
+    long = as_lookup(lengths.where(F.col("length") > size).select("conv_id"))
+    if long.table.isEmpty():
+        return rows.withColumns(dict.fromkeys(("part", "piece", "slot"), F.lit(0).cast("long")))
+    counted = _with_before(join_lookup(ties, long, ["conv_id"], "inner", "xxhash64(turn)"), size)
+    slot = F.coalesce(F.pmod(F.expr(_CONTENT), "tied"), F.lit(0))
+    part = F.expr(f"coalesce(before, 0) div {size}")
+    piece = F.expr(f"(coalesce(before, 0) % {size} + slot) div {size}")
+    placed = join_lookup(rows, counted, ["conv_id", "turn"], place=_CONTENT)
+    placed = placed.withColumn("slot", slot).withColumns({"part": part, "piece": piece})
+    return _with_earlier_system_turns(placed.select(*rows.columns, "part", "piece", "slot"))
+
+
+def _with_before(ties: DataFrame, size: int) -> DataFrame:
+    """Add how many rows come `before` each turn number, summed over ranges of numbers first."""
+    ranged = ties.withColumn("range", F.expr(f"turn div {size}"))
+    ranges = ranged.groupBy("conv_id", "range").agg(F.sum("tied").alias("tied"))
+    start = F.sum("tied").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("tied")
+    starts = ranges.select("conv_id", "range", start.alias("start"))
+    within = F.sum("tied").over(Window.partitionBy("conv_id", "range").orderBy("turn"))
+    joined = join_lookup(ranged, starts, ["conv_id", "range"], place="xxhash64(turn)")
+    before = F.col("start") + within - F.col("tied")
+    return joined.select("conv_id", "turn", "tied", before.alias("before"))
+
+
+def _with_earlier_system_turns(placed: DataFrame) -> DataFrame:
+    """Repeat each system turn in the later parts and pieces, where its number puts it first."""
+    own = F.struct("part", "piece")
+    later = placed.where("part > 0 OR piece > 0").select("conv_id", own.alias("later")).distinct()
+    system = placed.where(F.col("speaker") == _SYSTEM)
+    copies = join_lookup(system, later, ["conv_id"], "inner", _CONTENT).where(own < F.col("later"))
+    return placed.unionByName(copies.select(*placed.drop("part", "piece").columns, "later.*"))
 
 
 def _message(turn: Column) -> Column:

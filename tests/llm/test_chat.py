@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from fluidledger.llm import queries
 from fluidledger.llm.chat import rotate_perspectives
 from fluidledger.llm.tables import read_corpus_table
@@ -71,6 +73,27 @@ def test_a_long_or_crowded_conversation_is_cut_in_order_and_loses_nothing(spark_
     assert max(view.n_turns for view in views) <= 25
 
 
+def test_a_short_conversation_stays_whole_however_it_is_numbered_or_repeated(spark):
+    rows = [(1, turn, "a", str(turn)) for turn in (-5000, 1023, 1024, 10**12)]
+    [view] = rotate_perspectives(table(spark, "conversations", rows * 600)).collect()
+    assert (view.part, view.piece, trained_on(view)) == (0, 0, [row[3] for row in rows])
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_parts_go_by_count_and_open_with_the_earlier_system_turns(request, session):
+    rows = [(None, None, "system", "S"), (None, 25, "system", "T"), (2, 900, "a", "other")]
+    rows += [(None, 10 * n, "a", str(n)) for n in range(-1, 6)]
+    turns = table(request.getfixturevalue(session), "conversations", rows)
+    views = rotate_perspectives(turns, part_turns=3).orderBy("conv_id", "part").collect()
+    assert [(view.part, re.findall(r"\n(.+)<", view.text)) for view in views] == [
+        (0, ["S", "-1", "0"]),
+        (1, ["S", "1", "2", "T"]),
+        (2, ["S", "T", "3", "4", "5"]),
+        (0, ["other"]),
+    ]
+    assert trained_on(views[2]) == ["3", "4", "5"]
+
+
 def test_the_query_trains_on_every_turn_once_without_python(spark, sample_dir):
     views = queries.chat_perspectives(spark, sample_dir)
     said = [(v.conv_id, v.perspective, text) for v in views.collect() for text in trained_on(v)]
