@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -99,7 +102,8 @@ def concatenate(spark: SparkSession, pieces: Sequence[str], path: str) -> bool:
     """Join files into a new one in the same folder; False if the file system has no such call."""
     system, target = _locate(spark, path)
     if system.getUri().getScheme() == "file":
-        system = system.getRawFileSystem()
+        _concatenate_in_tasks(spark, pieces, path)
+        return True
     if not system.hasPathCapability(target, "fs.capability.paths.concat"):
         return False
     path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -111,6 +115,27 @@ def concatenate(spark: SparkSession, pieces: Sequence[str], path: str) -> bool:
     return True
 
 
+def _concatenate_in_tasks(spark: SparkSession, pieces: Sequence[str], path: str) -> None:
+    """Have one task per piece write it to its own range of a `file:` path; a retry does no harm.
+
+    That file system's own call would copy all the bytes in the calling process.
+    """
+    system, target = _locate(spark, path)
+    files = [system.pathToFile(_locate(spark, piece)[1]) for piece in pieces]
+    offsets = accumulate((file.length() for file in files), initial=0)
+    placed = [(file.getPath(), offset) for file, offset in zip(files, offsets)]
+    whole = system.pathToFile(target).getPath()
+    # The raw file system keeps no checksum, which the tasks' writes would contradict.
+    system.getRawFileSystem().create(target, False).close()
+
+    def copy(piece: str, offset: int) -> None:
+        with open(piece, "rb") as source, open(os.open(whole, os.O_WRONLY), "wb") as sink:
+            sink.seek(offset)
+            shutil.copyfileobj(source, sink)
+
+    spark.sparkContext.parallelize(placed, len(placed)).foreach(lambda pair: copy(*pair))
+
+
 class TemporaryFolder:
     """A folder of a new name under `parent`; it goes when the application ends, if not before."""
 

@@ -11,6 +11,7 @@ from fluidledger.plans.downloads import load_exports
 from fluidledger.preparation.lookups import LookupPaths, Lookups
 from fluidledger.schema import STAR_TABLES, TITLES, typed_schema
 from fluidledger.sources.exports import Exports, read_disclosures
+from fluidledger.sources.filesystem import concatenate
 from fluidledger.sources.lines import land_lines, read_lines
 from fluidledger.sources.store import Store
 from fluidledger.sources.tables import read_lookup
@@ -46,6 +47,22 @@ def test_lines_keep_their_place_through_landing(small_splits, tmp_path, lines_pe
     ]
 
 
+def test_local_pieces_are_joined_by_one_task_each(spark, tmp_path):
+    contents = {tmp_path / f"piece {n}": f"é{n}\n".encode() * n for n in (30_000, 0, 7)}
+    for piece, content in contents.items():
+        piece.write_bytes(content)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "joining")
+    try:
+        assert concatenate(spark, [str(piece) for piece in contents], f"file:{tmp_path}/whole")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert (tmp_path / "whole").read_bytes() == b"".join(contents.values())
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("joining"))
+    assert [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds] == [3]
+
+
 def test_unjoined_pieces_are_read_all_together_or_not_at_all(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("fluidledger.sources.filesystem.concatenate", lambda *_: False)
     lines = numbered_lines({3: [str(n) for n in range(25)]})
