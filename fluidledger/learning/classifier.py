@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluidledger.operators.grouping import most_voted
+from fluidledger.operators.grouping import most_voted, shuffled_by, tasks_for
 from fluidledger.operators.joins import as_lookup, join_lookup
+from fluidledger.sources.scratch import materialize
 
 _SPREAD = "xxhash64(example)"
 
+# So many pieces of evidence take about the memory of one disclosure row.
+_EVIDENCE_PER_ROW = 2
+
 
 def classify(examples: DataFrame, clues: DataFrame, damping: float) -> DataFrame:
     """Add `predicted` and `confidence` to examples, learning from those whose `split` is 'train'.
@@ -24,7 +28,10 @@ def classify(examples: DataFrame, clues: DataFrame, damping: float) -> DataFrame
         examples.where(is_train).groupBy("label").agg(F.count("*").alias("examples"))
     )
     prior = F.col("examples") / labels.table.agg(F.sum("examples")).scalar()
-    seen = clues.where(is_train).groupBy("clue", "label").count()
+    tallies = materialize(
+        clues.groupBy("clue", "split", F.when(is_train, F.col("label")).alias("label")).count()
+    )
+    seen = tallies.where(is_train).drop("split")
     model = join_lookup(seen, labels, ["label"], "inner", "xxhash64(clue)").select(
         "clue",
         "label",
@@ -33,7 +40,7 @@ def classify(examples: DataFrame, clues: DataFrame, damping: float) -> DataFrame
         (F.log1p(F.col("count") / prior) * damping).cast("decimal(8,5)").alias("evidence"),
     )
     # Shuffled here, before the join multiplies them by the labels, rather than after it.
-    gathered = clues.select("example", "clue").repartition("example")
+    gathered = shuffled_by(clues.select("example", "clue"), "example", _scoring_tasks(tallies))
     scores = (
         join_lookup(gathered, model, ["clue"], "inner", _SPREAD)
         .groupBy("example", "label")
@@ -56,3 +63,10 @@ def classify(examples: DataFrame, clues: DataFrame, damping: float) -> DataFrame
     return examples.join(best, "example", "left").withColumns(
         {name: F.coalesce(name, guess[name]) for name in ("predicted", "confidence")}
     )
+
+
+def _scoring_tasks(tallies: DataFrame) -> int | None:
+    """Tasks for all evidence: each use of a clue gives a piece for every label it was seen with."""
+    pieces = F.sum("count") * F.count_if(F.col("split") == "train")
+    [total] = tallies.groupBy("clue").agg(pieces.alias("pieces")).agg(F.sum("pieces")).first()
+    return tasks_for(tallies.sparkSession, (total or 0) // _EVIDENCE_PER_ROW)

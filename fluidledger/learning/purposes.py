@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluidledger.learning.classifier import classify
 from fluidledger.learning.holdout import Predictions, held_out_mean, scored, split_of
-from fluidledger.operators.grouping import most_voted
-from fluidledger.operators.joins import as_lookup, join_lookup
+from fluidledger.operators.grouping import ballot, most_voted, shuffled_by, size_keys
+from fluidledger.operators.joins import Lookup, as_lookup, join_lookup
 from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.ingredients import is_disclosed
-from fluidledger.schema import ADDITIVE, CAS, JOB, PRODUCT, PURPOSE
+from fluidledger.schema import ADDITIVE, CAS, JOB, PRODUCT, PURPOSE, WELL
 from fluidledger.sources.scratch import materialize
 
 _USE = (*JOB, PRODUCT)
@@ -37,10 +37,11 @@ def predict_purposes(clean: DataFrame) -> Predictions:
         F.concat(F.lit("ingredient "), "ingredient"), F.concat(F.lit("name "), F.lower(PRODUCT))
     )
     clues = materialize(
-        join_lookup(rows, uses, _USE, "inner")
-        .select("example", "split", "label", F.explode(both).alias("clue"))
+        _with_examples(rows, uses)
+        .select(WELL, "example", "split", "label", F.explode(both).alias("clue"))
         .dropna(subset=["clue"])
         .distinct()
+        .drop(WELL)
     )
     guessed = classify(uses.table, clues, _DAMPING).select(
         F.col("example").alias("first_row_no"),
@@ -51,3 +52,21 @@ def predict_purposes(clean: DataFrame) -> Predictions:
     )
     correct = F.col("predicted_purpose") == F.col("purpose")
     return scored("purpose model", guessed, accuracy=held_out_mean(correct))
+
+
+def _with_examples(rows: DataFrame, uses: Lookup) -> DataFrame:
+    """Give each row the `example`, `split` and `label` of its use.
+
+    Unless a well is hot, one shuffle by well serves this and the removal of repeated clues.
+    """
+    hot, tasks = size_keys(rows, WELL)
+    if hot:
+        return join_lookup(rows, uses, _USE, "inner")
+    use = Window.partitionBy(*_USE)
+    winner = F.min(ballot(F.col(PURPOSE), F.col("votes"))).over(use)
+    return (
+        shuffled_by(rows, WELL, tasks)
+        .withColumn("votes", F.count("*").over(Window.partitionBy(*_USE, PURPOSE)))
+        .withColumns({"example": F.min("row_no").over(use), "label": winner["value"]})
+        .withColumn("split", split_of("label"))
+    )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluidledger.session import SINGLE_TASK_ROWS, setting
+from fluidledger.session import SINGLE_TASK_ROWS, TASK_ROWS, setting
 
 # A key is hot above this share of all rows, unless it is too small to matter in any table.
 _HOT_SHARE = 0.02
@@ -28,6 +29,22 @@ def is_hot(spark: SparkSession, largest: int | None, total: int | None) -> bool:
     return largest > min(fair_share, setting(spark, SINGLE_TASK_ROWS))
 
 
+def tasks_for(spark: SparkSession, rows: int | None) -> int | None:
+    """How many tasks should share so many rows, in whole waves; None if one could hold them all."""
+    needed = (rows or 0) / setting(spark, TASK_ROWS)
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(needed / cores) * cores if needed > 1 else None
+
+
+def shuffled_by(rows: DataFrame, key: str, tasks: int | None) -> DataFrame:
+    """Rows partitioned by a key, among as many tasks as `tasks_for` gave.
+
+    Left to itself, adaptive execution sizes tasks by compressed bytes, which say little about the
+    memory that the rows take once they are joined, sorted and grouped.
+    """
+    return rows.repartition(tasks, key) if tasks else rows.repartition(key)
+
+
 def first_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.fluidledger.broadcastBytes"
 SINGLE_TASK_ROWS = "spark.fluidledger.singleTaskRows"
+TASK_ROWS = "spark.fluidledger.taskRows"
 BATCH_BYTES = "spark.fluidledger.batchBytes"
 
 _DEFAULTS = {
     BROADCAST_BYTES: 64 * 1024 * 1024,
     SINGLE_TASK_ROWS: 1_000_000,
+    TASK_ROWS: 250_000,
     BATCH_BYTES: 64 * 1024**3,
 }
 

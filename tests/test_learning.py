@@ -172,3 +172,11 @@ def test_frequent_sets_are_counted_by_jobs(spark_at_scale):
         ("a + c", 2, 3, 0.5),
         ("b + c", 2, 3, 0.5),
     ]
+
+
+def test_purposes_are_the_same_whether_or_not_a_well_is_hot(spark, spark_at_scale, tmp_path):
+    data_dir = write_awkward_tables(tmp_path)
+    by_well, salted = (
+        rows_of(queries.predict_additive_purpose(one, data_dir)) for one in (spark, spark_at_scale)
+    )
+    assert by_well == salted != []
