@@ -60,7 +60,7 @@ def _matches_by_well(view: View, wanted: Lookup, wells: Lookup) -> Lookup:
     found = join_lookup(materialize(uses.distinct()), wanted, [CAS], "inner", f"xxhash64({WELL})")
     matches = F.collect_list(F.struct(F.col(CAS).alias("cas"), "term", "chemical"))
     by_well = found.groupBy(WELL).agg(matches.alias("matches")).join(wells.table, WELL, "left_semi")
-    return replace(as_lookup(by_well), hot=wells.hot)
+    return replace(as_lookup(by_well), hot=wells.hot, tasks=wells.tasks)
 
 
 def _is_match(term: str, is_pattern: bool) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,28 @@ _HOT_SHARE = 0.02
 _NEVER_HOT_ROWS = 1000
 
 
+class KeySizes(NamedTuple):
+    """Whether some key is `hot`, and if none is, the `tasks` for a shuffle by the key."""
+
+    hot: bool
+    tasks: int | None
+
+
 def has_hot_key(rows: DataFrame, key: str) -> bool:
     """Whether some key has more rows than one task should get. Reads only the key's column."""
+    return size_keys(rows, key).hot
+
+
+def size_keys(rows: DataFrame, key: str) -> KeySizes:
+    """How rows can be shuffled by a key. Reads only the key's column."""
     largest, total = rows.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
-    return is_hot(rows.sparkSession, largest, total)
+    return key_sizes(rows.sparkSession, largest, total)
+
+
+def key_sizes(spark: SparkSession, largest: int | None, total: int | None) -> KeySizes:
+    """How `total` rows can be shuffled by a key whose commonest value has `largest` of them."""
+    hot = is_hot(spark, largest, total)
+    return KeySizes(hot, None if hot else tasks_for(spark, total))
 
 
 def is_hot(spark: SparkSession, largest: int | None, total: int | None) -> bool:

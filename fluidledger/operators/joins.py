@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluidledger.operators.grouping import is_hot
+from fluidledger.operators.grouping import key_sizes
 from fluidledger.session import BROADCAST_BYTES, setting
 from fluidledger.sources.scratch import materialize_measured
 
@@ -35,14 +35,15 @@ _DECODING_GROWTH = 32
 class Lookup:
     """A table that is cheap to read again, and whether it is small enough to broadcast.
 
-    `hot` tells, where it is known, whether the rows that it sums up have a hot key. It is
-    `selective` if its keys are known to hold under half of those rows.
+    `hot` tells, where it is known, whether the rows that it sums up have a hot key, and `tasks`
+    how many should share them. It is `selective` if its keys are known to hold under half of them.
     """
 
     table: DataFrame
     small: bool
     hot: bool | None = None
     selective: bool = False
+    tasks: int | None = None
 
 
 def as_lookup(table: DataFrame | Lookup, source_bytes: int | None = None) -> Lookup:
@@ -74,11 +75,13 @@ def as_sized_lookup(summary: DataFrame, keep: Column, columns: Sequence[str]) ->
         total=F.sum(KEY_ROWS),
         kept=F.sum(F.when(F.col("_kept"), F.col(KEY_ROWS))),
     )
+    sizes = key_sizes(summary.sparkSession, measured["largest"], measured["total"])
     return Lookup(
         stored.where("_kept").select(*columns),
         _fits_broadcast(summary.sparkSession, measured["size"]),
-        is_hot(summary.sparkSession, measured["largest"], measured["total"]),
+        sizes.hot,
         selective=2 * (measured["kept"] or 0) < (measured["total"] or 0),
+        tasks=sizes.tasks,
     )
 
 

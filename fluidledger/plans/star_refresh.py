@@ -167,7 +167,9 @@ def _write_shared_dimensions(store: Store, tallies: DataFrame, candidates: DataF
 def _facts(rows: DataFrame, lookups: Lookups) -> DataFrame:
     supplied = with_clean_supplier(rows, lookups.suppliers)
     carriers = carrier_lookup(supplied)
-    facts = with_amounts(with_carrier_supplier(supplied, carriers), hot=carriers.hot)
+    facts = with_amounts(
+        with_carrier_supplier(supplied, carriers), hot=carriers.hot, tasks=carriers.tasks
+    )
     return facts.select("origin", *FACT_COLUMNS)
 
 

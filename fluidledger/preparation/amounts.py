@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fluidledger.functions.arithmetic import exact, exact_sum, round_half_even
 from fluidledger.functions.filed_numbers import filed_sum, joined, parts_of, sum_parts
-from fluidledger.operators.grouping import has_hot_key
+from fluidledger.operators.grouping import shuffled_by, size_keys
 from fluidledger.operators.joins import join_lookup, lanes_used
 from fluidledger.schema import AMOUNT, CONCENTRATION, PRODUCT_ENTRY, QUANTITY, WATER, WELL
 
@@ -45,18 +45,21 @@ def with_amounts(
     rows: DataFrame,
     finish: Callable[[DataFrame], DataFrame] | None = None,
     hot: bool | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `pumped_amount`, `normalized_concentration` and `normalized_pumped_amount`.
 
     Where an entry's concentrations have no positive sum, all of its rows are normalized to 0.
     Units aren't converted. `rows` are clean, or only keyed if `finish` cleans them.
 
-    If all wells are small, one shuffle by well serves the sums and every later step per well. If
-    one is `hot`, the sums are aggregated apart and joined back with a salt. Where the caller
-    doesn't know, the wells are sized first.
+    If all wells are small, one shuffle by well, among so many `tasks`, serves the sums and every
+    later step per well. If one is `hot`, the sums are aggregated apart and joined back with a salt.
+    Where the caller doesn't know, the wells are sized first.
     """
     finish = finish or (lambda clean: clean)
-    if has_hot_key(rows, WELL) if hot is None else hot:
+    if hot is None:
+        hot, tasks = size_keys(rows, WELL)
+    if hot:
         rows = finish(rows)
         sums = rows.groupBy(*PRODUCT_ENTRY).agg(
             filed_sum(CONCENTRATION).alias("_sum"), lanes_used()
@@ -64,7 +67,7 @@ def with_amounts(
         summed = join_lookup(rows, sums, PRODUCT_ENTRY)
     else:
         parts = sum_parts(parts_of(CONCENTRATION), over=Window.partitionBy(*PRODUCT_ENTRY))
-        in_parts = finish(rows.repartition(WELL)).withColumn("_sum", parts)
+        in_parts = finish(shuffled_by(rows, WELL, tasks)).withColumn("_sum", parts)
         summed = in_parts.withColumn("_sum", _joined_sum())
     return summed.withColumns(_amounts()).drop("_sum")
 

@@ -49,9 +49,10 @@ def measured_rows(keyed: DataFrame, carriers: Lookup) -> DataFrame:
     A large carrier lookup splits the rows in two. That must happen at the scan, or all the work
     before the split would be done twice.
     """
+    hot, tasks = carriers.hot, carriers.tasks
     if carriers.small:
-        return with_carrier_supplier(with_amounts(keyed, _cleaned_apart, carriers.hot), carriers)
-    return with_amounts(with_carrier_supplier(clean_fields(keyed), carriers), hot=carriers.hot)
+        return with_carrier_supplier(with_amounts(keyed, _cleaned_apart, hot, tasks), carriers)
+    return with_amounts(with_carrier_supplier(clean_fields(keyed), carriers), hot=hot, tasks=tasks)
 
 
 def _cleaned_apart(keyed: DataFrame) -> DataFrame:

@@ -83,8 +83,7 @@ class LiveStar:
             keyed = narrowed(self._fields(*measured, "component_type"), near)
             rows = measured_rows(keyed, carriers)
         elif wanted & set(AMOUNT_COLUMNS):
-            keyed = _narrowed_for_amounts(self._fields(*measured), near)
-            rows = with_amounts(keyed, clean_fields, near.hot if near else None)
+            rows = _amounts_near(self._fields(*measured), near)
         else:
             rows = computed_once(clean_fields(narrowed(self._fields(*named), near)))
         if wanted & set(SUPPLIER_COLUMNS):
@@ -120,14 +119,22 @@ class LiveStar:
         )
 
 
-def _narrowed_for_amounts(keyed: DataFrame, wells: Lookup | None) -> DataFrame:
-    """Like `narrowed`, and also for wells too many to broadcast if they leave most rows out.
+def _amounts_near(keyed: DataFrame, wells: Lookup | None) -> DataFrame:
+    """Clean rows with amounts, `narrowed` even to wells too many to broadcast if most rows go.
 
     That join is on the shuffle by well that normalizing needs anyway, so it costs only a sort.
     """
-    if wells is None or wells.small or wells.hot or not wells.selective:
-        return narrowed(keyed, wells)
-    return computed_once(keyed).join(wells.table.select(WELL).hint("merge"), WELL, "left_semi")
+    if wells is None:
+        return with_amounts(keyed, clean_fields)
+    if wells.small or wells.hot or not wells.selective:
+        return with_amounts(narrowed(keyed, wells), clean_fields, wells.hot, wells.tasks)
+    licences, tasks = wells.table.select(WELL), wells.tasks
+    if tasks:
+        # A join adopts one side's number of partitions only if it is at least the session's.
+        tasks = max(tasks, int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        licences = licences.repartition(tasks, WELL)
+    kept = computed_once(keyed).join(licences.hint("merge"), WELL, "left_semi")
+    return with_amounts(kept, clean_fields, wells.hot, tasks)
 
 
 def ingredients_by_vote(clean: DataFrame) -> DataFrame:

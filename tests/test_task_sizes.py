@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from fluidledger.dashboard.filters import FilterState, View
+from fluidledger.dashboard.overview import headline
 from fluidledger.learning.classifier import classify
+from fluidledger.preparation.folder import read_normalized
+from fluidledger.schema import AMOUNT, PRODUCT
 from fluidledger.session import TASK_ROWS
+from fluidledger.star.live import open_star
+from tests.support.build import filing, stamp, write_tables
 from tests.support.compare import rows_of
 
 ROWS_PER_TASK = 500
@@ -19,6 +27,16 @@ def small_tasks(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory):
+    filings = [
+        filing(well=str(n), start=stamp(f"{2010 + n % 10}-05-01"), cas=cas)
+        for n in range(1, 1001)
+        for cas in "abcd"
+    ]
+    return write_tables(tmp_path_factory.mktemp("data"), disclosures=filings)
+
+
 def most_in_a_task(table, column):
     tasks = table.groupBy(F.spark_partition_id()).agg(F.count(column)).collect()
     return max(count for _, count in tasks)
@@ -38,3 +56,24 @@ def test_scoring_is_shared_out_by_examples_times_labels(spark, small_tasks, coun
     assert most_in_a_task(guessed, "predicted") * labels < 4 * ROWS_PER_TASK
     columns = ("example", "predicted", F.round("confidence", 9))
     assert rows_of(guessed.select(*columns)) == rows_of(guesses(spark).select(*columns))
+
+
+def test_normalizing_is_shared_out_by_rows(small_tasks, data_dir):
+    assert most_in_a_task(read_normalized(small_tasks, data_dir), AMOUNT) < 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(
+    ("broadcasts", "first_year", "wells"), [("10m", 2011, 900), (-1, 2011, 900), (-1, 2016, 400)]
+)
+def test_a_view_is_shared_out_by_rows_in_one_shuffle(
+    small_tasks, data_dir, capsys, broadcasts, first_year, wells
+):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    small_tasks.conf.set("spark.sql.shuffle.partitions", 11)
+    view = View(open_star(small_tasks, data_dir), FilterState(year_min=first_year))
+    facts = view.facts(PRODUCT, AMOUNT)
+    facts.explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", capsys.readouterr().out, re.MULTILINE)
+    assert sum(PRODUCT in columns for columns in shuffled) == 1
+    assert most_in_a_task(facts, AMOUNT) < 2 * ROWS_PER_TASK
+    assert rows_of(headline(view)) == [(wells, 4 * wells, 100.0 * wells, 0, 4, 1, 1)]
