@@ -80,6 +80,21 @@ def first_per_key(
     return rows.groupBy(*keys).agg(first, *also).select("*", "_first.*").drop("_first")
 
 
+def first_per_text(
+    rows: DataFrame, order: Sequence[str] = ("row_no",), also: Sequence[Column] = ()
+) -> DataFrame:
+    """Of rows that are equal in all their text, those that may come first in `order`, whole.
+
+    `first_per_key` has to sort its input to carry text along. This needs only a hash table, so it
+    goes first where the key is text and rows mostly repeat theirs, as a job's repeat its well's.
+    `also` adds aggregates over the rows that each one stands for.
+    """
+    *leading, last = order
+    alike = [name for name, kind in rows.dtypes if kind == "string" or name in leading]
+    firsts = [F.min_by(name, last).alias(name) for name in rows.columns if name not in alike]
+    return rows.groupBy(*alike).agg(*firsts, *also)
+
+
 def ballot(value: Column, votes: Column) -> Column:
     """A candidate as a struct that sorts the winner first: most votes, then the lowest value."""
     return F.when(value.isNotNull(), F.struct((-votes).alias("deficit"), value.alias("value")))

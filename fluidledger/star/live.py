@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluidledger.operators.grouping import first_per_key, most_voted
+from fluidledger.operators.grouping import first_per_key, first_per_text, most_voted
 from fluidledger.operators.joins import KEY_ROWS, Lookup, as_sized_lookup
 from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.amounts import with_amounts
@@ -94,8 +94,10 @@ class LiveStar:
         """These columns of the well dimension. Only each well's first row is cleaned."""
         located = any(column in POOL_COLUMNS for column in columns)
         rows = self._fields(*columns, "start_date", *(["uwi"] if located else []))
-        size = [F.count("*").alias(KEY_ROWS)] if KEY_ROWS in columns else []
-        wells = computed_once(clean_fields(first_per_key(rows, [WELL], also=size)))
+        versions = first_per_text(rows, also=[F.count("*").alias("_rows")])
+        size = [F.sum("_rows").alias(KEY_ROWS)] if KEY_ROWS in columns else []
+        first = first_per_key(versions, [WELL], also=size).drop("_rows")
+        wells = computed_once(clean_fields(first))
         if located:
             wells = with_formation(wells, self._lookups)
         if OPERATOR in columns:

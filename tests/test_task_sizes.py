@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from fluidledger.dashboard.filters import FilterState, View
 from fluidledger.dashboard.overview import headline
 from fluidledger.learning.classifier import classify
+from fluidledger.operators.grouping import first_per_text
+from fluidledger.operators.joins import KEY_ROWS
 from fluidledger.preparation.folder import read_normalized
-from fluidledger.schema import AMOUNT, PRODUCT
+from fluidledger.schema import AMOUNT, CENTRE, PRODUCT
 from fluidledger.session import TASK_ROWS
 from fluidledger.star.live import open_star
-from tests.support.build import filing, stamp, write_tables
+from tests.support.build import filing, frame, stamp, write_tables
 from tests.support.compare import rows_of
 
 ROWS_PER_TASK = 500
@@ -77,3 +79,17 @@ def test_a_view_is_shared_out_by_rows_in_one_shuffle(
     assert sum(PRODUCT in columns for columns in shuffled) == 1
     assert most_in_a_task(facts, AMOUNT) < 2 * ROWS_PER_TASK
     assert rows_of(headline(view)) == [(wells, 4 * wells, 100.0 * wells, 0, 4, 1, 1)]
+
+
+def test_a_wells_rows_are_reduced_before_any_is_sorted(spark, data_dir, capsys):
+    wells = open_star(spark, data_dir).wells(CENTRE, KEY_ROWS)
+    wells.explain()
+    at_the_scan = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "HashAggregate" in at_the_scan and "Sort" not in at_the_scan
+    assert rows_of(wells) == [("Askerholt", 4)] * 1000
+
+
+def test_the_first_of_equal_texts_keeps_its_own_numbers(spark):
+    rows = [(2, "a", 5.0), (1, "a", None), (4, None, 0.0), (3, None, -0.0), (5, "b", 1.0)]
+    firsts = first_per_text(frame(spark, "row_no bigint, name string, depth double", rows))
+    assert repr(rows_of(firsts, "row_no", "name", "depth")) == repr([rows[1], rows[3], rows[4]])
