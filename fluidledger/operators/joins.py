@@ -11,7 +11,8 @@ Null keys equal each other in these joins; a lookup that null must not match lea
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ KEY_ROWS = "_key_rows"
 _LANE = "_lane"
 _LANES = "_lanes"
 _NEIGHBOUR_BITS = 10
+_NEEDS_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 # A lookup needs no measuring if its source file would fit even after growing this many times.
 _DECODING_GROWTH = 32
@@ -132,6 +134,20 @@ def join_back(
     return join_nulls_equal(salted, copies, [*keys, _LANE], how).drop(_LANE)
 
 
+@contextmanager
+def joining_in_place(spark: SparkSession) -> Iterator[None]:
+    """Joins that run in the block leave rows where they are if one of the keys partitions them.
+
+    That could drop a salt, so it is only for rows that are known to have no hot key.
+    """
+    before = spark.conf.get(_NEEDS_ALL_KEYS)
+    spark.conf.set(_NEEDS_ALL_KEYS, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(_NEEDS_ALL_KEYS, before)
+
+
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

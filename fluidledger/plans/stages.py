@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import astuple
 from functools import partial
 from typing import Any
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluidledger import __version__
+from fluidledger.operators.grouping import size_keys
+from fluidledger.operators.joins import joining_in_place
 from fluidledger.preparation import enrichment, quality
 from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.cleaning import clean_rows
@@ -26,10 +29,12 @@ from fluidledger.schema import (
     FACT_COLUMNS,
     INGESTED_COLUMNS,
     NORMALIZED_COLUMNS,
+    WELL,
     typed_schema,
 )
 from fluidledger.session import run_together
 from fluidledger.sources import filesystem
+from fluidledger.sources.buckets import Buckets
 from fluidledger.sources.exports import Source, open_source
 from fluidledger.sources.scratch import observe
 from fluidledger.sources.store import Store
@@ -61,12 +66,18 @@ def ingest(
 
 
 def normalize(spark: SparkSession, source: str, output: str, resume: bool = False) -> DataFrame:
-    """Stage two: add pumped amounts and normalized concentrations to the output of stage one."""
+    """Stage two: add pumped amounts and normalized concentrations to the output of stage one.
+
+    A large table without a hot well is stored in buckets by well, sparing stage three a shuffle.
+    """
     clean = Store(spark, source)
 
     def build(store: Store) -> Report:
-        rows = with_amounts(clean.read("clean", typed_schema(INGESTED_COLUMNS)))
-        return _write(store, "normalized", rows, NORMALIZED_COLUMNS, quality.normalize_counters())
+        ingested = clean.read("clean", typed_schema(INGESTED_COLUMNS))
+        hot, tasks = size_keys(ingested, WELL)
+        rows = with_amounts(ingested, hot=hot, tasks=tasks)
+        counters, buckets = quality.normalize_counters(), Buckets(WELL, tasks) if tasks else None
+        return _write(store, "normalized", rows, NORMALIZED_COLUMNS, counters, buckets)
 
     inputs = [clean.commit_id]
     return _run("normalize", Store(spark, output), inputs, build, resume).read("normalized")
@@ -79,9 +90,11 @@ def enrich(
     normalized = Store(spark, source)
 
     def build(store: Store) -> Report:
-        rows = normalized.read("normalized", typed_schema(NORMALIZED_COLUMNS))
-        enriched = enrichment.enrich(rows, Lookups(spark, lookups))
-        return _write(store, "enriched", enriched, ENRICHED_COLUMNS, quality.enrich_counters())
+        rows = normalized.read_in_buckets("normalized", typed_schema(NORMALIZED_COLUMNS))
+        by_well = normalized.buckets("normalized") is not None
+        enriched = enrichment.enrich(rows, Lookups(spark, lookups), by_well=by_well)
+        with joining_in_place(spark) if by_well else nullcontext():
+            return _write(store, "enriched", enriched, ENRICHED_COLUMNS, quality.enrich_counters())
 
     inputs = [normalized.commit_id, *lookup_signatures(spark, lookups)]
     return _run("enrich", Store(spark, output), inputs, build, resume).read("enriched")
@@ -178,8 +191,13 @@ def _take_in(store: Store, source: Source, write_rows: Callable[[DataFrame], Rep
 
 
 def _write(
-    store: Store, name: str, rows: DataFrame, columns: Sequence[str], counters: Mapping[str, Column]
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    columns: Sequence[str],
+    counters: Mapping[str, Column],
+    buckets: Buckets | None = None,
 ) -> Report:
     observed, observation = observe(rows, **counters)
-    store.write(name, observed.select(*columns))
+    store.write(name, observed.select(*columns), buckets)
     return observation.get

@@ -15,11 +15,14 @@ from fluidledger.sources.scratch import materialize
 _WELL_IDENTITY = (WELL, "uwi")
 
 
-def enrich(rows: DataFrame, lookups: Lookups, same_rows: DataFrame | None = None) -> DataFrame:
+def enrich(
+    rows: DataFrame, lookups: Lookups, same_rows: DataFrame | None = None, by_well: bool = False
+) -> DataFrame:
     """Add the register's codes, the names that they lead to, and the operator.
 
     The registers grow with the number of wells. Once one is too large to broadcast, all lookups
     are resolved per well and joined back together, so that the wide rows are shuffled only once.
+    Rows that are partitioned `by_well` aren't shuffled at all within `joining_in_place`.
     `same_rows` may give a cheaper source of the rows' numbers, licences and identifiers.
     """
     if lookups.codes.small and lookups.pools.small and lookups.holders.small:
@@ -27,6 +30,9 @@ def enrich(rows: DataFrame, lookups: Lookups, same_rows: DataFrame | None = None
     identities = (rows if same_rows is None else same_rows).groupBy(*_WELL_IDENTITY)
     wells = identities.agg(F.min("row_no").alias("row_no"), lanes_used())
     described = with_operator(with_formation(wells, lookups), lookups)
+    if by_well:
+        added = [column for column in described.columns if column not in wells.columns]
+        return _join_by_well(rows, materialize(described.select(*_WELL_IDENTITY, *added)))
     return join_back(rows, described.drop("row_no"), _WELL_IDENTITY)
 
 
@@ -41,6 +47,13 @@ def with_operator(wells: DataFrame, lookups: Lookups) -> DataFrame:
     return _look_up(wells, lookups.holders, [WELL])
 
 
+def _join_by_well(rows: DataFrame, wells: DataFrame) -> DataFrame:
+    """Bring the wells to their rows. Only a plain `=` on the licence fits the rows' partitions."""
+    renamed = wells.withColumnsRenamed({WELL: "_well", "uwi": "_uwi"}).hint("shuffle_hash")
+    same_well = F.expr(f"{WELL} = _well AND uwi <=> _uwi")
+    return rows.join(renamed, same_well, "left").drop("_well", "_uwi")
+
+
 def _look_up(wells: DataFrame, lookup: Lookup, keys: Sequence[str]) -> DataFrame:
     """A salted join reads its rows twice, and storing the wells costs less than finding them."""
     return join_lookup(wells if lookup.small else materialize(wells), lookup, keys)

@@ -44,6 +44,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system and from the root."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder; 0 if nothing is there."""
     system, location = _locate(spark, path)

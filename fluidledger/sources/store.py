@@ -19,6 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from fluidledger.sources import filesystem
+from fluidledger.sources.buckets import Buckets, read_bucketed, write_bucketed
 
 # So many appended folders of one tier are folded into one of the next.
 FOLD_EVERY = 8
@@ -54,9 +55,21 @@ class Store:
         table = self._table(name)
         return self._read(table["tiers"], schema or table["schema"])
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def buckets(self, name: str) -> Buckets | None:
+        """The buckets that a table was written in, unless it has been appended to since."""
+        recorded = self._table(name).get("buckets")
+        return Buckets(*recorded) if recorded else None
+
+    def read_in_buckets(self, name: str, schema: str) -> DataFrame:
+        """Like `read`, and partitioned by the table's `buckets` if it has any."""
+        if buckets := self.buckets(name):
+            [folder] = self.folders(name)
+            return read_bucketed(self.spark, folder, schema, buckets)
+        return self.read(name, schema)
+
+    def write(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Write rows in place of the table's, and return them as stored."""
-        self._add_folder(name, rows, tier=0, beside={})
+        self._add_folder(name, rows, tier=0, beside={}, buckets=buckets)
         return self.read(name)
 
     def append(
@@ -129,11 +142,22 @@ class Store:
     def _tiers(self, name: str) -> dict[str, int]:
         return self._tables[name]["tiers"] if self.has(name) else {}
 
-    def _add_folder(self, name: str, rows: DataFrame, tier: int, beside: dict[str, int]) -> None:
+    def _add_folder(
+        self,
+        name: str,
+        rows: DataFrame,
+        tier: int,
+        beside: dict[str, int],
+        buckets: Buckets | None = None,
+    ) -> None:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        if buckets:
+            write_bucketed(rows, f"{self.path}/{folder}", buckets)
+        else:
+            rows.write.parquet(f"{self.path}/{folder}")
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        self._tables[name] = {"schema": schema, "tiers": {**beside, folder: tier}}
+        layout = {"buckets": buckets} if buckets else {}
+        self._tables[name] = {"schema": schema, "tiers": {**beside, folder: tier}, **layout}
 
     def _read(self, folders: Iterable[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{one}" for one in folders))
