@@ -22,7 +22,7 @@ from fluidledger.operators.joins import joining_in_place
 from fluidledger.preparation import enrichment, quality
 from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.cleaning import clean_rows
-from fluidledger.preparation.ingest import ingested_rows
+from fluidledger.preparation.ingest import hold_votes, ingested_rows
 from fluidledger.preparation.lookups import LookupPaths, Lookups, load_supplier_entries
 from fluidledger.schema import (
     ENRICHED_COLUMNS,
@@ -114,12 +114,16 @@ def prepare(
     def build(store: Store) -> Report:
         def write_prepared(raw: DataFrame) -> Report:
             opened = Lookups(spark, lookups)
-            rows = ingested_rows(raw, opened.suppliers, amounts=True)
+            votes = hold_votes(raw, opened.suppliers)
+            rows = ingested_rows(raw, opened.suppliers, amounts=True, votes=votes)
+            # Names that can't be broadcast take the rows out of their partitions by well.
+            tasks = votes.carriers.tasks if votes.names.small and opened.suppliers.small else None
             counters = quality.ingest_counters() | quality.normalize_counters()
             if enriched:
                 rows = enrichment.enrich(rows, opened, same_rows=clean_rows(raw))
                 counters |= quality.enrich_counters()
-            return _write(store, name, rows, columns, counters)
+            buckets = Buckets(WELL, tasks) if tasks and not enriched else None
+            return _write(store, name, rows, columns, counters, buckets)
 
         return _take_in(store, open_source(spark, source), write_prepared)
 

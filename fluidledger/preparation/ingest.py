@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from fluidledger.operators.joins import Lookup, as_lookup
@@ -20,19 +22,34 @@ from fluidledger.session import run_together
 VOTING_COLUMNS = ("row_no", WELL, "component_type", FILED_SUPPLIER, CAS, "ingredient_name")
 
 
-def ingested_rows(raw: DataFrame, entries: DataFrame | Lookup, amounts: bool = False) -> DataFrame:
-    """Clean rows with canonical suppliers and ingredient names, flags and carrier suppliers.
+class Votes(NamedTuple):
+    """The canonical name of each chemical, and the carrier supplier of each well."""
 
-    The columns as filed are never overwritten. `amounts` adds those of stage two in the same pass.
-    The two votes read three columns each, and only the last pass reads them all.
-    """
-    entries = as_lookup(entries)
+    names: Lookup
+    carriers: Lookup
+
+
+def hold_votes(raw: DataFrame, entries: Lookup) -> Votes:
+    """Take both votes side by side. Each reads three columns."""
     voters = clean_rows(raw.select(*VOTING_COLUMNS))
     names, carriers = run_together(
         raw.sparkSession,
         lambda: as_lookup(canonical_names(name_votes(voters))),
         lambda: carrier_lookup(with_clean_supplier(voters, entries)),
     )
+    return Votes(names, carriers)
+
+
+def ingested_rows(
+    raw: DataFrame, entries: DataFrame | Lookup, amounts: bool = False, votes: Votes | None = None
+) -> DataFrame:
+    """Clean rows with canonical suppliers and ingredient names, flags and carrier suppliers.
+
+    The columns as filed are never overwritten. `amounts` adds those of stage two in the same pass.
+    The `votes` are held first, unless the caller has them; only the last pass reads all columns.
+    """
+    entries = as_lookup(entries)
+    names, carriers = votes or hold_votes(raw, entries)
     if amounts:
         rows = measured_rows(keyed_rows(raw), carriers)
     else:
@@ -46,13 +63,14 @@ def ingested_rows(raw: DataFrame, entries: DataFrame | Lookup, amounts: bool = F
 def measured_rows(keyed: DataFrame, carriers: Lookup) -> DataFrame:
     """Keyed rows cleaned, with their amounts and carrier suppliers.
 
-    A large carrier lookup splits the rows in two. That must happen at the scan, or all the work
-    before the split would be done twice.
+    A large carrier lookup shares the shuffle by well. If a well is hot, it splits the rows in two.
+    That must happen at the scan, or all the work before the split would be done twice.
     """
-    hot, tasks = carriers.hot, carriers.tasks
-    if carriers.small:
-        return with_carrier_supplier(with_amounts(keyed, _cleaned_apart, hot, tasks), carriers)
-    return with_amounts(with_carrier_supplier(clean_fields(keyed), carriers), hot=hot, tasks=tasks)
+    by_well = carriers.hot is False
+    if carriers.small or by_well:
+        measured = with_amounts(keyed, _cleaned_apart, carriers.hot, carriers.tasks)
+        return with_carrier_supplier(measured, carriers, by_well)
+    return with_amounts(with_carrier_supplier(clean_fields(keyed), carriers), hot=carriers.hot)
 
 
 def _cleaned_apart(keyed: DataFrame) -> DataFrame:

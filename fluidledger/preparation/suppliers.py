@@ -76,16 +76,21 @@ def _votes_by_well(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_carrier_supplier(rows: DataFrame, inferred: DataFrame | Lookup) -> DataFrame:
+def with_carrier_supplier(
+    rows: DataFrame, inferred: DataFrame | Lookup, by_well: bool = False
+) -> DataFrame:
     """Put the result of `carrier_suppliers` on the carrier rows.
 
     They are a few percent of the table. So where the join needs a shuffle, the table is read twice
-    and only they are shuffled.
+    and only they are shuffled. Rows that are partitioned `by_well` already stay where they are.
     """
     inferred = as_lookup(inferred)
     values = [F.when(is_carrier(), F.col(column)).alias(column) for column in CARRIER_COLUMNS]
     if inferred.small:
         return join_lookup(rows, inferred, [WELL]).select(*rows.columns, *values)
+    if by_well:
+        joined = rows.join(inferred.table.hint("merge"), WELL, "left")
+        return joined.select(*rows.columns, *values)
     carriers, others = rows.where(is_carrier()), rows.where(~is_carrier())
     joined = join_lookup(carriers, inferred, [WELL]).select(*rows.columns, *values)
     return joined.unionByName(others, allowMissingColumns=True)

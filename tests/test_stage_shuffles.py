@@ -85,3 +85,9 @@ def test_buckets_last_until_an_append_and_leave_nothing_in_the_catalog(spark, tm
     store.append("wells", rows)
     assert store.buckets("wells") is None and store.read_in_buckets("wells", schema).count() == 40
     assert spark.catalog.listTables() == tables
+
+
+def test_rows_prepared_in_one_pass_are_enriched_where_they_lie(written_plans):
+    plans = written_plans("enrich_disclosures")
+    tables = ("normalized", "enriched")
+    assert [shuffles_of_whole_rows(plans[name]) for name in tables] == [1, 0]
