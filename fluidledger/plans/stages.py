@@ -119,11 +119,12 @@ def prepare(
             # Names that can't be broadcast take the rows out of their partitions by well.
             tasks = votes.carriers.tasks if votes.names.small and opened.suppliers.small else None
             counters = quality.ingest_counters() | quality.normalize_counters()
-            if enriched:
-                rows = enrichment.enrich(rows, opened, same_rows=clean_rows(raw))
-                counters |= quality.enrich_counters()
-            buckets = Buckets(WELL, tasks) if tasks and not enriched else None
-            return _write(store, name, rows, columns, counters, buckets)
+            if not enriched:
+                buckets = Buckets(WELL, tasks) if tasks else None
+                return _write(store, name, rows, columns, counters, buckets)
+            rows = enrichment.enrich(rows, opened, same_rows=clean_rows(raw), by_well=bool(tasks))
+            with joining_in_place(spark) if tasks else nullcontext():
+                return _write(store, name, rows, columns, counters | quality.enrich_counters())
 
         return _take_in(store, open_source(spark, source), write_prepared)
 

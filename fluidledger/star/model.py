@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluidledger.functions.text import title_case
-from fluidledger.operators.grouping import first_per_key
+from fluidledger.operators.grouping import first_per_key, first_per_text
 from fluidledger.operators.joins import Lookup, as_lookup
 from fluidledger.operators.ranking import numbered
 from fluidledger.schema import CAS, PURPOSE, STAR_TABLES, SUPPLIER, WELL, WELL_COLUMNS
@@ -88,14 +88,15 @@ def narrowed(rows: DataFrame, wells: Lookup | None) -> DataFrame:
 
 def well_dimension(enriched: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
     """One row per well, with the attributes of its first row in file order."""
-    rows = enriched.select(*order, *WELL_COLUMNS)
+    rows = first_per_text(enriched.select(*order, *WELL_COLUMNS), order)
     return first_per_key(rows, [WELL], order).select(*WELL_COLUMNS)
 
 
 def ingredient_dimension(ingested: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
     """One row per CAS value, undisclosed spellings too, with the names of its first row."""
     rows = ingested.select(*order, CAS, "ingredient_name_clean", "ingredient_name")
-    return with_display_name(first_per_key(rows.where(F.isnotnull(CAS)), [CAS], order))
+    spellings = first_per_text(rows.where(F.isnotnull(CAS)), order)
+    return with_display_name(first_per_key(spellings, [CAS], order))
 
 
 def with_display_name(chemicals: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from unittest.mock import patch
 import pytest
 
 from fluidledger.plans import queries
-from fluidledger.schema import CAS, WELL
+from fluidledger.schema import CAS, ENRICHED_COLUMNS, WELL, typed_schema
 from fluidledger.session import BROADCAST_BYTES, TASK_ROWS
 from fluidledger.sources.buckets import Buckets
 from fluidledger.sources.store import Store
-from tests.support.build import filing, write_tables
+from fluidledger.star.model import ingredient_dimension, well_dimension
+from tests.support.build import filing, frame, write_tables
 from tests.support.compare import Expected, assert_same_rows, rows_of
 
 
@@ -91,3 +92,15 @@ def test_rows_prepared_in_one_pass_are_enriched_where_they_lie(written_plans):
     plans = written_plans("enrich_disclosures")
     tables = ("normalized", "enriched")
     assert [shuffles_of_whole_rows(plans[name]) for name in tables] == [1, 0]
+
+
+def test_publishing_from_raw_rows_shuffles_them_once(written_plans):
+    assert shuffles_of_whole_rows(written_plans("publish_star_schema")["enriched"]) == 1
+
+
+@pytest.mark.parametrize("dimension", [well_dimension, ingredient_dimension])
+def test_a_dimension_reduces_the_rows_before_any_is_sorted(spark, capsys, dimension):
+    row = ["1" if column in (WELL, CAS) else None for column in ENRICHED_COLUMNS]
+    dimension(frame(spark, typed_schema(ENRICHED_COLUMNS), [row] * 2)).explain()
+    at_the_scan = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "HashAggregate" in at_the_scan and "Sort" not in at_the_scan
