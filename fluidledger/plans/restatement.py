@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from fluidledger.curation.suppliers import closest_variants
 from fluidledger.operators.ranking import numbered
-from fluidledger.preparation.cleaning import clean_rows
+from fluidledger.preparation.census import CARRIER_VOTE, LISTED, NAME_VOTE, Census
 from fluidledger.preparation.lookups import LookupPaths, Lookups
-from fluidledger.preparation.quality import source_counts
+from fluidledger.preparation.quality import source_counts, unreadable_flags
 from fluidledger.preparation.suppliers import supplier_spellings
 from fluidledger.schema import CARRIER_COLUMNS, SUPPLIER
 from fluidledger.session import run_together
@@ -21,8 +21,8 @@ from fluidledger.sources.scratch import materialize, scratch_folder
 from fluidledger.sources.store import Store
 from fluidledger.sources.tables import read_supplier_map, table_path
 from fluidledger.star.csv_files import export_star_csv, load_star_csv
-from fluidledger.star.live import LiveStar
-from fluidledger.star.model import StoredStar
+from fluidledger.star.model import Star, StoredStar
+from fluidledger.star.remapping import RemappableStar
 
 log = logging.getLogger(__name__)
 
@@ -39,22 +39,24 @@ def restate(spark: SparkSession, source: str, paths: LookupPaths, workspace: str
     """
     opened, lookups = open_source(spark, source), Lookups(spark, paths)
     store, folder = Store(spark, f"{workspace}/report"), f"{workspace}/csv"
+    census = Census(opened.rows, CARRIER_VOTE, NAME_VOTE, LISTED, **unreadable_flags())
+    star = RemappableStar(opened.rows, lookups, census)
 
-    def publish(with_lookups: Lookups) -> DataFrame:
-        export_star_csv(LiveStar(opened.rows, with_lookups), folder)
+    def publish(version: Star) -> DataFrame:
+        export_star_csv(version, folder)
         return materialize(_supplier_figures(load_star_csv(spark, folder)))
 
     def suggest() -> DataFrame:
-        spellings = materialize(supplier_spellings(clean_rows(opened.rows), lookups.suppliers))
+        spellings = materialize(supplier_spellings(census.clean(LISTED), lookups.suppliers))
         return materialize(closest_variants(spellings, lookups.suppliers.table))
 
     before, suggestions, counts = run_together(
-        spark, lambda: publish(lookups), suggest, lambda: source_counts(opened.rows)
+        spark, lambda: publish(star), suggest, lambda: source_counts(census.raw(LISTED))
     )
     entries = extended_map(read_supplier_map(spark, paths.supplier_map), suggestions)
     new_map = table_path(scratch_folder(spark, "map"), "supplier_map")
     store.write("supplier_map", entries).write.parquet(new_map)
-    after = publish(Lookups(spark, replace(paths, supplier_map=new_map)))
+    after = publish(star.remapped(Lookups(spark, replace(paths, supplier_map=new_map)).suppliers))
 
     left_over = suggestions.where("suggested_canonical IS NULL")
     unmatched = store.write("still_unmatched", left_over.select("supplier_name", "row_count"))

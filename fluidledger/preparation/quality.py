@@ -14,6 +14,7 @@ from fluidledger.functions.arithmetic import percent
 from fluidledger.functions.parsing import is_licence, parse_number, parse_whole_number
 from fluidledger.functions.text import null_if_missing, tidy
 from fluidledger.operators.joins import Lookup
+from fluidledger.operators.tallies import count_rows
 from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.cleaning import clean_rows
 from fluidledger.preparation.enrichment import with_formation, with_operator
@@ -35,6 +36,10 @@ from fluidledger.schema import (
 )
 
 _FILED_MEASURES = (CONCENTRATION, "concentration_hff", QUANTITY)
+_PARSERS = {
+    **dict.fromkeys(DOUBLE_FIELDS, parse_number),
+    **dict.fromkeys(WHOLE_FIELDS, parse_whole_number),
+}
 
 # The column that is filled on a row that each lookup has reached.
 LOOKUP_EVIDENCE = {
@@ -46,16 +51,25 @@ LOOKUP_EVIDENCE = {
 
 
 def source_counts(raw: DataFrame) -> dict[str, Any]:
-    """The raw rows, and by column how many data rows hold text that isn't a readable number."""
-    is_data = is_licence(F.col(WELL))
-    parsers = dict.fromkeys(DOUBLE_FIELDS, parse_number)
-    parsers |= dict.fromkeys(WHOLE_FIELDS, parse_whole_number)
+    """The raw rows, and by column how many data rows hold text that isn't a readable number.
+
+    `raw` may be a tally from a `Census` that has counted the `unreadable_flags`.
+    """
     unreadable = [
-        F.count_if(_is_unreadable(F.col(name), parse(F.col(name))) & is_data)
-        for name, parse in parsers.items()
+        F.coalesce(F.sum(name), F.lit(0)) if name in raw.columns else F.count_if(flag)
+        for name, flag in unreadable_flags().items()
     ]
-    raw_rows, *counts = raw.agg(F.count("*"), *unreadable).first()
-    return {"raw_rows": raw_rows, "unreadable_numbers": dict(zip(parsers, counts))}
+    raw_rows, *counts = raw.agg(count_rows(raw), *unreadable).first()
+    return {"raw_rows": raw_rows, "unreadable_numbers": dict(zip(_PARSERS, counts))}
+
+
+def unreadable_flags() -> dict[str, Column]:
+    """For each numeric field, whether a raw row is a data row whose text there isn't readable."""
+    is_data = is_licence(F.col(WELL))
+    return {
+        f"unreadable_{name}": _is_unreadable(F.col(name), parse(F.col(name))) & is_data
+        for name, parse in _PARSERS.items()
+    }
 
 
 def _is_unreadable(filed: Column, parsed: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fluidledger.operators.grouping import most_voted
 from fluidledger.operators.joins import KEY_ROWS, Lookup, as_lookup, as_sized_lookup, join_lookup
+from fluidledger.operators.tallies import count_rows
 from fluidledger.schema import (
     CARRIER_COLUMNS,
     CARRIER_FLUID,
@@ -36,7 +37,8 @@ def with_clean_supplier(rows: DataFrame, entries: DataFrame | Lookup) -> DataFra
 def supplier_spellings(clean: DataFrame, entries: DataFrame | Lookup) -> DataFrame:
     """Every filed spelling with its canonical name, its flag and its number of rows."""
     spellings = clean.groupBy(FILED_SUPPLIER).agg(
-        F.count(FILED_SUPPLIER).alias("row_count"), F.min("row_no").alias("row_no")
+        count_rows(clean, F.isnotnull(FILED_SUPPLIER)).alias("row_count"),
+        F.min("row_no").alias("row_no"),
     )
     named = with_clean_supplier(spellings.where("row_count > 0"), entries)
     return named.select(FILED_SUPPLIER, *SUPPLIER_COLUMNS, "row_count")
@@ -63,7 +65,7 @@ def carrier_lookup(rows: DataFrame) -> Lookup:
 
 def _votes_by_well(rows: DataFrame) -> DataFrame:
     tallies = rows.groupBy(WELL, F.when(~is_carrier(), F.col(SUPPLIER)).alias("candidate")).agg(
-        F.count("*").alias("votes"), F.count_if(is_carrier()).alias("carrier_rows")
+        count_rows(rows).alias("votes"), count_rows(rows, is_carrier()).alias("carrier_rows")
     )
     inferred, confidence = CARRIER_COLUMNS
     suppliers = F.count("candidate")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fluidledger.operators.grouping import first_per_key, first_per_text, most_voted
 from fluidledger.operators.joins import KEY_ROWS, Lookup, as_sized_lookup
 from fluidledger.operators.projection import computed_once
+from fluidledger.operators.tallies import count_rows
 from fluidledger.preparation.amounts import with_amounts
 from fluidledger.preparation.cleaning import clean_fields, keyed_rows
 from fluidledger.preparation.enrichment import with_formation, with_operator
@@ -51,6 +52,8 @@ from fluidledger.star.model import (
 class LiveStar:
     """Gives the rows of a published star, running only the steps that the wanted columns need."""
 
+    _fact_columns = STAR_TABLES["fact_ingredients"]
+
     def __init__(self, raw: DataFrame, lookups: Lookups) -> None:
         self.spark = raw.sparkSession
         self._keyed = keyed_rows(raw)
@@ -61,11 +64,11 @@ class LiveStar:
         """All five tables, by their names in `STAR_TABLES`."""
         built = run_together(
             self.spark,
-            lambda: self.facts(*STAR_TABLES["fact_ingredients"]),
+            lambda: self.facts(*self._fact_columns),
             lambda: self.wells(*STAR_TABLES["dim_well"]),
             lambda: self.ingredients(*STAR_TABLES["dim_ingredient"]),
-            lambda: supplier_dimension(self.facts(SUPPLIER)),
-            lambda: purpose_dimension(self.facts(PURPOSE)),
+            lambda: supplier_dimension(self._in_use(SUPPLIER)),
+            lambda: purpose_dimension(self._in_use(PURPOSE)),
         )
         return dict(zip(STAR_TABLES, built))
 
@@ -79,7 +82,7 @@ class LiveStar:
         named = [*columns, FILED_SUPPLIER] if wanted & set(SUPPLIER_COLUMNS) else columns
         measured = [*named, *PRODUCT_ENTRY, CONCENTRATION, QUANTITY]
         if wanted & set(CARRIER_COLUMNS):
-            carriers = carrier_lookup(self.facts(WELL, SUPPLIER, "component_type", near=near))
+            carriers = carrier_lookup(self._carrier_voters(near))
             keyed = narrowed(self._fields(*measured, "component_type"), near)
             rows = measured_rows(keyed, carriers)
         elif wanted & set(AMOUNT_COLUMNS):
@@ -111,8 +114,17 @@ class LiveStar:
 
     def ingredients(self, *columns: str) -> DataFrame:
         """These columns of the ingredient dimension."""
-        names = clean_fields(self._fields(CAS, "ingredient_name"))
-        return ingredients_by_vote(names).select(*columns)
+        return ingredients_by_vote(self._name_voters()).select(*columns)
+
+    def _carrier_voters(self, near: Lookup | None) -> DataFrame:
+        return self.facts(WELL, SUPPLIER, "component_type", near=near)
+
+    def _name_voters(self) -> DataFrame:
+        return clean_fields(self._fields(CAS, "ingredient_name"))
+
+    def _in_use(self, column: str) -> DataFrame:
+        """Rows that hold every supplier, or every purpose, of the fact table."""
+        return self.facts(column)
 
     def _fields(self, *wanted: str) -> DataFrame:
         """The keyed rows with those of the wanted columns that are fields of the export."""
@@ -142,7 +154,7 @@ def _amounts_near(keyed: DataFrame, wells: Lookup | None) -> DataFrame:
 def ingredients_by_vote(clean: DataFrame) -> DataFrame:
     """The ingredient dimension straight from clean rows: the vote and the first row in one scan."""
     names = clean.groupBy(CAS, F.lower("ingredient_name").alias("name")).agg(
-        F.count("*").alias("votes"),
+        count_rows(clean).alias("votes"),
         F.min("row_no").alias("first_seen"),
         F.min_by("ingredient_name", "row_no").alias("as_filed"),
     )
