@@ -19,16 +19,21 @@ from pyspark.sql import functions as F
 from fluidledger import __version__
 from fluidledger.operators.grouping import size_keys
 from fluidledger.operators.joins import joining_in_place
+from fluidledger.operators.tallies import tallied
 from fluidledger.preparation import enrichment, quality
 from fluidledger.preparation.amounts import with_amounts
+from fluidledger.preparation.census import NAME_VOTE, Census
 from fluidledger.preparation.cleaning import clean_rows
 from fluidledger.preparation.ingest import hold_votes, ingested_rows
 from fluidledger.preparation.lookups import LookupPaths, Lookups, load_supplier_entries
 from fluidledger.schema import (
+    CAS,
     ENRICHED_COLUMNS,
     FACT_COLUMNS,
     INGESTED_COLUMNS,
     NORMALIZED_COLUMNS,
+    PURPOSE,
+    SUPPLIER,
     WELL,
     typed_schema,
 )
@@ -55,8 +60,9 @@ def ingest(
     """
 
     def build(store: Store) -> Report:
-        def write_clean(raw: DataFrame) -> Report:
-            rows = ingested_rows(raw, load_supplier_entries(spark, supplier_map))
+        def write_clean(raw: DataFrame, census: Census) -> Report:
+            entries = load_supplier_entries(spark, supplier_map)
+            rows = ingested_rows(raw, entries, votes=hold_votes(raw, entries, census))
             return _write(store, "clean", rows, INGESTED_COLUMNS, quality.ingest_counters())
 
         return _take_in(store, open_source(spark, source), write_clean)
@@ -112,9 +118,9 @@ def prepare(
     columns = ENRICHED_COLUMNS if enriched else NORMALIZED_COLUMNS
 
     def build(store: Store) -> Report:
-        def write_prepared(raw: DataFrame) -> Report:
+        def write_prepared(raw: DataFrame, census: Census) -> Report:
             opened = Lookups(spark, lookups)
-            votes = hold_votes(raw, opened.suppliers)
+            votes = hold_votes(raw, opened.suppliers, census)
             rows = ingested_rows(raw, opened.suppliers, amounts=True, votes=votes)
             # Names that can't be broadcast take the rows out of their partitions by well.
             tasks = votes.carriers.tasks if votes.names.small and opened.suppliers.small else None
@@ -137,19 +143,22 @@ def publish(
 ) -> model.StoredStar:
     """Stage four: split the output of stage three into the five tables, replaced together."""
     enriched = Store(spark, source)
-    builders = {
-        "fact_ingredients": lambda rows: rows.select(*FACT_COLUMNS),
-        "dim_well": model.well_dimension,
-        "dim_ingredient": model.ingredient_dimension,
-        "dim_supplier": model.supplier_dimension,
-        "dim_additive_purpose": model.purpose_dimension,
-    }
 
     def build(store: Store) -> Report:
         rows = enriched.read("enriched", typed_schema(ENRICHED_COLUMNS))
+        chemicals, suppliers, purposes = tallied(
+            rows, [CAS, "ingredient_name_clean", "ingredient_name"], [SUPPLIER], [PURPOSE]
+        )
+        builders = {
+            "fact_ingredients": lambda: rows.select(*FACT_COLUMNS),
+            "dim_well": lambda: model.well_dimension(rows),
+            "dim_ingredient": lambda: model.ingredient_dimension(chemicals),
+            "dim_supplier": lambda: model.supplier_dimension(suppliers),
+            "dim_additive_purpose": lambda: model.purpose_dimension(purposes),
+        }
 
         def write_table(name: str) -> Report:
-            table = builders[name](rows)
+            table = builders[name]()
             counts = _write(store, name, table, table.columns, {"rows": F.count("*")})
             return {**counts, "bytes": store.size_in_bytes(name)}
 
@@ -183,13 +192,18 @@ def _run(
     return store
 
 
-def _take_in(store: Store, source: Source, write_rows: Callable[[DataFrame], Report]) -> Report:
-    """Write a source's rows, and meanwhile account for all in it that they won't show."""
+def _take_in(
+    store: Store, source: Source, write_rows: Callable[[DataFrame, Census], Report]
+) -> Report:
+    """Write a source's rows; the scan for the name vote accounts for all that they won't show."""
     if source.extra_columns is not None:
         store.write("extra_columns", source.extra_columns)
         log.warning("unexpected columns, kept in extra_columns: %s", source.unexpected_titles)
+    census = Census(source.rows, NAME_VOTE, **quality.unreadable_flags())
     raw, written = run_together(
-        store.spark, partial(quality.source_counts, source.rows), partial(write_rows, source.rows)
+        store.spark,
+        partial(quality.source_counts, census.raw(NAME_VOTE)),
+        partial(write_rows, source.rows, census),
     )
     dropped = raw["raw_rows"] - written["clean_rows"]
     return raw | {"unexpected_columns": source.unexpected_titles, "dropped_rows": dropped} | written

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from fluidledger.operators.joins import Lookup, as_lookup
 from fluidledger.operators.projection import computed_once
 from fluidledger.preparation.amounts import with_amounts
+from fluidledger.preparation.census import NAME_VOTE, Census
 from fluidledger.preparation.cleaning import clean_fields, clean_rows, keyed_rows
 from fluidledger.preparation.ingredients import canonical_names, name_votes, with_clean_ingredient
 from fluidledger.preparation.suppliers import (
@@ -29,12 +30,13 @@ class Votes(NamedTuple):
     carriers: Lookup
 
 
-def hold_votes(raw: DataFrame, entries: Lookup) -> Votes:
-    """Take both votes side by side. Each reads three columns."""
+def hold_votes(raw: DataFrame, entries: Lookup, census: Census | None = None) -> Votes:
+    """Take both votes side by side. Each reads three columns, unless a `census` has the names."""
     voters = clean_rows(raw.select(*VOTING_COLUMNS))
+    named = census.clean(NAME_VOTE) if census else voters
     names, carriers = run_together(
         raw.sparkSession,
-        lambda: as_lookup(canonical_names(name_votes(voters))),
+        lambda: as_lookup(canonical_names(name_votes(named))),
         lambda: carrier_lookup(with_clean_supplier(voters, entries)),
     )
     return Votes(names, carriers)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fluidledger.operators.grouping import most_voted
 from fluidledger.operators.joins import Lookup, join_lookup
 from fluidledger.operators.projection import computed_once
+from fluidledger.operators.tallies import count_rows
 from fluidledger.schema import CAS, UNDISCLOSED_CAS
 
 
@@ -24,7 +25,7 @@ def is_disclosed() -> Column:
 def name_votes(clean: DataFrame, *by: str) -> DataFrame:
     """How many rows (`votes`) give each lower-cased `name` with each CAS, nulls included."""
     pairs = clean.groupBy(*by, CAS, F.lower("ingredient_name").alias("name"))
-    return computed_once(pairs.agg(F.count("*").alias("votes")))
+    return computed_once(pairs.agg(count_rows(clean).alias("votes")))
 
 
 def canonical_names(votes: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from fluidledger.sources.store import Store
 from fluidledger.sources.tables import read_table
 from fluidledger.star.csv_files import load_star_csv
 from fluidledger.star.live import LiveStar
+from fluidledger.star.model import StoredStar
 from tests.support.build import filing, frame, write_tables
 from tests.support.compare import rows_of
 from tests.support.scans import rows_read
@@ -90,3 +91,16 @@ def test_restated_odd_rows_equal_a_rebuild_with_the_extended_map(spark, odd_dir,
     report.read("supplier_map").write.parquet(new_map)
     paths = replace(LookupPaths.in_folder(odd_dir), supplier_map=new_map)
     assert_equals_the_live_star(load_star_csv(spark, f"{tmp_path}/csv"), odd_dir, paths)
+
+
+def test_a_rebuild_shares_the_scans_for_names_and_counts(spark, ordinary_dir):
+    assert passes(spark, queries.rebuild_with_restart, ordinary_dir) == 10
+
+
+def test_a_rebuild_of_odd_rows_keeps_every_vote_and_count(spark, odd_dir, tmp_path):
+    queries.rebuild_with_restart(spark, odd_dir, str(tmp_path))
+    assert_counts_the_odd_rows(Store(spark, f"{tmp_path}/clean").notes["report"])
+    star = StoredStar.load(spark, f"{tmp_path}/star")
+    chemicals = [("11-11-1", "zinc", "Alum", "Zinc"), ("Trade Secret", None, None, None)]
+    assert rows_of(star.tables["dim_ingredient"]) == chemicals
+    assert_equals_the_live_star(star, odd_dir, LookupPaths.in_folder(odd_dir))
