incremental_star_refresh: share the scans of the stored clean rows

Symptom: Starting a star and applying one set of deliveries scanned the whole stored clean table eight times.
Evidence: On 2.3 million disclosure rows, the carrier vote, the tallies and the chemicals' first rows each had a scan of their own, and the delivered wells were looked up twice, to compare versions and then to redo them.
Fix: One tallying scan feeds those three, and the delivered wells' rows are fetched once and reused for the comparison, the wells and the replaced rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2843 -> 1844 s, shuffle 4.02 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.78 GB, longest task 68 -> 50 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 12964 -> 7652 s, shuffle 24.02 -> 23.97 GB, spill 7.21 -> 7.07 GB, read 27.77 -> 26.57 GB, longest task 156 -> 75 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 3303 -> 1773 s, shuffle 4.29 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.76 GB, longest task 84 -> 44 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 
 from fluidledger.operators.grouping import first_per_key
 from fluidledger.operators.joins import as_lookup, join_lookup
+from fluidledger.operators.tallies import count_rows, tallied
 from fluidledger.plans import submissions
 from fluidledger.plans.stages import lookup_signatures
 from fluidledger.plans.submissions import ROW_ORDER
 from fluidledger.preparation.amounts import with_amounts
+from fluidledger.preparation.census import CARRIER_VOTE, LISTED, NAME_VOTE
 from fluidledger.preparation.enrichment import with_formation, with_operator
 from fluidledger.preparation.ingredients import canonical_names
 from fluidledger.preparation.lookups import LookupPaths, Lookups
 from fluidledger.preparation.suppliers import (
     carrier_lookup,
+    is_carrier,
     with_carrier_supplier,
     with_clean_supplier,
 )
 from fluidledger.schema import (
+    CARRIER_FLUID,
     CAS,
     FACT_COLUMNS,
     FORMATION,
@@ -39,7 +43,7 @@ from fluidledger.schema import (
     YEAR,
 )
 from fluidledger.session import run_together
-from fluidledger.sources.layers import FOLD_ABOVE, overridden, replace_all, replace_groups
+from fluidledger.sources.layers import FOLD_ABOVE, replace_all, replace_groups
 from fluidledger.sources.scratch import materialize
 from fluidledger.sources.store import Store
 from fluidledger.star.model import (
@@ -49,7 +53,7 @@ from fluidledger.star.model import (
     with_display_name,
 )
 
-_FIRST_ROW = (CAS, *ROW_ORDER, *JOB, "ingredient_name")
+_FIRST_ROW = (CAS, *ROW_ORDER, "ingredient_name")
 
 
 def start_star(disclosures: DataFrame, lookups: LookupPaths, path: str) -> StoredStar:
@@ -65,13 +69,16 @@ def refresh_star(
 ) -> StoredStar:
     """Apply the raw rows of whole deliveries. If a lookup has changed, every well is redone."""
     store = Store(updates.sparkSession, path)
-    newer = submissions.newer_rows(store, updates)
+    delivered, held = submissions.delivered_and_held(store, updates)
     if store.notes.get("lookups") != lookup_signatures(store.spark, lookups):
-        if newer is not None:
+        if (newer := submissions.newer_rows(delivered, held)) is not None:
             replace_groups(store, submissions.TABLE, newer, JOB, fold_above)
         _rebuild(store, lookups)
-    elif newer is not None:
-        _apply(store, Lookups(store.spark, lookups), newer, fold_above)
+    else:
+        # One scan of the settled rows serves both to compare versions and to redo the wells.
+        held = materialize(held)
+        if (newer := submissions.newer_rows(delivered, held)) is not None:
+            _apply(store, Lookups(store.spark, lookups), held, newer, fold_above)
     return StoredStar.load(store.spark, path)
 
 
@@ -85,47 +92,54 @@ def facts_in_context(star: StoredStar) -> DataFrame:
 def _rebuild(store: Store, paths: LookupPaths) -> None:
     lookups = Lookups(store.spark, paths)
     rows = submissions.read_submissions(store)
+    # The carrier vote tells only carrier rows from others, so the other types share a tally.
+    typed = rows.withColumn("component_type", F.when(is_carrier(), CARRIER_FLUID))
+    voters, names, listed = tallied(typed, CARRIER_VOTE, ("origin", *NAME_VOTE), LISTED)
+    uses = names.unionByName(listed, allowMissingColumns=True)
     run_together(
         store.spark,
-        lambda: replace_all(store, "fact_ingredients", _facts(rows, lookups)),
+        lambda: replace_all(store, "fact_ingredients", _facts(rows, voters, lookups)),
         lambda: replace_all(store, "dim_well", _wells(rows, lookups)),
-        lambda: _write_shared_dimensions(store, _tallies(rows, lookups), rows),
+        lambda: _write_shared_dimensions(store, _tallies(uses, lookups), names),
     )
     store.commit(lookups=lookup_signatures(store.spark, paths))
 
 
-def _apply(store: Store, lookups: Lookups, newer: DataFrame, fold_above: float) -> None:
-    wells = as_lookup(newer.select(WELL).distinct())
-    before, _ = run_together(
+def _apply(
+    store: Store, lookups: Lookups, held: DataFrame, newer: DataFrame, fold_above: float
+) -> None:
+    jobs = as_lookup(newer.select(*JOB).distinct())
+    before = join_lookup(held, jobs.table.select(WELL).distinct(), [WELL], "left_semi")
+    kept, _ = run_together(
         store.spark,
-        lambda: materialize(submissions.read_submissions(Store(store.spark, store.path), wells)),
+        lambda: materialize(join_lookup(before, jobs, JOB, "left_anti")),
         lambda: replace_groups(store, submissions.TABLE, newer, JOB, fold_above),
     )
-    after = overridden(before, newer, JOB)
+    replaced, after = join_lookup(held, jobs, JOB, "left_semi"), kept.unionByName(newer)
 
     def replace_wells(name: str, fresh: DataFrame) -> None:
         replace_groups(store, name, materialize(fresh), [WELL], fold_above)
 
     def adjust_shared_dimensions() -> None:
-        lost = _tallies(before, lookups).withColumn("votes", -F.col("votes"))
-        tallies = store.read("tallies").union(lost).union(_tallies(after, lookups))
-        _write_shared_dimensions(store, tallies, _first_row_candidates(store, newer))
+        lost = _tallies(replaced, lookups).withColumn("votes", -F.col("votes"))
+        tallies = store.read("tallies").union(lost).union(_tallies(newer, lookups))
+        _write_shared_dimensions(store, tallies, _first_row_candidates(store, replaced, newer))
 
     run_together(
         store.spark,
-        lambda: replace_wells("fact_ingredients", _facts(after, lookups)),
+        lambda: replace_wells("fact_ingredients", _facts(after, after, lookups)),
         lambda: replace_wells("dim_well", _wells(after, lookups)),
         adjust_shared_dimensions,
     )
     store.commit()
 
 
-def _first_row_candidates(store: Store, newer: DataFrame) -> DataFrame:
+def _first_row_candidates(store: Store, replaced: DataFrame, newer: DataFrame) -> DataFrame:
     """Rows among which is each chemical's first. History is read only for those that lost it."""
-    replaced, known = as_lookup(newer.select(*JOB).distinct()), store.read("first_rows")
-    standing = join_lookup(known, replaced, JOB, "left_anti")
+    known = store.read("first_rows").select(*_FIRST_ROW)
+    orphans = as_lookup(join_lookup(replaced, known, _FIRST_ROW, "left_semi").select(CAS))
+    standing = join_lookup(known, orphans, [CAS], "left_anti")
     candidates = standing.unionByName(newer.select(*_FIRST_ROW))
-    orphans = as_lookup(join_lookup(known, replaced, JOB, "left_semi").select(CAS))
     if orphans.table.isEmpty():
         return candidates
     history = submissions.read_submissions(store).select(*_FIRST_ROW)
@@ -135,7 +149,8 @@ def _first_row_candidates(store: Store, newer: DataFrame) -> DataFrame:
 def _tallies(rows: DataFrame, lookups: Lookups) -> DataFrame:
     """Partial counts (`votes`) of each `value` by `kind`: CAS with `name`, supplier and purpose."""
     supplied, name = with_clean_supplier(rows, lookups.suppliers), F.lower("ingredient_name")
-    uses = supplied.groupBy(CAS, name.alias("name"), SUPPLIER, PURPOSE).count()
+    alike = supplied.groupBy(CAS, name.alias("name"), SUPPLIER, PURPOSE)
+    uses = alike.agg(count_rows(rows).alias("count"))
     kinds = f"'{CAS}', {CAS}, name, '{SUPPLIER}', {SUPPLIER}, NULL, '{PURPOSE}', {PURPOSE}, NULL"
     stacked = uses.selectExpr(f"stack(3, {kinds}) AS (kind, value, name)", "count AS votes")
     return stacked.where("value IS NOT NULL")
@@ -164,9 +179,10 @@ def _write_shared_dimensions(store: Store, tallies: DataFrame, candidates: DataF
     )
 
 
-def _facts(rows: DataFrame, lookups: Lookups) -> DataFrame:
+def _facts(rows: DataFrame, voters: DataFrame, lookups: Lookups) -> DataFrame:
+    """The fact rows of whole wells. The carrier vote reads `voters`: the rows, or their tally."""
     supplied = with_clean_supplier(rows, lookups.suppliers)
-    carriers = carrier_lookup(supplied)
+    carriers = carrier_lookup(with_clean_supplier(voters, lookups.suppliers))
     facts = with_amounts(
         with_carrier_supplier(supplied, carriers), hot=carriers.hot, tasks=carriers.tasks
     )

@@ -40,7 +40,7 @@ def start_submissions(disclosures: DataFrame, path: str) -> None:
 def merge_deliveries(updates: DataFrame, path: str, fold_above: float = FOLD_ABOVE) -> None:
     """Merge the raw rows of whole deliveries into the stored table."""
     store = Store(updates.sparkSession, path)
-    if (newer := newer_rows(store, updates)) is not None:
+    if (newer := newer_rows(*delivered_and_held(store, updates))) is not None:
         replace_groups(store, TABLE, newer, JOB, fold_above)
         store.commit()
 
@@ -72,12 +72,16 @@ def write_base(store: Store, disclosures: DataFrame) -> None:
     store.write(TABLE, _stamped(rows, "base", F.lit(None).cast("date")))
 
 
-def newer_rows(store: Store, updates: DataFrame) -> DataFrame | None:
-    """The delivered clean rows of new jobs and of newer versions, stored; None without any."""
+def delivered_and_held(store: Store, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The delivered rows, cleaned and stored, and the table's rows of the same wells."""
     delivered = materialize(_stamped(clean_rows(updates), "update", F.col("delivered_on")))
+    return delivered, read_submissions(store, as_lookup(delivered.select(WELL).distinct()))
+
+
+def newer_rows(delivered: DataFrame, same_wells: DataFrame) -> DataFrame | None:
+    """The delivered clean rows of new jobs and of newer versions, stored; None without any."""
     newest = F.max(F.struct(*VERSION))
     offered = delivered.groupBy(*JOB).agg(newest.alias("offered"))
-    same_wells = read_submissions(store, as_lookup(delivered.select(WELL).distinct()))
     held = same_wells.groupBy(*JOB).agg(newest.alias("held"))
     compared = join_nulls_equal(offered, held, JOB, "left")
     versions = compared.where("held IS NULL OR offered > held").select(*JOB, "offered.*")

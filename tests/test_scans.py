@@ -5,12 +5,13 @@ All filings, names and spoiled values are made up for these tests.
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 import pytest
 
 from fluidledger.operators.tallies import TALLY, tallied
-from fluidledger.plans import queries
+from fluidledger.plans import queries, star_refresh
 from fluidledger.preparation.lookups import LookupPaths, Lookups
 from fluidledger.schema import CONCENTRATION, STAR_TABLES
 from fluidledger.sources.store import Store
@@ -18,7 +19,7 @@ from fluidledger.sources.tables import read_table
 from fluidledger.star.csv_files import load_star_csv
 from fluidledger.star.live import LiveStar
 from fluidledger.star.model import StoredStar
-from tests.support.build import filing, frame, write_tables
+from tests.support.build import delivered, filing, frame, raw_table, stamp, write_tables
 from tests.support.compare import rows_of
 from tests.support.scans import rows_read
 
@@ -104,3 +105,35 @@ def test_a_rebuild_of_odd_rows_keeps_every_vote_and_count(spark, odd_dir, tmp_pa
     chemicals = [("11-11-1", "zinc", "Alum", "Zinc"), ("Trade Secret", None, None, None)]
     assert rows_of(star.tables["dim_ingredient"]) == chemicals
     assert_equals_the_live_star(star, odd_dir, LookupPaths.in_folder(odd_dir))
+
+
+def test_a_refreshed_star_shares_the_scans_of_its_settled_rows(spark, ordinary_dir, tmp_path):
+    paths, path = LookupPaths.in_folder(ordinary_dir), str(tmp_path)
+    updates = raw_table(spark, "disclosure_updates", [delivered("2026-01-28", well="20")])
+
+    def start_and_refresh():
+        star_refresh.start_star(read_table(spark, ordinary_dir, "disclosures"), paths, path)
+        star_refresh.refresh_star(updates, paths, path, fold_above=math.inf)
+
+    assert rows_read(spark, start_and_refresh) // len(ORDINARY) == 6
+
+
+def test_a_star_started_from_odd_rows_keeps_every_vote(spark, odd_dir, tmp_path):
+    paths = LookupPaths.in_folder(odd_dir)
+    star = star_refresh.start_star(read_table(spark, odd_dir, "disclosures"), paths, str(tmp_path))
+    assert_equals_the_live_star(star, odd_dir, paths)
+
+
+def test_a_first_row_outlasts_the_replacement_of_another_with_its_number(spark, tmp_path):
+    paths, path = LookupPaths.in_folder(write_tables(tmp_path / "data")), f"{tmp_path}/star"
+    first, twin = (filing(well=well, name=None, start=None) | {"row_no": 1} for well in "12")
+    base = [first, twin, twin, filing(well="3", name="Later")]
+    star_refresh.start_star(raw_table(spark, "disclosures", base), paths, path)
+
+    def resubmit(well):
+        rows = [delivered("2026-01-28", well=well, start=None, cas=None)]
+        star = star_refresh.refresh_star(raw_table(spark, "disclosure_updates", rows), paths, path)
+        return rows_of(star.tables["dim_ingredient"], "ingredient_name_clean", "ingredient_name")
+
+    assert resubmit("2") == [("later", None)]
+    assert resubmit("1") == [("later", "Later")]
