@@ -67,11 +67,17 @@ def unreadable_flags() -> dict[str, Column]:
     """For each numeric field, whether a raw row is a data row whose text there isn't readable."""
     is_data = is_licence(F.col(WELL))
     return {
-        f"unreadable_{name}": _is_unreadable(F.col(name), parse(F.col(name))) & is_data
+        f"unreadable_{name}": _is_unreadable(_doubtful(name), parse(_doubtful(name))) & is_data
         for name, parse in _PARSERS.items()
     }
 
 
+def _doubtful(field: str) -> Column:
+    """A numeric field's text, or null where it is so plain that it needn't be parsed to tell."""
+    fraction = "" if field in WHOLE_FIELDS else r"(?:\.[0-9]++)?"
+    return F.when(~F.col(field).rlike(rf"^-?[0-9]{{1,9}}+{fraction}\z"), F.col(field))
+
+
 def _is_unreadable(filed: Column, parsed: Column) -> Column:
     return parsed.isNull() & null_if_missing(tidy(filed)).isNotNull()
 

@@ -13,6 +13,7 @@ import pytest
 from fluidledger.operators.tallies import TALLY, tallied
 from fluidledger.plans import queries, star_refresh
 from fluidledger.preparation.lookups import LookupPaths, Lookups
+from fluidledger.preparation.quality import source_counts
 from fluidledger.schema import CONCENTRATION, STAR_TABLES
 from fluidledger.sources.store import Store
 from fluidledger.sources.tables import read_table
@@ -107,6 +108,14 @@ def test_a_rebuild_of_odd_rows_keeps_every_vote_and_count(spark, odd_dir, tmp_pa
     assert_equals_the_live_star(star, odd_dir, LookupPaths.in_folder(odd_dir))
 
 
+def test_numbers_that_only_look_plain_count_as_unreadable(spark):
+    readable = ["-999999999", "2147483647", "14.0", " 7\n", "1e1", "", "N/A", None]
+    texts = [*readable, "1.5", "2147483648", "9" * 400, "1.2.3", "-", "1,5"]
+    rows = [filing(percent=text, number_of_stages=text) for text in texts]
+    counts = source_counts(raw_table(spark, "disclosures", rows))["unreadable_numbers"]
+    assert (counts[CONCENTRATION], counts["number_of_stages"]) == (4, 6)
+
+
 def test_a_refreshed_star_shares_the_scans_of_its_settled_rows(spark, ordinary_dir, tmp_path):
     paths, path = LookupPaths.in_folder(ordinary_dir), str(tmp_path)
     updates = raw_table(spark, "disclosure_updates", [delivered("2026-01-28", well="20")])
